@@ -17,7 +17,7 @@ def is_json_object(text: Column) -> Column:
     """
     flagged = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     complete = F.from_json(flagged, "complete boolean", _STRICT)["complete"]
-    return F.coalesce(text.rlike(r"\A\s*\{") & complete, F.lit(False))
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & complete, F.lit(False))
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -26,11 +26,18 @@ def parse_object(text: Column, schema: str) -> Column:
 
 
 def string_field(text: Column, name: str) -> Column:
-    """The field `name` of a JSON object if it holds a string, else null."""
-    return F.transform(
+    """The field `name` of a JSON object if it holds a string, else the empty string.
+
+    A flat object that starts with that field and has no escapes is read by a regular expression,
+    which is many times faster than setting up a JSON parser for every short text.
+    """
+    plain = r'[^"\\\x00-\x1f]*+'
+    flat = rf'\A\{{"{name}": ?(?:"({plain})"|null)(?:, ?"(?!{name}"){plain}": ?(?:"{plain}"|null))*+\}}\z'
+    parsed = F.transform(
         F.array(parse_object(text, f"`{name}` variant")[name]),
-        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
+        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise(""),
     )[0]
+    return F.when(text.rlike(flat), F.regexp_extract(text, flat, 1)).otherwise(parsed)
 
 
 def json_object(*columns: Column | str) -> Column:

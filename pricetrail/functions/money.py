@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricetrail.tables import MONEY, PERCENT
 
 _THOUSANDTH = Decimal("0.001")
-_BEYOND_MONEY = Decimal(10**11)
+_FAR_BEYOND_MONEY = Decimal(10**11)
+_ROUNDS_BEYOND_MONEY = 9_999_999_999.995
 
 
 def to_money(amount: Column) -> Column:
@@ -20,8 +21,8 @@ def to_money(amount: Column) -> Column:
 
 
 def fits_money(amount: Column) -> Column:
-    """Whether the warehouse can store `amount` as a price."""
-    return to_money(amount).isNotNull()
+    """Whether the double `amount` is a number that the warehouse can store as a price."""
+    return amount.isNotNull() & (F.abs(amount) < _ROUNDS_BEYOND_MONEY)
 
 
 def exchange(amount: Column, from_rate: Column, to_rate: Column) -> Column:
@@ -32,7 +33,7 @@ def exchange(amount: Column, from_rate: Column, to_rate: Column) -> Column:
     """
     scaled = amount.try_cast("decimal(28,18)") * to_rate
     thousandths = F.call_function("div", scaled, from_rate * F.lit(_THOUSANDTH))
-    in_range = F.abs(scaled) < F.abs(from_rate) * F.lit(_BEYOND_MONEY)
+    in_range = F.abs(scaled) < F.abs(from_rate) * F.lit(_FAR_BEYOND_MONEY)
     return F.when(in_range, to_money(thousandths * F.lit(_THOUSANDTH)))
 
 

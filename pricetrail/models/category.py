@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import known_label, words
+from pricetrail.operators.joins import Lookup
 from pricetrail.session import checkpointed
 
 _BACKGROUND_SHARE = 0.2
@@ -21,20 +22,19 @@ def predict_category(products: DataFrame, train_before: datetime) -> DataFrame:
 
     Columns: product_id, its own `label` if it has one, and `predicted_category`.
     """
-    described = products.select(
-        "product_id", "created_at", known_label("category").alias("label"), F.array_distinct(_terms()).alias("words")
-    )
+    label = known_label("category").alias("label")
+    described = checkpointed(products.select("product_id", "created_at", label, _terms().alias("words")))
     is_training = F.col("label").isNotNull() & (F.col("created_at") < F.lit(train_before)).eqNullSafe(True)
     training, others = described.where(is_training), described.where(~is_training)
 
-    labels = checkpointed(
+    labels = Lookup.of(
         training.groupBy("label").agg(F.count("*").alias("products"), F.sum(F.size("words")).alias("label_words"))
     )
-    all_words, commonest = labels.agg(F.sum("label_words"), F.max(F.struct("products", "label"))["label"]).first()
-    evidence = _word_evidence(training, labels, all_words or 1)
+    all_words, commonest = labels.table.agg(F.sum("label_words"), F.max(F.struct("products", "label"))["label"]).first()
+    evidence = Lookup.of(_word_evidence(training, labels, all_words or 1))
 
-    mentions = others.select("product_id", F.explode("words").alias("word"))
-    scores = mentions.join(evidence, "word").groupBy("product_id", "label", "prior").agg(F.sum("evidence").alias("sum"))
+    mentions = evidence.join_to(others.select("product_id", F.explode("words").alias("word")), ["word"], "product_id")
+    scores = mentions.groupBy("product_id", "label", "prior").agg(F.sum("evidence").alias("sum"))
     best = scores.groupBy("product_id").agg(F.max(F.struct(F.col("prior") + F.col("sum"), "label"))["label"].alias("best"))
     predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_category")
     return others.join(best, "product_id", "left").select("product_id", "label", predicted)
@@ -42,24 +42,20 @@ def predict_category(products: DataFrame, train_before: datetime) -> DataFrame:
 
 def _terms() -> Column:
     """The words of the name. Of a size such as '12mm' only the unit says anything about the category."""
-    return F.transform(words("name"), lambda word: F.regexp_replace(word, r"\A[0-9]+(?=\p{L})", "0"))
+    return F.array_distinct(words(F.regexp_replace("name", r"(?<![\p{L}\p{N}])[0-9]++(?=\p{L})", "0")))
 
 
-def _word_evidence(training: DataFrame, labels: DataFrame, all_words: int) -> DataFrame:
+def _word_evidence(training: DataFrame, labels: Lookup, all_words: int) -> DataFrame:
     together = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     overall = together.groupBy("word").agg(F.sum("count").alias("word_count"))
     lift = (F.col("count") / F.col("label_words")) / (F.col("word_count") / all_words)
     # A word seen only once or twice may be there by chance, and counts for less.
     trust = F.col("word_count") / (F.col("word_count") + 1)
-    return (
-        together.join(overall, "word")
-        .join(labels, "label")
-        .select(
-            "word",
-            "label",
-            _millionths(F.log("products")).alias("prior"),
-            _millionths(trust * F.log1p(lift * (1 - _BACKGROUND_SHARE) / _BACKGROUND_SHARE)).alias("evidence"),
-        )
+    return labels.join_to(together.join(overall, "word"), ["label"], "word").select(
+        "word",
+        "label",
+        _millionths(F.log("products")).alias("prior"),
+        _millionths(trust * F.log1p(lift * (1 - _BACKGROUND_SHARE) / _BACKGROUND_SHARE)).alias("evidence"),
     )
 
 

@@ -6,6 +6,7 @@ equation per shop, which Spark adds up in a single pass over the articles.
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ def source_price_levels(products: DataFrame, prices: DataFrame, anchor: str) ->
     system = np.diag(equations.loc[others, "listings"]) - overlap.loc[others, others].to_numpy(float)
     levels = equations.loc[linked, ["listings"]].assign(price_level=1.0)
     levels.loc[others, "price_level"] = np.exp(np.linalg.solve(system, equations.loc[others, "excess"].to_numpy(float)))
-    return products.sparkSession.createDataFrame(levels.reset_index(), "source string, listings bigint, price_level double")
+    solved = pa.Table.from_pandas(levels.reset_index())
+    return products.sparkSession.createDataFrame(solved, "source string, listings bigint, price_level double")
 
 
 def _shop_equations(cells: DataFrame, shops: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pricetrail.functions.bands import band_of
 from pricetrail.functions.text import clean_label, known_label, words
 from pricetrail.functions.times import utc_date
 from pricetrail.operators.graph import with_component
+from pricetrail.operators.joins import Lookup
 from pricetrail.operators.similarity import rarest_first
 from pricetrail.session import checkpointed
 
@@ -41,7 +42,7 @@ def match_same_goods(products: DataFrame, prices: DataFrame, min_probability: fl
         F.count("*").alias("article_listings"),
         F.count_distinct("source").alias("article_sources"),
     )
-    return members.join(articles, "component").drop("component")
+    return Lookup.of(articles).join_to(members, ["component"], "product_id").drop("component")
 
 
 def match_probabilities(counts: dict[str, int]) -> dict[str, float]:
@@ -91,7 +92,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     seconds = heads.select("*", F.posexplode("head").alias("position", "second"))
     firsts = seconds.withColumn("first", F.explode(F.slice("head", 1, F.col("position") + 1)))
     blocks = checkpointed(firsts.select("a", F.xxhash64("first", "second").alias("block")))
-    pairs = blocks.join(blocks.groupBy("block").agg(F.min("a").alias("b")), "block")
+    pairs = Lookup.of(blocks.groupBy("block").agg(F.min("a").alias("b"))).join_to(blocks, ["block"], "a")
     return pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.cleaning import clean_products
 from pricetrail.operators.current import with_current
-from pricetrail.operators.joins import join_null_safe
+from pricetrail.operators.joins import Lookup
 from pricetrail.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,10 +33,11 @@ def price_tiers(products: DataFrame, prices: DataFrame) -> DataFrame:
         .when(price == F.col("highest"), float("inf"))
         .otherwise(F.floor(F.log(price) / _CELL_WIDTH))
     )
-    placed = join_null_safe(current, extremes, ["category"]).withColumn("cell", cell)
+    placed = Lookup.of(extremes).join_to(current, ["category"], "product_id").withColumn("cell", cell)
     cells = placed.groupBy("category", "cell").agg(F.count("*").alias("size"), F.sum(F.log(price)).alias("log_sum"))
     tiers = cells.groupBy("category").applyInPandas(_assign_tiers, "category string, cell double, tier int, tier_center double")
-    return join_null_safe(placed, tiers, ["category", "cell"]).select("product_id", "category", price, "tier", "tier_center")
+    tiered = Lookup.of(tiers).join_to(placed, ["category", "cell"], "product_id")
+    return tiered.select("product_id", "category", price, "tier", "tier_center")
 
 
 def _assign_tiers(cells: pd.DataFrame) -> pd.DataFrame:

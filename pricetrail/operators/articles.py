@@ -8,6 +8,7 @@ from pricetrail.functions.text import clean_label, known_label, normalize_name,
 from pricetrail.operators.current import with_current
 from pricetrail.operators.graph import with_component
 from pricetrail.operators.grouping import computed_once
+from pricetrail.operators.joins import Lookup
 from pricetrail.session import checkpointed
 from pricetrail.tables import LISTING
 
@@ -55,40 +56,42 @@ def listing_clusters(offers: DataFrame) -> DataFrame:
     as many edges as it has listings. A cluster's id is the lowest `offer_id` among its offers.
     """
     identified = offers.where((F.col("external_id") != "") & (F.col("source") != ""))
-    spellings = identified.groupBy(*LISTING, "name").agg(F.min("offer_id").alias("offer_id"))
-    listings = checkpointed(spellings.groupBy(*LISTING).agg(F.min("offer_id").alias("listing")))
-    named = spellings.where(survives_normalizing(F.col("name"))).join(listings, list(LISTING))
+    spellings = checkpointed(identified.groupBy(*LISTING, "name").agg(F.min("offer_id").alias("offer_id")))
+    listings = Lookup.of(spellings.groupBy(*LISTING).agg(F.min("offer_id").alias("listing")))
+    named = listings.join_to(spellings.where(survives_normalizing(F.col("name"))), LISTING, "name")
     carried = checkpointed(named.select(normalize_name("name").alias("name"), F.col("listing").alias("a")))
-    edges = carried.join(carried.groupBy("name").agg(F.min("a").alias("b")), "name")
+    edges = Lookup.of(carried.groupBy("name").agg(F.min("a").alias("b"))).join_to(carried, ["name"], "a")
 
-    members = checkpointed(with_component(listings, "listing", edges))
+    members = checkpointed(with_component(listings.table, "listing", edges))
     per_shop = members.groupBy("component", "source").agg(F.min("listing").alias("lowest"), F.count("*").alias("size"))
     clusters = per_shop.groupBy("component").agg(
         F.min("lowest").alias("cluster_id"), F.sum("size").alias("cluster_size"), F.count("*").alias("cluster_sources")
     )
-    return members.join(clusters, "component").select(*LISTING, "cluster_id", "cluster_size", "cluster_sources")
+    clustered = Lookup.of(clusters).join_to(members, ["component"], "listing")
+    return clustered.select(*LISTING, "cluster_id", "cluster_size", "cluster_sources")
 
 
 def infer_missing_brands(products: DataFrame) -> DataFrame:
     """For each product without a brand, the known brand that comes first in its name, and how many occur.
 
-    A name is cut into phrases only where a brand could start, and phrases meet brands in an
+    A name is cut into phrases of the lengths that brands have, and phrases meet brands in an
     equi-join, so the work does not grow with names times brands.
     """
     labelled = products.select("product_id", "name", computed_once(known_label("brand")).alias("brand"))
     brands = labelled.select("brand").dropna().distinct()
     # Brands that differ only in punctuation share a phrase.
-    phrases = brands.groupBy(words("brand").alias("phrase")).agg(
-        F.min("brand").alias("brand"), F.count("*").alias("spellings")
+    phrases = Lookup.of(
+        brands.groupBy(words("brand").alias("phrase")).agg(F.min("brand").alias("brand"), F.count("*").alias("spellings"))
     )
-    openings = phrases.select(F.get("phrase", 0).alias("word"), F.size("phrase").alias("length")).distinct()
+    (lengths,) = phrases.table.agg(F.array_remove(F.collect_set(F.size("phrase")), 0)).first()
 
     unbranded = labelled.where(F.col("brand").isNull()).select("product_id", words("name").alias("words"))
-    starts = unbranded.select("*", F.posexplode("words").alias("start", "word")).join(openings, "word")
-    fitting = starts.where(F.col("start") + F.col("length") <= F.size("words"))
+    starts = unbranded.select("*", F.posexplode("words").alias("start", "word"))
+    spans = starts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+    fitting = spans.where(F.col("start") + F.col("length") <= F.size("words"))
     mentions = fitting.select("product_id", "start", F.slice("words", F.col("start") + 1, "length").alias("phrase"))
     found = (
-        mentions.join(phrases, "phrase")
+        phrases.join_to(mentions, ["phrase"], "product_id")
         .groupBy("product_id", "brand", "spellings", (-F.size("phrase")).alias("brevity"))
         .agg(F.min("start").alias("start"))
         .groupBy("product_id")

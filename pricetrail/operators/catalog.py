@@ -12,27 +12,26 @@ from pricetrail.operators.joins import merge_rows
 from pricetrail.tables import LISTING, OBSERVATION
 
 
-def resolve_product_ids(offers: DataFrame, products: DataFrame, last_product_id: int) -> DataFrame:
-    """Add each offer's `product_id` and `new_product`. Unknown listings get ids above `last_product_id`."""
-    listings = offers.select(*LISTING).distinct().join(products.select(*LISTING, "product_id"), list(LISTING), "left")
-    resolved = listings.select(
-        *LISTING,
-        F.coalesce("product_id", fresh_id(last_product_id, LISTING, F.col("product_id").isNull())).alias("product_id"),
-        F.col("product_id").isNull().alias("new_product"),
+def resolve_product_ids(listings: DataFrame, products: DataFrame, last_product_id: int) -> DataFrame:
+    """Add `product_id` and `new_product` to one row per listing. Unknown ones get ids above `last_product_id`."""
+    matched = listings.join(products.select(*LISTING, "product_id"), list(LISTING), "left")
+    is_new = F.col("product_id").isNull()
+    return matched.withColumns(
+        {"new_product": is_new, "product_id": F.coalesce("product_id", fresh_id(last_product_id, LISTING, is_new))}
     )
-    return offers.join(resolved, list(LISTING))
+
+
+def with_last_seen(listings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add `last_seen`, the time of the newest observation in `prices`, to resolved listings."""
+    return listings.join(prices.groupBy("product_id").agg(F.max("collected_at").alias("last_seen")), "product_id", "left")
 
 
 def compare_with_stored(offers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Mark resolved offers that are `unseen` in `prices`, and those `outdated` by a newer observation there."""
-    sightings = prices.select(*OBSERVATION, F.lit(True).alias("seen")).distinct()
-    newest = prices.groupBy("product_id").agg(F.max("collected_at").alias("newest"))
-    compared = offers.join(newest, "product_id", "left").join(sightings, list(OBSERVATION), "left")
-    return compared.select(
-        *offers.columns,
-        F.col("seen").isNull().alias("unseen"),
-        F.coalesce(F.col("newest") > F.col("collected_at"), F.lit(False)).alias("outdated"),
-    )
+    """Mark offers with a `last_seen` as `unseen` in `prices`, and as `outdated` by a newer observation there."""
+    sightings = prices.select(*OBSERVATION).distinct().withColumn("seen", F.lit(True))
+    outdated = (F.col("last_seen") > F.col("collected_at")).eqNullSafe(True)
+    compared = offers.join(sightings, list(OBSERVATION), "left")
+    return compared.withColumns({"unseen": F.col("seen").isNull(), "outdated": outdated}).drop("seen", "last_seen")
 
 
 def merge_products(products: DataFrame, offers: DataFrame, run_at: datetime) -> DataFrame:

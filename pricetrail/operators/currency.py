@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.money import exchange, to_money
 from pricetrail.functions.times import run_start, utc_date
 from pricetrail.operators.grouping import keep_last
-from pricetrail.operators.joins import broadcast_if_small
+from pricetrail.operators.joins import Lookup
 from pricetrail.tables import MONEY_DIFFERENCE, RATE, ROUBLE
 
 # The currencies whose rates are stored, and the bases to convert through, best first.
@@ -49,7 +49,7 @@ def with_rouble_price(offers: DataFrame, rates: DataFrame, per: Sequence[str] =
 
     A price without a usable rate passes through unconverted. `per` names further join columns.
     """
-    joined = offers.withColumn("code", currency_code()).join(broadcast_if_small(rates), ["code", *per], "left")
+    joined = Lookup.of(rates).join_to(offers.withColumn("code", currency_code()), ["code", *per], "price", "left")
     price, has_rate = F.col("price"), F.col("rate").isNotNull()
     price_rub = F.when(has_rate, exchange(price, F.col("rate"), F.col("rouble_rate"))).otherwise(to_money(price))
     status = F.when(F.col("code") == ROUBLE, "rub").when(has_rate, "converted").otherwise("no_rate")
@@ -69,10 +69,10 @@ def convert_at_run_rates(offers: DataFrame, quotes: DataFrame, bases: Sequence[s
         "response_id",
         F.col("base_currency").alias("rate_basis"),
     )
-    chosen = keep_last(responses, ["run_start"], ["preference", "fetched_at", "response_id"])
-    chosen = broadcast_if_small(chosen.select("run_start", "response_id", "rate_basis"))
-    assigned = offers.withColumn("run_start", run_start("collected_at")).join(chosen, "run_start", "left")
-    rates = _conversion_table(quotes.join(chosen, "response_id", "left_semi"), "response_id")
+    best = keep_last(responses, ["run_start"], ["preference", "fetched_at", "response_id"])
+    chosen = Lookup.of(best.select("run_start", "response_id", "rate_basis"))
+    assigned = chosen.join_to(offers.withColumn("run_start", run_start("collected_at")), ["run_start"], "price", "left")
+    rates = _conversion_table(quotes.join(chosen.table, "response_id", "left_semi"), "response_id")
     return with_rouble_price(assigned.fillna({"rate_basis": "none"}), rates, per=["response_id"])
 
 
@@ -92,7 +92,8 @@ def reprice_at_daily_rate(prices: DataFrame, currency_rates: DataFrame) -> DataF
     valid = timeline.withColumn("valid", F.max("quote").over(Window.partitionBy("currency").orderBy("day")))
     day_rates = valid.where(F.col("quote").isNull()).select("currency", "day", "valid.*")
     repriced = exchange(F.col("price"), F.col("rate"), F.lit(1))
-    joined = foreign.join(broadcast_if_small(day_rates), ["currency", "day"], "left").withColumn("repriced_rub", repriced)
+    rated = Lookup.of(day_rates).join_to(foreign, ["currency", "day"], "price_id", "left")
+    joined = rated.withColumn("repriced_rub", repriced)
     difference = (F.col("repriced_rub") - F.col("price_rub")).cast(MONEY_DIFFERENCE)
     return joined.select("price_id", "currency", "rate_date", "repriced_rub", difference.alias("difference"))
 

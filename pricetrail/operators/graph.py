@@ -1,11 +1,10 @@
 """Connected components by repeated contraction."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.session import checkpointed
+from pricetrail.operators.joins import Lookup
+from pricetrail.session import checkpointed_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,24 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its lowest id at once, and ranking by hash, which shrinks any chain by a constant share. So the
     number of passes is logarithmic. A node whose only edge leads to itself is left out.
     """
-    merges = []
-    edges, _ = _settle(edges)
-    for step in count():
-        merged_into = checkpointed(_top_neighbours(edges, step))
-        merges.append(merged_into)
-        for end in ("a", "b"):
-            renamed = edges.join(merged_into.withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges, remaining = _settle(edges)
-        if not remaining:
-            break
-
-    labels = merges.pop()
+    merges: list[Lookup] = []
+    edges, remaining = _settle(edges)
+    while remaining or not merges:
+        merges.append(Lookup.of(_top_neighbours(edges, step=len(merges))))
+        moved = merges[-1].renamed("a", "new_a").join_to(edges, ["a"], spread_by="b")
+        moved = merges[-1].renamed("b", "new_b").join_to(moved, ["b"], spread_by="a")
+        edges, remaining = _settle(moved.select("new_a", "new_b").toDF("a", "b"))
+
+    final = merges.pop()
     for earlier in reversed(merges):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = earlier.join(later, "component", "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+        followed = final.renamed("component", "final").join_to(earlier.table, ["component"], "node", "left")
+        final = Lookup.of(followed.select("node", F.coalesce("final", "component").alias("component")))
+    return final.table
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -46,8 +40,7 @@ def _settle(edges: DataFrame) -> tuple[DataFrame, int]:
     """Drop loops and repeats, save the edges in the shared folder, and count them."""
     proper = edges.where(F.col("a") != F.col("b"))
     unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    seen = Observation()
-    return checkpointed(unique.observe(seen, F.count("*").alias("edges"))), seen.get["edges"]
+    return checkpointed_with(unique, F.count("*"))
 
 
 def _top_neighbours(edges: DataFrame, step: int) -> DataFrame:

@@ -1,22 +1,52 @@
-"""Join helpers: size-checked broadcasts, keys that may be null, and the merge behind every upsert."""
+"""Join helpers: lookups that withstand busy keys, keys that may be null, and the merge behind upserts."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 100_000
+from pricetrail.operators.skew import busy_keys
+from pricetrail.session import checkpointed_with
 
+BROADCAST_BYTES = 32 * 1024 * 1024
+_SALTS = 256
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup table for broadcast once its size is checked; else leave it to a shuffle join.
 
-    The rows fetched for the check are the ones broadcast, so the table is computed only once.
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, computed once and measured, for joining to rows with skewed keys.
+
+    Spark's own skew handling does not apply to a join that is fed by an aggregate, as these are.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+    table: DataFrame
+    size_in_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        """Save `table` in the shared folder, measuring it on the way."""
+        texts = (F.col(name).cast("string") for name, kind in table.dtypes if kind == "string" or "<" in kind)
+        row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(16 * len(table.columns)))
+        return cls(*checkpointed_with(table, F.coalesce(F.sum(row_bytes), F.lit(0))))
+
+    def renamed(self, *columns: str) -> "Lookup":
+        """The same lookup under other column names."""
+        return Lookup(self.table.toDF(*columns), self.size_in_bytes)
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+        """An inner or left join of `rows` with this table, in which null matches null.
+
+        A small table is broadcast. Otherwise the rows of busy keys are dealt over many tasks by
+        their `spread_by` column, and only those keys' lookup rows are copied to each of them.
+        """
+        if self.size_in_bytes <= BROADCAST_BYTES:
+            return join_null_safe(rows, F.broadcast(self.table), keys, how)
+        salts = F.when(busy_keys(rows, keys, tolerated_rows=math.inf), _SALTS).otherwise(1)
+        dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
+        copied = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join_null_safe(dealt, copied, [*keys, "salt"], how).drop("salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
+from pricetrail.operators.joins import Lookup
 from pricetrail.session import checkpointed
 
 
@@ -21,7 +22,7 @@ def similar_names(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     Products with the same words are represented by their lowest `product_id`.
     """
     word_set = F.array_sort(F.array_distinct(words("name"))).alias("words")
-    sets = products.groupBy(word_set).agg(F.min("product_id").alias("id"))
+    sets = checkpointed(products.groupBy(word_set).agg(F.min("product_id").alias("id")))
     return similar_sets(sets, threshold).toDF("product_a", "product_b", "similarity")
 
 
@@ -56,7 +57,8 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
 def rarest_first(sets: DataFrame, min_count: int = 1) -> DataFrame:
     """Sort the words of `sets` (id, words) from rare to common, without those in fewer than `min_count` sets."""
     members = sets.select("id", F.explode("words").alias("word"))
-    counted = members.join(members.groupBy("word").count().where(F.col("count") >= min_count), "word")
+    counts = Lookup.of(members.groupBy("word").count().where(F.col("count") >= min_count))
+    counted = counts.join_to(members, ["word"], "id")
     return counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
 
 

@@ -11,7 +11,7 @@ MAX_NAMED_KEYS = 1_000
 
 
 def busy_keys(
-    rows: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_ROWS, tolerated_rows: int = TOLERATED_ROWS
+    rows: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_ROWS, tolerated_rows: float = TOLERATED_ROWS
 ) -> Column:
     """A condition that picks the busiest keys with more than `busy_rows` rows, after one counting pass.
 

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+from pricetrail.functions.times import utc_date
 from pricetrail.operators.categories import daily_category_prices
 from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.operators.current import latest_prices
@@ -42,15 +43,17 @@ LATEST_PRICES_VIEW = "latest_prices"
 
 def refresh_price_history(warehouse: Warehouse, day: date) -> Upsert:
     """Roll one day's observations up into the history. Only that day is read and rewritten."""
-    refreshed = upsert(warehouse, PRICE_HISTORY, daily_history(warehouse.read_days(PRICES, [day])))
+    refreshed = upsert(warehouse, PRICE_HISTORY, daily_history(warehouse.read_days(PRICES, [day])), [day])
     logger.info("Refreshed %d history rows for %s", refreshed.rows, day)
     return refreshed
 
 
 def backfill_price_history(warehouse: Warehouse) -> Upsert:
     """Rebuild the history of every observed day. Rows whose observations are gone stay as they are."""
-    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(warehouse.read(PRICES)))
-    logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(rebuilt.days))
+    prices = warehouse.read(PRICES)
+    days = [day for (day,) in prices.select(utc_date("collected_at")).distinct().collect()]
+    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(prices), days)
+    logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(days))
     return rebuilt
 
 
@@ -72,8 +75,8 @@ def build_marts(warehouse: Warehouse) -> dict[str, int]:
     products, prices = warehouse.read(PRODUCTS), warehouse.read(PRICES)
     clean_products(products).createOrReplaceTempView(CLEAN_PRODUCTS_VIEW)
     clean_prices(prices).createOrReplaceTempView(CLEAN_PRICES_VIEW)
-    marts = (
+    category_rows, trend_rows = warehouse.replace_all(
         (DAILY_CATEGORY_PRICES, daily_category_prices(products, prices)),
         (PRICE_TRENDS, price_trends(warehouse.read(PRICE_HISTORY))),
     )
-    return {table.name: warehouse.replace(table, rows) for table, rows in marts}
+    return {DAILY_CATEGORY_PRICES.name: category_rows, PRICE_TRENDS.name: trend_rows}

@@ -12,12 +12,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.catalog import compare_with_stored, merge_products, new_observations, resolve_product_ids
+from pricetrail.operators.catalog import (
+    compare_with_stored,
+    merge_products,
+    new_observations,
+    resolve_product_ids,
+    with_last_seen,
+)
 from pricetrail.operators.grouping import keep_last
+from pricetrail.operators.joins import Lookup
 from pricetrail.operators.offers import accepted, check_offers, rejected
 from pricetrail.plans.screening import REJECTED_OFFERS
 from pricetrail.plans.staging import STAGING, prepare_for_load
-from pricetrail.session import checkpointed
+from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import LISTING, PRICE_HISTORY, PRICES, PRODUCTS
 
@@ -36,15 +43,29 @@ class Load:
     appended: int = 0
 
 
-def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> Load:
+def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_per_listing: bool = True) -> Load:
     """Work out what loading `offers` would change, and write nothing. Undated offers count as of `run_at`."""
     offers = offers.withColumn("collected_at", F.coalesce("collected_at", F.lit(run_at)))
-    (earliest,) = offers.agg(F.unix_seconds(F.coalesce(F.min("collected_at"), F.lit(run_at)))).first()
+    products, prices = warehouse.read(PRODUCTS), warehouse.read(PRICES)
+    earliest, last_product_id = side_by_side(
+        warehouse.spark,
+        lambda: offers.agg(F.unix_seconds(F.coalesce(F.min("collected_at"), F.lit(run_at)))).first()[0],
+        # A new product must not inherit the rows of one that no longer exists.
+        lambda: _highest("product_id", products, prices, warehouse.read(PRICE_HISTORY)),
+    )
     # An older observation can neither repeat an offer nor outdate it.
     recent = warehouse.read_since(PRICES, datetime.fromtimestamp(earliest, UTC))
-    last_product_id, last_price_id = _last_ids(warehouse, recent)
-    resolved = resolve_product_ids(offers, warehouse.read(PRODUCTS), last_product_id)
-    return Load(checkpointed(compare_with_stored(resolved, recent)), last_price_id)
+
+    listings = offers if one_per_listing else offers.select(*LISTING).distinct()
+    resolved = with_last_seen(resolve_product_ids(listings, products, last_product_id), recent)
+    if not one_per_listing:
+        resolved = Lookup.of(resolved).join_to(offers, LISTING, "collected_at")
+    compared, last_price_id = side_by_side(
+        warehouse.spark,
+        lambda: checkpointed(compare_with_stored(resolved, recent)),
+        lambda: _highest("price_id", recent, prices),
+    )
+    return Load(compared, last_price_id)
 
 
 def upsert_products(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> DataFrame:
@@ -63,7 +84,8 @@ def load_staging(warehouse: Warehouse, run_at: datetime) -> Load:
 
 def load_observations(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> Load:
     """Load accepted offers, one per listing and time, however old. Only unseen ones touch their product."""
-    load = match_offers(warehouse, checkpointed(prepare_for_load(warehouse, offers, run_at)), run_at)
+    prepared = checkpointed(prepare_for_load(warehouse, offers, run_at))
+    load = match_offers(warehouse, prepared, run_at, one_per_listing=False)
     upsert_products(warehouse, load.offers.where("unseen"), run_at)
     return _append_observations(warehouse, load)
 
@@ -82,20 +104,12 @@ def _append_observations(warehouse: Warehouse, load: Load) -> Load:
     return replace(load, appended=appended)
 
 
-def _last_ids(warehouse: Warehouse, recent: DataFrame) -> tuple[int, int]:
-    """The highest product and price id in use, counting rows whose product no longer exists.
+def _highest(column: str, likely: DataFrame, *large: DataFrame) -> int:
+    """The highest id in `column` of any of the tables; 0 without one.
 
-    They are nearly always among the products and `recent` observations. The large tables are then
-    only asked for anything higher, which Parquet answers from its row group statistics.
+    It is nearly always in `likely`. The `large` tables are then asked only for anything higher,
+    which Parquet answers from its row group statistics.
     """
-    product_id, price_id = _highest_ids(warehouse.read(PRODUCTS), recent)
-    higher_product, higher_price = F.col("product_id") > product_id, F.col("price_id") > price_id
-    stray_product_id, stray_price_id = _highest_ids(
-        warehouse.read(PRICES).where(higher_product | higher_price), warehouse.read(PRICE_HISTORY).where(higher_product)
-    )
-    return max(product_id, stray_product_id), max(price_id, stray_price_id)
-
-
-def _highest_ids(*tables: DataFrame) -> tuple[int, int]:
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    return rows.agg(F.zeroifnull(F.max("product_id")), F.zeroifnull(F.max("price_id"))).first()
+    highest = likely.agg(F.max(column)).first()[0] or 0
+    ids = reduce(DataFrame.union, (table.select(column) for table in large))
+    return ids.where(F.col(column) > highest).agg(F.coalesce(F.max(column), F.lit(highest))).first()[0]

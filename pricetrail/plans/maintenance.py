@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 
 from pricetrail.operators.quality import without_repeats
-from pricetrail.session import checkpointed
+from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS, Table
 
 
 def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
@@ -14,11 +14,13 @@ def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
     The products go last, so after a stop nothing is orphaned and the job can simply be run again.
     """
     doomed = warehouse.read(PRODUCTS).where(which).select("product_id")
-    deleted = {}
-    for table in (PRICES, PRICE_HISTORY, PRODUCTS):
+
+    def delete_from(table: Table) -> tuple[str, int]:
         rows = warehouse.read(table)
-        deleted[table.name] = rows.count() - warehouse.replace(table, rows.join(doomed, "product_id", "left_anti"))
-    return deleted
+        return table.name, rows.count() - warehouse.replace(table, rows.join(doomed, "product_id", "left_anti"))
+
+    dependants = side_by_side(warehouse.spark, lambda: delete_from(PRICES), lambda: delete_from(PRICE_HISTORY))
+    return dict([*dependants, delete_from(PRODUCTS)])
 
 
 def remove_repeated_observations(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from pricetrail.plans.ingest import land_offers
 from pricetrail.plans.load import load_staging
 from pricetrail.plans.rates import ingest_rates
 from pricetrail.plans.staging import FILE_ORDER, STAGING, NoRecordsError, stage_records
+from pricetrail.session import side_by_side
 from pricetrail.sources.raw_files import scan_batch_files
 from pricetrail.sources.raw_layer import unpack_batches
 from pricetrail.sources.warehouse import Warehouse
@@ -27,9 +28,10 @@ def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame
 
     Returns the row count of each stage. Repeating a run adds no product or observation.
     """
-    landing = land_offers(warehouse, offers, run_at)
-    ingested = {"batches": landing.batches, "rates": ingest_rates(warehouse, responses).rows}
-    return ingested | process_landing(warehouse, landing.documents, run_at)
+    landing, rates = side_by_side(
+        warehouse.spark, lambda: land_offers(warehouse, offers, run_at), lambda: ingest_rates(warehouse, responses)
+    )
+    return {"batches": landing.batches, "rates": rates.rows} | process_landing(warehouse, landing.documents, run_at)
 
 
 def process_landing(warehouse: Warehouse, documents: DataFrame, run_at: datetime, retries: int = 1) -> dict[str, int]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import date_of
 from pricetrail.operators.currency import rates_as_of
 from pricetrail.operators.offers import accepted, check_offers, enrich_offers, newest_offers, rejected
-from pricetrail.session import cached
-from pricetrail.sources.raw_files import batch_records, check_records
+from pricetrail.session import checkpointed_with, side_by_side
+from pricetrail.sources.raw_files import check_records
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import CURRENCY_RATES, LISTING, MONEY, OFFER_FIELDS, Table
 
@@ -60,11 +60,16 @@ def stage_records(warehouse: Warehouse, records: DataFrame, run_at: datetime, ar
     `records` come from `scan_batch_files` or `unpack_batches`. Unreadable files and unusable
     records go to `REJECTED_RECORDS`.
     """
-    with cached(check_records(records)) as checked:
-        set_aside = warehouse.replace(REJECTED_RECORDS, rejected(checked))
-        if batch_records(checked).isEmpty():
+    checked, record_count = checkpointed_with(check_records(records), F.count("record_index"))
+
+    def write_staging() -> int:
+        if not record_count:
             raise NoRecordsError("The raw batches hold no records, so staging was left as it is")
         newest = newest_offers(accepted(checked), arrival)
-        staged = warehouse.replace(STAGING, prepare_for_load(warehouse, newest, run_at))
+        return warehouse.replace(STAGING, prepare_for_load(warehouse, newest, run_at))
+
+    staged, set_aside = side_by_side(
+        warehouse.spark, write_staging, lambda: warehouse.replace(REJECTED_RECORDS, rejected(checked))
+    )
     logger.info("Staged %d listings and set %d records or files aside", staged, set_aside)
     return staged

@@ -18,7 +18,7 @@ def refresh_price_history(spark: SparkSession, data_dir: str, day: date = date(2
     """Roll up one day into the stored history; the whole merged history with each row's `outcome`."""
     warehouse = working_copy(spark, data_dir)
     refreshed = analytics.refresh_price_history(warehouse, day)
-    other_days = warehouse.read(PRICE_HISTORY).where(~F.col("history_date").isin(refreshed.days))
+    other_days = warehouse.read(PRICE_HISTORY).where(F.col("history_date") != F.lit(day))
     return refreshed.merged.drop("old").unionByName(other_days.withColumn("outcome", F.lit("kept")))
 
 

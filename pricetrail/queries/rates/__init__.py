@@ -19,7 +19,8 @@ def scan_fx_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the responses' dollar, euro and rouble rates; the merged rate table with each row's `outcome`."""
-    return ingest_rates(working_copy(spark, data_dir), read_table(spark, data_dir, FX_RESPONSES)).merged.drop("old")
+    saved = ingest_rates(working_copy(spark, data_dir), read_table(spark, data_dir, FX_RESPONSES))
+    return saved.merged.select(*CURRENCY_RATES.key, "rate", "outcome")
 
 
 def convert_currency(spark: SparkSession, data_dir: str, base: str = ROUBLE) -> DataFrame:

@@ -1,0 +1,10 @@
+WITH weeks AS (
+    SELECT category, CAST(date_trunc('week', ${utc_date: collected_at}) AS DATE) AS week_start,
+           count(*) AS observations, list(price_rub ORDER BY price_rub) AS ascending
+    FROM prices JOIN (${stg_products}) USING (product_id)
+    WHERE price_rub > 0
+    GROUP BY 1, 2
+)
+SELECT category, week_start, observations, ascending[(observations + 9) // 10] AS p10,
+       ascending[(observations + 1) // 2] AS p50, ascending[(9 * observations + 9) // 10] AS p90
+FROM weeks

@@ -1,13 +1,14 @@
 """Load the SQL statements that lie beside the queries.
 
 They are independent definitions of the results, for DuckDB over views named like the tables.
-`${name}` in a statement stands for the statement in `name.sql`.
+`${name}` stands for the text of `name.sql`, and `${name: a; b}` also fills its `$1` and `$2`.
 """
 
 import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+_INCLUDE = re.compile(r"\$\{(\w+):?([^{}]*)\}")
 
 
 def has_statement(name: str) -> bool:
@@ -15,7 +16,8 @@ def has_statement(name: str) -> bool:
     return name in _FILES
 
 
-def sql_statement(name: str) -> str:
-    """The statement `name`, with the statements that it builds on filled in."""
+def sql_statement(name: str, *arguments: str) -> str:
+    """The statement `name`, with the pieces that it builds on filled in."""
     text = _FILES[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda match: sql_statement(match[1]), text)
+    text = re.sub(r"\$(\d)", lambda match: arguments[int(match[1]) - 1].strip(), text)
+    return _INCLUDE.sub(lambda match: sql_statement(match[1], *match[2].split(";")), text)

@@ -31,9 +31,11 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
     A field of the wrong type becomes null and costs neither its record nor its file.
     `records` is null for an unreadable file and empty for a readable one without any.
     """
-    body = F.regexp_replace("body", _QUOTED_NON_FINITE, '"price":null')
-    parsed = files.where(F.col("file_path").endswith(".json")).select(
-        "*", computed_once(parse_object(body, _DOCUMENT)).alias("document")
+    body = F.col("body")
+    parsed = (
+        files.where(F.col("file_path").endswith(".json"))
+        .withColumn("body", F.regexp_replace(body, _QUOTED_NON_FINITE, '"price":null'))
+        .withColumn("document", computed_once(parse_object(body, _DOCUMENT)))
     )
     # An element that is no object voids the whole typed array; only then go element by element.
     one_by_one = F.transform(

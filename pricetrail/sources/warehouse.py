@@ -13,12 +13,14 @@ one writer at a time.
 
 from collections.abc import Callable, Collection
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import date_of, utc_date, within_days
+from pricetrail.session import side_by_side
 from pricetrail.sources.files import exists, list_names, read_table, table_path
 from pricetrail.sources.raw_layer import RawLayer
 from pricetrail.tables import WAREHOUSE_TABLES, Table
@@ -44,6 +46,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
+        if seed is not None and not exists(spark, seed):
+            raise FileNotFoundError(f"There is no data folder at {seed}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
@@ -74,6 +78,10 @@ class Warehouse:
         """Make `rows` the whole of `table`, and count them."""
         return self._write(table, rows, "replace")
 
+    def replace_all(self, *contents: tuple[Table, DataFrame]) -> list[int]:
+        """`replace` several independent tables at the same time."""
+        return side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in contents))
+
     def replace_days(self, table: Table, rows: DataFrame) -> int:
         """Make `rows` the whole of the days on which they lie, and count them."""
         return self._write(table, rows, "days")

@@ -11,7 +11,7 @@ from pricetrail.operators.offers import accepted, check_offers, newest_offers, r
 from pricetrail.plans.load import load_observations
 from pricetrail.plans.staging import REJECTED_RECORDS
 from pricetrail.plans.upsert import upsert
-from pricetrail.session import cached
+from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.raw_files import check_records, scan_batch_files
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.runner import start_stream
@@ -38,11 +38,14 @@ def start_offer_load(
     """
 
     def load_batch(batch: DataFrame, label: str) -> None:
-        with cached(check_records(scan_batch_files(batch), require_time=True)) as checked:
-            warehouse.append(REJECTED_RECORDS, rejected(checked), label)
-            arrival = [F.col("landed_at"), F.col("raw_file"), F.desc("record_index")]
-            first_seen = top_per_group(accepted(checked).drop("url"), [*LISTING, "collected_at"], arrival, 1)
-            load_observations(warehouse, first_seen, now or datetime.now(UTC))
+        checked = checkpointed(check_records(scan_batch_files(batch), require_time=True))
+        arrival = [F.col("landed_at"), F.col("raw_file"), F.desc("record_index")]
+        first_seen = top_per_group(accepted(checked).drop("url"), [*LISTING, "collected_at"], arrival, 1)
+        side_by_side(
+            warehouse.spark,
+            lambda: load_observations(warehouse, first_seen, now or datetime.now(UTC)),
+            lambda: warehouse.append(REJECTED_RECORDS, rejected(checked), label),
+        )
 
     return start_stream(warehouse, "offer_load", files, load_batch, every)
 

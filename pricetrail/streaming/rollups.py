@@ -6,6 +6,7 @@ again only the days that the batch touches.
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -45,8 +46,8 @@ def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | No
     """Upsert the daily history from a stream of observations; late ones correct their own day."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        totals = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
-        upsert(warehouse, PRICE_HISTORY, history_rows(totals))
+        days, totals = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
+        upsert(warehouse, PRICE_HISTORY, history_rows(totals), days)
 
     return start_stream(warehouse, "daily_history", prices.drop("raw_payload"), write_batch, every)
 
@@ -56,13 +57,14 @@ def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str |
 
     def write_batch(batch: DataFrame, label: str) -> None:
         new_totals = category_totals(warehouse.read(PRODUCTS), batch, run_start("collected_at"), "run_start")
-        totals = _add_totals(warehouse, _CATEGORY_TOTALS, new_totals, label)
+        _, totals = _add_totals(warehouse, _CATEGORY_TOTALS, new_totals, label)
         warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(totals))
 
     return start_stream(warehouse, "category_prices", prices.drop("raw_payload"), write_batch, every)
 
 
-def _add_totals(warehouse: Warehouse, table: Table, totals: DataFrame, label: str) -> DataFrame:
-    """Store one batch's `totals`, and return the totals so far of all days that they touch."""
+def _add_totals(warehouse: Warehouse, table: Table, totals: DataFrame, label: str) -> tuple[set[date], DataFrame]:
+    """Store one batch's `totals`; return the days that they touch, and those days' totals so far."""
     warehouse.append(table, totals, label)
-    return combine(warehouse.read_days(table, warehouse.days_appended(table, label)), *table.key)
+    days = warehouse.days_appended(table, label)
+    return days, combine(warehouse.read_days(table, days), *table.key)
