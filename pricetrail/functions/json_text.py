@@ -12,12 +12,13 @@ _STRICT = {"allowSingleQuotes": "false"}
 def is_json_object(text: Column) -> Column:
     """Whether `text` is exactly one complete JSON object. Bare NaN and Infinity count as numbers.
 
-    `from_json` overlooks whatever follows the first value. Here the text is followed by a flag,
-    which the parser reaches only if everything before it is well formed.
+    `from_json` overlooks whatever follows the first value. Here the text is put in an array before
+    a marker, which comes out as the second and last element only if the text is one whole value.
     """
-    flagged = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    complete = F.from_json(flagged, "complete boolean", _STRICT)["complete"]
-    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & complete, F.lit(False))
+    marked = F.concat(F.lit("["), text, F.lit(',{"end of text":true}]'))
+    elements = F.from_json(marked, "array<struct<`end of text` boolean>>", _STRICT)
+    marks = elements["end of text"]
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{").eqNullSafe(True) & marks.eqNullSafe(F.lit([None, True]))
 
 
 def parse_object(text: Column, schema: str) -> Column:

@@ -2,10 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.times import DAY_SECONDS
+from pricetrail.functions.text import clean_label
+from pricetrail.functions.times import DAY_SECONDS, utc_date
 from pricetrail.operators.grouping import keep_last
 
 # Observations are ordered by time, and those of equal time by the order of loading.
@@ -48,3 +49,17 @@ def stale_listings(products: DataFrame, prices: DataFrame, now: datetime, max_ag
         F.col("price_rub").alias("last_price_rub"),
         F.floor(silence / (DAY_SECONDS * 1e6)).cast("int").alias("days_silent"),
     )
+
+
+def assortment_changes(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per cleaned shop and week: the products seen, and those seen for the first time, again or for the last time."""
+    weeks = prices.select("product_id", F.trunc(utc_date("collected_at"), "week").alias("week_start")).distinct()
+    by_week = Window.partitionBy("product_id").orderBy("week_start")
+    linked = weeks.withColumns({"before": F.lag("week_start").over(by_week), "after": F.lead("week_start").over(by_week)})
+    shop_weeks = linked.join(products, "product_id").groupBy(clean_label("source").alias("source"), "week_start")
+    return shop_weeks.agg(
+        F.count("*").alias("seen"),
+        F.count_if(F.col("before").isNull()).alias("first_seen"),
+        F.count_if(F.datediff("week_start", "before") > 7).alias("returned"),
+        F.count_if(F.col("after").isNull()).alias("last_seen"),
+    )

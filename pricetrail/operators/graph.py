@@ -1,24 +1,24 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import Lookup
-from pricetrail.session import checkpointed_with
+from pricetrail.session import scratch_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected `edges` (a, b) with a `component`: one of its members.
 
     Every pass merges each node into its top-ranked neighbour and goes on with the edges left
-    between the merged nodes. Passes alternate between ranking by id, which collapses a star around
-    its lowest id at once, and ranking by hash, which shrinks any chain by a constant share. So the
-    number of passes is logarithmic. A node whose only edge leads to itself is left out.
+    between the merged nodes. A ranking serves two passes, which collapses any star. The first is
+    by id; later ones are by hash, which shrinks any chain by a constant share, so the number of
+    passes is logarithmic. A node whose only edge leads to itself is left out.
     """
     merges: list[Lookup] = []
     edges, remaining = _settle(edges)
     while remaining or not merges:
-        merges.append(Lookup.of(_top_neighbours(edges, step=len(merges))))
+        merges.append(Lookup.of(_top_neighbours(edges, ranking=len(merges) // 2)))
         moved = merges[-1].renamed("a", "new_a").join_to(edges, ["a"], spread_by="b")
         moved = merges[-1].renamed("b", "new_b").join_to(moved, ["b"], spread_by="a")
         edges, remaining = _settle(moved.select("new_a", "new_b").toDF("a", "b"))
@@ -37,17 +37,24 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _settle(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Drop loops and repeats, save the edges in the shared folder, and count them."""
+    """Drop loops and repeats, write the edges to the shared folder, and count them.
+
+    A checkpoint would not do: it keeps the plan's size estimate, which every pass's joins multiply
+    until computing it takes longer than the job. A table's estimate is its size on disk.
+    """
+    spark = edges.sparkSession
     proper = edges.where(F.col("a") != F.col("b"))
     unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return checkpointed_with(unique, F.count("*"))
+    folder, written = scratch_folder(spark, "edges"), Observation()
+    unique.observe(written, F.count("*").alias("edges")).write.parquet(folder)
+    return spark.read.schema(unique.schema).parquet(folder), written.get["edges"]
 
 
-def _top_neighbours(edges: DataFrame, step: int) -> DataFrame:
+def _top_neighbours(edges: DataFrame, ranking: int) -> DataFrame:
     """For each node, the top-ranked among itself and its neighbours."""
 
-    def rank(end: str) -> Column:
-        return F.xxhash64(end, F.lit(step)) if step % 2 else F.col(end)
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(ranking)) if ranking else F.col(node)
 
     winners = edges.select(
         F.explode(F.array("a", "b")).alias("node"),

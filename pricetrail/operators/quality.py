@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.money import fits_money
@@ -66,6 +66,14 @@ def price_outliers(prices: DataFrame, factor: int = SLIP_FACTOR) -> DataFrame:
     return flagged.select("price_id", "product_id", price, median, "reason")
 
 
+def quarantine_summary(checked: Mapping[str, DataFrame]) -> DataFrame:
+    """Per origin, `collector` and `reject_reason` of checked rows: their number and share; null is accepted."""
+    tagged = (rows.select(F.lit(name).alias("origin"), "collector", "reject_reason") for name, rows in checked.items())
+    reasons = reduce(DataFrame.union, tagged).groupBy("origin", "collector", "reject_reason")
+    delivered = F.sum("records").over(Window.partitionBy("origin", "collector"))
+    return reasons.agg(F.count("*").alias("records")).withColumn("share", F.col("records") / delivered)
+
+
 def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per `key`: its `rows`, and the same number as `repeated` if there are several."""
     size = F.count("*")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.money import percent_change
-from pricetrail.functions.text import is_missing
+from pricetrail.functions.text import clean_label, is_missing
 from pricetrail.functions.times import period_number, utc_date
 from pricetrail.operators.current import RECENCY
 from pricetrail.operators.grouping import running_total
@@ -32,8 +32,7 @@ def alert_history(prices: DataFrame, threshold: float = ALERT_THRESHOLD) -> Data
 
 def price_spells(prices: DataFrame) -> DataFrame:
     """The periods during which each price held. Observations without a rouble price are skipped."""
-    priced = _observations(prices, "price_rub", keep=F.col("price_rub").isNotNull())
-    return priced.stretches("price_rub").select(
+    return _priced_stretches(prices).select(
         "product_id",
         F.col("first.collected_at").alias("valid_from"),
         F.col("after.collected_at").alias("valid_to"),
@@ -74,6 +73,25 @@ def inflated_discounts(prices: DataFrame, cut_pct: float = ALERT_THRESHOLD) -> D
     return judged.select("product_id", "collected_at", "price_prev", price, low, verdict.alias("verdict"))
 
 
+def repricing_cadence(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per cleaned shop: how often prices go up and down, and how many hours a price lasts on average."""
+    spells = _priced_stretches(prices)
+    old, new = F.col("first.price_rub"), F.col("after.price_rub")
+    lasted = F.unix_seconds("after.collected_at") - F.unix_seconds("first.collected_at")
+    per_product = spells.groupBy("product_id").agg(
+        F.count_if(new > old).alias("rises"), F.count_if(new < old).alias("falls"), F.sum(lasted).alias("seconds")
+    )
+    changes = F.col("rises") + F.col("falls")
+    shops = per_product.join(products, "product_id").groupBy(clean_label("source").alias("source"))
+    return shops.agg(
+        F.count("*").alias("products"),
+        F.count_if(changes > 0).alias("repriced_products"),
+        F.sum("rises").alias("rises"),
+        F.sum("falls").alias("falls"),
+        F.try_divide(F.sum("seconds") / 3600, F.sum(changes)).alias("mean_hours_held"),
+    )
+
+
 def attribute_versions(offers: DataFrame) -> DataFrame:
     """The successive names, categories and brands of each listing, with the time each was valid."""
     attributes = ("name", "category", "brand")
@@ -93,6 +111,10 @@ def attribute_versions(offers: DataFrame) -> DataFrame:
     return numbered.select(*LISTING, version_no, *attributes, "valid_from", "valid_to", "sightings")
 
 
+def _priced_stretches(prices: DataFrame) -> DataFrame:
+    return _observations(prices, "price_rub", keep=F.col("price_rub").isNotNull()).stretches("price_rub")
+
+
 def _observations(prices: DataFrame, *columns: str, keep: Column | None = None) -> Series:
     """Each product's observations in time order; of a repeated one, the last loaded counts."""
     return Series(prices.select("product_id", *RECENCY, *columns), ["product_id"], "price_id", keep)

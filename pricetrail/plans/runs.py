@@ -1,7 +1,7 @@
 """Whole runs, from incoming data to history and alerts. Start them from any scheduler."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import date_of
 from pricetrail.operators.movers import last_two_prices
 from pricetrail.plans.analytics import PRICE_ALERTS, refresh_price_history, write_price_alerts
-from pricetrail.plans.ingest import land_offers
+from pricetrail.plans.ingest import ingest_all_sources, land_offers
 from pricetrail.plans.load import load_staging
 from pricetrail.plans.rates import ingest_rates
 from pricetrail.plans.staging import FILE_ORDER, STAGING, NoRecordsError, stage_records
 from pricetrail.session import side_by_side
+from pricetrail.sources.offer_sources import OfferSource
 from pricetrail.sources.raw_files import scan_batch_files
 from pricetrail.sources.raw_layer import unpack_batches
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import LISTING, PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import LISTING, OFFER_FIELDS, PRICE_HISTORY, PRICES, PRODUCTS
 
 logger = logging.getLogger(__name__)
 
+_BY_NUMBER_THEN_CONTENT = ("offer_id", *(name for name in OFFER_FIELDS if name not in LISTING))
+
 
 def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame, run_at: datetime) -> dict[str, int]:
     """Land collected offers, save rates, and take the landing on to history and alerts.
@@ -34,9 +37,30 @@ def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame
     return {"batches": landing.batches, "rates": rates.rows} | process_landing(warehouse, landing.documents, run_at)
 
 
+def run_from_sources(
+    warehouse: Warehouse,
+    run_at: datetime,
+    *,
+    pages: DataFrame,
+    uploads: DataFrame,
+    responses: DataFrame,
+    extra_sources: Sequence[OfferSource] = (),
+) -> dict[str, int]:
+    """The same run, starting from stored shop pages and price lists. No stand-in offer is loaded."""
+    report = ingest_all_sources(
+        warehouse, run_at, pages=pages, uploads=uploads, responses=responses, extra_sources=extra_sources, loadable_ids=True
+    )
+    ingested = {"batches": report.landing.batches, "rates": report.rates_saved}
+    return ingested | process_landing(warehouse, report.landing.documents, run_at)
+
+
 def process_landing(warehouse: Warehouse, documents: DataFrame, run_at: datetime, retries: int = 1) -> dict[str, int]:
-    """Stage and load documents of the raw layer, refresh the day's history and check for alerts."""
-    return _process(warehouse, unpack_batches(documents), ("offer_id", *FILE_ORDER), run_at, retries)
+    """Stage and load documents of the raw layer, refresh the day's history and check for alerts.
+
+    Where a record lies in these files depends on how Spark split the work. So ties between offers
+    go by their arrival number, and by their content if they have none.
+    """
+    return _process(warehouse, unpack_batches(documents), _BY_NUMBER_THEN_CONTENT, run_at, retries)
 
 
 def process_batch_files(warehouse: Warehouse, files: DataFrame, run_at: datetime, retries: int = 1) -> dict[str, int]:

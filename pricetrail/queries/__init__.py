@@ -6,3 +6,21 @@ folder's tables, and returns what it left there.
 
 Most queries have a `.sql` file beside them that states the same result in DuckDB's dialect.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of the topic packages, by name."""
+    topics = (import_module(f"{__name__}.{topic.name}") for topic in pkgutil.iter_modules(__path__) if topic.ispkg)
+    return {
+        name: query
+        for topic in topics
+        for name, query in inspect.getmembers(topic, inspect.isfunction)
+        if query.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models import pooled_forecast, robust_trend, stockout, trend
-from pricetrail.sources.files import read_table
+from pricetrail.sources.warehouse import read_table
 from pricetrail.tables import PRICE_HISTORY
 
 BACKTEST_CUTOFFS = (date(2024, 1, 21), date(2024, 1, 28), date(2024, 2, 4))

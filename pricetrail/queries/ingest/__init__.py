@@ -9,7 +9,7 @@ from pricetrail.queries.defaults import NOW, working_copy
 from pricetrail.session import checkpointed
 from pricetrail.sources.csv_lists import parse_csv_uploads
 from pricetrail.sources.embedded_catalog import catalog_offers, catalog_source
-from pricetrail.sources.files import read_table, read_tables
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.sources.pages import STATIC_LAYOUTS, extract_offers
 from pricetrail.sources.raw_files import batch_records, scan_batch_files
 from pricetrail.sources.raw_layer import BATCH

@@ -14,10 +14,11 @@ from pricetrail.plans import load, maintenance, runs
 from pricetrail.plans.staging import STAGING, stage_offers, stage_records
 from pricetrail.queries.defaults import NOW, TODAY, working_copy
 from pricetrail.session import checkpointed
-from pricetrail.sources.files import read_table
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.sources.raw_files import scan_batch_files
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import (
+    CSV_UPLOADS,
     FX_RESPONSES,
     LISTING,
     MONEY_TOTAL,
@@ -26,6 +27,7 @@ from pricetrail.tables import (
     PRICES,
     PRODUCTS,
     RAW_BATCHES,
+    SEARCH_PAGES,
     Table,
 )
 
@@ -39,6 +41,14 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.staged_listing_report(warehouse, TODAY)
 
 
+def run_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One whole run from stored shop pages and price lists to alerts, with the same report."""
+    warehouse = working_copy(spark, data_dir)
+    pages, uploads, responses = read_tables(spark, data_dir, SEARCH_PAGES, CSV_UPLOADS, FX_RESPONSES)
+    runs.run_from_sources(warehouse, NOW, pages=pages, uploads=uploads, responses=responses)
+    return runs.staged_listing_report(warehouse, TODAY)
+
+
 class _FailsBeforeObservations(Warehouse):
     """A warehouse whose first load stops between writing products and appending observations."""
 

@@ -10,10 +10,15 @@ from pricetrail.operators import categories, history
 from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.plans import analytics
 from pricetrail.queries.defaults import MONTH_START, TODAY, working_copy
-from pricetrail.sources.files import read_table, read_tables
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.tables import MONEY_TOTAL, PRICE_HISTORY, PRICES, PRODUCTS
 
 
+def daily_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's lowest, highest and mean price and its stock per observed day, without storing them."""
+    return history.daily_history(read_table(spark, data_dir, PRICES))
+
+
 def refresh_price_history(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 26)) -> DataFrame:
     """Roll up one day into the stored history; the whole merged history with each row's `outcome`."""
     warehouse = working_copy(spark, data_dir)

@@ -8,7 +8,7 @@ from pricetrail.models import category, price_levels, same_goods, tiers
 from pricetrail.operators import articles
 from pricetrail.operators.similarity import similar_names
 from pricetrail.queries.defaults import MAIN_SHOP
-from pricetrail.sources.files import read_table, read_tables
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.tables import OFFERS, PRICES, PRODUCTS
 
 

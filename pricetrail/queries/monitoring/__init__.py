@@ -1,12 +1,15 @@
 """Checks on the health of the data and of its delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.operators import current, ingestion_log, quality
 from pricetrail.queries.defaults import NOW
-from pricetrail.sources.files import read_table, read_tables
-from pricetrail.sources.raw_files import parse_batch_files
-from pricetrail.tables import CURRENCY_RATES, INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
+from pricetrail.sources.warehouse import read_table, read_tables
+from pricetrail.sources.raw_files import check_records, parse_batch_files, scan_batch_files
+from pricetrail.sources.csv_lists import CSV_COLLECTOR, parse_csv_uploads
+from pricetrail.operators.offers import check_offers
+from pricetrail.tables import CSV_UPLOADS, CURRENCY_RATES, INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +42,21 @@ def reconcile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations traced back to their raw files: what was loaded against what was logged."""
     return ingestion_log.price_lineage(*read_tables(spark, data_dir, PRICES, INGESTION_LOG))
+
+
+def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that appear, return and vanish per shop and week, to catch a collector losing coverage."""
+    return current.assortment_changes(*read_tables(spark, data_dir, PRODUCTS, PRICES))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each collector delivers cannot be loaded, and why, for every way that offers come in."""
+    offers, files, uploads = read_tables(spark, data_dir, OFFERS, RAW_BATCHES, CSV_UPLOADS)
+    folder = F.substring_index("raw_file", "/", 1)
+    return quality.quarantine_summary(
+        {
+            "collector": check_offers(offers),
+            "batch": check_records(scan_batch_files(files)).withColumn("collector", folder),
+            "csv": parse_csv_uploads(uploads).withColumn("collector", F.lit(CSV_COLLECTOR)),
+        }
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.sources import pages
-from pricetrail.sources.files import read_table
+from pricetrail.sources.warehouse import read_table
 from pricetrail.tables import SEARCH_PAGES
 
 

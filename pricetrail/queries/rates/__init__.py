@@ -7,7 +7,7 @@ from pricetrail.functions.money import fits_money
 from pricetrail.operators import currency
 from pricetrail.plans.rates import ingest_rates
 from pricetrail.queries.defaults import TODAY, working_copy
-from pricetrail.sources.files import read_table, read_tables
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.sources.fx_responses import parse_responses, quoted_rates
 from pricetrail.tables import CURRENCY_RATES, FX_RESPONSES, OFFERS, PRICES, ROUBLE
 

@@ -1,13 +1,15 @@
 """What a price dashboard shows: current prices, movers, alerts, category figures and filter lists."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.operators import categories, current, facets, movers
-from pricetrail.plans import analytics
+from pricetrail.plans import analytics, dashboard
 from pricetrail.queries.defaults import MAIN_CATEGORY, MAIN_SHOP, MONTH_START, NOW, TODAY, working_copy
-from pricetrail.sources.files import read_table, read_tables
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS
 
 OBSERVATIONS_OF_A_DAY = """
@@ -28,6 +30,25 @@ def price_change_leaders(
     return movers.price_change_leaders(*read_tables(spark, data_dir, PRODUCTS, PRICES), limit, order)
 
 
+def last_two_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed product's two newest prices and the change between them, uncut and unranked."""
+    return movers.last_two_prices(read_table(spark, data_dir, PRICES))
+
+
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    brand: str | None = None,
+    category: str | None = None,
+) -> DataFrame:
+    """Write every panel of the price dashboard as a table for a BI tool; one row per panel with its size."""
+    warehouse = working_copy(spark, data_dir)
+    panels = dashboard.publish_dashboard(warehouse, NOW, source, brand, category)
+    sizes = (warehouse.read(panel).agg(F.lit(panel.name).alias("panel"), F.count("*").alias("row_count")) for panel in panels)
+    return reduce(DataFrame.union, sizes)
+
+
 def category_movers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The largest rises and the largest falls in each category, which a single top list hides."""
     return movers.category_movers(*read_tables(spark, data_dir, PRODUCTS, PRICES), limit)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import timelines
-from pricetrail.sources.files import read_table
-from pricetrail.tables import OFFERS, PRICES
+from pricetrail.sources.warehouse import read_table, read_tables
+from pricetrail.tables import OFFERS, PRICES, PRODUCTS
 
 
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,8 @@ def inflated_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of names, categories and brands that updating products in place overwrites."""
     return timelines.attribute_versions(read_table(spark, data_dir, OFFERS))
+
+
+def repricing_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each shop changes its prices, which says how often it is worth reading."""
+    return timelines.repricing_cadence(*read_tables(spark, data_dir, PRODUCTS, PRICES))

@@ -1,4 +1,4 @@
-"""Read tables and whole text files from any file system that Hadoop supports."""
+"""List folders, and read streams and whole text files, on any file system that Hadoop supports."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +31,6 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read `table` from a data folder with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables from one data folder."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read `table` as a stream that picks up the files added to it."""
     reader = spark.readStream.schema(table.ddl)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.times import date_of, utc_date, within_days
 from pricetrail.session import side_by_side
-from pricetrail.sources.files import exists, list_names, read_table, table_path
+from pricetrail.sources.files import exists, list_names, table_path
 from pricetrail.sources.raw_layer import RawLayer
 from pricetrail.tables import WAREHOUSE_TABLES, Table
 
@@ -41,8 +41,8 @@ def _day_of(table: Table) -> Column:
 class Warehouse:
     """The tables under `root`, and the `raw` layer beside them.
 
-    `seed` names a data folder whose tables are the starting content. It is read in place, never
-    copied or changed, so a job pays only for the rows and days that it writes.
+    `seed` names a folder, as `read_table` takes it, whose tables are the starting content. It is
+    read in place, never copied or changed, so a job pays only for what it writes.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
@@ -119,7 +119,7 @@ class Warehouse:
     def _read(self, table: Table, wanted: Callable[[date], bool]) -> DataFrame:
         folders: list[str] = []
         replaced_days: set[date] = set()
-        seeded = self.seed is not None and exists(self.spark, table_path(self.seed, table))
+        seeded = self.seed is not None and has_table(self.spark, self.seed, table)
         for write in reversed(self._completed_writes(table)):
             if table.dated_by:
                 days = self._days_in(write)
@@ -152,3 +152,20 @@ class Warehouse:
             f"{self.root}/{table.name}/{number:09d}-{suffix}", partitionBy="day" if table.dated_by else None
         )
         return written.get["rows"]
+
+
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether `read_table` would find `table` in `folder`."""
+    return exists(spark, table_path(folder, table)) or exists(spark, f"{folder}/{table.name}")
+
+
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read `table` with its declared schema from a data folder, or from the root of a warehouse."""
+    if exists(spark, f"{folder}/{table.name}"):
+        return Warehouse(spark, folder).read(table)
+    return spark.read.schema(table.ddl).parquet(table_path(folder, table))
+
+
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables from one folder."""
+    return [read_table(spark, folder, table) for table in tables]

@@ -1,7 +1,9 @@
 """Compare results as unordered rows, with a tolerance for floating point only."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def records_of(result: DataFrame | pa.Table) -> list[dict]:
     return [dict(zip(result.schema.names, row)) for row in rows_of(result)]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
