@@ -35,7 +35,8 @@ def predict_category(products: DataFrame, train_before: datetime) -> DataFrame:
 
     mentions = evidence.join_to(others.select("product_id", F.explode("words").alias("word")), ["word"], "product_id")
     scores = mentions.groupBy("product_id", "label", "prior").agg(F.sum("evidence").alias("sum"))
-    best = scores.groupBy("product_id").agg(F.max(F.struct(F.col("prior") + F.col("sum"), "label"))["label"].alias("best"))
+    likeliest = F.max(F.struct(F.col("prior") + F.col("sum"), "label"))["label"]
+    best = scores.groupBy("product_id").agg(likeliest.alias("best"))
     predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_category")
     return others.join(best, "product_id", "left").select("product_id", "label", predicted)
 

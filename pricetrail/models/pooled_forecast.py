@@ -27,19 +27,22 @@ def pooled_price_forecast(history: DataFrame, cutoff: date, horizon_days: int =
     """Train on the days up to `cutoff` and predict the next ones, beside the `actual_price` where known."""
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
-    days = _describe_days(history.where((F.col("history_date") <= F.lit(cutoff)) & (F.col("avg_price") > 0)), horizon_days)
+    training = history.where((F.col("history_date") <= F.lit(cutoff)) & (F.col("avg_price") > 0))
+    days = _describe_days(training, horizon_days)
     # The model has one row per situation, and the bands above fix how many there are.
     model = F.broadcast(_learn_shares(days))
 
-    dates = days_between(F.lit(cutoff + timedelta(days=1)), F.lit(cutoff + timedelta(days=horizon_days)))
-    targets = days.where(F.col("is_last") & (F.col("known") >= MIN_POINTS)).withColumn("forecast_date", F.explode(dates))
+    first, last = (F.lit(cutoff + timedelta(days=ahead)) for ahead in (1, horizon_days))
+    latest = days.where(F.col("is_last") & (F.col("known") >= MIN_POINTS))
+    targets = latest.withColumn("forecast_date", F.explode(days_between(first, last)))
     situated = _with_situation(targets, F.unix_date("forecast_date")).join(model, _SITUATION, "left")
-    predicted = F.exp(F.col("level") + F.coalesce("share", F.lit(0.0)) * F.col("gap")).alias("predicted_price")
+    predicted = F.exp(F.col("level") + F.coalesce("share", F.lit(0.0)) * F.col("gap"))
+    forecasts = situated.select("product_id", "forecast_date", predicted.alias("predicted_price"))
 
-    actuals = history.where(F.col("history_date").between(cutoff, cutoff + timedelta(days=horizon_days))).select(
+    actuals = history.where(F.col("history_date").between(first, last)).select(
         "product_id", F.col("history_date").alias("forecast_date"), F.col("avg_price").alias("actual_price")
     )
-    return situated.select("product_id", "forecast_date", predicted).join(actuals, ["product_id", "forecast_date"], "left")
+    return forecasts.join(actuals, ["product_id", "forecast_date"], "left")
 
 
 def _describe_days(history: DataFrame, horizon_days: int) -> DataFrame:
@@ -72,8 +75,11 @@ def _learn_shares(days: DataFrame) -> DataFrame:
     """Score every candidate share in one pass and keep the best per situation."""
     examples = _with_situation(days.withColumn("outcome", F.explode("future")), F.col("outcome.day"))
     move = F.col("outcome.level") - F.col("level")
-    # Errors are summed as whole millionths, which makes the choice independent of row order.
-    errors = (F.sum((F.abs(move - share * F.col("gap")) * 1e6).cast("bigint")) for share in _SHARES)
-    scored = F.array(*(F.struct(error.alias("error"), F.lit(share).alias("share")) for error, share in zip(errors, _SHARES)))
-    best = F.when(F.count("*") >= _MIN_EXAMPLES, F.array_min(scored)["share"])
+
+    def scored(share: float) -> Column:
+        # Errors are summed as whole millionths, which makes the choice independent of row order.
+        error = F.sum((F.abs(move - share * F.col("gap")) * 1e6).cast("bigint"))
+        return F.struct(error.alias("error"), F.lit(share).alias("share"))
+
+    best = F.when(F.count("*") >= _MIN_EXAMPLES, F.least(*map(scored, _SHARES))["share"])
     return examples.groupBy(*_SITUATION).agg(best.alias("share"))

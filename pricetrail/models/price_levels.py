@@ -49,7 +49,8 @@ def _shop_equations(cells: DataFrame, shops: list[str]) -> DataFrame:
         F.sum("listings").alias("size"),
         (F.sum("log_sum") / F.sum("listings")).alias("mean"),
     )
-    shared = articles.where(F.size("cells") > 1).withColumn("stock", F.map_from_arrays("cells.source", "cells.listings"))
+    stock = F.map_from_arrays("cells.source", "cells.listings")
+    shared = articles.where(F.size("cells") > 1).withColumn("stock", stock)
     listings = F.col("listings")
     shares = (F.zeroifnull(F.try_element_at("stock", F.lit(shop))) / F.col("size") for shop in shops)
     return (

@@ -72,11 +72,16 @@ def _profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per product: its words, model codes and brand, its usual log price `level` and daily `drift`."""
     day = F.unix_date(utc_date("collected_at")).alias("day")
     daily = prices.where(F.col("price_rub") > 0).groupBy("product_id", day).agg(F.log(F.min("price_rub")).alias("low"))
-    behaviour = daily.groupBy("product_id").agg(F.median("low").alias("level"), F.regr_slope("low", "day").alias("drift"))
+    behaviour = daily.groupBy("product_id").agg(
+        F.median("low").alias("level"), F.regr_slope("low", "day").alias("drift")
+    )
     # Shops write the same model as 'KF-9524' and as 'KF9524'.
     name_words = F.array_distinct(words(F.regexp_replace("name", r"(?<=\p{L})-(?=\p{N})", "")))
     described = products.select(
-        "product_id", clean_label("source").alias("source"), known_label("brand").alias("brand"), name_words.alias("words")
+        "product_id",
+        clean_label("source").alias("source"),
+        known_label("brand").alias("brand"),
+        name_words.alias("words"),
     )
     codes = F.filter("words", lambda word: word.rlike(r"\A\p{L}+\p{N}"))
     return described.withColumn("codes", codes).join(behaviour, "product_id", "left")
@@ -104,7 +109,8 @@ def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     def closeness(field: str) -> Column:
         return -F.abs(F.col(f"one.{field}") - F.col(f"other.{field}"))
 
-    contained = F.size(F.array_intersect("one.words", "other.words")) / F.least(F.size("one.words"), F.size("other.words"))
+    shared = F.size(F.array_intersect("one.words", "other.words"))
+    contained = shared / F.least(F.size("one.words"), F.size("other.words"))
     has_codes = (F.size("one.codes") > 0) & (F.size("other.codes") > 0)
     outcomes = {
         "name": band_of(contained, (0.5, 0.75, 1.0)),

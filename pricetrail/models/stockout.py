@@ -32,7 +32,8 @@ def predict_stockout(history: DataFrame, train_before: date) -> DataFrame:
     table = F.create_map(*(F.lit(part) for entry in rates.items() for part in entry))
     finest_first = (_situation(depth) for depth in range(len(_SITUATION), -1, -1))
     probability = F.coalesce(*(F.try_element_at(table, situation) for situation in finest_first))
-    return examples.where(~is_training).select("product_id", "history_date", "out_of_stock", probability.alias("probability"))
+    predicted = examples.where(~is_training).withColumn("probability", probability)
+    return predicted.select("product_id", "history_date", "out_of_stock", "probability")
 
 
 def _examples(history: DataFrame) -> DataFrame:

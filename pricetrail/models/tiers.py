@@ -35,7 +35,9 @@ def price_tiers(products: DataFrame, prices: DataFrame) -> DataFrame:
     )
     placed = Lookup.of(extremes).join_to(current, ["category"], "product_id").withColumn("cell", cell)
     cells = placed.groupBy("category", "cell").agg(F.count("*").alias("size"), F.sum(F.log(price)).alias("log_sum"))
-    tiers = cells.groupBy("category").applyInPandas(_assign_tiers, "category string, cell double, tier int, tier_center double")
+    tiers = cells.groupBy("category").applyInPandas(
+        _assign_tiers, "category string, cell double, tier int, tier_center double"
+    )
     tiered = Lookup.of(tiers).join_to(placed, ["category", "cell"], "product_id")
     return tiered.select("product_id", "category", price, "tier", "tier_center")
 

@@ -39,7 +39,8 @@ def fit_lines(history: DataFrame, *per: str) -> DataFrame:
     )
 
     def scatter(a: str, b: str) -> Column:
-        return (_wide(F.col("points")) * F.col(f"sum_{a}{b}") - _wide(F.col(f"sum_{a}")) * F.col(f"sum_{b}")).cast("double")
+        sum_a, sum_b, sum_ab = (F.col(f"sum_{name}") for name in (a, b, a + b))
+        return (_wide(F.col("points")) * sum_ab - _wide(sum_a) * sum_b).cast("double")
 
     tt, ty, yy = scatter("t", "t"), scatter("t", "y"), scatter("y", "y")
     fitted = {"slope": ty / tt / 100, "r_squared": F.try_divide(ty * ty, tt * yy)}

@@ -16,7 +16,9 @@ from pricetrail.tables import LISTING
 def as_articles(products: DataFrame) -> DataFrame:
     """The products that have a meaningful name: product_id, `name_normalized` and cleaned `source`."""
     named = products.where(survives_normalizing(F.col("name")))
-    return named.select("product_id", normalize_name("name").alias("name_normalized"), clean_label("source").alias("source"))
+    return named.select(
+        "product_id", normalize_name("name").alias("name_normalized"), clean_label("source").alias("source")
+    )
 
 
 def cross_source_comparison(products: DataFrame, prices: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def infer_missing_brands(products: DataFrame) -> DataFrame:
     brands = labelled.select("brand").dropna().distinct()
     # Brands that differ only in punctuation share a phrase.
     phrases = Lookup.of(
-        brands.groupBy(words("brand").alias("phrase")).agg(F.min("brand").alias("brand"), F.count("*").alias("spellings"))
+        brands.groupBy(words("brand").alias("phrase")).agg(
+            F.min("brand").alias("brand"), F.count("*").alias("spellings")
+        )
     )
     (lengths,) = phrases.table.agg(F.array_remove(F.collect_set(F.size("phrase")), 0)).first()
 

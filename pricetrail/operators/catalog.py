@@ -23,7 +23,8 @@ def resolve_product_ids(listings: DataFrame, products: DataFrame, last_product_i
 
 def with_last_seen(listings: DataFrame, prices: DataFrame) -> DataFrame:
     """Add `last_seen`, the time of the newest observation in `prices`, to resolved listings."""
-    return listings.join(prices.groupBy("product_id").agg(F.max("collected_at").alias("last_seen")), "product_id", "left")
+    newest = prices.groupBy("product_id").agg(F.max("collected_at").alias("last_seen"))
+    return listings.join(newest, "product_id", "left")
 
 
 def compare_with_stored(offers: DataFrame, prices: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def assortment_changes(products: DataFrame, prices: DataFrame) -> DataFrame:
     """Per cleaned shop and week: the products seen, and those seen for the first time, again or for the last time."""
     weeks = prices.select("product_id", F.trunc(utc_date("collected_at"), "week").alias("week_start")).distinct()
     by_week = Window.partitionBy("product_id").orderBy("week_start")
-    linked = weeks.withColumns({"before": F.lag("week_start").over(by_week), "after": F.lead("week_start").over(by_week)})
+    linked = weeks.withColumns(
+        {"before": F.lag("week_start").over(by_week), "after": F.lead("week_start").over(by_week)}
+    )
     shop_weeks = linked.join(products, "product_id").groupBy(clean_label("source").alias("source"), "week_start")
     return shop_weeks.agg(
         F.count("*").alias("seen"),

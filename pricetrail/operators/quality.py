@@ -86,7 +86,8 @@ def _audit_product_rows(
     sums = [F.sum(name).alias(name) for name in ("rows", "repeated")]
     per_product = _key_counts(rows, key).groupBy("product_id").agg(*sums)
     matched = per_product.join(products.select("product_id", F.lit(True).alias("known")), "product_id", "left")
-    return _tally(matched, {unique_rule: F.col("repeated"), orphan_rule: F.when(F.col("known").isNull(), F.col("rows"))})
+    orphans = F.when(F.col("known").isNull(), F.col("rows"))
+    return _tally(matched, {unique_rule: F.col("repeated"), orphan_rule: orphans})
 
 
 def _tally(counted: DataFrame, violations: Mapping[str, Column]) -> DataFrame:

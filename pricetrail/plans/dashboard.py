@@ -13,7 +13,11 @@ from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS, Table
 
 
 def publish_dashboard(
-    warehouse: Warehouse, now: datetime, source: str | None = None, brand: str | None = None, category: str | None = None
+    warehouse: Warehouse,
+    now: datetime,
+    source: str | None = None,
+    brand: str | None = None,
+    category: str | None = None,
 ) -> list[Table]:
     """Write one table per panel and return those tables.
 

@@ -48,7 +48,13 @@ def run_from_sources(
 ) -> dict[str, int]:
     """The same run, starting from stored shop pages and price lists. No stand-in offer is loaded."""
     report = ingest_all_sources(
-        warehouse, run_at, pages=pages, uploads=uploads, responses=responses, extra_sources=extra_sources, loadable_ids=True
+        warehouse,
+        run_at,
+        pages=pages,
+        uploads=uploads,
+        responses=responses,
+        extra_sources=extra_sources,
+        loadable_ids=True,
     )
     ingested = {"batches": report.landing.batches, "rates": report.rates_saved}
     return ingested | process_landing(warehouse, report.landing.documents, run_at)

@@ -31,7 +31,13 @@ STAGING = Table(
 
 REJECTED_RECORDS = Table(
     "rejected_records",
-    {"raw_file": "string", "record_index": "int", "collected_at": "timestamp", **OFFER_FIELDS, "reject_reason": "string"},
+    {
+        "raw_file": "string",
+        "record_index": "int",
+        "collected_at": "timestamp",
+        **OFFER_FIELDS,
+        "reject_reason": "string",
+    },
 )
 
 FILE_ORDER = ("raw_file", "record_index")
@@ -54,7 +60,9 @@ def stage_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> i
     return warehouse.replace(STAGING, prepare_for_load(warehouse, newest, run_at))
 
 
-def stage_records(warehouse: Warehouse, records: DataFrame, run_at: datetime, arrival: Sequence[str] = FILE_ORDER) -> int:
+def stage_records(
+    warehouse: Warehouse, records: DataFrame, run_at: datetime, arrival: Sequence[str] = FILE_ORDER
+) -> int:
     """Overwrite `STAGING` with each listing's newest usable raw record, and count them.
 
     `records` come from `scan_batch_files` or `unpack_batches`. Unreadable files and unusable

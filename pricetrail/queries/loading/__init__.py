@@ -14,8 +14,8 @@ from pricetrail.plans import load, maintenance, runs
 from pricetrail.plans.staging import STAGING, stage_offers, stage_records
 from pricetrail.queries.defaults import NOW, TODAY, working_copy
 from pricetrail.session import checkpointed
-from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.sources.raw_files import scan_batch_files
+from pricetrail.sources.warehouse import read_table, read_tables
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import (
     CSV_UPLOADS,
@@ -107,7 +107,9 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the collected listings into the products; every identified product with its `outcome`."""
     warehouse = working_copy(spark, data_dir)
     usable = accepted(check_offers(read_table(spark, data_dir, OFFERS)))
-    newest = checkpointed(newest_offers(usable.select(*LISTING, "collected_at", "offer_id", "name", "category", "brand")))
+    newest = checkpointed(
+        newest_offers(usable.select(*LISTING, "collected_at", "offer_id", "name", "category", "brand"))
+    )
     merged = load.upsert_products(warehouse, load.match_offers(warehouse, newest, NOW).offers, NOW)
     identified = merged.where(F.col("external_id").isNotNull())
     return identified.select("product_id", *LISTING, "name", "category", "brand", "created_at", "updated_at", "outcome")

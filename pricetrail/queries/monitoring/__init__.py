@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import current, ingestion_log, quality
+from pricetrail.operators.offers import check_offers
 from pricetrail.queries.defaults import NOW
-from pricetrail.sources.warehouse import read_table, read_tables
-from pricetrail.sources.raw_files import check_records, parse_batch_files, scan_batch_files
 from pricetrail.sources.csv_lists import CSV_COLLECTOR, parse_csv_uploads
-from pricetrail.operators.offers import check_offers
-from pricetrail.tables import CSV_UPLOADS, CURRENCY_RATES, INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
+from pricetrail.sources.raw_files import check_records, parse_batch_files, scan_batch_files
+from pricetrail.sources.warehouse import read_table, read_tables
+from pricetrail.tables import (
+    CSV_UPLOADS,
+    CURRENCY_RATES,
+    INGESTION_LOG,
+    OFFERS,
+    PRICE_HISTORY,
+    PRICES,
+    PRODUCTS,
+    RAW_BATCHES,
+)
 
 
 def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

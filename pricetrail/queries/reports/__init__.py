@@ -45,7 +45,9 @@ def publish_dashboard(
     """Write every panel of the price dashboard as a table for a BI tool; one row per panel with its size."""
     warehouse = working_copy(spark, data_dir)
     panels = dashboard.publish_dashboard(warehouse, NOW, source, brand, category)
-    sizes = (warehouse.read(panel).agg(F.lit(panel.name).alias("panel"), F.count("*").alias("row_count")) for panel in panels)
+    sizes = (
+        warehouse.read(panel).agg(F.lit(panel.name).alias("panel"), F.count("*").alias("row_count")) for panel in panels
+    )
     return reduce(DataFrame.union, sizes)
 
 
@@ -105,7 +107,8 @@ def warehouse_sql_lookup(
     category: str | None = MAIN_CATEGORY,
 ) -> DataFrame:
     """One day's observations for a shop, brand and category, asked in SQL with named parameters."""
-    return working_copy(spark, data_dir).sql(OBSERVATIONS_OF_A_DAY, day=day, source=source, brand=brand, category=category)
+    warehouse = working_copy(spark, data_dir)
+    return warehouse.sql(OBSERVATIONS_OF_A_DAY, day=day, source=source, brand=brand, category=category)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

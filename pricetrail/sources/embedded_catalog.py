@@ -25,7 +25,8 @@ _CATALOG = """
 def catalog_offers(pages: DataFrame) -> DataFrame:
     """One offer, with page_id, card_index and fetched_at, per entry of a page's first catalogue script."""
     scripts = find_cards(F.col("layout"), F.col("html"), {_LAYOUT: _SCRIPT})
-    catalogs = pages.where((F.col("layout") == _LAYOUT) & was_fetched()).withColumn("catalog", F.get(scripts, 0)["title"])
+    fetched = pages.where((F.col("layout") == _LAYOUT) & was_fetched())
+    catalogs = fetched.withColumn("catalog", F.get(scripts, 0)["title"])
     goods = parse_object(F.col("catalog"), _CATALOG)["goods"]
     entries = catalogs.select("*", F.posexplode(goods).alias("card_index", "entry")).select(
         "page_id",

@@ -76,5 +76,5 @@ def check_records(scanned: DataFrame, require_time: bool = False) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The `.json` files that are not one complete JSON object."""
-    path = F.col("file_path")
-    return files.where(path.endswith(".json") & ~is_json_object(F.col("body"))).select(path.alias("raw_file"), "landed_at")
+    unreadable = files.where(F.col("file_path").endswith(".json") & ~is_json_object(F.col("body")))
+    return unreadable.select(F.col("file_path").alias("raw_file"), "landed_at")

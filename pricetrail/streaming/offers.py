@@ -10,11 +10,10 @@ from pricetrail.operators.grouping import top_per_group
 from pricetrail.operators.offers import accepted, check_offers, newest_offers, rejected
 from pricetrail.plans.load import load_observations
 from pricetrail.plans.staging import REJECTED_RECORDS
-from pricetrail.plans.upsert import upsert
 from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.raw_files import check_records, scan_batch_files
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.streaming.runner import start_stream
+from pricetrail.streaming.runner import start_stream, start_upserts
 from pricetrail.tables import LISTING, OFFERS, Table
 
 LATEST_OFFERS = Table(
@@ -53,6 +52,4 @@ def start_offer_load(
 def start_latest_offers(warehouse: Warehouse, offers: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `LATEST_OFFERS` at each listing's newest usable offer. The state is one offer per listing."""
     newest = newest_offers(accepted(check_offers(offers)).select(*LATEST_OFFERS.columns))
-    return start_stream(
-        warehouse, "latest_offers", newest, lambda changed, _: upsert(warehouse, LATEST_OFFERS, changed), every, "update"
-    )
+    return start_upserts(warehouse, LATEST_OFFERS, newest, every)

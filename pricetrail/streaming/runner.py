@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetrail.plans.upsert import upsert
 from pricetrail.sources.warehouse import Warehouse
+from pricetrail.tables import Table
 
 
 def start_stream(
@@ -26,3 +28,12 @@ def start_stream(
         .foreachBatch(lambda batch, number: write_batch(batch, f"{name}-{number}"))
     )
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def start_upserts(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
+    """Upsert into `table` the rows of a streaming `aggregate` that each batch changes."""
+
+    def write_batch(changed: DataFrame, _: str) -> None:
+        upsert(warehouse, table, changed)
+
+    return start_stream(warehouse, table.name, aggregate, write_batch, every, "update")

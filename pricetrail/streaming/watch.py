@@ -9,9 +9,8 @@ from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.ingestion_log import delivered_runs, missed_runs
 from pricetrail.operators.movers import ALERT_THRESHOLD, last_moves, price_alerts, rank_by_recency
 from pricetrail.plans.analytics import PRICE_ALERTS
-from pricetrail.plans.upsert import upsert
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.streaming.runner import start_stream
+from pricetrail.streaming.runner import start_stream, start_upserts
 from pricetrail.tables import OBSERVATION, PRICES, PRODUCTS, Table
 
 RAISED_ALERTS = Table(
@@ -66,12 +65,9 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
 
 def start_forecast_refresh(warehouse: Warehouse, history: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `TREND_FORECASTS` current from a stream of new history rows. The state is a few sums per product."""
-    forecasts = fit_lines(history).withColumns(
-        {"price_in_1_day": price_on(F.date_add("last_date", 1)), "price_in_7_days": price_on(F.date_add("last_date", 7))}
-    )
-    return start_stream(
-        warehouse, "forecasts", forecasts, lambda changed, _: upsert(warehouse, TREND_FORECASTS, changed), every, "update"
-    )
+    in_a_day, in_a_week = (price_on(F.date_add("last_date", days)) for days in (1, 7))
+    forecasts = fit_lines(history).withColumns({"price_in_1_day": in_a_day, "price_in_7_days": in_a_week})
+    return start_upserts(warehouse, TREND_FORECASTS, forecasts, every)
 
 
 def start_missed_runs(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -46,7 +46,8 @@ def offer(offer_id: int, collected_at: datetime | None, external_id: str | None
 
 def product(product_id: int, name: str = "Kettle", **fields: object) -> dict:
     stamps = {"created_at": march(-40), "updated_at": march(-40)}
-    return {"product_id": product_id, "external_id": f"A-{product_id}", "name": name, "source": "shop_a"} | stamps | fields
+    listing = {"external_id": f"A-{product_id}", "source": "shop_a"}
+    return {"product_id": product_id, "name": name} | listing | stamps | fields
 
 
 def observation(price_id: int, product_id: int, price_rub: object, collected_at: datetime, **fields: object) -> dict:
@@ -70,4 +71,5 @@ def page(page_id: int, layout: str, html: str | None, **fields: object) -> dict:
 
 
 def response(response_id: int, body: str | None, **fields: object) -> dict:
-    return {"response_id": response_id, "fetched_at": march(1), "requested_base": "RUB", "http_status": 200, "body": body} | fields
+    request = {"fetched_at": march(1), "requested_base": "RUB", "http_status": 200}
+    return {"response_id": response_id, "body": body} | request | fields

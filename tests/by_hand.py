@@ -93,7 +93,8 @@ def catalog_entries(page: dict) -> list[dict]:
 
 def csv_offers(body: str) -> dict[int, tuple | None]:
     """Each record of a price list by row number: its eight fields, or None if it is rejected."""
-    header, *records = [row for row in csv.reader(io.StringIO(body.encode().decode("utf-8-sig"), newline="")) if row] or [[]]
+    text = io.StringIO(body.encode().decode("utf-8-sig"), newline="")
+    header, *records = [row for row in csv.reader(text) if row] or [[]]
     return {number: _csv_offer(header, values) for number, values in enumerate(records, 1)}
 
 

@@ -30,7 +30,9 @@ def observations():
 
 
 def events_by_hand(observations):
-    latest = {(row["product_id"], row["collected_at"]): row for row in sorted(observations, key=lambda row: row["price_id"])}
+    latest = {
+        (row["product_id"], row["collected_at"]): row for row in sorted(observations, key=lambda row: row["price_id"])
+    }
     for product_id, keys in groupby(sorted(latest), key=lambda key: key[0]):
         yield product_id, [(moment, latest[product_id, moment]["price_rub"]) for _, moment in keys]
 
@@ -51,8 +53,15 @@ def test_steps_pair_each_event_with_the_one_before(spark, observations, busy_row
 def test_stretches_are_stitched_across_slices(spark, observations, busy_rows):
     expected = []
     for key, events in events_by_hand(observations):
-        times = [[None], *([moment for moment, _ in alike] for _, alike in groupby(events, key=lambda event: event[1])), [None]]
-        expected += [(key, len(own), own[0], own[-1], before[-1], after[0]) for before, own, after in zip(times, times[1:], times[2:])]
+        times = [
+            [None],
+            *([moment for moment, _ in alike] for _, alike in groupby(events, key=lambda event: event[1])),
+            [None],
+        ]
+        expected += [
+            (key, len(own), own[0], own[-1], before[-1], after[0])
+            for before, own, after in zip(times, times[1:], times[2:])
+        ]
     stretches = series_of(spark, observations, busy_rows).stretches("price_rub")
     times = (F.col(f"{event}.collected_at").alias(event) for event in ("first", "last", "before", "after"))
     assert_same_rows(stretches.select("product_id", "events", *times), expected)
@@ -84,11 +93,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
 def test_running_totals_carry_across_bands(spark):
     rows = spark.range(200).selectExpr("id", "nullif(id % 2, 0) key")
     totals = running_total(rows, ["key"], "id", band=F.floor(F.col("id") / 7), weight=F.col("id"))
-    expected = [(number, total, sum(ids)) for ids in (range(0, 200, 2), range(1, 200, 2)) for number, total in zip(ids, accumulate(ids))]
+    expected = [
+        (number, total, sum(ids))
+        for ids in (range(0, 200, 2), range(1, 200, 2))
+        for number, total in zip(ids, accumulate(ids))
+    ]
     assert_same_rows(totals.select("id", "running_total", "group_total"), expected)
 
 
 def test_fresh_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
-    one, other = (dict(rows_of(spark.range(20_000).repartition(parts).select("id", fresh_id(77, ["id"])))) for parts in (1, 5))
+    one, other = (
+        dict(rows_of(spark.range(20_000).repartition(parts).select("id", fresh_id(77, ["id"])))) for parts in (1, 5)
+    )
     assert one == other
     assert len(set(one.values())) == 20_000 and min(one.values()) > 77

@@ -137,7 +137,9 @@ def test_iso_times_are_read_as_instants(spark, value):
 def test_only_one_complete_object_counts_as_json(spark, value):
     # The broken documents are made up for this test.
     complete = ["{}", ' \n{"a": [NaN, -Infinity]}\n', '{"complete": false}']
-    broken = ['{"a": 1', '{"a": {"b": 1}', '{"a": 1}}', '{"a": 1} x', "{}{}", '{"a": [1,]}', "{'a': 1}", "[{}]", "", None]
+    broken = [
+        '{"a": 1', '{"a": {"b": 1}', '{"a": 1}}', '{"a": 1} x', "{}{}", '{"a": [1,]}', "{'a': 1}", "[{}]", "", None
+    ]
     broken += ['{}, "b": 2', '{}, "complete": true}']
     check(spark, is_json_object(value), dict.fromkeys(complete, True) | dict.fromkeys(broken, False))
 

@@ -5,8 +5,6 @@ import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from pricetrail.operators.ingestion_log import reconcile_files
 from pricetrail.operators.offers import complete_runs
 from pricetrail.plans.ingest import ingest_all_sources, ingest_sources, land_offers, log_new_files
@@ -42,7 +40,9 @@ ODD_FILES = {
         {
             "collected_at": "2024-03-02T09:00:00+03:00",
             "records_count": 4,
-            "records": [record(7, "12", availability="true"), record("b", math.inf), record("c", "NaN"), record("d", {})],
+            "records": [
+                record(7, "12", availability="true"), record("b", math.inf), record("c", "NaN"), record("d", {})
+            ],
         }
     ),
     "a/retry/elements.json": json.dumps({"collected_at": "soon", "records_count": 2.0, "records": [5, record("e", 3)]}),
@@ -127,7 +127,9 @@ def test_only_large_batches_are_cut_even_if_their_rows_are_copies(spark):
 
 
 def test_a_source_of_ones_own_gets_the_common_shape_and_a_log_row(spark, warehouse):
-    feed = spark.range(2).selectExpr("'feed' collector", "timestamp_seconds(0) collected_at", "id external_id", "'5' price")
+    feed = spark.range(2).selectExpr(
+        "'feed' collector", "timestamp_seconds(0) collected_at", "id external_id", "'5' price"
+    )
     landing = ingest_sources(warehouse, [OfferSource("feed", feed)], march(1))
     landed = unpack_batches(landing.documents).select("external_id", "price", "currency", "availability")
     assert_same_rows(landed, [("0", 5.0, "RUB", True), ("1", 5.0, "RUB", True)])
@@ -170,7 +172,9 @@ def test_ingested_batches_hold_each_runs_offers(spark, data_dir):
             prices[start_of_run(row["fetched_at"]), row["source"]] += [found[5] for found in by_hand.page_offers(row)]
     fruitless = {batch for batch, found in prices.items() if not found}
     for run, shop in fruitless:
-        prices[run, shop] = [row["price"] for row in by_hand.stored_rows(data_dir, "substitute_offers") if row["source"] == shop]
+        prices[run, shop] = [
+            row["price"] for row in by_hand.stored_rows(data_dir, "substitute_offers") if row["source"] == shop
+        ]
     for row in by_hand.stored_rows(data_dir, "csv_uploads"):
         found = filter(None, by_hand.csv_offers(row["body"]).values())
         prices[start_of_run(row["received_at"]), "offline_csv"] += [fields[5] for fields in found]
@@ -179,9 +183,10 @@ def test_ingested_batches_hold_each_runs_offers(spark, data_dir):
 
 
 def test_the_union_holds_every_offer_of_every_origin(spark, data_dir):
-    fields = "external_id, name, category, brand, source, price, coalesce(currency, 'RUB'), availability IS NOT false, url"
-    statement = f"SELECT 'collector', {fields} FROM offers UNION ALL SELECT 'batch', {fields} FROM ({sql_statement('scan_raw_batches')})"
-    expected = rows_of(run_sql(data_dir, statement))
+    defaulted = {"currency": "coalesce(currency, 'RUB')", "availability": "coalesce(availability, true)"}
+    fields = ", ".join(defaulted.get(name, name) for name in OFFER_FIELDS)
+    expected = rows_of(run_sql(data_dir, f"SELECT 'collector', {fields} FROM offers"))
+    expected += rows_of(run_sql(data_dir, f"SELECT 'batch', {fields} FROM ({sql_statement('scan_raw_batches')})"))
     for row in by_hand.stored_rows(data_dir, "csv_uploads"):
         expected += [("csv", *found, None) for found in by_hand.csv_offers(row["body"]).values() if found]
     for row in by_hand.stored_rows(data_dir, "search_pages"):
@@ -192,9 +197,12 @@ def test_the_union_holds_every_offer_of_every_origin(spark, data_dir):
 
 def test_the_quarantine_summary_accounts_for_every_record(spark, data_dir):
     def is_usable(row):
-        return all(map(row.get, ("external_id", "name", "source"))) and row["price"] is not None and abs(row["price"]) < 1e10
+        is_priced = row["price"] is not None and abs(row["price"]) < 1e10
+        return is_priced and all(map(row.get, ("external_id", "name", "source")))
 
-    expected = Counter(("collector", row["collector"], is_usable(row)) for row in by_hand.stored_rows(data_dir, "offers"))
+    expected = Counter(
+        ("collector", row["collector"], is_usable(row)) for row in by_hand.stored_rows(data_dir, "offers")
+    )
     for row in records_of(run_sql(data_dir, sql_statement("scan_raw_batches"))):
         expected["batch", row["raw_file"].split("/")[0], is_usable(row)] += 1
     for row in records_of(run_sql(data_dir, f"FROM ({sql_statement('batch_documents')}) WHERE document IS NULL")):

@@ -35,8 +35,13 @@ def test_long_chains_and_stars_become_one_component_each(spark):
 
 
 def test_renames_chain_listings_but_meaningless_names_do_not(spark):
-    sightings = [("a", "???"), ("a", "red  MUG"), ("b", "Red mug!"), ("b", "Cup"), ("c", "cup"), ("d", "???"), ("", "Cup")]
-    rows = [offer(number, None, listing, name=name, source=f"shop_{listing}") for number, (listing, name) in enumerate(sightings)]
+    sightings = [
+        ("a", "???"), ("a", "red  MUG"), ("b", "Red mug!"), ("b", "Cup"), ("c", "cup"), ("d", "???"), ("", "Cup")
+    ]
+    rows = [
+        offer(number, None, listing, name=name, source=f"shop_{listing}")
+        for number, (listing, name) in enumerate(sightings)
+    ]
     clusters = listing_clusters(frame(spark, OFFERS, rows)).drop("source")
     assert_same_rows(clusters, [("a", 0, 3, 3), ("b", 0, 3, 3), ("c", 0, 3, 3), ("d", 5, 1, 1)])
 
@@ -48,7 +53,9 @@ def test_the_similarity_join_finds_what_comparing_all_pairs_does(spark, threshol
     bases = [rng.sample(vocabulary, rng.randint(1, 25)) for _ in range(60)]
     sets = [frozenset(base[rng.randint(0, 2) :] + rng.sample(vocabulary, rng.randint(0, 2))) for base in bases * 6]
     representatives = sorted({sets.index(words) for words in sets if words})
-    similarities = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(representatives, 2))
+    similarities = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(representatives, 2)
+    )
     expected = [pair for pair in similarities if pair[2] >= threshold]
     products = frame(spark, PRODUCTS, [product(number, ", ".join(words).upper()) for number, words in enumerate(sets)])
     assert len(expected) > 100

@@ -52,7 +52,9 @@ def test_a_line_counts_gaps_and_needs_three_prices(spark):
         fit_price_trend(history).drop("first_date"),
         [(1, 3, 3, 100.01, 10.0, 1.0), (2, 3, 2, 9999999999.99, 0.0, None), (4, 3, 2, 20.0, -10.0, 1.0)],
     )
-    expected = [(1, 4, date(2024, 3, 5), 140.01), (2, 3, date(2024, 3, 4), 9999999999.99), (4, 3, date(2024, 3, 5), -10.0)]
+    expected = [
+        (1, 4, date(2024, 3, 5), 140.01), (2, 3, date(2024, 3, 4), 9999999999.99), (4, 3, date(2024, 3, 5), -10.0)
+    ]
     assert_same_rows(forecast_prices(history, horizon_days=1), expected)
     with pytest.raises(ValueError):
         forecast_prices(history, horizon_days=0)
@@ -61,7 +63,9 @@ def test_a_line_counts_gaps_and_needs_three_prices(spark):
 def test_no_line_through_two_points_beats_the_robust_one(spark, data_dir, series):
     lines = {row.product_id: row for row in forecasts.robust_price_trend(spark, data_dir).collect()}
     for product_id, rows in series.items():
-        points = [(row["history_date"].toordinal(), float(row["avg_price"])) for row in rows if row["avg_price"] is not None]
+        points = [
+            (row["history_date"].toordinal(), float(row["avg_price"])) for row in rows if row["avg_price"] is not None
+        ]
         assert (product_id in lines) == (len(points) >= 3)
         if line := lines.get(product_id):
             t, y = np.array(points).T
@@ -75,7 +79,9 @@ def test_no_line_through_two_points_beats_the_robust_one(spark, data_dir, series
 
 def test_slips_do_not_tilt_the_robust_line(spark):
     prices = [100, 102, 104, "9999999999.99", 108, 0, 112, 114]
-    rows = [history_row(1, day, price) for day, price in enumerate(prices)] + [history_row(2, day, 7) for day in range(3)]
+    rows = [
+        history_row(1, day, price) for day, price in enumerate(prices)
+    ] + [history_row(2, day, 7) for day in range(3)]
     lines = robust_price_trend(frame(spark, PRICE_HISTORY, rows)).select("product_id", "intercept", "slope")
     assert_same_rows(lines, [(1, 100.0, 2.0), (2, 7.0, 0.0)])
 
@@ -86,7 +92,9 @@ def test_the_pooled_forecast_beats_repeating_the_last_price(spark, data_dir, ser
         for product_id, rows in series.items()
     }
     predictions = forecasts.pooled_price_forecast(spark, data_dir).collect()
-    assert Counter(row.product_id for row in predictions) == {key: 7 for key, prices in known.items() if len(prices) >= 3}
+    assert Counter(row.product_id for row in predictions) == {
+        key: 7 for key, prices in known.items() if len(prices) >= 3
+    }
     assert all(0 < row.predicted_price < math.inf for row in predictions)
     scored = [row for row in predictions if (row.actual_price or 0) > 0]
     error = fmean(abs(math.log(row.predicted_price / float(row.actual_price))) for row in scored)
@@ -101,7 +109,9 @@ def test_the_pooled_forecast_does_not_see_the_future(spark, small_dir):
 
 def test_stockout_chances_beat_the_overall_share(spark, data_dir, series):
     examples = [row for rows in series.values() for row in [row for row in rows if row["availability_status"]][1:]]
-    outcomes = [(row["product_id"], row["history_date"], row["availability_status"] == "out_of_stock") for row in examples]
+    outcomes = [
+        (row["product_id"], row["history_date"], row["availability_status"] == "out_of_stock") for row in examples
+    ]
     share = fmean(is_out for _, day, is_out in outcomes if day <= CUTOFF)
     predictions = forecasts.predict_stockout(spark, data_dir).collect()
     assert_same_rows([row[:3] for row in predictions], [outcome for outcome in outcomes if outcome[1] > CUTOFF])
@@ -112,7 +122,9 @@ def test_stockout_chances_beat_the_overall_share(spark, data_dir, series):
 
 def test_a_stockout_chance_ignores_its_own_day_and_needs_no_training(spark):
     days = {1: ["in_stock", None, "in_stock"], 2: ["in_stock", "sold out", "out_of_stock"]}
-    rows = [history_row(key, day, 5, availability_status=status) for key in days for day, status in enumerate(days[key], 1)]
+    rows = [
+        history_row(key, day, 5, availability_status=status) for key in days for day, status in enumerate(days[key], 1)
+    ]
     predictions = predict_stockout(frame(spark, PRICE_HISTORY, rows), date(2024, 1, 1)).drop("history_date")
     assert_same_rows(predictions, [(1, False, 0.5), (2, True, 0.5)])
 
@@ -124,14 +136,20 @@ def test_most_held_out_categories_are_predicted_right(spark, data_dir):
 
 
 def test_held_out_labels_do_not_reach_the_category_model(spark):
-    training = [product(1, "Steel pan", category="\tKitchen"), product(2, "Pot", category="kitchen"), product(3, "Drill", category="Tools")]
+    training = [
+        product(1, "Steel pan", category="\tKitchen"),
+        product(2, "Pot", category="kitchen"),
+        product(3, "Drill", category="Tools"),
+    ]
     others = [
         product(4, "Big DRILL", category="Garden", created_at=None),
         product(5, "Big DRILL", category="unknown"),
         product(6, "???", category="Garden", created_at=march(1)),
     ]
     products = frame(spark, PRODUCTS, training + others)
-    assert_same_rows(predict_category(products, march(1)), [(4, "garden", "tools"), (5, None, "tools"), (6, "garden", "kitchen")])
+    assert_same_rows(
+        predict_category(products, march(1)), [(4, "garden", "tools"), (5, None, "tools"), (6, "garden", "kitchen")]
+    )
     untrained = predict_category(products, datetime(2000, 1, 1, tzinfo=UTC))
     assert [row.predicted_category for row in untrained.collect()] == [None] * 6
 
@@ -143,8 +161,12 @@ def assert_settled(tiers):
     assert categories
     for rows in categories.values():
         assigned = sorted({(row.price_rub, row.tier) for row in rows})
-        assert len(assigned) == len(dict(assigned)) and [tier for _, tier in assigned] == sorted(tier for _, tier in assigned)
-        centres = {tier: geometric_mean(row.price_rub for row in rows if row.tier == tier) for tier in range(1, min(3, len(assigned)) + 1)}
+        assert len(assigned) == len(dict(assigned))
+        assert [tier for _, tier in assigned] == sorted(tier for _, tier in assigned)
+        centres = {
+            tier: geometric_mean(row.price_rub for row in rows if row.tier == tier)
+            for tier in range(1, min(3, len(assigned)) + 1)
+        }
         for row in rows:
             distances = {tier: abs(math.log(float(row.price_rub) / centre)) for tier, centre in centres.items()}
             assert row.tier_center == pytest.approx(centres[row.tier])
@@ -156,7 +178,12 @@ def test_every_product_is_nearest_to_its_own_tier(spark, data_dir):
 
 
 def test_tiers_of_few_close_or_extreme_prices(spark):
-    prices = {None: [5, 5], "two": [5, 9, 9], "close": ["1000.01", "1000.02", "1000.03"], "wide": ["0.01", 5, 6, 7, "9999999999.99"]}
+    prices = {
+        None: [5, 5],
+        "two": [5, 9, 9],
+        "close": ["1000.01", "1000.02", "1000.03"],
+        "wide": ["0.01", 5, 6, 7, "9999999999.99"],
+    }
     listings = [(price, {"category": category}) for category, values in prices.items() for price in [*values, 0, None]]
     tiers = price_tiers(*catalogue(spark, listings))
     assert tiers.count() == 13
@@ -165,12 +192,18 @@ def test_tiers_of_few_close_or_extreme_prices(spark):
 
 def test_shop_levels_equal_a_dense_least_squares_fit(spark):
     rng = random.Random(6)
-    stock = [(article, shop) for article in range(30) for shop in (article % 3, article % 3 + 1, article % 3 + rng.randint(0, 1))]
+    stock = [
+        (article, shop)
+        for article in range(30)
+        for shop in (article % 3, article % 3 + 1, article % 3 + rng.randint(0, 1))
+    ]
     prices = [rng.randint(100, 200) * (shop + 1) for _, shop in stock]
     design = np.array([[*np.eye(4)[shop][1:], *np.eye(30)[article]] for article, shop in stock])
     effects = [0, *np.linalg.lstsq(design, np.log(prices))[0][:3]]
 
-    listings = [(price, {"name": f"item {article}", "source": f" Shop{shop}"}) for price, (article, shop) in zip(prices, stock)]
+    listings = [
+        (price, {"name": f"item {article}", "source": f" Shop{shop}"}) for price, (article, shop) in zip(prices, stock)
+    ]
     strays = [("island", "x"), ("island", "y"), ("alone", "shop0"), ("alone", "shop0"), ("?", "shop0"), ("?", "x")]
     products, observed = catalogue(spark, listings + [(5, {"name": name, "source": shop}) for name, shop in strays])
     sizes = Counter(shop for _, shop in stock)

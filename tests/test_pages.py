@@ -19,17 +19,26 @@ from tests.compare import assert_same_rows
 
 # Markup that is made up for this test, much of it broken on purpose, and the cards it holds.
 ODD_PAGES = [
-    ("cards", '<div data-nm-id="7"><b class="goods-name">Big <i>Lamp</i></b><ins>2 490 ₽</ins></div>', [("7", "BigLamp", 2490)]),
+    (
+        "cards",
+        '<div data-nm-id="7"><b class="goods-name">Big <i>Lamp</i></b><ins>2 490 ₽</ins></div>',
+        [("7", "BigLamp", 2490)],
+    ),
     ("cards", '<div data-nm-id="8"></div><ins>5</ins>', [("8", "WB product 8", 0)]),
     ("cards", "<DIV DATA-NM-ID=9><B CLASS='x goods-name'> </B><INS>1&nbsp;0", [("9", "", 10)]),
     ("cards", '<p data-nm-id><i class="goods-name-wrap">no</i><img alt="a > b"></p>', [("", "WB product ", 0)]),
     ("cards", '<p data-nm-id=1><b class=goods-name>a < b <!-- c --> d<script>e</script></p>f', [("1", "a < bd", 0)]),
     ("cards", '<p data-nm-id=1></i><b class=goods-name>cut <span class="of', [("1", "cut", 0)]),
     ("cards", "<script>'<p data-nm-id=1>'</script><![x]><!-- <p data-nm-id=2>", []),
-    ("cards", "<ins data-nm-id=1>5</ins><p data-nm-id='2'/><ins>6</ins>", [("1", "WB product 1", 0), ("2", "WB product 2", 0)]),
+    (
+        "cards",
+        "<ins data-nm-id=1>5</ins><p data-nm-id='2'/><ins>6</ins>",
+        [("1", "WB product 1", 0), ("2", "WB product 2", 0)],
+    ),
     (
         "tiles",
-        f'<a>out</a><p data-widget="searchResultsV2"><u data-widget="searchResultsV2"><a>{"🔥" * 201}</a></u><a></a></p>',
+        '<a>out</a><p data-widget="searchResultsV2">'
+        f'<u data-widget="searchResultsV2"><a>{"🔥" * 201}</a></u><a></a></p>',
         [("oz-0", "🔥" * 200, 0), ("oz-1", "Ozon product 1", 0)],
     ),
     (
@@ -53,7 +62,9 @@ def stored_pages(data_dir):
 def test_odd_markup(spark):
     rows = [page(number, layout, html) for number, (layout, html, _) in enumerate(ODD_PAGES)]
     rows += [page(-1, "articles", "<article>", http_status=503), page(-2, "articles", None)]
-    found = extract_offers(frame(spark, SEARCH_PAGES, rows)).select("page_id", "card_index", "external_id", "name", "price")
+    found = extract_offers(frame(spark, SEARCH_PAGES, rows)).select(
+        "page_id", "card_index", "external_id", "name", "price"
+    )
     expected = [
         (number, index, card_id, name, float(price))
         for number, (_, _, cards) in enumerate(ODD_PAGES)
@@ -134,5 +145,7 @@ def test_only_the_first_complete_catalogue_counts(spark):
     first = '<script id=catalog>{"goods": [{"sku": 1, "title": "<b>&amp;", "stock": 0}, {"stock": "few"}]}</script>'
     other = '<script id="catalog">{"goods": [{"sku": "no"}]}</script>'
     rows = [page(1, "embedded", f"<!-- {other} -->{first}{other}"), page(2, "embedded", first[:60])]
-    found = catalog_offers(frame(spark, SEARCH_PAGES, rows)).select("page_id", "external_id", "name", "currency", "availability")
+    found = catalog_offers(frame(spark, SEARCH_PAGES, rows)).select(
+        "page_id", "external_id", "name", "currency", "availability"
+    )
     assert_same_rows(found, [(1, "1", "<b>&amp;", "RUB", False), (1, None, None, "RUB", True)])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pricetrail.queries import forecasts, ingest, loading, marts, pages, rates, reports
+from pricetrail.queries import forecasts, ingest, loading, pages, rates, reports
 from tests.compare import plan_of
 
 

@@ -72,7 +72,9 @@ def test_a_listing_goes_stale_just_after_a_week(products, prices):
 
 
 def test_facets_are_sorted_with_nulls_last(products):
-    assert rows_of(facets.distinct_facets(products))[2:] == [("shop_b", "", "Tech"), ("shop_b", "Acme", "Home"), ("shop_b", None, "Tech")]
+    assert rows_of(facets.distinct_facets(products))[2:] == [
+        ("shop_b", "", "Tech"), ("shop_b", "Acme", "Home"), ("shop_b", None, "Tech")
+    ]
     brands = facets.facet_values(products).where("facet = 'brand'")
     assert_same_rows(brands, [("brand", "", 1), ("brand", "Acme", 2)])
 
@@ -87,7 +89,11 @@ def test_category_means_use_stored_labels_and_the_mart_cleaned_ones(products, pr
     first_day = categories.daily_category_prices(products, prices).where("collected_date = '2024-03-01'")
     assert_same_rows(
         first_day.drop("collected_date"),
-        [("home", "shop_a", money("142.5"), 100, 200, 4), ("home", "shop_b", 0, 0, 0, 1), ("tech", "shop_b", 9, 9, 9, 1)],
+        [
+            ("home", "shop_a", money("142.5"), 100, 200, 4),
+            ("home", "shop_b", 0, 0, 0, 1),
+            ("tech", "shop_b", 9, 9, 9, 1),
+        ],
     )
 
 
@@ -110,7 +116,9 @@ def test_history_rolls_up_days_and_trends_span_gaps(products, prices):
 
 def test_a_product_drops_out_of_the_rolling_count_and_returns(spark, products):
     rows = [observation(day, 1, 5, march(day)) for day in (1, 2, 3, 9)] + [observation(20, 3, 5, march(-9))]
-    counts = categories.rolling_product_counts(products, frame(spark, PRICES, rows), march(2).date(), march(10).date(), days=3)
+    counts = categories.rolling_product_counts(
+        products, frame(spark, PRICES, rows), march(2).date(), march(10).date(), days=3
+    )
     assert_same_rows(counts.select("report_date", "products"), [(march(day).date(), 1) for day in (2, 3, 4, 5, 9, 10)])
 
 
@@ -123,7 +131,9 @@ def test_a_discount_is_judged_against_the_thirty_days_before(spark):
 
 def test_outliers_are_measured_against_the_lower_median(spark):
     amounts = [0, None, 2_000, 2_001, 20_000, 30_000, 199_999, 200_000]
-    rows = [observation(number, 1, amount, march(1)) for number, amount in enumerate(amounts)] + [observation(9, 2, -1, march(1))]
+    rows = [
+        observation(number, 1, amount, march(1)) for number, amount in enumerate(amounts)
+    ] + [observation(9, 2, -1, march(1))]
     assert_same_rows(
         quality.price_outliers(frame(spark, PRICES, rows)).select("price_id", "median_price", "reason"),
         [(0, 20_000, "not_positive"), (2, 20_000, "too_low"), (7, 20_000, "too_high"), (9, None, "not_positive")],
@@ -133,7 +143,9 @@ def test_outliers_are_measured_against_the_lower_median(spark):
 def test_the_audit_counts_every_offending_row(spark):
     report = quality.audit_constraints(
         frame(spark, OFFERS, [offer(1, None, name="я" * 513, price=math.nan), offer(2, None, name=None, price=None)]),
-        frame(spark, PRODUCTS, [product(number, external_id=name) for number, name in enumerate(["a", "a", None, None])]),
+        frame(
+            spark, PRODUCTS, [product(number, external_id=name) for number, name in enumerate(["a", "a", None, None])]
+        ),
         frame(spark, PRICES, [observation(number, 9, 5, march(day)) for number, day in enumerate([1, 1, 2])]),
         frame(spark, PRICE_HISTORY, [history_row(1, 1, 5), history_row(1, 1, 6), history_row(9, 1, 5)]),
         frame(spark, CURRENCY_RATES, [rate("RUB", "USD", 1)] * 3),
