@@ -18,7 +18,7 @@ def is_json_object(text: Column) -> Column:
     marked = F.concat(F.lit("["), text, F.lit(',{"end of text":true}]'))
     elements = F.from_json(marked, "array<struct<`end of text` boolean>>", _STRICT)
     marks = elements["end of text"]
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{").eqNullSafe(True) & marks.eqNullSafe(F.lit([None, True]))
+    return F.btrim(text, F.lit(" \t\r\n")).startswith("{").eqNullSafe(True) & marks.eqNullSafe(F.lit([None, True]))
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -33,12 +33,13 @@ def string_field(text: Column, name: str) -> Column:
     which is many times faster than setting up a JSON parser for every short text.
     """
     plain = r'[^"\\\x00-\x1f]*+'
-    flat = rf'\A\{{"{name}": ?(?:"({plain})"|null)(?:, ?"(?!{name}"){plain}": ?(?:"{plain}"|null))*+\}}\z'
+    flat = rf'\A\{{"{name}": ?("{plain}"|null)(?:, ?"(?!{name}"){plain}": ?(?:"{plain}"|null))*+\}}\z'
     parsed = F.transform(
         F.array(parse_object(text, f"`{name}` variant")[name]),
         lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")).otherwise(""),
     )[0]
-    return F.when(text.rlike(flat), F.regexp_extract(text, flat, 1)).otherwise(parsed)
+    matched = F.nullif(F.regexp_extract(text, flat, 1), F.lit(""))
+    return F.coalesce(F.split_part(matched, F.lit('"'), F.lit(2)), parsed)
 
 
 def json_object(*columns: Column | str) -> Column:

@@ -11,6 +11,12 @@ from pricetrail.tables import MONEY
 # What scrapers record for a category or brand that a page does not show.
 UNKNOWN = "unknown"
 
+# The characters that Unicode counts as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
@@ -22,7 +28,7 @@ def is_missing(text: Column) -> Column:
 
 def strip_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; `trim` removes only plain spaces."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def collapse_space(text: Column | str) -> Column:
@@ -37,7 +43,7 @@ def clean_label(label: Column | str) -> Column:
 
 def known_label(label: Column | str) -> Column:
     """A stripped, lower-cased label; null if it is empty or only says that it is unknown."""
-    return F.nullif(F.regexp_replace(F.lower(strip_space(label)), rf"\A{UNKNOWN}\z", ""), F.lit(""))
+    return F.nullif(F.nullif(F.lower(strip_space(label)), F.lit(UNKNOWN)), F.lit(""))
 
 
 def normalize_name(name: Column | str) -> Column:

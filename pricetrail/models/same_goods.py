@@ -29,14 +29,15 @@ def match_same_goods(products: DataFrame, prices: DataFrame, min_probability: fl
 
     Columns: product_id, cleaned source, article_id, article_listings and article_sources.
     """
-    profiles = checkpointed(_profiles(products, prices))
-    compared = checkpointed(_compare(_candidates(profiles), profiles))
+    profiles = Lookup.of(_profiles(products, prices))
+    compared = checkpointed(_compare(_candidates(profiles.table), profiles))
     # The outcomes, absent ones included, allow only a few hundred patterns.
     counts = dict(compared.groupBy("pattern").count().collect())
     likely = [pattern for pattern, chance in match_probabilities(counts).items() if chance >= min_probability]
     matches = compared.where(F.col("pattern").isin(likely))
 
-    members = checkpointed(with_component(profiles.select("product_id", "source"), "product_id", matches))
+    listings = profiles.table.select("product_id", "profile.source")
+    members = checkpointed(with_component(listings, "product_id", matches))
     articles = members.groupBy("component").agg(
         F.min("product_id").alias("article_id"),
         F.count("*").alias("article_listings"),
@@ -69,7 +70,7 @@ def match_probabilities(counts: dict[str, int]) -> dict[str, float]:
 
 
 def _profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per product: its words, model codes and brand, its usual log price `level` and daily `drift`."""
+    """Each product's `profile`: shop, words, model codes and brand, its usual log price `level` and daily `drift`."""
     day = F.unix_date(utc_date("collected_at")).alias("day")
     daily = prices.where(F.col("price_rub") > 0).groupBy("product_id", day).agg(F.log(F.min("price_rub")).alias("low"))
     behaviour = daily.groupBy("product_id").agg(
@@ -84,7 +85,8 @@ def _profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
         name_words.alias("words"),
     )
     codes = F.filter("words", lambda word: word.rlike(r"\A\p{L}+\p{N}"))
-    return described.withColumn("codes", codes).join(behaviour, "product_id", "left")
+    profile = F.struct("source", "words", codes.alias("codes"), "brand", "level", "drift")
+    return described.join(behaviour, "product_id", "left").select("product_id", profile.alias("profile"))
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def _candidates(profiles: DataFrame) -> DataFrame:
 
     A listing's blocks are its rarest words that another listing has too, singly and two at a time.
     """
-    rare = rarest_first(profiles.select(F.col("product_id").alias("id"), "words"), min_count=2)
+    rare = rarest_first(profiles.select(F.col("product_id").alias("id"), "profile.words"), min_count=2)
     heads = rare.select(F.col("id").alias("a"), F.slice("words", 1, _BLOCKING_WORDS).alias("head"))
     seconds = heads.select("*", F.posexplode("head").alias("position", "second"))
     firsts = seconds.withColumn("first", F.explode(F.slice("head", 1, F.col("position") + 1)))
@@ -101,10 +103,9 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _compare(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    profile = F.struct("words", "codes", "brand", "level", "drift")
-    for end, side in (("a", "one"), ("b", "other")):
-        pairs = pairs.join(profiles.select(F.col("product_id").alias(end), profile.alias(side)), end)
+def _compare(pairs: DataFrame, profiles: Lookup) -> DataFrame:
+    pairs = profiles.renamed("b", "other").join_to(pairs, ["b"], spread_by="a")
+    pairs = pairs.join(profiles.table.toDF("a", "one"), "a")
 
     def closeness(field: str) -> Column:
         return -F.abs(F.col(f"one.{field}") - F.col(f"other.{field}"))

@@ -40,15 +40,15 @@ def merge_products(products: DataFrame, offers: DataFrame, run_at: datetime) ->
 
     An outdated offer changes nothing. Evaluating the result fails if a `product_id` occurs twice.
     """
+    counted = products.withColumn("uses", F.count("*").over(Window.partitionBy("product_id")))
+    complaint = F.format_string("product_id %d occurs more than once", "product_id")
+    stored = counted.where(F.assert_true(F.col("uses") == 1, complaint).isNull()).drop("uses")
+
     current = offers.where(~F.col("outdated")).select(*OBSERVATION, *LISTING, "name", "category", "brand")
     incoming = keep_last(current, ["product_id"], ["collected_at"]).fillna("", ["category", "brand"])
     incoming = incoming.withColumns({"created_at": F.lit(run_at), "updated_at": F.lit(run_at)})
     created_at = F.when(F.col("outcome") == "inserted", F.col("created_at")).otherwise(F.col("old.created_at"))
-    merged = merge_rows(products, incoming, ["product_id"]).withColumn("created_at", created_at).drop("old")
-
-    counted = merged.withColumn("uses", F.count("*").over(Window.partitionBy("product_id")))
-    complaint = F.format_string("product_id %d occurs more than once", "product_id")
-    return counted.where(F.assert_true(F.col("uses") == 1, complaint).isNull()).drop("uses")
+    return merge_rows(stored, incoming, ["product_id"]).withColumn("created_at", created_at).drop("old")
 
 
 def new_observations(offers: DataFrame, last_price_id: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pricetrail.functions.money import exchange, to_money
 from pricetrail.functions.times import run_start, utc_date
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.joins import Lookup
-from pricetrail.tables import MONEY_DIFFERENCE, RATE, ROUBLE
+from pricetrail.tables import MONEY_DIFFERENCE, ROUBLE
 
 # The currencies whose rates are stored, and the bases to convert through, best first.
 TRACKED_CURRENCIES = ("USD", "EUR", "RUB")
@@ -37,11 +37,8 @@ def rates_as_of(currency_rates: DataFrame, day: date, base: str = ROUBLE) -> Dat
     """The conversion table from `base`'s newest stored date up to `day`. Older dates fill no gaps."""
     known = currency_rates.where((F.col("base_currency") == base) & (F.col("rate_date") <= F.lit(day)))
     age = F.rank().over(Window.partitionBy("base_currency").orderBy(F.desc("rate_date")))
-    newest = known.withColumn("age", age).where(F.col("age") == 1).where(F.col("target_currency") != base)
-    own = currency_rates.sparkSession.range(1, numPartitions=1).select(
-        F.lit(base).alias("base_currency"), F.lit(base).alias("target_currency"), F.lit(1).cast(RATE).alias("rate")
-    )
-    return _conversion_table(newest.select(own.columns).unionByName(own), "base_currency").drop("base_currency")
+    newest = known.withColumn("age", age).where(F.col("age") == 1)
+    return _conversion_table(newest, "base_currency").drop("base_currency")
 
 
 def with_rouble_price(offers: DataFrame, rates: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -100,9 +97,13 @@ def reprice_at_daily_rate(prices: DataFrame, currency_rates: DataFrame) -> DataF
 
 def _conversion_table(quotes: DataFrame, snapshot: str) -> DataFrame:
     """Per `snapshot` and foreign currency `code`: its `rate` and the `rouble_rate`, if neither is zero."""
-    is_rouble = F.col("target_currency") == ROUBLE
-    rouble_rate = F.max(F.when(is_rouble, F.col("rate"))).over(Window.partitionBy(snapshot))
-    usable = quotes.withColumn("rouble_rate", rouble_rate).where(
-        ~is_rouble & (F.col("rate") != 0) & (F.col("rouble_rate") != 0)
+    base, target = F.col("base_currency"), F.col("target_currency")
+    quoted_rouble = F.max(F.when(target == ROUBLE, F.col("rate"))).over(Window.partitionBy(snapshot))
+    # Roubles need no conversion, so their row makes room for the base, whose own rate is 1.
+    table = quotes.where(target != base).select(
+        snapshot,
+        F.when(target == ROUBLE, base).otherwise(target).alias("code"),
+        F.when(target == ROUBLE, 1).otherwise(F.col("rate")).alias("rate"),
+        F.when(base == ROUBLE, 1).otherwise(quoted_rouble).alias("rouble_rate"),
     )
-    return usable.select(snapshot, F.col("target_currency").alias("code"), "rate", "rouble_rate")
+    return table.where((F.col("rate") != 0) & (F.col("rouble_rate") != 0))

@@ -34,7 +34,8 @@ def current_prices(products: DataFrame, prices: DataFrame) -> DataFrame:
     """The rouble price and stock of every observed product, most recently seen first."""
     current = with_current(products, prices, "price_rub", "availability")
     labels = ("product_id", "name", "brand", "category", "source")
-    return current.select(*labels, "price_rub", "availability", "collected_at").orderBy(F.desc("collected_at"))
+    shown = current.select(*labels, "price_rub", "availability", "collected_at")
+    return shown.orderBy(F.desc("collected_at"), "product_id")
 
 
 def stale_listings(products: DataFrame, prices: DataFrame, now: datetime, max_age_days: int = 7) -> DataFrame:

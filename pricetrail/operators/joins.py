@@ -31,6 +31,11 @@ class Lookup:
         row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(16 * len(table.columns)))
         return cls(*checkpointed_with(table, F.coalesce(F.sum(row_bytes), F.lit(0))))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that joining it shuffles nothing."""
+        return self.size_in_bytes <= BROADCAST_BYTES
+
     def renamed(self, *columns: str) -> "Lookup":
         """The same lookup under other column names."""
         return Lookup(self.table.toDF(*columns), self.size_in_bytes)
@@ -41,7 +46,7 @@ class Lookup:
         A small table is broadcast. Otherwise the rows of busy keys are dealt over many tasks by
         their `spread_by` column, and only those keys' lookup rows are copied to each of them.
         """
-        if self.size_in_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
         salts = F.when(busy_keys(rows, keys, tolerated_rows=math.inf), _SALTS).otherwise(1)
         dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))

@@ -3,7 +3,7 @@
 from decimal import Decimal
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.money import percent_change
@@ -54,13 +54,12 @@ def price_change_leaders(products: DataFrame, prices: DataFrame, limit: int = 10
     """The `limit` products that rose most, fell most or moved most in their last move."""
     change = F.col("change_pct")
     size = {"rise": change, "fall": -change, "absolute": F.abs(change)}[order]
-    ranking = [size.desc_nulls_last(), F.col("product_id")]
+    ranking = [size.isNull(), -size, "product_id"]
+    shown = ["name", "brand", "category", "source", "price_latest", "price_prev", "price_delta", "change_pct"]
     leaders = last_moves(prices).join(products, "product_id").orderBy(*ranking).limit(limit)
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*ranking)).alias("place"),
-        *("product_id", "name", "brand", "category", "source"),
-        *("price_latest", "price_prev", "price_delta", "change_pct"),
-    )
+    listed = leaders.agg(F.sort_array(F.collect_list(F.struct(*ranking, *shown))).alias("leaders"))
+    placed = listed.select(F.posexplode("leaders").alias("index", "leader")).select("index", "leader.*")
+    return placed.select((F.col("index") + 1).alias("place"), "product_id", *shown)
 
 
 def category_movers(products: DataFrame, prices: DataFrame, limit: int = 10) -> DataFrame:

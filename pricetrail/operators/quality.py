@@ -10,7 +10,6 @@ from pricetrail.functions.money import fits_money
 from pricetrail.operators.categories import SLIP_FACTOR
 from pricetrail.operators.joins import Lookup
 from pricetrail.operators.quantiles import price_quantiles
-from pricetrail.session import checkpointed
 from pricetrail.tables import CURRENCY_RATES, LISTING, OBSERVATION, PRICE_HISTORY
 
 # The longest texts, in code points, that a relational warehouse's columns take.
@@ -53,17 +52,15 @@ def without_repeats(prices: DataFrame) -> DataFrame:
 def price_outliers(prices: DataFrame, factor: int = SLIP_FACTOR) -> DataFrame:
     """The observations that are not positive, or off their product's median by `factor` or more."""
     price, median = F.col("price_rub"), F.col("median_price")
-    counts = checkpointed(prices.where(price.isNotNull()).groupBy("product_id", "price_rub").count())
-    medians = price_quantiles(counts.where(price > 0), ["product_id"], {"median_price": 50})
+    counts = prices.where(price > 0).groupBy("product_id", "price_rub").count()
+    medians = Lookup.of(price_quantiles(counts, ["product_id"], {"median_price": 50}).drop("observations"))
     reason = (
         F.when(price <= 0, "not_positive")
         .when(price >= median * factor, "too_high")
         .when(price * factor <= median, "too_low")
     )
-    # Distinct prices are judged first, which leaves few to look up among the observations.
-    judged = counts.join(medians, "product_id", "left").select("product_id", price, median, reason.alias("reason"))
-    flagged = Lookup.of(judged.dropna(subset="reason")).join_to(prices, ["product_id", "price_rub"], "price_id")
-    return flagged.select("price_id", "product_id", price, median, "reason")
+    compared = medians.join_to(prices, ["product_id"], "price_id", "left")
+    return compared.select("price_id", "product_id", price, median, reason.alias("reason")).dropna(subset="reason")
 
 
 def quarantine_summary(checked: Mapping[str, DataFrame]) -> DataFrame:

@@ -18,8 +18,8 @@ from pricetrail.tables import LISTING
 
 def alert_history(prices: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Every move between consecutive observations that reached `threshold` percent."""
-    moves = _observations(prices, "price_rub").steps()
-    moves = moves.select(
+    steps = _observations(prices, "price_rub").steps()
+    moves = steps.where(F.col("price_rub") != F.col("previous.price_rub")).select(
         "product_id",
         "collected_at",
         F.col("previous.collected_at").alias("prev_collected_at"),

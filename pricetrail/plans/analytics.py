@@ -3,12 +3,15 @@
 import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from pricetrail.functions.times import utc_date
 from pricetrail.operators.categories import daily_category_prices
 from pricetrail.operators.cleaning import clean_prices, clean_products
-from pricetrail.operators.current import latest_prices
+from pricetrail.operators.current import RECENCY, latest_prices
 from pricetrail.operators.history import daily_history, price_trends
-from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts
+from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts, rank_by_recency
 from pricetrail.plans.upsert import Upsert, upsert
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_HISTORY, PRICES, PRODUCTS, Table
@@ -57,12 +60,33 @@ def backfill_price_history(warehouse: Warehouse) -> Upsert:
     return rebuilt
 
 
+def newest_prices_table(warehouse: Warehouse) -> Table:
+    """The table that `refresh_newest_prices` keeps. A rewrite of the prices table starts a new one."""
+    columns = {name: PRICES.columns[name] for name in ("product_id", *RECENCY, "price_rub", "availability")}
+    return Table(f"newest_prices_{warehouse.generation(PRICES)}", columns)
+
+
+def refresh_newest_prices(warehouse: Warehouse) -> DataFrame:
+    """Update and return the stored two newest observations of each product.
+
+    They stand in for the prices table wherever only current prices and last moves matter, so a
+    run need not scan all observations. Ids rise with every load, and only rows above the highest
+    stored id are read.
+    """
+    table = newest_prices_table(warehouse)
+    known, unread = warehouse.without_seed().read(table), table.conform(warehouse.read(PRICES))
+    (last_id,) = known.agg(F.max("price_id")).first()
+    if last_id is not None:
+        unread = unread.where(F.col("price_id") > last_id)
+    warehouse.replace(table, rank_by_recency(known.unionByName(unread), 2))
+    return warehouse.read(table)
+
+
 def write_price_alerts(
-    warehouse: Warehouse, threshold: float = ALERT_THRESHOLD, limit: int | None = ALERT_CANDIDATES
+    warehouse: Warehouse, prices: DataFrame, threshold: float = ALERT_THRESHOLD, limit: int | None = ALERT_CANDIDATES
 ) -> int:
-    """Replace `PRICE_ALERTS` with the alerts that stand now, and count them. Nothing is sent."""
-    alerts = price_alerts(warehouse.read(PRODUCTS), warehouse.read(PRICES), threshold, limit)
-    return warehouse.replace(PRICE_ALERTS, alerts)
+    """Replace `PRICE_ALERTS` with the alerts that stand in `prices`, and count them. Nothing is sent."""
+    return warehouse.replace(PRICE_ALERTS, price_alerts(warehouse.read(PRODUCTS), prices, threshold, limit))
 
 
 def publish_latest_prices(warehouse: Warehouse) -> None:

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pricetrail.models.trend import forecast_prices
 from pricetrail.operators.categories import category_avg_prices
-from pricetrail.operators.current import RECENCY, current_prices
+from pricetrail.operators.current import current_prices
 from pricetrail.operators.facets import facet_values, filter_by_facets, price_history_series
-from pricetrail.operators.movers import price_change_leaders, rank_by_recency
-from pricetrail.session import checkpointed
+from pricetrail.operators.movers import price_change_leaders
+from pricetrail.plans.analytics import refresh_newest_prices
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS, Table
 
@@ -26,8 +26,7 @@ def publish_dashboard(
     """
     products, prices, history = (warehouse.read(table) for table in (PRODUCTS, PRICES, PRICE_HISTORY))
     chosen = filter_by_facets(products, source, brand, category)
-    # One pass over the observations serves both the current prices and the movers.
-    newest = checkpointed(rank_by_recency(prices.select("product_id", *RECENCY, "price_rub", "availability"), 2))
+    newest = refresh_newest_prices(warehouse)
     panels = {
         "dashboard_filters": facet_values(products),
         "dashboard_current_prices": current_prices(chosen, newest),

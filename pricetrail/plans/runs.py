@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.times import date_of
 from pricetrail.operators.movers import last_two_prices
-from pricetrail.plans.analytics import PRICE_ALERTS, refresh_price_history, write_price_alerts
+from pricetrail.plans.analytics import (
+    PRICE_ALERTS,
+    newest_prices_table,
+    refresh_newest_prices,
+    refresh_price_history,
+    write_price_alerts,
+)
 from pricetrail.plans.ingest import ingest_all_sources, land_offers
 from pricetrail.plans.load import load_staging
 from pricetrail.plans.rates import ingest_rates
@@ -34,6 +40,7 @@ def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame
     landing, rates = side_by_side(
         warehouse.spark, lambda: land_offers(warehouse, offers, run_at), lambda: ingest_rates(warehouse, responses)
     )
+    logger.info("Landed %d batches", landing.batches)
     return {"batches": landing.batches, "rates": rates.rows} | process_landing(warehouse, landing.documents, run_at)
 
 
@@ -76,12 +83,12 @@ def process_batch_files(warehouse: Warehouse, files: DataFrame, run_at: datetime
 
 
 def staged_listing_report(warehouse: Warehouse, day: date) -> DataFrame:
-    """What the warehouse holds for each staged listing: observations, mean on `day`, last move and alert."""
-    prices = warehouse.read(PRICES)
+    """After a run, for each staged listing: its observations, mean on `day`, last move and alert."""
+    moves = last_two_prices(warehouse.read(newest_prices_table(warehouse)))
     figures = (
-        prices.groupBy("product_id").agg(F.count("*").alias("observations")),
+        warehouse.read(PRICES).groupBy("product_id").agg(F.count("*").alias("observations")),
         warehouse.read_days(PRICE_HISTORY, [day]).select("product_id", F.col("avg_price").alias("day_avg_price")),
-        last_two_prices(prices).select("product_id", "price_latest", "price_prev", "change_pct"),
+        moves.select("product_id", "price_latest", "price_prev", "change_pct"),
         warehouse.read(PRICE_ALERTS).select("product_id", F.lit(True).alias("alerted")),
     )
     report = warehouse.read(PRODUCTS).select(*LISTING, "name", "product_id")
@@ -98,7 +105,7 @@ def _process(
         "staged": lambda: stage_records(warehouse, records, run_at, arrival),
         "appended": lambda: load_staging(warehouse, run_at).appended,
         "history_rows": lambda: refresh_price_history(warehouse, date_of(run_at)).rows,
-        "alerts": lambda: write_price_alerts(warehouse, limit=None),
+        "alerts": lambda: write_price_alerts(warehouse, refresh_newest_prices(warehouse), limit=None),
     }
     counts = {name: _with_retries(stage, retries) for name, stage in stages.items()}
     logger.info("Run of %s finished: %s", run_at.isoformat(), counts)

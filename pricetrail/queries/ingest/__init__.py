@@ -10,9 +10,9 @@ from pricetrail.session import checkpointed
 from pricetrail.sources.csv_lists import parse_csv_uploads
 from pricetrail.sources.embedded_catalog import catalog_offers, catalog_source
 from pricetrail.sources.pages import STATIC_LAYOUTS, extract_offers
-from pricetrail.sources.raw_files import batch_records, scan_batch_files
+from pricetrail.sources.raw_files import batch_records, read_batch_folder, scan_batch_files, unreadable_files
 from pricetrail.sources.raw_layer import BATCH
-from pricetrail.sources.warehouse import read_table, read_tables
+from pricetrail.sources.warehouse import has_table, read_table, read_tables
 from pricetrail.tables import CSV_UPLOADS, FX_RESPONSES, LISTING, OFFERS, RAW_BATCHES, SEARCH_PAGES, SUBSTITUTE_OFFERS
 
 
@@ -24,9 +24,9 @@ def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     report = ingest.ingest_all_sources(
         working_copy(spark, data_dir), NOW, pages=pages, uploads=uploads, responses=responses, substitutes=substitutes
     )
-    records = report.landing.documents.select(*BATCH, F.explode_outer("records").alias("record"))
+    records = report.landing.documents.select(*BATCH, "is_fallback", F.explode_outer("records").alias("record"))
     return records.groupBy(F.col("collected_at").alias("run_start"), "collector").agg(
-        (F.count_if("record.is_fallback") > 0).alias("is_fallback"),
+        F.bool_or("is_fallback").alias("is_fallback"),
         F.count("record").alias("records_count"),
         F.coalesce(F.sum("record.price"), F.lit(0.0)).alias("price_total"),
     )
@@ -62,7 +62,12 @@ def validate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw batch files, tagged with its file, position and collection time."""
-    return batch_records(scan_batch_files(read_table(spark, data_dir, RAW_BATCHES)))
+    return batch_records(scan_batch_files(_batch_files(spark, data_dir)))
+
+
+def unreadable_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw batch files that give no records because they are not one complete JSON object."""
+    return unreadable_files(_batch_files(spark, data_dir))
 
 
 def custom_offer_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +101,10 @@ def append_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the raw batch files that the ingestion log does not know yet; one row per entry added."""
     files = read_table(spark, data_dir, RAW_BATCHES)
     return ingest.log_new_files(working_copy(spark, data_dir), files, NOW).drop("metadata")
+
+
+def _batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of batch files if `folder` has one, else the JSON files at any depth below it."""
+    if has_table(spark, folder, RAW_BATCHES):
+        return read_table(spark, folder, RAW_BATCHES)
+    return read_batch_folder(spark, folder)

@@ -64,7 +64,7 @@ def price_alerts(
 ) -> DataFrame:
     """Write and return the alerts, with their messages, for the top movers that reach the threshold."""
     warehouse = working_copy(spark, data_dir)
-    analytics.write_price_alerts(warehouse, threshold, limit)
+    analytics.write_price_alerts(warehouse, warehouse.read(PRICES), threshold, limit)
     return warehouse.read(analytics.PRICE_ALERTS)
 
 

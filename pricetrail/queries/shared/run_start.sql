@@ -1 +1 @@
-to_timestamp(epoch_us($1) // 21600000000 * 21600)
+to_timestamp(floor(epoch($1) / 21600) * 21600)

@@ -6,7 +6,7 @@ if it is large; a file holds many documents, one per line, so that files stay fe
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.json_text import INSTANT_FORMAT
@@ -25,6 +25,7 @@ _DOCUMENTS = Table(
         "source": "string",
         "collected_at": "timestamp",
         "status": "string",
+        "is_fallback": "boolean",
         "records_count": "bigint",
         "records": f"array<struct<{to_ddl(_RECORD_FIELDS)}>>",
     },
@@ -37,28 +38,37 @@ def pack_batches(
     """Wrap offers into batch documents of at most `records_per_document` records.
 
     `attempts` lists batches (collector, collected_at) that get a document even without offers.
+    A document `is_fallback` if one of its offers, or the attempt, has that mark.
     """
     record = F.struct(*(name for name in _RECORD_FIELDS if name in offers.columns))
-    records = offers.select(*BATCH, record.alias("record"))
+    records = offers.select(*BATCH, _fallback_mark(offers), record.alias("record"))
     if attempts is not None:
-        records = records.unionByName(attempts.select(*BATCH).distinct(), allowMissingColumns=True)
+        tried = attempts.select(*BATCH, _fallback_mark(attempts)).distinct()
+        records = records.unionByName(tried, allowMissingColumns=True)
 
     # A large batch is cut by row position, which also separates identical rows. Sorting first
     # gives a recomputed partition the same positions.
     position = F.monotonically_increasing_id()
-    placed = records.sortWithinPartitions(*BATCH, "record").withColumn("position", position)
+    placed = records.sortWithinPartitions(*records.columns).withColumn("position", position)
     is_large = busy_keys(offers, BATCH, busy_rows=records_per_document, tolerated_rows=records_per_document)
     part = F.when(is_large, F.expr(f"position div {records_per_document}"))
-    packed = placed.groupBy(*BATCH, part.alias("part")).agg(F.collect_list("record").alias("records"))
+    packed = placed.groupBy(*BATCH, part.alias("part")).agg(
+        F.collect_list("record").alias("records"), F.bool_or("is_fallback").alias("is_fallback")
+    )
     return packed.select(
         F.col("collector").alias("source"),
         "collected_at",
         F.lit("success").alias("status"),
+        "is_fallback",
         F.size("records").cast("bigint").alias("records_count"),
         "records",
     )
 
 
+def _fallback_mark(rows: DataFrame) -> Column:
+    return F.col("is_fallback") if "is_fallback" in rows.columns else F.lit(False).alias("is_fallback")
+
+
 def unpack_batches(documents: DataFrame) -> DataFrame:
     """One row per record of `RawLayer.documents`, tagged with file, position and time."""
     records = documents.select("raw_file", "collected_at", F.posexplode("records").alias("record_index", "record"))

@@ -28,6 +28,7 @@ from pricetrail.tables import WAREHOUSE_TABLES, Table
 
 class _Write(NamedTuple):
     path: str
+    number: str
     mode: str
     label: str = ""
 
@@ -98,6 +99,11 @@ class Warehouse:
         """The days on which the append with this `label` added rows."""
         return {day for write in self._completed_writes(table) if write.label == label for day in self._days_in(write)}
 
+    def generation(self, table: Table) -> str:
+        """A name that changes whenever rows of `table` are replaced, but not when rows are appended."""
+        rewrites = [write for write in self._completed_writes(table) if write.mode != "append"]
+        return rewrites[-1].number if rewrites else "0"
+
     def sql(self, text: str, **parameters: object) -> DataFrame:
         """Run SQL over the core tables. `:name` markers take `parameters` as values, never as SQL."""
         for table in WAREHOUSE_TABLES:
@@ -106,7 +112,7 @@ class Warehouse:
 
     def _completed_writes(self, table: Table) -> list[_Write]:
         folder = f"{self.root}/{table.name}"
-        writes = [_Write(f"{folder}/{name}", *name.split("-", 2)[1:]) for name in self._write_names(table)]
+        writes = [_Write(f"{folder}/{name}", *name.split("-", 2)) for name in self._write_names(table)]
         return [write for write in writes if exists(self.spark, f"{write.path}/_SUCCESS")]
 
     def _write_names(self, table: Table) -> list[str]:

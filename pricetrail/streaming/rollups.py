@@ -18,7 +18,7 @@ from pricetrail.operators.totals import TOTAL_COLUMNS, combine
 from pricetrail.plans.upsert import upsert
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.runner import start_stream
-from pricetrail.tables import MONEY, PRICE_HISTORY, PRODUCTS, Table
+from pricetrail.tables import MONEY, OBSERVATION, PRICE_HISTORY, PRODUCTS, Table
 
 _CATEGORY_KEY = {"run_start": "timestamp", "category": "string", "source": "string"}
 
@@ -49,7 +49,8 @@ def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | No
         days, totals = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
         upsert(warehouse, PRICE_HISTORY, history_rows(totals), days)
 
-    return start_stream(warehouse, "daily_history", prices.drop("raw_payload"), write_batch, every)
+    needed = prices.select(*OBSERVATION, "price_rub", "availability")
+    return start_stream(warehouse, "daily_history", needed, write_batch, every)
 
 
 def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in order, with times as aware instants."""
@@ -39,7 +41,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Fail unless both hold the same rows equally often."""
     ours, theirs = (
         sorted(rows_of(side) if isinstance(side, DataFrame | pa.Table) else side, key=_sort_key)

@@ -5,6 +5,9 @@ import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pytest
+
+from pricetrail.operators import joins
 from pricetrail.operators.ingestion_log import reconcile_files
 from pricetrail.operators.offers import complete_runs
 from pricetrail.plans.ingest import ingest_all_sources, ingest_sources, land_offers, log_new_files
@@ -81,7 +84,9 @@ def test_a_bad_field_costs_neither_record_nor_file(spark, tmp_path):
         assert_same_rows(unreadable_files(files).select("raw_file"), [("b/cut.json",), ("b/list.json",)])
 
 
-def test_files_are_logged_once_and_then_reconciled(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few new files", "many new files"])
+def test_files_are_logged_once_and_then_reconciled(spark, warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     files = odd_files(spark)
     assert log_new_files(warehouse, files, march(4)).count() == 5
     assert log_new_files(warehouse, files, march(5)).isEmpty()
@@ -152,6 +157,8 @@ def test_failed_shops_and_failed_rates_do_not_stop_the_ingest(spark, warehouse):
     )
     assert report.rates_error and report.landing.batches == 3
     assert_same_rows(report.landing.per_collector(), [("shop_a", 1, 1), ("shop_b", 1, 1), ("shop_c", 1, 0)])
+    marks = report.landing.documents.select("collector", "is_fallback")
+    assert_same_rows(marks, [("shop_a", False), ("shop_b", True), ("shop_c", True)])
     landed = unpack_batches(report.landing.documents).select("source", "external_id", "is_fallback")
     assert_same_rows(landed, [("shop_a", "1", False), ("shop_b", "S", True)])
 

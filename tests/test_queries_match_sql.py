@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,11 +12,21 @@ from tests.compare import assert_same_rows, run_sql
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The results of the selected queries. A few run at a time, as each leaves most cores idle."""
+    selected = [test for test in request.session.items if test.function is test_query_matches_its_statement]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, sql_statement(name))
+def test_query_matches_its_statement(results, data_dir, name):
+    result, expected = results[name].result(), run_sql(data_dir, sql_statement(name))
     assert expected.num_rows > 0
-    assert result.columns == expected.schema.names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 
