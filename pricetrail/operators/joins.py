@@ -40,6 +40,10 @@ class Lookup:
         """The same lookup under other column names."""
         return Lookup(self.table.toDF(*columns), self.size_in_bytes)
 
+    def thin_out(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop the `rows` that have no match here if that takes no shuffle; else leave it to a later join."""
+        return rows.join(F.broadcast(self.table), list(keys), "left_semi") if self.is_small else rows
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
         """An inner or left join of `rows` with this table, in which null matches null.
 

@@ -47,8 +47,9 @@ def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_
     """Work out what loading `offers` would change, and write nothing. Undated offers count as of `run_at`."""
     offers = offers.withColumn("collected_at", F.coalesce("collected_at", F.lit(run_at)))
     products, prices = warehouse.read(PRODUCTS), warehouse.read(PRICES)
-    earliest, last_product_id = side_by_side(
+    times, earliest, last_product_id = side_by_side(
         warehouse.spark,
+        lambda: Lookup.of(offers.select("collected_at").distinct()),
         lambda: offers.agg(F.unix_seconds(F.coalesce(F.min("collected_at"), F.lit(run_at)))).first()[0],
         # A new product must not inherit the rows of one that no longer exists.
         lambda: _highest("product_id", products, prices, warehouse.read(PRICE_HISTORY)),
@@ -62,7 +63,7 @@ def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_
         resolved = Lookup.of(resolved).join_to(offers, LISTING, "collected_at")
     compared, last_price_id = side_by_side(
         warehouse.spark,
-        lambda: checkpointed(compare_with_stored(resolved, recent)),
+        lambda: checkpointed(compare_with_stored(resolved, times.thin_out(recent, ["collected_at"]))),
         lambda: _highest("price_id", recent, prices),
     )
     return Load(compared, last_price_id)

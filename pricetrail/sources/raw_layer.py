@@ -5,6 +5,7 @@ if it is large; a file holds many documents, one per line, so that files stay fe
 """
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +83,9 @@ class RawLayer:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def land(self, documents: DataFrame) -> str:
+    def land(self, documents: DataFrame, run_at: datetime) -> str:
         """Write the documents of `pack_batches` and return the name of this landing."""
-        landing = uuid.uuid4().hex
+        landing = f"{run_at.astimezone(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         filed = documents.withColumns({"collector": F.col("source"), "landing": F.lit(landing)})
         writer = filed.write.mode("append").partitionBy("collector", "landing")
         writer.options(ignoreNullFields=False, **INSTANT_FORMAT).json(self.root)

@@ -11,7 +11,7 @@ Nothing is ever deleted, so a DataFrame that was read earlier stays valid. Each
 one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -33,17 +33,14 @@ class _Write(NamedTuple):
     label: str = ""
 
 
-def _day_of(table: Table) -> Column:
-    """The date under which a row of a dated table is filed."""
-    column = F.col(table.dated_by)
-    return column if table.columns[table.dated_by] == "date" else utc_date(column)
-
-
 class Warehouse:
     """The tables under `root`, and the `raw` layer beside them.
 
-    `seed` names a folder, as `read_table` takes it, whose tables are the starting content. It is
-    read in place, never copied or changed, so a job pays only for what it writes.
+    `seed` names a folder, as `read_table` takes it, whose core tables are the starting content.
+    It is read in place, never copied or changed, so a job pays only for what it writes.
+
+    Every write returns its number of rows. One that is repeated under the same `label`, as when a
+    stream replays a batch, does nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None) -> None:
@@ -75,48 +72,45 @@ class Warehouse:
         """The rows of a table dated by a timestamp, from `moment` on."""
         return self._read(table, lambda day: day >= date_of(moment)).where(F.col(table.dated_by) >= F.lit(moment))
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole of `table`, and count them."""
-        return self._write(table, rows, "replace")
+    def sql(self, text: str, /, **parameters: object) -> DataFrame:
+        """Run SQL over the core tables. `:name` markers take `parameters` as values, never as SQL."""
+        for table in WAREHOUSE_TABLES:
+            self.read(table).createOrReplaceTempView(table.name)
+        return self.spark.sql(text, args=parameters)
+
+    def replace(self, table: Table, rows: DataFrame, label: str = "") -> int:
+        """Make `rows` the whole of `table`."""
+        return self._write(table, rows, "replace", label)
 
     def replace_all(self, *contents: tuple[Table, DataFrame]) -> list[int]:
         """`replace` several independent tables at the same time."""
         return side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in contents))
 
     def replace_days(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the whole of the days on which they lie, and count them."""
-        return self._write(table, rows, "days")
+        """Make `rows` the whole of the days on which they lie."""
+        return self._write(table, rows, "days", "")
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> int:
-        """Add `rows` and count them. Repeating an append under the same `label` adds nothing."""
-        if not label:
-            return self._write(table, rows, "append")
-        if any(write.label == label for write in self._completed_writes(table)):
-            return 0
-        return self._write(table, rows, f"append-{label}")
+        """Add `rows` to `table`."""
+        return self._write(table, rows, "append", label)
 
-    def days_appended(self, table: Table, label: str) -> set[date]:
-        """The days on which the append with this `label` added rows."""
-        return {day for write in self._completed_writes(table) if write.label == label for day in self._days_in(write)}
+    def days_written(self, table: Table, label: str) -> set[date]:
+        """The days on which the write with this `label` has rows."""
+        return self._days_in(next(self._completed(table, lambda write: write.label == label)))
 
-    def generation(self, table: Table) -> str:
-        """A name that changes whenever rows of `table` are replaced, but not when rows are appended."""
-        rewrites = [write for write in self._completed_writes(table) if write.mode != "append"]
-        return rewrites[-1].number if rewrites else "0"
+    def generation(self, table: Table) -> int:
+        """A number that rises whenever rows of `table` are replaced, but not when rows are appended."""
+        rewrite = next(self._completed(table, lambda write: write.mode != "append"), None)
+        return int(rewrite.number) if rewrite else 0
 
-    def sql(self, text: str, **parameters: object) -> DataFrame:
-        """Run SQL over the core tables. `:name` markers take `parameters` as values, never as SQL."""
-        for table in WAREHOUSE_TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
-        return self.spark.sql(text, args=parameters)
-
-    def _completed_writes(self, table: Table) -> list[_Write]:
+    def _started(self, table: Table) -> list[_Write]:
+        """All writes to `table`, newest first."""
         folder = f"{self.root}/{table.name}"
-        writes = [_Write(f"{folder}/{name}", *name.split("-", 2)) for name in self._write_names(table)]
-        return [write for write in writes if exists(self.spark, f"{write.path}/_SUCCESS")]
+        names = reversed(list_names(self.spark, folder))
+        return [_Write(f"{folder}/{name}", *name.split("-", 2)) for name in names if name[0].isdigit()]
 
-    def _write_names(self, table: Table) -> list[str]:
-        return [name for name in list_names(self.spark, f"{self.root}/{table.name}") if name[0].isdigit()]
+    def _completed(self, table: Table, wanted: Callable[[_Write], bool] | None = None) -> Iterator[_Write]:
+        return (write for write in filter(wanted, self._started(table)) if exists(self.spark, f"{write.path}/_SUCCESS"))
 
     def _days_in(self, write: _Write) -> set[date]:
         names = list_names(self.spark, write.path)
@@ -125,8 +119,8 @@ class Warehouse:
     def _read(self, table: Table, wanted: Callable[[date], bool]) -> DataFrame:
         folders: list[str] = []
         replaced_days: set[date] = set()
-        seeded = self.seed is not None and has_table(self.spark, self.seed, table)
-        for write in reversed(self._completed_writes(table)):
+        seeded = self.seed is not None and table in WAREHOUSE_TABLES and has_table(self.spark, self.seed, table)
+        for write in self._completed(table):
             if table.dated_by:
                 days = self._days_in(write)
                 folders += [f"{write.path}/day={day}" for day in sorted(days - replaced_days) if wanted(day)]
@@ -146,17 +140,19 @@ class Warehouse:
             seed = seed.where(~_day_of(table).isin(sorted(replaced_days)))
         return seed.unionByName(rows) if folders else seed
 
-    def _write(self, table: Table, rows: DataFrame, suffix: str) -> int:
-        number = 1 + max((int(name.split("-")[0]) for name in self._write_names(table)), default=0)
+    def _write(self, table: Table, rows: DataFrame, mode: str, label: str) -> int:
+        if label and any(self._completed(table, lambda write: write.label == label)):
+            return 0
+        number = 1 + max((int(write.number) for write in self._started(table)), default=0)
+        folder = f"{self.root}/{table.name}/{number:09d}-{mode}-{label}".removesuffix("-")
         rows = table.conform(rows)
         if table.dated_by:
             # Rebalancing gathers small days into few files and splits large ones over many tasks.
             rows = rows.withColumn("day", _day_of(table)).hint("rebalance", "day")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.root}/{table.name}/{number:09d}-{suffix}", partitionBy="day" if table.dated_by else None
-        )
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy="day" if table.dated_by else None)
         return written.get["rows"]
 
 
@@ -175,3 +171,9 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Read several tables from one folder."""
     return [read_table(spark, folder, table) for table in tables]
+
+
+def _day_of(table: Table) -> Column:
+    """The date under which a row of a dated table is filed."""
+    column = F.col(table.dated_by)
+    return column if table.columns[table.dated_by] == "date" else utc_date(column)

@@ -1,12 +1,10 @@
 """Keep rollups of the observations current.
 
-Without a watermark, a streaming aggregate would hold every past day in its state. These jobs
-instead append each batch's totals to a table that is filed by day, once per batch, and add up
-again only the days that the batch touches.
+Without a watermark, a streaming aggregate would hold every past day in its state. These jobs keep
+their totals in tables instead, and add each batch's to them exactly once.
 """
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,21 +30,21 @@ RUN_CATEGORY_PRICES = Table(
         "max_price_rub": MONEY,
         "avg_price_rub": MONEY,
     },
-    key=tuple(_CATEGORY_KEY),
-    dated_by="run_start",
 )
 
-_CATEGORY_TOTALS = replace(RUN_CATEGORY_PRICES, name="run_category_totals", columns={**_CATEGORY_KEY, **TOTAL_COLUMNS})
+_CATEGORY_TOTALS = Table("run_category_totals", {**_CATEGORY_KEY, **TOTAL_COLUMNS})
 _DAILY_TOTALS = replace(
     PRICE_HISTORY, name="daily_totals", columns={"product_id": "bigint", "history_date": "date", **TOTAL_COLUMNS}
 )
 
 
 def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the daily history from a stream of observations; late ones correct their own day."""
+    """Upsert the daily history from a stream of observations. A batch rewrites only the days that it touches."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        days, totals = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
+        warehouse.append(_DAILY_TOTALS, daily_totals(batch), label)
+        days = warehouse.days_written(_DAILY_TOTALS, label)
+        totals = combine(warehouse.read_days(_DAILY_TOTALS, days), *PRICE_HISTORY.key)
         upsert(warehouse, PRICE_HISTORY, history_rows(totals), days)
 
     needed = prices.select(*OBSERVATION, "price_rub", "availability")
@@ -57,15 +55,9 @@ def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str |
     """Keep `RUN_CATEGORY_PRICES` at the price and stock figures per run, cleaned category and shop."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        new_totals = category_totals(warehouse.read(PRODUCTS), batch, run_start("collected_at"), "run_start")
-        _, totals = _add_totals(warehouse, _CATEGORY_TOTALS, new_totals, label)
-        warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(totals))
+        added = category_totals(warehouse.read(PRODUCTS), batch, run_start("collected_at"), "run_start")
+        totals = combine(added.unionByName(warehouse.read(_CATEGORY_TOTALS)), *_CATEGORY_KEY)
+        warehouse.replace(_CATEGORY_TOTALS, totals, label)
+        warehouse.replace(RUN_CATEGORY_PRICES, with_price_figures(warehouse.read(_CATEGORY_TOTALS)))
 
     return start_stream(warehouse, "category_prices", prices.drop("raw_payload"), write_batch, every)
-
-
-def _add_totals(warehouse: Warehouse, table: Table, totals: DataFrame, label: str) -> tuple[set[date], DataFrame]:
-    """Store one batch's `totals`; return the days that they touch, and those days' totals so far."""
-    warehouse.append(table, totals, label)
-    days = warehouse.days_appended(table, label)
-    return days, combine(warehouse.read_days(table, days), *table.key)

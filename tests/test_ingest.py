@@ -6,13 +6,16 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.operators import joins
 from pricetrail.operators.ingestion_log import reconcile_files
-from pricetrail.operators.offers import complete_runs
+from pricetrail.operators.offers import check_offers, complete_runs, union_offers
+from pricetrail.operators.quality import quarantine_summary
 from pricetrail.plans.ingest import ingest_all_sources, ingest_sources, land_offers, log_new_files
 from pricetrail.queries import ingest, monitoring
 from pricetrail.queries.statements import sql_statement
+from pricetrail.session import checkpointed
 from pricetrail.sources.offer_sources import OfferSource
 from pricetrail.sources.pages import STATIC_LAYOUTS
 from pricetrail.sources.raw_files import (
@@ -131,6 +134,16 @@ def test_only_large_batches_are_cut_even_if_their_rows_are_copies(spark):
     assert sizes[2] == [10]
 
 
+def test_a_recomputed_partition_is_cut_into_the_same_documents(spark):
+    offers = frame(spark, OFFERS, [offer(number % 40, march(1)) for number in range(100)]).repartition(3, "offer_id")
+
+    def documents(arrival):
+        packed = pack_batches(checkpointed(offers.sortWithinPartitions(arrival)), records_per_document=10)
+        return packed.select(F.sort_array("records.offer_id"))
+
+    assert_same_rows(documents(F.rand(1)), documents(F.rand(2)))
+
+
 def test_a_source_of_ones_own_gets_the_common_shape_and_a_log_row(spark, warehouse):
     feed = spark.range(2).selectExpr(
         "'feed' collector", "timestamp_seconds(0) collected_at", "id external_id", "'5' price"
@@ -172,6 +185,15 @@ def test_only_runs_that_took_place_are_completed(spark):
     assert complete_runs(frame(spark, OFFERS, rows[:1]), substitutes).count() == 1
 
 
+def test_a_union_fills_defaults_and_a_summary_counts_repeats(spark):
+    repeated = frame(spark, OFFERS, [offer(1, None, None, currency="")] * 3 + [offer(2, None, availability=False)])
+    union = union_offers({"rows": repeated, "bare": spark.range(1).selectExpr("'free' price")})
+    expected = [("rows", 100.0, "", True)] * 3 + [("rows", 100.0, "RUB", False), ("bare", None, "RUB", True)]
+    assert_same_rows(union.select("origin", "price", "currency", "availability"), expected)
+    summary = quarantine_summary({"rows": check_offers(repeated)})
+    assert_same_rows(summary, [("rows", "shop_a", "no_id", 3, 0.75), ("rows", "shop_a", None, 1, 0.25)])
+
+
 def test_ingested_batches_hold_each_runs_offers(spark, data_dir):
     prices = defaultdict(list)
     for row in by_hand.stored_rows(data_dir, "search_pages"):

@@ -14,7 +14,7 @@ from pricetrail.operators.similarity import similar_names
 from pricetrail.queries import matching
 from pricetrail.tables import OFFERS, PRICES, PRODUCTS, Table
 from tests import by_hand
-from tests.builders import frame, offer, product
+from tests.builders import frame, march, observation, offer, product
 from tests.compare import assert_same_rows, rows_of
 
 EDGES = Table("edges", {"a": "bigint", "b": "bigint"})
@@ -87,6 +87,24 @@ def test_the_same_goods_are_those_with_one_model_code_and_series(spark, data_dir
     assert len(true & claimed) >= 0.95 * max(len(true), len(claimed))
 
 
+def test_spellings_of_an_article_match_but_its_sister_models_do_not(spark):
+    rng = random.Random(8)
+    products, prices = [], []
+    for article in range(60):
+        kind, brand, series = (f"{word}{rng.choice('abcdef')}" for word in ("kind", "brand", "series"))
+        level = 10 ** rng.uniform(1, 5)
+        names = [
+            f"{kind} {brand} {series} KX-{article}",
+            f"{brand} «{series}» kx{article}, NEW",
+            f"{series} KX{article} {kind}",
+        ]
+        for product_id, name in enumerate(names, 3 * article):
+            products.append(product(product_id, name, brand=rng.choice([brand, brand.upper(), None])))
+            prices.append(observation(product_id, product_id, round(level * rng.choice([0, 0.95, 1, 1.05])), march(1)))
+    matched = match_same_goods(frame(spark, PRODUCTS, products), frame(spark, PRICES, prices))
+    assert_same_rows(matched.select("product_id", "article_id"), [(number, number // 3 * 3) for number in range(180)])
+
+
 def test_unrelated_listings_stay_articles_of_their_own(spark):
     products = frame(spark, PRODUCTS, [product(1, "Mug"), product(2, "Lamp"), product(3, "???")])
     matched = match_same_goods(products, PRICES.empty(spark))

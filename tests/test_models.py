@@ -101,6 +101,18 @@ def test_the_pooled_forecast_beats_repeating_the_last_price(spark, data_dir, ser
     assert error < 0.9 * fmean(abs(math.log(known[row.product_id][-1] / row.actual_price)) for row in scored)
 
 
+def test_the_pooled_forecast_learns_that_slips_pass_and_steps_last(spark):
+    def story(slip_day, step_day):
+        return [10_000 if day == slip_day else 105 if day >= step_day else 100 for day in range(12)]
+
+    stories = [story(slip_day=5, step_day=9)] * 30 + [story(11, 99), story(99, 11), [0, None, 5, 5]]
+    rows = [history_row(key, day, price) for key, prices in enumerate(stories) for day, price in enumerate(prices)]
+    predictions = pooled_price_forecast(frame(spark, PRICE_HISTORY, rows), march(11).date(), horizon_days=1)
+    assert_same_rows(
+        predictions.where("product_id >= 30").drop("forecast_date"), [(30, 100.0, None), (31, 105.0, None)]
+    )
+
+
 def test_the_pooled_forecast_does_not_see_the_future(spark, small_dir):
     history = read_table(spark, small_dir, PRICE_HISTORY)
     past = history.where(F.col("history_date") <= CUTOFF)

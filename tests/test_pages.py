@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pricetrail.queries import ingest, pages
 from pricetrail.sources.embedded_catalog import catalog_offers
 from pricetrail.sources.markup import scan_cards
-from pricetrail.sources.pages import LAYOUTS, extract_offers
+from pricetrail.sources.pages import LAYOUTS, extract_offers, first_cards, page_yield, price_labels
 from pricetrail.tables import SEARCH_PAGES
 from tests import by_hand
 from tests.builders import frame, page
@@ -73,6 +73,27 @@ def test_odd_markup(spark):
     assert_same_rows(found, expected)
 
 
+def test_reports_on_odd_pages(spark):
+    # These pages are made up for this test.
+    labels = ["<ins>1 299,50</ins>", "<ins>5 – 9</ins>", "<ins>7</ins>", "<ins>sold out</ins>", ""]
+    rows = [
+        page(1, "cards", "".join(f"<p data-nm-id=c>{label}</p>" for label in labels)),
+        page(2, "articles", "<article></article>" * 6),
+        page(3, "articles", "<article>", http_status=None),
+        page(4, "articles", ""),
+        page(5, "brochure", "<article>"),
+    ]
+    stored = frame(spark, SEARCH_PAGES, rows)
+    assert_same_rows(
+        first_cards(stored).select("external_id"), [("c",)] * 5 + [(f"2:ym-{index}",) for index in range(5)]
+    )
+    amounts = [(Decimal("1299.5"), True), (5, True), (7, False), (None, False), (None, False)]
+    assert_same_rows(price_labels(stored).select("amount", "misread"), amounts)
+    assert_same_rows(
+        page_yield(stored).drop("source", "fetch_date"), [("cards", 1, 0, 0, 5, 2), ("articles", 3, 1, 1, 6, 6)]
+    )
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"<>/='\" &!", "<article", "</article>", "<h3>", "<!--", "-->", "<script>", "<a "])))
 def test_no_markup_stops_the_scan(pieces):

@@ -22,8 +22,8 @@ class StopsOnce(Warehouse):
 
     stop_after = None
 
-    def _write(self, table, rows, suffix):
-        written = super()._write(table, rows, suffix)
+    def _write(self, table, *details):
+        written = super()._write(table, *details)
         if table is self.stop_after:
             self.stop_after = None
             raise ConnectionError("lost the cluster")
