@@ -18,7 +18,8 @@ def is_json_object(text: Column) -> Column:
     marked = F.concat(F.lit("["), text, F.lit(',{"end of text":true}]'))
     elements = F.from_json(marked, "array<struct<`end of text` boolean>>", _STRICT)
     marks = elements["end of text"]
-    return F.btrim(text, F.lit(" \t\r\n")).startswith("{").eqNullSafe(True) & marks.eqNullSafe(F.lit([None, True]))
+    opens_with_brace = F.substring_index(text, "{", 1).rlike(r"\A\s*\z")
+    return marks.eqNullSafe(F.lit([None, True])) & opens_with_brace
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -30,7 +31,7 @@ def string_field(text: Column, name: str) -> Column:
     """The field `name` of a JSON object if it holds a string, else the empty string.
 
     A flat object that starts with that field and has no escapes is read by a regular expression,
-    which is many times faster than setting up a JSON parser for every short text.
+    which is faster than setting up a JSON parser for every short text.
     """
     plain = r'[^"\\\x00-\x1f]*+'
     flat = rf'\A\{{"{name}": ?("{plain}"|null)(?:, ?"(?!{name}"){plain}": ?(?:"{plain}"|null))*+\}}\z'

@@ -8,12 +8,14 @@ products together, the share of that gap whose closing gives the least absolute
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.bands import band_of
 from pricetrail.functions.times import days_between
 from pricetrail.models.trend import HORIZON_DAYS, MIN_POINTS
+from pricetrail.operators.joins import Lookup
+from pricetrail.session import checkpointed
 
 _RECENT_ROWS = 9
 _GAP_EDGES = (-0.25, -0.15, -0.08, -0.03, 0.03, 0.08, 0.15, 0.25)
@@ -28,14 +30,16 @@ def pooled_price_forecast(history: DataFrame, cutoff: date, horizon_days: int =
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
     training = history.where((F.col("history_date") <= F.lit(cutoff)) & (F.col("avg_price") > 0))
-    days = _describe_days(training, horizon_days)
-    # The model has one row per situation, and the bands above fix how many there are.
-    model = F.broadcast(_learn_shares(days))
+    point = F.struct(F.unix_date("history_date").alias("day"), F.log("avg_price").alias("level"))
+    # A product has one history row per day at most, which bounds these arrays.
+    series = checkpointed(training.groupBy("product_id").agg(F.sort_array(F.collect_list(point)).alias("series")))
+    model = Lookup.of(_learn_shares(series, horizon_days))
 
     first, last = (F.lit(cutoff + timedelta(days=ahead)) for ahead in (1, horizon_days))
-    latest = days.where(F.col("is_last") & (F.col("known") >= MIN_POINTS))
+    latest = _describe(series.withColumn("known", F.size("series")).where(F.col("known") >= MIN_POINTS))
     targets = latest.withColumn("forecast_date", F.explode(days_between(first, last)))
-    situated = _with_situation(targets, F.unix_date("forecast_date")).join(model, _SITUATION, "left")
+    targets = targets.withColumn("ahead_band", _ahead_band(F.unix_date("forecast_date")))
+    situated = model.join_to(targets, _SITUATION, "product_id", "left")
     predicted = F.exp(F.col("level") + F.coalesce("share", F.lit(0.0)) * F.col("gap"))
     forecasts = situated.select("product_id", "forecast_date", predicted.alias("predicted_price"))
 
@@ -45,35 +49,30 @@ def pooled_price_forecast(history: DataFrame, cutoff: date, horizon_days: int =
     return forecasts.join(actuals, ["product_id", "forecast_date"], "left")
 
 
-def _describe_days(history: DataFrame, horizon_days: int) -> DataFrame:
-    """Per history row: its log price `level`, what was known about it that day, and the `future` that followed."""
-    by_day = Window.partitionBy("product_id").orderBy("day")
-    levels = history.select("product_id", F.unix_date("history_date").alias("day"), F.log("avg_price").alias("level"))
-    windows = levels.withColumns(
-        {
-            "recent": F.sort_array(F.collect_list("level").over(by_day.rowsBetween(1 - _RECENT_ROWS, 0))),
-            "future": F.collect_list(F.struct("day", "level")).over(by_day.rangeBetween(1, horizon_days)),
-            "is_last": F.lead("day").over(by_day).isNull(),
-        }
-    )
+def _describe(series: DataFrame) -> DataFrame:
+    """Add the `day`, log price `level`, `gap` and situation as they were after a series' first `known` rows."""
+    known = F.col("known")
+    count = F.least(known, F.lit(_RECENT_ROWS))
+    now = F.element_at("series", known)
+    recent = F.sort_array(F.slice("series", known - count + 1, count)["level"])
     median = F.expr("(recent[(size(recent) - 1) div 2] + recent[size(recent) div 2]) / 2")
-    return windows.withColumns(
-        {
-            "known": F.size("recent"),
-            "gap": median - F.col("level"),
-            "restless": F.size(F.array_distinct("recent")) == F.size("recent"),
-        }
-    ).drop("recent")
+    return (
+        series.withColumns({"day": now["day"], "level": now["level"], "recent": recent})
+        .withColumns({"gap": median - F.col("level"), "restless": F.size(F.array_distinct("recent")) == count})
+        .withColumn("gap_band", band_of(F.col("gap"), _GAP_EDGES))
+    )
 
 
-def _with_situation(days: DataFrame, target_day: Column) -> DataFrame:
-    ahead = target_day - F.col("day")
-    return days.withColumns({"gap_band": band_of(F.col("gap"), _GAP_EDGES), "ahead_band": band_of(ahead, _AHEAD_EDGES)})
+def _ahead_band(target_day: Column) -> Column:
+    return band_of(target_day - F.col("day"), _AHEAD_EDGES)
 
 
-def _learn_shares(days: DataFrame) -> DataFrame:
-    """Score every candidate share in one pass and keep the best per situation."""
-    examples = _with_situation(days.withColumn("outcome", F.explode("future")), F.col("outcome.day"))
+def _learn_shares(series: DataFrame, horizon_days: int) -> DataFrame:
+    """Replay every day against the days after it, score all candidate shares, and keep the best per situation."""
+    days = _describe(series.withColumn("known", F.explode(F.sequence(F.lit(1), F.size("series")))))
+    followed = days.withColumn("outcome", F.explode(F.slice("series", F.col("known") + 1, horizon_days)))
+    examples = followed.where(F.col("outcome.day") <= F.col("day") + horizon_days)
+    examples = examples.withColumn("ahead_band", _ahead_band(F.col("outcome.day")))
     move = F.col("outcome.level") - F.col("level")
 
     def scored(share: float) -> Column:

@@ -45,7 +45,7 @@ class Lookup:
         return rows.join(F.broadcast(self.table), list(keys), "left_semi") if self.is_small else rows
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of `rows` with this table, in which null matches null.
+        """An inner, left or anti join of `rows` with this table, in which null matches null.
 
         A small table is broadcast. Otherwise the rows of busy keys are dealt over many tasks by
         their `spread_by` column, and only those keys' lookup rows are copied to each of them.

@@ -56,7 +56,7 @@ def stockout_spells(prices: DataFrame) -> DataFrame:
 
 
 def inflated_discounts(prices: DataFrame, cut_pct: float = ALERT_THRESHOLD) -> DataFrame:
-    """Judge every cut of at least `cut_pct` percent against the low of the 30 days before its own."""
+    """Check every cut of at least `cut_pct` percent against the low of the 30 days before its own."""
     price = F.col("price_rub")
     series = _observations(prices, "price_rub", keep=price > 0)
     day = F.unix_date(utc_date("collected_at")).alias("day")
@@ -69,8 +69,8 @@ def inflated_discounts(prices: DataFrame, cut_pct: float = ALERT_THRESHOLD) -> D
 
     low = F.col("low_30d")
     verdict = F.when(low.isNull(), "unknown").when(price < low, "real").otherwise("inflated")
-    judged = cuts.join(lows, ["product_id", "day"])
-    return judged.select("product_id", "collected_at", "price_prev", price, low, verdict.alias("verdict"))
+    compared = cuts.join(lows, ["product_id", "day"])
+    return compared.select("product_id", "collected_at", "price_prev", price, low, verdict.alias("verdict"))
 
 
 def repricing_cadence(products: DataFrame, prices: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 
+from pricetrail.operators.joins import Lookup
 from pricetrail.operators.quality import without_repeats
 from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.warehouse import Warehouse
@@ -13,11 +14,12 @@ def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
 
     The products go last, so after a stop nothing is orphaned and the job can simply be run again.
     """
-    doomed = warehouse.read(PRODUCTS).where(which).select("product_id")
+    doomed = Lookup.of(warehouse.read(PRODUCTS).where(which).select("product_id"))
 
     def delete_from(table: Table) -> tuple[str, int]:
         rows = warehouse.read(table)
-        return table.name, rows.count() - warehouse.replace(table, rows.join(doomed, "product_id", "left_anti"))
+        kept = doomed.join_to(rows, ["product_id"], spread_by=table.key[-1], how="left_anti")
+        return table.name, rows.count() - warehouse.replace(table, kept)
 
     dependants = side_by_side(warehouse.spark, lambda: delete_from(PRICES), lambda: delete_from(PRICE_HISTORY))
     return dict([*dependants, delete_from(PRODUCTS)])

@@ -38,6 +38,7 @@ REJECTED_RECORDS = Table(
         **OFFER_FIELDS,
         "reject_reason": "string",
     },
+    sparse=True,
 )
 
 FILE_ORDER = ("raw_file", "record_index")

@@ -21,6 +21,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One product can hold a third of all rows, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep state per listing, which must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream that runs for weeks would otherwise leave every batch's checkpoints behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run compiles more classes than the default cache holds, and the next run needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.

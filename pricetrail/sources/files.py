@@ -49,10 +49,12 @@ def path_below(spark: SparkSession, folder: str) -> Column:
     return F.substr(decoded, F.lit(len(root) + 2))
 
 
-def read_text_files(spark: SparkSession, folder: str, pattern: str, streaming: bool = False) -> DataFrame:
-    """One row (file_path, landed_at, body) per non-empty file, at any depth, named like `pattern`."""
+def read_text_files(
+    spark: SparkSession, folder: str, pattern: str, streaming: bool = False, by_line: bool = False
+) -> DataFrame:
+    """One row (file_path, landed_at, body) per non-empty file named like `pattern` below `folder`, or per line."""
     reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=not by_line, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(
         path_below(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

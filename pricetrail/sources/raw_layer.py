@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.json_text import INSTANT_FORMAT
 from pricetrail.operators.skew import busy_keys
-from pricetrail.sources.files import exists, list_names, path_below
+from pricetrail.sources.files import exists, list_names, path_below, read_text_files
 from pricetrail.tables import OFFER_FIELDS, Table, to_ddl
 
 BATCH = ("collector", "collected_at")
@@ -103,3 +103,7 @@ class RawLayer:
         else:
             documents = _DOCUMENTS.empty(self.spark).withColumn("raw_file", F.lit(None).cast("string"))
         return documents.withColumnRenamed("source", "collector")
+
+    def stream(self) -> DataFrame:
+        """The documents as they are landed, shaped like the `RAW_BATCHES` table. There must be one already."""
+        return read_text_files(self.spark, self.root, "*.json", streaming=True, by_line=True)

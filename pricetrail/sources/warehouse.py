@@ -149,6 +149,8 @@ class Warehouse:
         if table.dated_by:
             # Rebalancing gathers small days into few files and splits large ones over many tasks.
             rows = rows.withColumn("day", _day_of(table)).hint("rebalance", "day")
+        elif table.sparse:
+            rows = rows.hint("rebalance")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -31,6 +31,7 @@ def start_offer_load(
 ) -> StreamingQuery:
     """Load a stream of raw batch files into products and prices, each observation exactly once.
 
+    `files` is a stream of the `RAW_BATCHES` table, of `read_batch_folder` or of `RawLayer.stream`.
     An observation comes from the first file that brings it, and there from its last record.
     Unreadable files and unusable or undated records are appended to `REJECTED_RECORDS`.
     `now` fixes the clock by which rates are chosen and products are stamped.

@@ -44,12 +44,16 @@ def to_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A named schema, with the columns that identify a row and the one that dates it."""
+    """A named schema, with the columns that identify a row and the one that dates it.
+
+    A `sparse` table gets a few rows from each of many tasks, so they are gathered before writing.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    sparse: bool = False
 
     @property
     def ddl(self) -> str:

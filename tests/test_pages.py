@@ -29,6 +29,7 @@ ODD_PAGES = [
     ("cards", '<p data-nm-id><i class="goods-name-wrap">no</i><img alt="a > b"></p>', [("", "WB product ", 0)]),
     ("cards", '<p data-nm-id=1><b class=goods-name>a < b <!-- c --> d<script>e</script></p>f', [("1", "a < bd", 0)]),
     ("cards", '<p data-nm-id=1></i><b class=goods-name>cut <span class="of', [("1", "cut", 0)]),
+    ("cards", f"<p data-nm-id=1><b class=goods-name>&#{'9' * 5000};", [("1", "\N{REPLACEMENT CHARACTER}", 0)]),
     ("cards", "<script>'<p data-nm-id=1>'</script><![x]><!-- <p data-nm-id=2>", []),
     (
         "cards",

@@ -122,11 +122,11 @@ def test_a_product_drops_out_of_the_rolling_count_and_returns(spark, products):
     assert_same_rows(counts.select("report_date", "products"), [(march(day).date(), 1) for day in (2, 3, 4, 5, 9, 10)])
 
 
-def test_a_discount_is_judged_against_the_thirty_days_before(spark):
+def test_a_discount_is_checked_against_the_thirty_days_before(spark):
     story = [(1, 50), (1.5, 40), (2, 100), (3, 85), (4, 100), (32, 84)]
     rows = [observation(number, 1, price, march(1, 24 * (day - 1))) for number, (day, price) in enumerate(story)]
-    judged = timelines.inflated_discounts(frame(spark, PRICES, rows)).select("price_rub", "low_30d", "verdict")
-    assert_same_rows(judged, [(40, None, "unknown"), (85, 40, "inflated"), (84, 85, "real")])
+    verdicts = timelines.inflated_discounts(frame(spark, PRICES, rows)).select("price_rub", "low_30d", "verdict")
+    assert_same_rows(verdicts, [(40, None, "unknown"), (85, 40, "inflated"), (84, 85, "real")])
 
 
 def test_outliers_are_measured_against_the_lower_median(spark):

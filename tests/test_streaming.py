@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricetrail.plans.ingest import land_offers
+from pricetrail.plans.staging import REJECTED_RECORDS
 from pricetrail.queries.defaults import NOW
 from pricetrail.queries.statements import sql_statement
 from pricetrail.sources.files import stream_table
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming import offers, rollups, watch
 from pricetrail.tables import INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
-from tests.builders import arrow_table, frame, march, observation, product
+from tests.builders import arrow_table, frame, march, observation, offer, product
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -80,6 +82,19 @@ def test_late_rows_and_a_stop_change_nothing(spark, small_dir, tmp_path, stateme
     assert_same_rows(result.select(expected.schema.names), expected)
 
 
+def test_landed_batches_are_loaded_as_they_arrive(spark, warehouse):
+    landings = [
+        [offer(1, march(3), name="Newest"), offer(2, march(2))],
+        [offer(3, march(1), name="Late"), offer(4, march(2), price=5.0), offer(5, None)],
+    ]
+    for rows in landings:
+        land_offers(warehouse, frame(spark, OFFERS, rows), NOW)
+        start_offer_load(warehouse, warehouse.raw.stream()).awaitTermination()
+    loaded = loaded_observations(warehouse).select("collected_at", "price", "name")
+    assert_same_rows(loaded, [(march(day), 100, "Newest") for day in (1, 2, 3)])
+    assert_same_rows(warehouse.read(REJECTED_RECORDS).select("reject_reason"), [("no_time",)])
+
+
 def test_an_alert_is_raised_once_and_stands_until_it_is_overtaken(spark, warehouse, tmp_path):
     warehouse.replace(PRODUCTS, frame(spark, PRODUCTS, [product(1)]))
     arrivals = [
