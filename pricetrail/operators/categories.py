@@ -1,7 +1,7 @@
 """Price levels and assortment per category.
 
-Observations are reduced per product before they meet the catalogue, so a heavily watched product
-weighs no more in the join than any other.
+Where it pays, observations are reduced per product before they meet the catalogue, so a heavily
+watched product weighs no more in the join than any other.
 """
 
 from datetime import date, datetime, timedelta
@@ -13,8 +13,9 @@ from pricetrail.functions.times import days_between, utc_date, within_days
 from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.operators.current import RECENCY
 from pricetrail.operators.grouping import keep_last
+from pricetrail.operators.joins import Lookup
 from pricetrail.operators.quantiles import price_quantiles
-from pricetrail.operators.totals import combine, combined_totals, mean_price, summarize
+from pricetrail.operators.totals import combined_totals, mean_price, summarize
 
 # A price that moves by this factor from one day to the next is taken for a scraping slip.
 SLIP_FACTOR = 10
@@ -30,9 +31,14 @@ def category_avg_prices(products: DataFrame, prices: DataFrame, now: datetime, d
 
 
 def category_totals(products: DataFrame, prices: DataFrame, period: Column, name: str) -> DataFrame:
-    """Totals of the cleaned observations per `period`, called `name`, and cleaned category and shop."""
-    per_product = summarize(clean_prices(prices), "product_id", period.alias(name))
-    return combine(per_product.join(clean_products(products), "product_id"), name, "category", "source")
+    """Totals of the cleaned observations per `period`, called `name`, and cleaned category and shop.
+
+    Most products are seen only once or twice per period, so summing them up first would cost a
+    shuffle and save little. Here the labels are looked up first.
+    """
+    labels = Lookup.of(clean_products(products).select("product_id", "category", "source"))
+    labelled = labels.join_to(clean_prices(prices), ["product_id"], spread_by="price_id")
+    return summarize(labelled, period.alias(name), "category", "source")
 
 
 def with_price_figures(totals: DataFrame) -> DataFrame:
