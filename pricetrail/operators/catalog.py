@@ -13,8 +13,12 @@ from pricetrail.tables import LISTING, OBSERVATION
 
 
 def resolve_product_ids(listings: DataFrame, products: DataFrame, last_product_id: int) -> DataFrame:
-    """Add `product_id` and `new_product` to one row per listing. Unknown ones get ids above `last_product_id`."""
-    matched = listings.join(products.select(*LISTING, "product_id"), list(LISTING), "left")
+    """Add `product_id` and `new_product` to one row per listing. Unknown ones get ids above `last_product_id`.
+
+    If imported products hold a listing twice, the lower id takes its offers.
+    """
+    known = products.groupBy(*LISTING).agg(F.min("product_id").alias("product_id"))
+    matched = listings.join(known, list(LISTING), "left")
     is_new = F.col("product_id").isNull()
     return matched.withColumns(
         {"new_product": is_new, "product_id": F.coalesce("product_id", fresh_id(last_product_id, LISTING, is_new))}
