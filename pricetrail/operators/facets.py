@@ -56,7 +56,9 @@ def facet_price_summary(products: DataFrame, prices: DataFrame) -> DataFrame:
         *combined_totals(),
     )
     return cube.select(
-        *("all_sources", "all_brands", "all_categories"),
+        "all_sources",
+        "all_brands",
+        "all_categories",
         *FACETS,
         F.col("observations").alias("products"),
         F.col("available").alias("in_stock"),

@@ -96,9 +96,14 @@ def load_staged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = offers.drop(*attributes).join(warehouse.read(PRODUCTS).select("product_id", *attributes), "product_id")
     return loaded.select(
         *LISTING,
-        *("product_id", "new_product", *attributes, "collected_at"),
+        "product_id",
+        "new_product",
+        *attributes,
+        "collected_at",
         to_money(F.col("price")).alias("price"),
-        *("price_rub", "currency", "availability"),
+        "price_rub",
+        "currency",
+        "availability",
         F.col("unseen").alias("appended"),
     )
 
