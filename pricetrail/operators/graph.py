@@ -1,10 +1,10 @@
 """Connected components by repeated contraction."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import Lookup
-from pricetrail.session import scratch_folder
+from pricetrail.session import saved_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,12 +42,9 @@ def _settle(edges: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint would not do: it keeps the plan's size estimate, which every pass's joins multiply
     until computing it takes longer than the job. A table's estimate is its size on disk.
     """
-    spark = edges.sparkSession
     proper = edges.where(F.col("a") != F.col("b"))
     unique = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    folder, written = scratch_folder(spark, "edges"), Observation()
-    unique.observe(written, F.count("*").alias("edges")).write.parquet(folder)
-    return spark.read.schema(unique.schema).parquet(folder), written.get["edges"]
+    return saved_with(unique, "edges", F.count("*"))
 
 
 def _top_neighbours(edges: DataFrame, ranking: int) -> DataFrame:

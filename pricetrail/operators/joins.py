@@ -27,7 +27,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Save `table` in the shared folder, measuring it on the way."""
-        texts = (F.col(name).cast("string") for name, kind in table.dtypes if kind == "string" or "<" in kind)
+        varying = (name for name, kind in table.dtypes if kind in ("string", "binary") or "<" in kind)
+        texts = (F.col(name).cast("string") for name in varying)
         row_bytes = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(16 * len(table.columns)))
         return cls(*checkpointed_with(table, F.coalesce(F.sum(row_bytes), F.lit(0))))
 

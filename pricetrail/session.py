@@ -75,6 +75,27 @@ def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return checkpointed(rows.observe(seen, aggregate.alias("value"))), seen.get["value"]
 
 
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` as a table in the shared folder and read them back.
+
+    Unlike a checkpoint, a table is compressed, is read by column, and has a true size estimate.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def saved_with(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`saved` rows, and the value of an `aggregate` over them that is taken in the same pass."""
+    seen = Observation()
+    return saved(rows.observe(seen, aggregate.alias("value")), purpose), seen.get["value"]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
