@@ -7,13 +7,16 @@ Gomory, 1961). `counts[n]` is the number of pieces of length n, and the last n i
 
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
+_NEARLY_WHOLE = 0.05
+_NEGLIGIBLE = 1e-3
+
 
 class Relaxation(NamedTuple):
     """Fractional `amounts` by configuration, and a number of sequences that no packing can undercut."""
@@ -22,52 +25,57 @@ class Relaxation(NamedTuple):
     lower_bound: float
 
 
-def plan_sequences(counts: np.ndarray, pricings: int = 60) -> Counter[Configuration]:
+def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration offer exactly one slot to each piece.
 
-    The amounts of the linear program are rounded down, and the pieces left over go in by best fit.
+    The amounts of the linear program are rounded down, fullest configurations first, as far as
+    there are pieces. Those left over go in by best fit.
     """
     left, plan = counts.tolist(), Counter()
-    amounts = solve_relaxation(counts, pricings).amounts
-    for configuration in sorted(amounts, key=lambda lengths: (sum(lengths), lengths), reverse=True):
-        needs = Counter(configuration)
-        if whole := min(int(amounts[configuration] + ROUND), *(left[length] // need for length, need in needs.items())):
-            plan[configuration] = whole
-            for length in configuration:
+    amounts = solve_relaxation(counts).amounts
+    for lengths in sorted(amounts, key=lambda lengths: (sum(lengths), lengths), reverse=True):
+        available = min(left[length] // need for length, need in Counter(lengths).items())
+        if whole := min(int(amounts[lengths] + _NEARLY_WHOLE), available):
+            plan[lengths] = whole
+            for length in lengths:
                 left[length] -= whole
     return best_fit(left, plan)
 
-ROUND=0.05
-def solve_relaxation(counts: np.ndarray, pricings: int = 60, steps: int = 20, rate: float = 0.05, enter=0.01) -> Relaxation:
-    """Solve the linear program by multiplicative weights.
 
-    Every length has a price. In each step, the price of a length that lacks slots is multiplied up,
-    and that of one with slots to spare down. The amount of each configuration is multiplied by what
-    its slots are worth, against the 1 that a sequence costs. After every `steps` steps a knapsack
-    finds the configurations that are worth most at the current prices, and they join the others.
+def solve_relaxation(counts: np.ndarray, pricings: int = 30, steps: int = 30, rate: float = 0.2) -> Relaxation:
+    """Solve the linear program approximately, by multiplicative weights.
+
+    Every length has a weight, and its price is that weight times its shortage of slots. A knapsack
+    finds configurations that are worth more at those prices than the 1 that a sequence costs. For
+    some `steps`, the amount of each known configuration is then multiplied by its worth. Finally
+    each weight is multiplied by the remaining shortage to the power `rate`, and pricing starts again.
     """
-    capacity, present = len(counts) - 1, np.flatnonzero(counts)
-    demand = np.maximum(counts, 1)
-    prices = np.where(counts > 0, np.arange(capacity + 1) / capacity, 0.0)
+    capacity, demand = len(counts) - 1, np.maximum(counts, 1)
+    prices = weights = np.where(counts > 0, np.arange(capacity + 1) / capacity, 0.0)
     amounts: dict[Configuration, float] = {}
     lower_bound = 0.0
-    for _ in range(pricings if len(present) else 0):
+    for pricing in range(pricings if counts.any() else 0):
         worth, fillings = best_fillings(prices)
+        # Scaled so that no configuration is worth more than 1, the prices solve the dual program.
         lower_bound = max(lower_bound, counts @ prices / worth[-1])
-        for length in present.tolist():
-            configuration = tuple(sorted((length, *fillings[capacity - length]), reverse=True))
-            amounts.setdefault(configuration, 0.0)
+        for length in np.flatnonzero(counts).tolist():
+            copies = max(capacity // length - pricing % 3, 1)
+            room = capacity - copies * length
+            if not pricing or copies * prices[length] + worth[room] > 1:
+                amounts.setdefault(tuple(sorted((length,) * copies + fillings[room], reverse=True)), 0.0)
+
         slots = np.fromiter(chain.from_iterable(amounts), np.int64)
         sizes = np.fromiter(map(len, amounts), np.int64)
         firsts = np.cumsum(sizes) - sizes
+        ample = 1 / np.add.reduceat(1 / demand[slots], firsts)
         used = np.fromiter(amounts.values(), float)
-        used = np.where(used > 0, used, enter / np.add.reduceat(1 / demand[slots], firsts))
+        used = np.where(used > 0, used, ample / (10 + 2 * pricing))
         for _ in range(steps):
             shortage = demand / np.maximum(np.bincount(slots, np.repeat(used, sizes), capacity + 1), 1e-9)
-            used *= np.add.reduceat((prices * shortage)[slots], firsts)
-            prices *= np.clip(shortage, 0.5, 2) ** rate
-        share = used * np.add.reduceat(1 / demand[slots], firsts)
-        amounts = {lengths: amount for lengths, amount, part in zip(amounts, used.tolist(), share.tolist()) if part > 1e-3}
+            prices = weights * shortage
+            used *= np.add.reduceat(prices[slots], firsts)
+        weights = weights * np.clip(shortage, 0.8, 1.25) ** rate
+        amounts = dict(compress(zip(amounts, used.tolist()), used > _NEGLIGIBLE * ample))
     return Relaxation(amounts, lower_bound)
 
 

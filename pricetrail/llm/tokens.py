@@ -34,10 +34,13 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shipped.value)
+        # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["definition"])
+        encoder = shipped.value["encoder"]
         for batch in filter(len, batches):
             ids, offsets = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
@@ -49,7 +52,7 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer
 class Encoder:
     """Gives the same ids as its tokenizer, but asks it only once for each distinct word where that is safe.
 
-    It is safe for plain byte-level vocabularies, whose tokens never reach from a word into the next space.
+    It is safe for plain byte-level vocabularies, whose tokens never reach from a word into a space or stop.
     """
 
     def __init__(self, definition: str):
@@ -71,14 +74,16 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each of the distinct `words`, which are remembered while there is room."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
+        # The last place takes the remembered words that are not asked for.
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._words, words).fill_null(-1).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self._words) + np.arange(len(new))
         unknown = words.take(new)
         ids = pa.concat_arrays([self._ids, *map(self._tokenize, portions(unknown, size=1 << 14, max_rows=1 << 14))])
         if self._words.nbytes + unknown.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-        return ids.take(places)
+        return ids.take(places[:-1])
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -95,19 +100,22 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(token["content"]) & set(" .,") or token["lstrip"] or token["rstrip"] for token in added)
     )
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether it holds a space that certainly does not follow white space.
+    """For each position and the end, whether a token certainly starts there.
 
-    In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    That holds for a full stop or comma after an ASCII letter, and for a space that does not follow
+    white space. In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
     """
     starts = np.append(data == ord(" "), False)
     starts[1:] &= data > ord(" ")
     starts[2:] &= data[:-1] != 0xC2
     starts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    after_letter = (data[:-1] | 0x20) - ord("a") < 26
+    starts[1:-1] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return starts
 
 
