@@ -1,14 +1,19 @@
 """Per-group selection and numbering that stay balanced when one group holds much of the data."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import join_null_safe
+from pricetrail.session import saved
 
 _ID_LANES = 4096
 
+# An id from monotonically_increasing_id holds the row's number in its low bits and the partition's above.
+_ROW_BITS = 33
+
 
 def computed_once(value: Column) -> Column:
     """Select a costly `value` so that a later filter on it does not compute it a second time."""
@@ -54,6 +59,16 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, band: Column
     return joined.withColumn("running_total", F.col("offset") + within_band).drop("band", "weight", "offset")
 
 
+def numbered_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort all rows by the unique `order` and add their `place`, from 0. Only the partitions' sizes meet."""
+    ordered = saved(rows.orderBy(*order).withColumn("place", F.monotonically_increasing_id()), "sorted")
+    partition = F.shiftright("place", _ROW_BITS).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    offsets = F.from_json(F.lit(str(before)), "array<bigint>")
+    return ordered.withColumn("place", offsets[partition] + F.col("place") % (1 << _ROW_BITS))
+
+
 def fresh_id(above: int, key: Sequence[str], wanted: Column | None = None) -> Column:
     """A distinct id greater than `above` for each `wanted` row; `key` must identify the rows.
 

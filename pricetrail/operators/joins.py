@@ -1,17 +1,14 @@
 """Join helpers: lookups that withstand busy keys, keys that may be null, and the merge behind upserts."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import busy_keys
-from pricetrail.session import checkpointed_with
+from pricetrail.session import checkpointed, checkpointed_with, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -53,12 +50,28 @@ class Lookup:
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
-        salts = F.when(busy_keys(rows, keys, tolerated_rows=math.inf), _SALTS).otherwise(1)
-        dealt = rows.withColumn("salt", F.pmod(F.hash(spread_by), salts))
-        copied = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        busy, key_hash = F.broadcast(_salts_of_busy_keys(rows, keys)), F.xxhash64(*keys)
+        salts = F.coalesce("salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("key_hash", key_hash).join(busy, "key_hash", "left")
+            return marked.withColumn("salt", salt).drop("key_hash", "salts")
+
+        dealt = salted(rows, F.pmod(F.hash(spread_by), salts))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_null_safe(dealt, copied, [*keys, "salt"], how).drop("salt")
 
 
+def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Into how many `salts` to split each `key_hash` that would fill more than a quarter of a partition.
+
+    Whatever the data, there are fewer than four such keys per partition.
+    """
+    portion = rows.count() // (4 * shuffle_partitions(rows.sparkSession)) + 1
+    salts = F.ceil(F.count("*") / portion).cast("int").alias("salts")
+    return checkpointed(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(salts).where(F.col("salts") > 1))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null matches null."""
     aliases = {key: f"right_{key}" for key in keys}

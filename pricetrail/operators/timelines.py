@@ -10,6 +10,7 @@ from pricetrail.functions.text import clean_label, is_missing
 from pricetrail.functions.times import period_number, utc_date
 from pricetrail.operators.current import RECENCY
 from pricetrail.operators.grouping import running_total
+from pricetrail.operators.joins import Lookup
 from pricetrail.operators.movers import ALERT_THRESHOLD, reaches
 from pricetrail.operators.series import SLICE_SECONDS, Series
 from pricetrail.session import checkpointed
@@ -61,7 +62,7 @@ def inflated_discounts(prices: DataFrame, cut_pct: float = ALERT_THRESHOLD) -> D
     series = _observations(prices, "price_rub", keep=price > 0)
     day = F.unix_date(utc_date("collected_at")).alias("day")
     steps = series.steps().select("*", day, F.col("previous.price_rub").alias("price_prev"))
-    cuts = steps.where(price * 100 <= F.col("price_prev") * F.lit(100 - Decimal(str(cut_pct))))
+    cuts = checkpointed(steps.where(price * 100 <= F.col("price_prev") * F.lit(100 - Decimal(str(cut_pct)))))
 
     daily_lows = series.events().groupBy("product_id", day).agg(F.min(price).alias("low"))
     month_before = Window.partitionBy("product_id").orderBy("day").rangeBetween(-30, -1)
@@ -69,7 +70,8 @@ def inflated_discounts(prices: DataFrame, cut_pct: float = ALERT_THRESHOLD) -> D
 
     low = F.col("low_30d")
     verdict = F.when(low.isNull(), "unknown").when(price < low, "real").otherwise("inflated")
-    compared = cuts.join(lows, ["product_id", "day"])
+    key = ["product_id", "day"]
+    compared = Lookup.of(lows.join(cuts.select(key).distinct(), key)).join_to(cuts, key, spread_by="collected_at")
     return compared.select("product_id", "collected_at", "price_prev", price, low, verdict.alias("verdict"))
 
 
