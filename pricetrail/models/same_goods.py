@@ -1,6 +1,6 @@
 """Decide which listings are the same article, without labelled examples.
 
-Listings that share rare words are compared on name, model code, brand and prices. A mixture of
+Listings with similar words are compared on name, model code, brand and prices. A mixture of
 two classes (Fellegi and Sunter 1969) learns from the counts of those comparison outcomes what
 agreement and disagreement on each point are worth. Likely matches are then joined into articles.
 """
@@ -13,11 +13,12 @@ from pricetrail.functions.bands import band_of
 from pricetrail.functions.text import clean_label, known_label, words
 from pricetrail.functions.times import utc_date
 from pricetrail.operators.graph import with_component
+from pricetrail.operators.grouping import numbered_in_order
 from pricetrail.operators.joins import Lookup
 from pricetrail.operators.similarity import rarest_first
 from pricetrail.session import checkpointed
 
-_BLOCKING_WORDS = 3
+_NEIGHBOURS = 3
 _FITTING_STEPS = 100
 
 # Each comparison has this many outcomes, from 0 for disagreement up to the closest agreement.
@@ -50,6 +51,8 @@ def match_probabilities(counts: dict[str, int]) -> dict[str, float]:
     """Fit the mixture by expectation maximisation, and give each pattern its chance of being a match.
 
     A pattern has one character per comparison: its outcome, or '-' if a side lacks the data.
+    Listings without a common model code are sister models, never matches, if each has a word that
+    the other lacks. Those pairs tell the mixture which of its classes is which.
     """
     patterns = sorted(counts)
     pairs = np.array([counts[pattern] for pattern in patterns], dtype=float)
@@ -57,15 +60,15 @@ def match_probabilities(counts: dict[str, int]) -> dict[str, float]:
         np.array([[pattern[index] == str(level) for level in range(levels)] for pattern in patterns], dtype=float)
         for index, levels in enumerate(_LEVELS.values())
     ]
-    # Start from the guess that the pairs with the two closest degrees of names are the matches.
-    match = np.array([0.95 if pattern[0] in "23" else 0.05 for pattern in patterns])
+    possible = np.array([pattern[0] == "3" or pattern[1] == "1" for pattern in patterns])
+    match = 0.95 * possible
     for _ in range(_FITTING_STEPS if patterns else 0):
         likelihoods = []
         for members in (pairs * match, pairs * (1 - match)):
             seen = [members @ outcome + 0.5 for outcome in outcomes]
             evidence = sum(outcome @ np.log(times / times.sum()) for outcome, times in zip(outcomes, seen))
             likelihoods.append((members.sum() + 0.5) * np.exp(evidence))
-        match = likelihoods[0] / sum(likelihoods)
+        match = possible * likelihoods[0] / sum(likelihoods)
     return dict(zip(patterns, match))
 
 
@@ -90,17 +93,19 @@ def _profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pair each listing with the first listing of every block it is in, so pairs grow only with listings.
+    """Pair listings that are neighbours in a sorted index, so that pairs grow only with listings.
 
-    A listing's blocks are its rarest words that another listing has too, singly and two at a time.
+    A listing is entered under each of its words that another has too, followed by its commoner
+    words, its brand and its price. However crowded a word is, those further keys bring twins together.
     """
     rare = rarest_first(profiles.select(F.col("product_id").alias("id"), "profile.words"), min_count=2)
-    heads = rare.select(F.col("id").alias("a"), F.slice("words", 1, _BLOCKING_WORDS).alias("head"))
-    seconds = heads.select("*", F.posexplode("head").alias("position", "second"))
-    firsts = seconds.withColumn("first", F.explode(F.slice("head", 1, F.col("position") + 1)))
-    blocks = checkpointed(firsts.select("a", F.xxhash64("first", "second").alias("block")))
-    pairs = Lookup.of(blocks.groupBy("block").agg(F.min("a").alias("b"))).join_to(blocks, ["block"], "a")
-    return pairs.where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    entries = rare.join(profiles.toDF("id", "profile"), "id").select("*", F.posexplode("words").alias("rarer", "word"))
+    commoner = F.slice("words", F.col("rarer") + 2, F.size("words")).alias("commoner")
+    entries = entries.select("word", commoner, "words", "profile.brand", "profile.level", "id")
+    index = numbered_in_order(entries, *entries.columns).select("word", "place", "id")
+    ahead = index.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + _NEIGHBOURS)))
+    pairs = ahead.join(index.withColumnRenamed("id", "other"), ["word", "place"])
+    return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
 def _compare(pairs: DataFrame, profiles: Lookup) -> DataFrame:

@@ -2,18 +2,22 @@
 
 It uses prefix filtering (Bayardo, Ma and Srikant 2007; Xiao and others 2008). With every set
 sorted from its rarest word to its commonest, two similar sets must share their first two common
-words within short leading parts. Those word pairs are the join keys. A pair of rare words stays
-selective at catalogue sizes where any single word has become common.
+words within short leading parts. Those word pairs are the join keys, or signatures. Where names have
+no rare words and a signature is crowded, it is lengthened by the next common word.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
 from pricetrail.operators.joins import Lookup
-from pricetrail.session import checkpointed
+from pricetrail.session import checkpointed, checkpointed_with
+
+_CROWDED_SETS = 4
+_TILE_ROWS = 2_000
 
 
 def similar_names(products: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -36,16 +40,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not Fraction(1, 2) < ratio <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
     ordered = checkpointed(rarest_first(sets))
-
-    # The larger set of a pair shares at least `ratio` of its words, and the smaller one even more.
-    larger = _signatures(ordered, ratio).toDF("large", "large_size", "signature", "large_rest")
-    smaller = _signatures(ordered, 2 * ratio / (1 + ratio)).toDF("small", "small_size", "signature", "small_rest")
-    in_order = F.struct(F.col("small_size").alias("size"), F.col("small").alias("id")) < F.struct(
-        F.col("large_size").alias("size"), F.col("large").alias("id")
-    )
-    most_shared = 2 + F.least("small_rest", "large_rest")
-    reachable = _reaches(most_shared, F.col("small_size") + F.col("large_size"), ratio)
-    candidates = larger.join(smaller, "signature").where(in_order & reachable)
+    candidates = signature_matches(ordered, ratio).where(_may_be_similar(ratio))
     candidates = candidates.select(F.least("small", "large").alias("a"), F.greatest("small", "large").alias("b"))
 
     pairs = candidates.distinct().join(ordered.toDF("a", "words_a"), "a").join(ordered.toDF("b", "words_b"), "b")
@@ -62,17 +57,83 @@ def rarest_first(sets: DataFrame, min_count: int = 1) -> DataFrame:
     return counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
 
 
-def _signatures(ordered: DataFrame, share: Fraction) -> DataFrame:
-    """The word pairs that can be the first two of an overlap holding `share` of a set's words.
+def signature_matches(ordered: DataFrame, ratio: Fraction) -> DataFrame:
+    """Join the sets of `rarest_first` on their signatures: id, size and unskipped words of a large and a small one.
+
+    A signature that stays crowded is cut into tiles of its large sets, and its small sets visit each.
+    """
+    signatures = checkpointed(_signatures(ordered, ratio))
+    described = ["id", "size", F.col("size") - F.col("skipped"), "signature"]
+    larger = signatures.select(*described, F.pmod(F.hash("id"), "tiles"))
+    smaller = signatures.where("as_smaller").select(*described, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return larger.toDF("large", "large_size", "large_rest", "signature", "tile").join(
+        smaller.toDF("small", "small_size", "small_rest", "signature", "tile"), ["signature", "tile"]
+    )
+
 
-    Columns: the set's id and size, the pair's hash, and the number of words after the pair.
+def _signatures(ordered: DataFrame, ratio: Fraction) -> DataFrame:
+    """The word sequences that can start a set's overlap with a similar one, and into how many `tiles` each goes.
+
+    A signature has `used` that many leading words of its set, of which it `skipped` some. Crowded
+    ones are lengthened for as long as that saves work.
     """
-    size = F.size("words")
-    spare = F.floor(size * (share.denominator - share.numerator) / share.denominator).cast("int")
-    heads = ordered.select("id", size.alias("size"), F.slice("words", 1, spare + 2).alias("head"))
-    seconds = heads.select("*", F.posexplode("head").alias("position", "second"))
-    pairs = seconds.withColumn("first", F.explode(F.slice("head", 1, F.col("position"))))
-    return pairs.select("id", "size", F.xxhash64("first", "second"), F.col("size") - F.col("position") - 1)
+    # The larger set of a pair shares at least `ratio` of its words, and the smaller one even more.
+    spare, spare_as_smaller = _spare_words(ratio), _spare_words(2 * ratio / (1 + ratio))
+    as_smaller = F.col("skipped") <= spare_as_smaller
+    sets, partners = F.count("*"), F.count_if(as_smaller)
+    is_crowded = (partners > _CROWDED_SETS) | (sets > _TILE_ROWS)
+
+    def census(signatures: DataFrame) -> tuple[DataFrame, float, float, float]:
+        """The crowded signatures with their tiles, and the numbers of rows, of pairs, and of crowded pairs."""
+        counted = signatures.groupBy("signature").agg(
+            sets.alias("sets"),
+            (sets * partners).alias("pairs"),
+            F.when(is_crowded, F.ceil(sets / _TILE_ROWS)).cast("int").alias("tiles"),
+        )
+        totals = (F.col("sets"), F.col("pairs"), F.when(F.col("tiles").isNotNull(), F.col("pairs")))
+        added_up = F.array(*(F.zeroifnull(F.sum(one.cast("double"))) for one in totals))
+        counted, sums = checkpointed_with(counted, added_up)
+        return counted.select("signature", "tiles").dropna(), *sums
+
+    empty = {"size": F.size("words"), "used": F.lit(0), "skipped": F.lit(0), "signature": F.lit(0).cast("bigint")}
+    current = _lengthened(_lengthened(ordered.withColumns(empty), spare), spare)
+    (crowded, affordable, _, cost), settled = census(current), []
+    while True:
+        marked = Lookup.of(crowded).join_to(current, ["signature"], "id", "left")
+        if cost <= affordable:
+            break
+        current = checkpointed(_lengthened(marked.dropna(subset="tiles").drop("tiles"), spare))
+        crowded, rows, pairs, next_cost = census(current)
+        if rows + pairs >= cost:
+            break
+        settled.append(marked.where(F.col("tiles").isNull()))
+        cost = next_cost
+    signatures = reduce(DataFrame.unionByName, [*settled, marked]).fillna({"tiles": 1})
+    return signatures.select("id", "size", "skipped", "signature", "tiles", as_smaller.alias("as_smaller"))
+
+
+def _spare_words(share: Fraction) -> Column:
+    """How many of a set's words can lie outside an overlap that holds `share` of them."""
+    return F.floor(F.col("size") * (share.denominator - share.numerator) / share.denominator).cast("int")
+
+
+def _lengthened(signatures: DataFrame, spare: Column) -> DataFrame:
+    """Continue each signature with every word that can come next. After the last, an empty word means 'no more'."""
+    rest = F.concat(F.slice("words", F.col("used") + 1, F.col("size")), F.array(F.lit("")))
+    choices = signatures.select("*", F.posexplode(F.slice(rest, 1, spare - F.col("skipped") + 1)).alias("gap", "word"))
+    longer = {
+        "used": F.col("used") + F.col("gap") + 1,
+        "skipped": F.col("skipped") + F.col("gap"),
+        "signature": F.xxhash64("signature", "word"),
+    }
+    return choices.withColumns(longer).drop("gap", "word")
+
+
+def _may_be_similar(ratio: Fraction) -> Column:
+    """Whether a row of `signature_matches` has its sets in order, and enough words left to become similar."""
+    small_size, large_size = F.col("small_size"), F.col("large_size")
+    in_order = (small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large")))
+    return in_order & _reaches(F.least("small_rest", "large_rest"), small_size + large_size, ratio)
 
 
 def _reaches(shared: Column, sizes: Column, ratio: Fraction) -> Column:

@@ -3,15 +3,19 @@
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
 from pricetrail.models.same_goods import match_same_goods
+from pricetrail.operators import similarity
 from pricetrail.operators.articles import infer_missing_brands, listing_clusters
 from pricetrail.operators.graph import connected_components
-from pricetrail.operators.similarity import similar_names
+from pricetrail.operators.similarity import rarest_first, signature_matches, similar_names, similar_sets
 from pricetrail.queries import matching
+from pricetrail.session import checkpointed
 from pricetrail.tables import OFFERS, PRICES, PRODUCTS, Table
 from tests import by_hand
 from tests.builders import frame, march, observation, offer, product
@@ -62,6 +66,34 @@ def test_the_similarity_join_finds_what_comparing_all_pairs_does(spark, threshol
     assert_same_rows(similar_names(products, threshold), expected)
 
 
+def common_word_sets(count, positions, choices):
+    """Distinct sets with one of a few words in each position, so that no word is rare."""
+    numbers = random.Random(9).sample(range(choices**positions), count)
+    digits = ([number // choices**place % choices for place in range(positions)] for number in numbers)
+    return [["abcdefgh"[place] + "klmnopqrstuv"[digit] for place, digit in enumerate(own)] for own in digits]
+
+
+def sets_frame(spark, sets):
+    return spark.createDataFrame(pa.table({"id": list(range(len(sets))), "words": sets}))
+
+
+def test_the_similarity_join_grows_about_linearly_without_rare_words(spark):
+    def joined_rows(count):
+        ordered = checkpointed(rarest_first(sets_frame(spark, common_word_sets(count, 6, 12))))
+        return signature_matches(ordered, Fraction(4, 5)).count()
+
+    assert joined_rows(20_000) <= 15 * joined_rows(2_000)
+
+
+def test_lengthened_and_tiled_signatures_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_TILE_ROWS", 7)
+    rng = random.Random(1)
+    sets = sorted({frozenset(rng.sample("abcdefghijklmn", rng.randint(2, 10))) for _ in range(1500)}, key=sorted)
+    scored = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
+    found = similar_sets(sets_frame(spark, [sorted(words) for words in sets]), 0.8)
+    assert_same_rows(found, [pair for pair in scored if pair[2] >= 0.8])
+
+
 def test_the_earliest_then_longest_brand_is_inferred(spark):
     known = [product(-number, brand=brand) for number, brand in enumerate(["Red", "RED OAK\t", "red-oak", "Oak", "!!"])]
     names = ["Desk Red Oak, red", "Oak red", "Redwood", "???"]
@@ -105,6 +137,18 @@ def test_spellings_of_an_article_match_but_its_sister_models_do_not(spark):
     assert_same_rows(matched.select("product_id", "article_id"), [(number, number // 3 * 3) for number in range(180)])
 
 
+def test_twins_without_model_codes_or_rare_words_are_matched(spark):
+    rng = random.Random(2)
+    products, prices = [], []
+    for article, words in enumerate(common_word_sets(3000, 4, 9)):
+        level = round(10 ** rng.uniform(1, 5))
+        for product_id, shop in ((article, "shop_a"), (article + 3000, "shop_b")):
+            products.append(product(product_id, " ".join(words), brand=words[0], source=shop))
+            prices.append(observation(product_id, product_id, level, march(1)))
+    matched = match_same_goods(frame(spark, PRODUCTS, products), frame(spark, PRICES, prices))
+    assert_same_rows(matched.select("product_id", "article_id"), [(number, number % 3000) for number in range(6000)])
+
+
 def test_unrelated_listings_stay_articles_of_their_own(spark):
     products = frame(spark, PRODUCTS, [product(1, "Mug"), product(2, "Lamp"), product(3, "???")])
     matched = match_same_goods(products, PRICES.empty(spark))
