@@ -1,72 +1,117 @@
 """How dear each shop is for the same articles: least squares with an effect per article and per shop.
 
-Subtracting each article's mean log price removes the article effects. What remains is one linear
-equation per shop, which Spark adds up in a single pass over the articles.
+Subtracting each article's mean log price removes the article effects and leaves one linear equation
+per shop. Conjugate gradients solve those without ever forming their shops-by-shops matrix: each step
+only takes article means of one value per shop, and adds them up per shop again.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.operators.articles import as_articles
 from pricetrail.operators.currency import TRACKED_CURRENCIES, currency_code
 from pricetrail.operators.current import with_current
-from pricetrail.session import checkpointed
+from pricetrail.operators.joins import Lookup
+from pricetrail.session import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
 
-MAX_SHOPS = 2_000
+_PRECISION = 1e-13
+
+# Takes a value per shop, and gives per shop the sum over its listings of their articles' mean values.
+Averaging = Callable[[np.ndarray], np.ndarray]
 
 
 def source_price_levels(products: DataFrame, prices: DataFrame, anchor: str) -> DataFrame:
     """Per shop linked to `anchor` by shared articles: its `listings`, and its `price_level` with the anchor at 1."""
+    articles = checkpointed(_shared_articles(products, prices))
+    shops = (
+        articles.select("mean", F.inline("cells"))
+        .groupBy("source")
+        .agg(
+            F.sum("listings").alias("listings"),
+            F.sum(F.col("log_sum") - F.col("listings") * F.col("mean")).alias("excess"),
+        )
+        .toArrow()
+        .sort_by("source")
+    )
+    average = _averaging(articles, shops["source"].combine_chunks())
+    is_anchor = np.array([source == anchor for source in shops["source"].to_pylist()], bool)
+    linked = _linked_shops(average, is_anchor)
+    effects = _solve(average, shops["listings"].to_numpy(), shops["excess"].to_numpy(), free=linked & ~is_anchor)
+    levels = shops.select(["source", "listings"]).append_column("price_level", [np.exp(effects)]).filter(linked)
+    return products.sparkSession.createDataFrame(levels, "source string, listings bigint, price_level double")
+
+
+def _shared_articles(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per article of several shops: its `mean` log price, and `cells` with each shop's listings and their log sum."""
     current = with_current(as_articles(products), prices, "price_rub", "currency")
-    cells = checkpointed(
+    return (
         current.where((F.col("price_rub") > 0) & currency_code().isin(*TRACKED_CURRENCIES))
         .groupBy("name_normalized", "source")
         .agg(F.count("*").alias("listings"), F.sum(F.log("price_rub")).alias("log_sum"))
-    )
-    shops = [row.source for row in cells.select("source").distinct().take(MAX_SHOPS + 1)]
-    if len(shops) > MAX_SHOPS:
-        raise ValueError(f"Price levels can be solved for at most {MAX_SHOPS} shops")
-
-    equations = _shop_equations(cells, shops).toPandas().set_index("source")
-    overlap = pd.DataFrame(equations["overlap"].tolist(), index=equations.index, columns=shops)
-    linked = _linked_shops(overlap, anchor)
-    others = linked[1:]
-    system = np.diag(equations.loc[others, "listings"]) - overlap.loc[others, others].to_numpy(float)
-    levels = equations.loc[linked, ["listings"]].assign(price_level=1.0)
-    levels.loc[others, "price_level"] = np.exp(np.linalg.solve(system, equations.loc[others, "excess"].to_numpy(float)))
-    solved = pa.Table.from_pandas(levels.reset_index())
-    return products.sparkSession.createDataFrame(solved, "source string, listings bigint, price_level double")
-
-
-def _shop_equations(cells: DataFrame, shops: list[str]) -> DataFrame:
-    """Per shop: its listings, their summed log price `excess` over their articles' means, and the
-    weight that each of `shops` has in those means (`overlap`)."""
-    articles = cells.groupBy("name_normalized").agg(
-        F.collect_list(F.struct("source", "listings", "log_sum")).alias("cells"),
-        F.sum("listings").alias("size"),
-        (F.sum("log_sum") / F.sum("listings")).alias("mean"),
-    )
-    stock = F.map_from_arrays("cells.source", "cells.listings")
-    shared = articles.where(F.size("cells") > 1).withColumn("stock", stock)
-    listings = F.col("listings")
-    shares = (F.zeroifnull(F.try_element_at("stock", F.lit(shop))) / F.col("size") for shop in shops)
-    return (
-        shared.select("size", "mean", "stock", F.inline("cells"))
-        .groupBy("source")
+        .groupBy("name_normalized")
         .agg(
-            F.sum(listings).alias("listings"),
-            F.sum(F.col("log_sum") - listings * F.col("mean")).alias("excess"),
-            F.array(*(F.sum(listings * share) for share in shares)).cast("array<double>").alias("overlap"),
+            F.sort_array(F.collect_list(F.struct("source", "listings", "log_sum"))).alias("cells"),
+            (F.sum("log_sum") / F.sum("listings")).alias("mean"),
         )
+        .where(F.size("cells") > 1)
+        .drop("name_normalized")
     )
 
 
-def _linked_shops(overlap: pd.DataFrame, anchor: str) -> list[str]:
-    """`anchor`, then every shop that a chain of shared articles leads to."""
-    linked = [anchor] if anchor in overlap.index else []
-    for shop in linked:
-        linked.extend(overlap.columns[overlap.loc[shop] > 0].difference(linked))
+def _averaging(articles: DataFrame, shops: pa.Array) -> Averaging:
+    """Articles that are stocked alike count together. Few such rows are fetched; with many, each step is a job."""
+    stocked_alike = [F.col("cells.source").alias("sources"), F.col("cells.listings").alias("listings")]
+    stocks = Lookup.of(articles.groupBy(*stocked_alike).count())
+    if stocks.is_small:
+        return _averaging_over(stocks.table.toArrow(), shops)
+
+    def average(values: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((_averaging_over(batch, shops)(values) for batch in batches), np.zeros(len(shops)))
+            yield pa.record_batch({"shop": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+        totals = stocks.table.mapInArrow(partial_sums, "shop long, part double").groupBy("shop").sum("part").toArrow()
+        return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(shops))
+
+    return average
+
+
+def _averaging_over(stocks: pa.Table | pa.RecordBatch, shops: pa.Array) -> Averaging:
+    stock = np.repeat(np.arange(len(stocks)), pc.list_value_length(stocks["sources"]).to_numpy())
+    shop = pc.index_in(pc.list_flatten(stocks["sources"]), shops).to_numpy()
+    listings = pc.list_flatten(stocks["listings"]).to_numpy()
+    weight = stocks["count"].to_numpy() / np.bincount(stock, listings, len(stocks))
+
+    def average(values: np.ndarray) -> np.ndarray:
+        means = weight * np.bincount(stock, listings * values[shop], len(stocks))
+        return np.bincount(shop, listings * means[stock], len(shops))
+
+    return average
+
+
+def _linked_shops(average: Averaging, linked: np.ndarray) -> np.ndarray:
+    """Add to the `linked` shops every shop that a chain of shared articles leads to."""
+    while not linked.all() and ((reached := average(linked) > 0) != linked).any():
+        linked = reached
     return linked
+
+
+def _solve(average: Averaging, listings: np.ndarray, excess: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """The effects for which `listings * effects - average(effects) = excess` holds in the `free` shops; 0 elsewhere."""
+    effects, residual = np.zeros(len(free)), excess * free
+    direction = residual / listings
+    error = first_error = residual @ direction
+    while error > _PRECISION**2 * first_error:
+        response = (listings * direction - average(direction)) * free
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, last_error = residual @ (residual / listings), error
+        direction = residual / listings + error / last_error * direction
+    return effects

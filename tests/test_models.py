@@ -18,6 +18,7 @@ from pricetrail.models.robust_trend import robust_price_trend
 from pricetrail.models.stockout import predict_stockout
 from pricetrail.models.tiers import price_tiers
 from pricetrail.models.trend import fit_price_trend, forecast_prices
+from pricetrail.operators import joins
 from pricetrail.queries import forecasts, matching
 from pricetrail.sources.warehouse import read_table
 from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS
@@ -202,7 +203,9 @@ def test_tiers_of_few_close_or_extreme_prices(spark):
     assert_settled(tiers)
 
 
-def test_shop_levels_equal_a_dense_least_squares_fit(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["fetched", "a job per step"])
+def test_shop_levels_equal_a_dense_least_squares_fit(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(6)
     stock = [
         (article, shop)
@@ -222,3 +225,13 @@ def test_shop_levels_equal_a_dense_least_squares_fit(spark):
     expected = [(f"shop{shop}", sizes[shop], math.exp(effect)) for shop, effect in enumerate(effects)]
     assert_same_rows(source_price_levels(products, observed, "shop0"), expected)
     assert source_price_levels(products, observed, "absent").isEmpty()
+
+
+def test_thousands_of_shops_in_a_chain_are_solved(spark):
+    listings = [
+        ((article % 7 + 1) * (100 + shop), {"name": f"item {article}", "source": f"shop{shop}"})
+        for article in range(2499)
+        for shop in (article, article + 1)
+    ]
+    levels = source_price_levels(*catalogue(spark, listings), "shop0").drop("listings")
+    assert_same_rows(levels, [(f"shop{shop}", 1 + shop / 100) for shop in range(2500)])
