@@ -12,10 +12,9 @@ from pricetrail import tables
 from pricetrail.plans import analytics, dashboard, ingest, load, maintenance, relational_sync, runs
 from pricetrail.queries import all_queries
 from pricetrail.session import build_session
-from pricetrail.sources.files import stream_table
 from pricetrail.sources.raw_files import read_batch_folder
 from pricetrail.sources.relational import Database
-from pricetrail.sources.warehouse import Warehouse, has_table, read_table, read_tables
+from pricetrail.sources.warehouse import Warehouse, has_table, read_table, read_tables, stream_table
 from pricetrail.streaming import offers, rollups, watch
 
 STREAMS = {
@@ -73,7 +72,7 @@ def close_shop(warehouse: Warehouse, options: argparse.Namespace) -> object:
 
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> object:
-    """Feed a streaming job from the files that arrive in a data folder."""
+    """Feed a streaming job from what arrives in a data folder or a warehouse."""
     start, table = STREAMS[options.job]
     query = start(warehouse, stream_table(warehouse.spark, options.data, table), options.every)
     query.awaitTermination()

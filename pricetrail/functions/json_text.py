@@ -27,6 +27,11 @@ def parse_object(text: Column, schema: str) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, _STRICT))
 
 
+def json_number(value: Column) -> Column:
+    """A field that was parsed as a variant, as a double if it is a JSON number. A quoted "NaN" is not."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+
+
 def string_field(text: Column, name: str) -> Column:
     """The field `name` of a JSON object if it holds a string, else the empty string.
 

@@ -13,6 +13,16 @@ from pyspark.sql import functions as F
 MIN_POINTS = 3
 HORIZON_DAYS = 7
 
+# The sums over a product's days t and prices y, in cents, from which its line follows.
+LINE_SUMS = {
+    "points": "bigint",
+    "sum_t": "bigint",
+    "sum_y": "bigint",
+    "sum_tt": "bigint",
+    "sum_ty": "decimal(30,0)",
+    "sum_yy": "decimal(38,0)",
+}
+
 
 def fit_lines(history: DataFrame, *per: str) -> DataFrame:
     """One line per product, and `per` further columns, with at least `MIN_POINTS` priced days.
@@ -20,23 +30,27 @@ def fit_lines(history: DataFrame, *per: str) -> DataFrame:
     A row has points, first_date, last_date, last_price, the daily `slope` and `r_squared`, and can
     be evaluated with `price_on`. `history` may be a stream.
     """
-    day = F.unix_date("history_date").cast("bigint")
-    cents = (F.col("avg_price") * 100).cast("bigint")
     sums = (
         history.where(F.col("avg_price").isNotNull())
         .groupBy("product_id", *per)
         .agg(
-            F.count("*").alias("points"),
             F.min("history_date").alias("first_date"),
             F.max("history_date").alias("last_date"),
             F.max_by("avg_price", "history_date").alias("last_price"),
-            F.sum(day).alias("sum_t"),
-            F.sum(cents).alias("sum_y"),
-            F.sum(day * day).alias("sum_tt"),
-            F.sum(_wide(day * cents)).alias("sum_ty"),
-            F.sum(_wide(cents) * cents).alias("sum_yy"),
+            *(F.sum(term).alias(name) for name, term in line_terms().items()),
         )
     )
+    return lines_from_sums(sums)
+
+
+def line_terms() -> dict[str, Column]:
+    """What one priced history row adds to each of the `LINE_SUMS`."""
+    day, cents = F.unix_date("history_date").cast("bigint"), (F.col("avg_price") * 100).cast("bigint")
+    return dict(zip(LINE_SUMS, (F.lit(1), day, cents, day * day, _wide(day * cents), _wide(cents) * cents)))
+
+
+def lines_from_sums(sums: DataFrame) -> DataFrame:
+    """Add `slope` and `r_squared` to the rows of `LINE_SUMS` that have at least `MIN_POINTS`."""
 
     def scatter(a: str, b: str) -> Column:
         sum_a, sum_b, sum_ab = (F.col(f"sum_{name}") for name in (a, b, a + b))

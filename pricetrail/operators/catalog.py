@@ -25,18 +25,33 @@ def resolve_product_ids(listings: DataFrame, products: DataFrame, last_product_i
     )
 
 
-def with_last_seen(listings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add `last_seen`, the time of the newest observation in `prices`, to resolved listings."""
-    newest = prices.groupBy("product_id").agg(F.max("collected_at").alias("last_seen"))
-    return listings.join(newest, "product_id", "left")
+def of_products_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The `rows` whose product also occurs in `others`."""
+    return rows.join(others.select("product_id").distinct(), "product_id", "left_semi")
+
+
+def with_newest_times(listings: DataFrame, newest: DataFrame) -> DataFrame:
+    """Add `newest_times`, the times of the product's observations in `newest`, to resolved listings."""
+    both = F.array(F.min("collected_at"), F.max("collected_at"))
+    times = newest.groupBy("product_id").agg(both.alias("newest_times"))
+    return listings.join(times, "product_id", "left")
+
+
+def compare_with_newest(offers: DataFrame) -> DataFrame:
+    """Mark offers as `outdated` by a newer observation, and as `unseen` so far.
+
+    The product's two `newest_times` decide that, except for an offer before both; its `unseen` is null.
+    """
+    time, (before_last, last) = F.col("collected_at"), (F.col("newest_times")[index] for index in (0, 1))
+    unseen = F.when(last.isNull(), True).when(time >= before_last, ~F.array_contains("newest_times", time))
+    return offers.withColumns({"unseen": unseen, "outdated": (last > time).eqNullSafe(True)}).drop("newest_times")
 
 
 def compare_with_stored(offers: DataFrame, prices: DataFrame) -> DataFrame:
-    """Mark offers with a `last_seen` as `unseen` in `prices`, and as `outdated` by a newer observation there."""
-    sightings = prices.select(*OBSERVATION).distinct().withColumn("seen", F.lit(True))
-    outdated = (F.col("last_seen") > F.col("collected_at")).eqNullSafe(True)
+    """Settle `unseen` where it is still null, by looking the observation up in `prices`."""
+    sightings = prices.groupBy(*OBSERVATION).agg(F.lit(True).alias("seen"))
     compared = offers.join(sightings, list(OBSERVATION), "left")
-    return compared.withColumns({"unseen": F.col("seen").isNull(), "outdated": outdated}).drop("seen", "last_seen")
+    return compared.withColumn("unseen", F.coalesce("unseen", F.col("seen").isNull())).drop("seen")
 
 
 def merge_products(products: DataFrame, offers: DataFrame, run_at: datetime) -> DataFrame:

@@ -76,12 +76,11 @@ def substitutes_for(batches: DataFrame, substitutes: DataFrame) -> DataFrame:
 
 
 def complete_runs(offers: DataFrame, substitutes: DataFrame) -> DataFrame:
-    """All offers with their `run_start`, plus stand-ins for every shop that is absent from a run."""
+    """All offers with their `run_start`, plus stand-ins for every shop that is absent from a run that took place."""
     delivered = offers.select("collector", period_number("collected_at", RUN_SECONDS).alias("run")).distinct()
-    first, last = delivered.agg(F.min("run"), F.max("run")).first()
-    calendar = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last).cast("bigint")))
-    due = substitutes.select(F.col("source").alias("collector")).distinct().withColumn("run", calendar)
-    missed = due.join(delivered, "run", "left_semi").join(delivered, ["collector", "run"], "left_anti")
+    covered_shops = substitutes.agg(F.collect_set("source")).scalar()
+    due = delivered.select("run").dropna().distinct().withColumn("shops", covered_shops)
+    missed = due.select("run", F.explode("shops").alias("collector")).join(delivered, ["collector", "run"], "left_anti")
     batches = missed.select("collector", F.timestamp_seconds(F.col("run") * RUN_SECONDS).alias("collected_at"))
     real = offers.withColumn("is_fallback", F.lit(False))
     completed = real.unionByName(substitutes_for(batches, substitutes), allowMissingColumns=True)

@@ -3,16 +3,18 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.functions.times import utc_date
+from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.categories import daily_category_prices
 from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.operators.current import RECENCY, latest_prices
 from pricetrail.operators.history import daily_history, price_trends
 from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts, rank_by_recency
 from pricetrail.plans.upsert import Upsert, upsert
+from pricetrail.session import saved
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_HISTORY, PRICES, PRODUCTS, Table
 
@@ -55,7 +57,7 @@ def backfill_price_history(warehouse: Warehouse) -> Upsert:
     """Rebuild the history of every observed day. Rows whose observations are gone stay as they are."""
     prices = warehouse.read(PRICES)
     days = [day for (day,) in prices.select(utc_date("collected_at")).distinct().collect()]
-    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(prices), days)
+    rebuilt = upsert(warehouse, PRICE_HISTORY, saved(daily_history(prices), "history"), days)
     logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(days))
     return rebuilt
 
@@ -63,22 +65,32 @@ def backfill_price_history(warehouse: Warehouse) -> Upsert:
 def newest_prices_table(warehouse: Warehouse) -> Table:
     """The table that `refresh_newest_prices` keeps. A rewrite of the prices table starts a new one."""
     columns = {name: PRICES.columns[name] for name in ("product_id", *RECENCY, "price_rub", "availability")}
-    return Table(f"newest_prices_{warehouse.generation(PRICES)}", columns)
+    return Table(f"newest_prices_{warehouse.generation(PRICES)}", columns | {"place": "int"}, ("product_id", "place"))
 
 
-def refresh_newest_prices(warehouse: Warehouse) -> DataFrame:
+def refresh_newest_prices(warehouse: Warehouse, few_changes: bool = False) -> DataFrame:
     """Update and return the stored two newest observations of each product.
 
-    They stand in for the prices table wherever only current prices and last moves matter, so a
-    run need not scan all observations. Ids rise with every load, and only rows above the highest
-    stored id are read.
+    They stand in for the prices table wherever only current prices and last moves matter. Only
+    what was appended since the last refresh is read, and with `few_changes` only those products are
+    written. The table's facts hold the highest `price_id` and `product_id` of all observations.
     """
-    table = newest_prices_table(warehouse)
-    known, unread = warehouse.without_seed().read(table), table.conform(warehouse.read(PRICES))
-    (last_id,) = known.agg(F.max("price_id")).first()
-    if last_id is not None:
-        unread = unread.where(F.col("price_id") > last_id)
-    warehouse.replace(table, rank_by_recency(known.unionByName(unread), 2))
+    table, version = newest_prices_table(warehouse), warehouse.version(PRICES)
+    facts = warehouse.facts(table)
+    if facts.get("prices_version") == version:
+        return warehouse.read(table)
+
+    ids, seen = ("price_id", "product_id"), Observation()
+    unread = warehouse.read_appended(PRICES, facts["prices_version"]) if facts else warehouse.read(PRICES)
+    rows = unread.select(*(name for name in table.columns if name != "place"))
+    known = warehouse.read(table).drop("place") if facts else rows.limit(0)
+    write = warehouse.replace
+    if facts and few_changes:
+        known, write = of_products_in(known, unread), warehouse.patch
+    rows = rows.unionByName(known).observe(seen, *(F.max(name).alias(name) for name in ids))
+    highest = seen.get if write(table, rank_by_recency(rows, 2)) else {}
+    highest = {name: max(highest.get(name, 0), facts.get(name, 0)) for name in ids}
+    warehouse.annotate(table, prices_version=version, **highest)
     return warehouse.read(table)
 
 

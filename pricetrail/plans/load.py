@@ -2,31 +2,37 @@
 
 Products are always written first, so a stop never leaves an observation without its product, and
 an observation is identified by product and time, so a repeated load adds nothing.
+
+Offers are compared with the stored two newest observations of their product. The prices table
+itself is only read on the days of offers that are older than both.
 """
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.times import utc_date
 from pricetrail.operators.catalog import (
+    compare_with_newest,
     compare_with_stored,
     merge_products,
     new_observations,
+    of_products_in,
     resolve_product_ids,
-    with_last_seen,
+    with_newest_times,
 )
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.joins import Lookup
 from pricetrail.operators.offers import accepted, check_offers, rejected
-from pricetrail.plans.screening import REJECTED_OFFERS
+from pricetrail.plans.analytics import newest_prices_table, refresh_newest_prices
+from pricetrail.plans.screening import REJECTED_OFFERS, quarantine
 from pricetrail.plans.staging import STAGING, prepare_for_load
-from pricetrail.session import checkpointed, side_by_side
+from pricetrail.session import checkpointed, checkpointed_with, side_by_side
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import LISTING, PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import LISTING, OBSERVATION, PRICE_HISTORY, PRICES, PRODUCTS
 
 logger = logging.getLogger(__name__)
 
@@ -35,66 +41,64 @@ logger = logging.getLogger(__name__)
 class Load:
     """A load's `offers` with product_id, new_product, unseen and outdated, as they were before it.
 
-    `appended` counts its new observations, whose ids all lie above `last_price_id`.
+    `appended` counts its new observations, whose ids all lie above `last_price_id`, as those of
+    its new products lie above `last_product_id`.
     """
 
     offers: DataFrame
     last_price_id: int
+    last_product_id: int
     appended: int = 0
 
 
 def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_per_listing: bool = True) -> Load:
-    """Work out what loading `offers` would change, and write nothing. Undated offers count as of `run_at`."""
+    """Work out what loading `offers` would change, and load nothing. Undated offers count as of `run_at`."""
     offers = offers.withColumn("collected_at", F.coalesce("collected_at", F.lit(run_at)))
-    products, prices = warehouse.read(PRODUCTS), warehouse.read(PRICES)
-    times, earliest, last_product_id = side_by_side(
+    newest, catalogued = side_by_side(
         warehouse.spark,
-        lambda: Lookup.of(offers.select("collected_at").distinct()),
-        lambda: offers.agg(F.unix_seconds(F.coalesce(F.min("collected_at"), F.lit(run_at)))).first()[0],
-        # A new product must not inherit the rows of one that no longer exists.
-        lambda: _highest("product_id", products, prices, warehouse.read(PRICE_HISTORY)),
+        lambda: refresh_newest_prices(warehouse, few_changes=not one_per_listing),
+        lambda: _highest_product_id(warehouse),
     )
-    # An older observation can neither repeat an offer nor outdate it.
-    recent = warehouse.read_since(PRICES, datetime.fromtimestamp(earliest, UTC))
+    highest = warehouse.facts(newest_prices_table(warehouse))
+    # A new product must not inherit the rows of one that no longer exists.
+    last_product_id = max(catalogued, highest["product_id"])
 
     listings = offers if one_per_listing else offers.select(*LISTING).distinct()
-    resolved = with_last_seen(resolve_product_ids(listings, products, last_product_id), recent)
+    resolved = with_newest_times(resolve_product_ids(listings, warehouse.read(PRODUCTS), last_product_id), newest)
     if not one_per_listing:
         resolved = Lookup.of(resolved).join_to(offers, LISTING, "collected_at")
-    compared, last_price_id = side_by_side(
-        warehouse.spark,
-        lambda: checkpointed(compare_with_stored(resolved, times.thin_out(recent, ["collected_at"]))),
-        lambda: _highest("price_id", recent, prices),
-    )
-    return Load(compared, last_price_id)
+    return Load(_settle_late_offers(warehouse, compare_with_newest(resolved)), highest["price_id"], last_product_id)
 
 
-def upsert_products(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> DataFrame:
-    """Write the products as changed by matched `offers`, and return them with each one's `outcome`."""
-    merged = merge_products(warehouse.read(PRODUCTS), offers, run_at)
+def upsert_products(warehouse: Warehouse, load: Load, run_at: datetime) -> DataFrame:
+    """Write all products as changed by the offers of a `load`, and return them with each one's `outcome`."""
+    merged = merge_products(warehouse.read(PRODUCTS), load.offers, run_at)
     warehouse.replace(PRODUCTS, merged)
+    warehouse.annotate(PRODUCTS, last_product_id=load.last_product_id)
     return merged
 
 
 def load_staging(warehouse: Warehouse, run_at: datetime) -> Load:
     """Load the staging table: every staged listing refreshes its product, and unseen prices are appended."""
     load = match_offers(warehouse, warehouse.read(STAGING), run_at)
-    upsert_products(warehouse, load.offers, run_at)
+    upsert_products(warehouse, load, run_at)
     return _append_observations(warehouse, load)
 
 
 def load_observations(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> Load:
-    """Load accepted offers, one per listing and time, however old. Only unseen ones touch their product."""
+    """Load accepted offers, one per listing and time, however old. Only the products of unseen ones are written."""
     prepared = checkpointed(prepare_for_load(warehouse, offers, run_at))
     load = match_offers(warehouse, prepared, run_at, one_per_listing=False)
-    upsert_products(warehouse, load.offers.where("unseen"), run_at)
+    unseen = load.offers.where("unseen")
+    warehouse.patch(PRODUCTS, merge_products(of_products_in(warehouse.read(PRODUCTS), unseen), unseen, run_at))
+    warehouse.annotate(PRODUCTS, last_product_id=load.last_product_id)
     return _append_observations(warehouse, load)
 
 
 def backfill_prices(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> Load:
     """Load every collected offer that the warehouse lacks. Undated and unusable ones are set aside."""
     checked = check_offers(offers.drop("collector"), require_time=True)
-    warehouse.replace(REJECTED_OFFERS, rejected(checked).distinct())
+    quarantine(warehouse, REJECTED_OFFERS, rejected(checked).distinct(), run_at)
     unique = keep_last(accepted(checked).drop("url"), [*LISTING, "collected_at"], ["offer_id"])
     return load_observations(warehouse, unique, run_at)
 
@@ -105,12 +109,22 @@ def _append_observations(warehouse: Warehouse, load: Load) -> Load:
     return replace(load, appended=appended)
 
 
-def _highest(column: str, likely: DataFrame, *large: DataFrame) -> int:
-    """The highest id in `column` of any of the tables; 0 without one.
-
-    It is nearly always in `likely`. The `large` tables are then asked only for anything higher,
-    which Parquet answers from its row group statistics.
-    """
-    highest = likely.agg(F.max(column)).first()[0] or 0
-    ids = reduce(DataFrame.union, (table.select(column) for table in large))
-    return ids.where(F.col(column) > highest).agg(F.coalesce(F.max(column), F.lit(highest))).first()[0]
+def _settle_late_offers(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
+    """Compute the compared offers once, and look up those whose `unseen` is open on their own days."""
+    is_open = F.col("unseen").isNull()
+    days = F.collect_set(F.when(is_open, utc_date("collected_at").cast("string")))
+    compared, (days, count) = checkpointed_with(compared, F.struct(days, F.count_if(is_open)))
+    if not count:
+        return compared
+    late = Lookup(compared.where(is_open).select(*OBSERVATION), size_in_bytes=32 * count)
+    stored = late.thin_out(warehouse.read_days(PRICES, list(map(date.fromisoformat, days))), OBSERVATION)
+    return compared.where(~is_open).unionByName(checkpointed(compare_with_stored(compared.where(is_open), stored)))
+
+
+def _highest_product_id(warehouse: Warehouse) -> int:
+    """The highest id of any product or history row. The history only needs searching after an import."""
+    known = warehouse.facts(PRODUCTS).get("last_product_id")
+    ids = warehouse.read(PRODUCTS).select("product_id")
+    if known is None:
+        ids = ids.union(warehouse.read(PRICE_HISTORY).select("product_id"))
+    return max(known or 0, 0, *(row.product_id for row in ids.orderBy(F.desc("product_id")).take(1)))

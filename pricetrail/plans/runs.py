@@ -29,7 +29,7 @@ from pricetrail.tables import LISTING, OFFER_FIELDS, PRICE_HISTORY, PRICES, PROD
 
 logger = logging.getLogger(__name__)
 
-_BY_NUMBER_THEN_CONTENT = ("offer_id", *(name for name in OFFER_FIELDS if name not in LISTING))
+_BY_ARRIVAL_THEN_CONTENT = ("offer_id", "arrival", *(name for name in OFFER_FIELDS if name not in LISTING))
 
 
 def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame, run_at: datetime) -> dict[str, int]:
@@ -37,8 +37,11 @@ def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame
 
     Returns the row count of each stage. Repeating a run adds no product or observation.
     """
-    landing, rates = side_by_side(
-        warehouse.spark, lambda: land_offers(warehouse, offers, run_at), lambda: ingest_rates(warehouse, responses)
+    landing, rates, _ = side_by_side(
+        warehouse.spark,
+        lambda: land_offers(warehouse, offers, run_at),
+        lambda: ingest_rates(warehouse, responses),
+        lambda: refresh_newest_prices(warehouse),
     )
     logger.info("Landed %d batches", landing.batches)
     return {"batches": landing.batches, "rates": rates.rows} | process_landing(warehouse, landing.documents, run_at)
@@ -53,7 +56,11 @@ def run_from_sources(
     responses: DataFrame,
     extra_sources: Sequence[OfferSource] = (),
 ) -> dict[str, int]:
-    """The same run, starting from stored shop pages and price lists. No stand-in offer is loaded."""
+    """The same run, starting from stored shop pages and price lists.
+
+    A listing's last delivery in a run wins. Offers without a price are landed and then set aside,
+    and no stand-in offer is loaded.
+    """
     report = ingest_all_sources(
         warehouse,
         run_at,
@@ -61,7 +68,7 @@ def run_from_sources(
         uploads=uploads,
         responses=responses,
         extra_sources=extra_sources,
-        loadable_ids=True,
+        for_loading=True,
     )
     ingested = {"batches": report.landing.batches, "rates": report.rates_saved}
     return ingested | process_landing(warehouse, report.landing.documents, run_at)
@@ -71,9 +78,9 @@ def process_landing(warehouse: Warehouse, documents: DataFrame, run_at: datetime
     """Stage and load documents of the raw layer, refresh the day's history and check for alerts.
 
     Where a record lies in these files depends on how Spark split the work. So ties between offers
-    go by their arrival number, and by their content if they have none.
+    go by their order of arrival, and by their content if they have none.
     """
-    return _process(warehouse, unpack_batches(documents), _BY_NUMBER_THEN_CONTENT, run_at, retries)
+    return _process(warehouse, unpack_batches(documents), _BY_ARRIVAL_THEN_CONTENT, run_at, retries)
 
 
 def process_batch_files(warehouse: Warehouse, files: DataFrame, run_at: datetime, retries: int = 1) -> dict[str, int]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import date_of
 from pricetrail.operators.currency import rates_as_of
 from pricetrail.operators.offers import accepted, check_offers, enrich_offers, newest_offers, rejected
+from pricetrail.plans.screening import quarantine
 from pricetrail.session import checkpointed_with, side_by_side
 from pricetrail.sources.raw_files import check_records
 from pricetrail.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ def stage_records(
     """Overwrite `STAGING` with each listing's newest usable raw record, and count them.
 
     `records` come from `scan_batch_files` or `unpack_batches`. Unreadable files and unusable
-    records go to `REJECTED_RECORDS`.
+    records are added to `REJECTED_RECORDS`.
     """
     checked, record_count = checkpointed_with(check_records(records), F.count("record_index"))
 
@@ -78,7 +79,7 @@ def stage_records(
         return warehouse.replace(STAGING, prepare_for_load(warehouse, newest, run_at))
 
     staged, set_aside = side_by_side(
-        warehouse.spark, write_staging, lambda: warehouse.replace(REJECTED_RECORDS, rejected(checked))
+        warehouse.spark, write_staging, lambda: quarantine(warehouse, REJECTED_RECORDS, rejected(checked), run_at)
     )
     logger.info("Staged %d listings and set %d records or files aside", staged, set_aside)
     return staged

@@ -15,8 +15,7 @@ from pricetrail.plans.staging import STAGING, stage_offers, stage_records
 from pricetrail.queries.defaults import NOW, TODAY, working_copy
 from pricetrail.session import checkpointed
 from pricetrail.sources.raw_files import scan_batch_files
-from pricetrail.sources.warehouse import read_table, read_tables
-from pricetrail.sources.warehouse import Warehouse
+from pricetrail.sources.warehouse import Warehouse, read_table, read_tables
 from pricetrail.tables import (
     CSV_UPLOADS,
     FX_RESPONSES,
@@ -115,7 +114,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = checkpointed(
         newest_offers(usable.select(*LISTING, "collected_at", "offer_id", "name", "category", "brand"))
     )
-    merged = load.upsert_products(warehouse, load.match_offers(warehouse, newest, NOW).offers, NOW)
+    merged = load.upsert_products(warehouse, load.match_offers(warehouse, newest, NOW), NOW)
     identified = merged.where(F.col("external_id").isNotNull())
     return identified.select("product_id", *LISTING, "name", "category", "brand", "created_at", "updated_at", "outcome")
 

@@ -15,7 +15,8 @@ from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS
 OBSERVATIONS_OF_A_DAY = """
     SELECT price_id, product_id, name, brand, price, price_rub, currency, collected_at, availability
     FROM prices JOIN products USING (product_id)
-    WHERE collected_at >= timestamp_seconds(86400L * unix_date(:day))
+    WHERE day = :day
+      AND collected_at >= timestamp_seconds(86400L * unix_date(:day))
       AND collected_at < timestamp_seconds(86400L * (unix_date(:day) + 1))
       AND (:source IS NULL OR source = :source)
       AND (:brand IS NULL OR brand = :brand)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import Lookup
 from pricetrail.queries.defaults import NOW, working_copy
-from pricetrail.sources.files import stream_table
+from pricetrail.sources.warehouse import stream_table
 from pricetrail.streaming import offers, rollups, watch
 from pricetrail.tables import INGESTION_LOG, LISTING, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
 
@@ -13,7 +14,8 @@ def stream_load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw batch files as they land; one row per observation appended, with its product's final labels."""
     warehouse = working_copy(spark, data_dir)
     offers.start_offer_load(warehouse, stream_table(spark, data_dir, RAW_BATCHES), now=NOW).awaitTermination()
-    appended = warehouse.without_seed().read(PRICES).join(warehouse.read(PRODUCTS), "product_id")
+    labels = Lookup.of(warehouse.read(PRODUCTS).drop("created_at", "updated_at"))
+    appended = labels.join_to(warehouse.without_seed().read(PRICES), ["product_id"], spread_by="price_id")
     raw_file = F.get_json_object("raw_payload", "$.raw_file").alias("raw_file")
     return appended.select(*LISTING, "collected_at", "price_rub", "availability", raw_file, "name", "category", "brand")
 

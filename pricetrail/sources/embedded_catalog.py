@@ -6,19 +6,17 @@ No other module knows about it, so it also serves as the pattern for adding a so
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.json_text import parse_object
+from pricetrail.functions.json_text import json_number, parse_object
 from pricetrail.operators.offers import conform_offers
 from pricetrail.sources.markup import CardRule, find_cards
-from pricetrail.sources.offer_sources import OfferSource, in_page_batches
+from pricetrail.sources.offer_sources import OfferSource, in_page_batches, page_arrival
 from pricetrail.sources.pages import was_fetched
 
 _LAYOUT = "embedded"
 _SCRIPT = CardRule(card=lambda tag, attrs: tag == "script" and attrs.get("id") == "catalog", keep_space=True)
-_CATALOG = """
-    goods array<struct<
-        sku string, title string, section string, maker string,
-        cost struct<amount double, unit string>, stock double
-    >>
+_ENTRY = """
+    sku string, title string, section string, maker string,
+    cost struct<amount variant, unit string>, stock variant
 """
 
 
@@ -27,8 +25,10 @@ def catalog_offers(pages: DataFrame) -> DataFrame:
     scripts = find_cards(F.col("layout"), F.col("html"), {_LAYOUT: _SCRIPT})
     fetched = pages.where((F.col("layout") == _LAYOUT) & was_fetched())
     catalogs = fetched.withColumn("catalog", F.get(scripts, 0)["title"])
-    goods = parse_object(F.col("catalog"), _CATALOG)["goods"]
-    entries = catalogs.select("*", F.posexplode(goods).alias("card_index", "entry")).select(
+    goods = parse_object(F.col("catalog"), "goods array<string>")["goods"]
+    # Elements are parsed one by one, so that one which is no object costs only its own fields.
+    elements = catalogs.select("*", F.posexplode(goods).alias("card_index", "element"))
+    entries = elements.withColumn("entry", F.from_json("element", _ENTRY)).select(
         "page_id",
         "card_index",
         "fetched_at",
@@ -37,13 +37,13 @@ def catalog_offers(pages: DataFrame) -> DataFrame:
         F.col("entry.title").alias("name"),
         F.col("entry.section").alias("category"),
         F.col("entry.maker").alias("brand"),
-        F.col("entry.cost.amount").alias("price"),
+        json_number(F.col("entry.cost.amount")).alias("price"),
         F.col("entry.cost.unit").alias("currency"),
-        (F.col("entry.stock") > 0).alias("availability"),
+        (json_number(F.col("entry.stock")) > 0).alias("availability"),
     )
     return conform_offers(entries, "page_id", "card_index", "fetched_at")
 
 
 def catalog_source(offers: DataFrame) -> OfferSource:
     """Hand the rows of `catalog_offers` to the ingest stage."""
-    return OfferSource("embedded_catalog", in_page_batches(offers))
+    return OfferSource("embedded_catalog", in_page_batches(offers).withColumn("arrival", page_arrival()))

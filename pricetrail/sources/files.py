@@ -1,14 +1,23 @@
-"""List folders, and read streams and whole text files, on any file system that Hadoop supports."""
+"""List folders, and read whole text files, on any file system that Hadoop supports."""
 
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import closing
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.session import ship_with_tasks
 from pricetrail.tables import Table
 
+ship_with_tasks(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as it takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,7 +38,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Asking for the names one by one would take several calls into the JVM for each, so they come as {a,b}.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/") if len(paths) else ""
+    return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
+
+
+def write_small_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write `text` to a new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a `qualified` URI. Hadoop calls S3 s3a."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -37,15 +71,6 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read `table` as a stream that picks up the files added to it."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but accepts a pattern that matches one.
-    return reader.parquet(f"{folder}/{{{table.name}}}.parquet")
-
-
 def path_below(spark: SparkSession, folder: str) -> Column:
     """The path of each row's file, relative to the `folder` that is being read."""
     file_system, location = _locate(spark, folder)
@@ -56,13 +81,48 @@ def path_below(spark: SparkSession, folder: str) -> Column:
 
 
 def read_text_files(
-    spark: SparkSession, folder: str, pattern: str, streaming: bool = False, by_line: bool = False
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    streaming: bool = False,
+    by_line: bool = False,
+    which: Column | None = None,
 ) -> DataFrame:
-    """One row (file_path, landed_at, body) per non-empty file named like `pattern` below `folder`, or per line."""
+    """One row (file_path, landed_at, body) per file named like `pattern` below `folder`, or per line.
+
+    `which` is a condition on `_metadata` that narrows the files. See also `read_overlooked_files`.
+    """
     reader = spark.readStream if streaming else spark.read
     files = reader.text(folder, wholetext=not by_line, pathGlobFilter=pattern, recursiveFileLookup=True)
+    if which is not None:
+        files = files.where(which)
     return files.select(
         path_below(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_overlooked_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The files that Spark's readers pass over in silence, in the shape of `read_text_files`.
+
+    Those are the empty ones, and those with a name or folder that starts with '_' or '.'. Only the
+    `_temporary` folders of unfinished Spark writes stay unread. Tasks share the top folder's entries.
+    """
+    uri = qualified(spark, folder)
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = arrow_location(uri)
+        for batch in batches:
+            for entry in file_system.get_file_info([f"{root}/{name}" for name in batch["name"].to_pylist()]):
+                below = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, True, True))
+                for file in below:
+                    path = file.path.removeprefix(root)
+                    is_overlooked = file.size == 0 or "/_" in path or "/." in path
+                    if file.is_file and path.endswith(suffix) and is_overlooked and "/_temporary/" not in path:
+                        with file_system.open_input_stream(file.path, compression=None) as stream:
+                            body = stream.read().decode(errors="replace")
+                        yield pa.record_batch({"file_path": [path[1:]], "landed_at": [file.mtime], "body": [body]})
+
+    entries = spark.createDataFrame(pa.table({"name": pa.array(list_names(spark, folder), pa.string())}))
+    return entries.mapInArrow(find, "file_path string, landed_at timestamp, body string")

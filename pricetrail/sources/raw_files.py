@@ -3,40 +3,44 @@
 The input has the columns of `RAW_BATCHES`, from that table or from `read_batch_folder`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.json_text import is_json_object, parse_object
+from pricetrail.functions.json_text import is_json_object, json_number, parse_object
 from pricetrail.functions.times import parse_instant
 from pricetrail.operators.grouping import computed_once
 from pricetrail.operators.offers import check_offers
-from pricetrail.sources.files import read_text_files
+from pricetrail.sources.files import read_overlooked_files, read_text_files
+from pricetrail.sources.raw_layer import is_landed_file, names_landed_batch, read_landed_documents
 from pricetrail.tables import OFFER_FIELDS, to_ddl
 
-_RECORD = to_ddl(OFFER_FIELDS)
-_DOCUMENT = f"collected_at string, records_count bigint, records array<struct<{_RECORD}>>"
-
-# Spark would take these quoted words for numbers.
-_QUOTED_NON_FINITE = r'"price"\s*:\s*"(?:NaN|[+-]?INF|[+-]?Infinity)"'
+# As a double, the price would also accept the quoted words "NaN" and "Infinity".
+_RECORD = to_ddl(OFFER_FIELDS | {"price": "variant"})
+_DOCUMENT = f"collected_at string, first_record_index int, records_count bigint, records array<struct<{_RECORD}>>"
 
 
 def read_batch_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The batch files at any depth below `folder`, shaped like the `RAW_BATCHES` table."""
-    return read_text_files(spark, folder, "*.json", streaming)
+    """Every `.json` file at any depth below `folder`, shaped like the `RAW_BATCHES` table.
+
+    The files of a raw layer give one row per document. A stream does not see empty files, nor
+    names that start with '_' or '.'.
+    """
+    single = read_text_files(spark, folder, "*.json", streaming, which=~is_landed_file())
+    files = single.unionByName(read_landed_documents(spark, folder, streaming))
+    if streaming:
+        return files
+    visible = files.where(~F.col("file_path").rlike(r"(\A|/)[_.]"))
+    return visible.unionByName(read_overlooked_files(spark, folder, ".json"))
 
 
 def parse_batch_files(files: DataFrame) -> DataFrame:
-    """One row per `.json` file: raw_file, landed_at, readable, collected_at, declared_count, records.
+    """One row per `.json` file: raw_file, landed_at, readable, collected_at, first_index, declared_count, records.
 
     A field of the wrong type becomes null and costs neither its record nor its file.
     `records` is null for an unreadable file and empty for a readable one without any.
     """
     body = F.col("body")
-    parsed = (
-        files.where(F.col("file_path").endswith(".json"))
-        .withColumn("body", F.regexp_replace(body, _QUOTED_NON_FINITE, '"price":null'))
-        .withColumn("document", computed_once(parse_object(body, _DOCUMENT)))
-    )
+    parsed = files.where(_is_batch()).withColumn("document", computed_once(parse_object(body, _DOCUMENT)))
     # An element that is no object voids the whole typed array; only then go element by element.
     one_by_one = F.transform(
         F.from_json(body, "records array<string>")["records"], lambda record: parse_object(record, _RECORD)
@@ -47,6 +51,7 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
         "landed_at",
         readable.alias("readable"),
         parse_instant(F.col("document.collected_at")).alias("collected_at"),
+        F.when(names_landed_batch(F.col("file_path")), F.col("document.first_record_index")).alias("first_index"),
         F.col("document.records_count").alias("declared_count"),
         F.when(readable, F.coalesce("document.records", one_by_one, F.array())).alias("records"),
     )
@@ -58,9 +63,10 @@ def scan_batch_files(files: DataFrame) -> DataFrame:
     Jobs that must both load the records and list the bad files parse each file once this way.
     """
     records = parse_batch_files(files).select("*", F.posexplode_outer("records").alias("record_index", "record"))
-    return records.where(F.col("record_index").isNotNull() | ~F.col("readable")).select(
-        "raw_file", "landed_at", "record_index", "collected_at", "record.*"
-    )
+    index = F.col("record_index") + F.zeroifnull("first_index")
+    listed = records.where(F.col("record_index").isNotNull() | ~F.col("readable"))
+    flat = listed.select("raw_file", "landed_at", index.alias("record_index"), "collected_at", "record.*")
+    return flat.withColumn("price", json_number(F.col("price")))
 
 
 def batch_records(scanned: DataFrame) -> DataFrame:
@@ -76,5 +82,9 @@ def check_records(scanned: DataFrame, require_time: bool = False) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The `.json` files that are not one complete JSON object."""
-    unreadable = files.where(F.col("file_path").endswith(".json") & ~is_json_object(F.col("body")))
+    unreadable = files.where(_is_batch() & ~is_json_object(F.col("body")))
     return unreadable.select(F.col("file_path").alias("raw_file"), "landed_at")
+
+
+def _is_batch() -> Column:
+    return F.col("file_path").endswith(".json") | names_landed_batch(F.col("file_path"))

@@ -2,6 +2,9 @@
 
 A batch is what one collector gathered at one time. Each batch is one JSON document, or several
 if it is large; a file holds many documents, one per line, so that files stay few and splittable.
+The log and the observations therefore name a batch by its landing's files and its time:
+
+    collector=shop_a/landing=20240331_230000_1f3a9c2e/*.json#2024-03-31T18:00:00.000000Z
 """
 
 import uuid
@@ -10,16 +13,18 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.json_text import INSTANT_FORMAT
-from pricetrail.operators.skew import busy_keys
+from pricetrail.functions.json_text import INSTANT_FORMAT, json_object
+from pricetrail.operators.grouping import running_total
+from pricetrail.operators.joins import Lookup
+from pricetrail.session import checkpointed
 from pricetrail.sources.files import exists, list_names, path_below, read_text_files
 from pricetrail.tables import OFFER_FIELDS, Table, to_ddl
 
 BATCH = ("collector", "collected_at")
 RECORDS_PER_DOCUMENT = 5_000
 
-# Beyond the offer fields, a record keeps its arrival number and fallback mark where it has them.
-_RECORD_FIELDS = {**OFFER_FIELDS, "offer_id": "bigint", "is_fallback": "boolean"}
+# Beyond the offer fields, a record keeps its order of arrival and its fallback mark where it has them.
+_RECORD_FIELDS = {"offer_id": "bigint", "arrival": "array<bigint>", **OFFER_FIELDS, "is_fallback": "boolean"}
 _DOCUMENTS = Table(
     "raw_documents",
     {
@@ -27,6 +32,7 @@ _DOCUMENTS = Table(
         "collected_at": "timestamp",
         "status": "string",
         "is_fallback": "boolean",
+        "first_record_index": "int",
         "records_count": "bigint",
         "records": f"array<struct<{to_ddl(_RECORD_FIELDS)}>>",
     },
@@ -39,7 +45,8 @@ def pack_batches(
     """Wrap offers into batch documents of at most `records_per_document` records.
 
     `attempts` lists batches (collector, collected_at) that get a document even without offers.
-    A document `is_fallback` if one of its offers, or the attempt, has that mark.
+    A document `is_fallback` if one of its offers, or the attempt, has that mark. Only a larger
+    batch is cut, and its documents count its records on from their `first_record_index`.
     """
     record = F.struct(*(name for name in _RECORD_FIELDS if name in offers.columns))
     records = offers.select(*BATCH, _fallback_mark(offers), record.alias("record"))
@@ -47,25 +54,39 @@ def pack_batches(
         tried = attempts.select(*BATCH, _fallback_mark(attempts)).distinct()
         records = records.unionByName(tried, allowMissingColumns=True)
 
-    # A large batch is cut by row position, which also separates identical rows. Sorting first
-    # gives a recomputed partition the same positions.
-    position = F.monotonically_increasing_id()
-    placed = records.sortWithinPartitions(*records.columns).withColumn("position", position)
-    is_large = busy_keys(offers, BATCH, busy_rows=records_per_document, tolerated_rows=records_per_document)
-    part = F.when(is_large, F.expr(f"position div {records_per_document}"))
-    packed = placed.groupBy(*BATCH, part.alias("part")).agg(
-        F.collect_list("record").alias("records"), F.bool_or("is_fallback").alias("is_fallback")
+    sizes = offers.groupBy(*BATCH).count()
+    large = Lookup.of(sizes.where(F.col("count") > records_per_document).select(*BATCH))
+    parts = _in_parts(records, large, records_per_document)
+    packed = parts.groupBy(*BATCH, "part").agg(
+        F.sort_array(F.collect_list("record")).alias("records"), F.bool_or("is_fallback").alias("is_fallback")
     )
     return packed.select(
         F.col("collector").alias("source"),
         "collected_at",
         F.lit("success").alias("status"),
         "is_fallback",
+        (F.col("part") * records_per_document).try_cast("int").alias("first_record_index"),
         F.size("records").cast("bigint").alias("records_count"),
         "records",
     )
 
 
+def _in_parts(records: DataFrame, large: Lookup, size: int) -> DataFrame:
+    """Give every `size` records of the `large` batches their own `part`.
+
+    They are counted by row position, which also separates identical rows. Sorting first gives a
+    recomputed partition the same positions.
+    """
+    if not large.size_in_bytes:
+        return records.withColumn("part", F.lit(0))
+    whole = large.join_to(records, BATCH, "record", "left_anti").withColumn("part", F.lit(0))
+    cut = large.join_to(records, BATCH, "record").sortWithinPartitions(*records.columns)
+    cut = checkpointed(cut.withColumns({"position": F.monotonically_increasing_id(), "task": F.spark_partition_id()}))
+    counted = running_total(cut, BATCH, "position", F.col("task"), F.col("record").isNotNull().cast("int"))
+    part = F.expr(f"greatest(running_total - 1, 0) div {size}")
+    return whole.unionByName(counted.withColumn("part", part).select(whole.columns))
+
+
 def _fallback_mark(rows: DataFrame) -> Column:
     return F.col("is_fallback") if "is_fallback" in rows.columns else F.lit(False).alias("is_fallback")
 
@@ -76,6 +97,27 @@ def unpack_batches(documents: DataFrame) -> DataFrame:
     return records.select("raw_file", "record_index", "collected_at", "record.*")
 
 
+def is_landed_file() -> Column:
+    """Whether the file that a row is read from lies in a landing of a raw layer."""
+    return F.col("_metadata.file_path").rlike(r"/landing=[^/]+/[^/]+\z")
+
+
+def names_landed_batch(path: Column) -> Column:
+    """Whether a `file_path` is the location of a landed batch rather than a file."""
+    return path.rlike(r"(\A|/)\*\.json#[^/]*\z")
+
+
+def read_landed_documents(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The documents of all landings below `folder`, shaped like `RAW_BATCHES`, under their batch's location."""
+    lines = read_text_files(spark, folder, "*.json", streaming, by_line=True, which=is_landed_file())
+    return lines.withColumn("file_path", _batch_location(F.col("file_path"), F.col("body")))
+
+
+def _batch_location(path: Column, document: Column) -> Column:
+    time = F.regexp_extract(document, r'"collected_at":(?:null|"([^"]*)")', 1)
+    return F.concat(F.regexp_replace(path, r"[^/]+\z", "*.json#"), time)
+
+
 class RawLayer:
     """The raw folder at `root`. Each call of `land` adds files and leaves earlier ones in place."""
 
@@ -92,18 +134,19 @@ class RawLayer:
         return landing
 
     def documents(self, landing: str | None = None) -> DataFrame:
-        """The documents of one landing, or of all, with their `collector` and `raw_file`."""
+        """The documents of one landing, or of all, with their `collector`, `file` and location as `raw_file`."""
         folders = [f"{self.root}/{name}" for name in list_names(self.spark, self.root) if name.startswith("collector=")]
         if landing:
             candidates = (f"{folder}/landing={landing}" for folder in folders)
             folders = [folder for folder in candidates if exists(self.spark, folder)]
         if folders:
             reader = self.spark.read.schema(_DOCUMENTS.ddl).options(recursiveFileLookup=True, **INSTANT_FORMAT)
-            documents = reader.json(folders).withColumn("raw_file", path_below(self.spark, self.root))
+            documents = reader.json(folders).withColumn("file", path_below(self.spark, self.root))
         else:
-            documents = _DOCUMENTS.empty(self.spark).withColumn("raw_file", F.lit(None).cast("string"))
-        return documents.withColumnRenamed("source", "collector")
+            documents = _DOCUMENTS.empty(self.spark).withColumn("file", F.lit(None).cast("string"))
+        location = _batch_location(F.col("file"), json_object("collected_at"))
+        return documents.withColumn("raw_file", location).withColumnRenamed("source", "collector")
 
     def stream(self) -> DataFrame:
         """The documents as they are landed, shaped like the `RAW_BATCHES` table. There must be one already."""
-        return read_text_files(self.spark, self.root, "*.json", streaming=True, by_line=True)
+        return read_landed_documents(self.spark, self.root, streaming=True)

@@ -6,32 +6,45 @@ every write goes to a new numbered folder, and counts only once Spark has marked
     products/000000002-replace/                    takes the place of everything before it
     prices/000000003-append/day=2024-03-31/        adds rows
     price_history/000000001-days/day=2024-03-26/   takes the place of those days only
+    products/000000003-patch/                      takes the place of the rows with its keys
+
+An empty receipt beside the folder, such as `prices/done-000000003_2024-03-27_2024-03-31`, repeats
+that it is complete and names its first and last day. One listing thus tells which folders matter.
 
 Nothing is ever deleted, so a DataFrame that was read earlier stays valid. Each table must have
 one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Iterator
-from datetime import date, datetime
+from datetime import date
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.functions.times import date_of, utc_date, within_days
-from pricetrail.session import side_by_side
-from pricetrail.sources.files import exists, list_names, table_path
+from pricetrail.functions.times import utc_date, within_days
+from pricetrail.operators.grouping import keep_last
+from pricetrail.session import checkpointed_with, side_by_side
+from pricetrail.sources.files import exists, list_names, read_small_file, table_path, write_small_file
 from pricetrail.sources.raw_layer import RawLayer
 from pricetrail.tables import WAREHOUSE_TABLES, Table
 
+MAX_PATCHES = 24
+
 
 class _Write(NamedTuple):
     path: str
+    receipt: list[str] | None
     number: str
     mode: str
     label: str = ""
 
+    def may_hold(self, day: date) -> bool:
+        return self.receipt is None or (bool(self.receipt) and self.receipt[0] <= day.isoformat() <= self.receipt[1])
+
 
 class Warehouse:
     """The tables under `root`, and the `raw` layer beside them.
@@ -57,25 +70,40 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of `table`; none if it was never written."""
-        return self._read(table, lambda day: True)
+        return self._read(table).drop("day")
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """The rows of a dated table on `days`. Other days' files are not even listed."""
         if not days:
             return table.empty(self.spark)
-        rows = self._read(table, lambda day: day in days).where(_day_of(table).isin(list(days)))
+        rows = self._read(table, set(days)).drop("day").where(_day_of(table).isin(list(days)))
         if table.columns[table.dated_by] == "timestamp":
             rows = rows.where(within_days(F.col(table.dated_by), min(days), max(days)))
         return rows
 
-    def read_since(self, table: Table, moment: datetime) -> DataFrame:
-        """The rows of a table dated by a timestamp, from `moment` on."""
-        return self._read(table, lambda day: day >= date_of(moment)).where(F.col(table.dated_by) >= F.lit(moment))
+    def read_appended(self, table: Table, after: int) -> DataFrame:
+        """The rows that were appended since the table had the `version` `after`."""
+        writes = self._completed(table, lambda write: write.mode == "append" and int(write.number) > after)
+        return self._scan(table, [write.path for write in writes]).drop("day")
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The rows that are written to `table`, as a stream. See `stream_table`.
+
+        Later rewrites of the whole table, which repair or compact it, bring no news and are left out.
+        """
+        writes = list(self._completed(table))
+        if not writes:
+            raise FileNotFoundError(f"Nothing has been written to {self.root}/{table.name}")
+        folders = f"{self.root}/{table.name}/{{{writes[-1].number}-*,*-append*,*-days*,*-patch*}}"
+        return _stream_files(self.spark, folders, table, files_per_batch)
 
     def sql(self, text: str, /, **parameters: object) -> DataFrame:
-        """Run SQL over the core tables. `:name` markers take `parameters` as values, never as SQL."""
+        """Run SQL over the core tables. `:name` markers take `parameters` as values, never as SQL.
+
+        Dated tables also show their `day`. A condition on it keeps other days' files from being opened.
+        """
         for table in WAREHOUSE_TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
+            self._read(table).createOrReplaceTempView(table.name)
         return self.spark.sql(text, args=parameters)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> int:
@@ -86,75 +114,125 @@ class Warehouse:
         """`replace` several independent tables at the same time."""
         return side_by_side(self.spark, *(partial(self.replace, table, rows) for table, rows in contents))
 
-    def replace_days(self, table: Table, rows: DataFrame) -> int:
+    def replace_days(self, table: Table, rows: DataFrame, label: str = "") -> int:
         """Make `rows` the whole of the days on which they lie."""
-        return self._write(table, rows, "days", "")
+        return self._write(table, rows, "days", label)
+
+    def patch(self, table: Table, rows: DataFrame, label: str = "") -> int:
+        """Insert or overwrite rows of an undated table by its key, writing nothing but them.
+
+        Readers lay the patches over the table, so it is compacted once it has `MAX_PATCHES`.
+        """
+        written = self._write(table, rows, "patch", label)
+        if sum(1 for _ in takewhile(lambda write: write.mode == "patch", self._completed(table))) >= MAX_PATCHES:
+            self.replace(table, self.read(table))
+        return written
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> int:
         """Add `rows` to `table`."""
         return self._write(table, rows, "append", label)
 
-    def days_written(self, table: Table, label: str) -> set[date]:
-        """The days on which the write with this `label` has rows."""
-        return self._days_in(next(self._completed(table, lambda write: write.label == label)))
-
     def generation(self, table: Table) -> int:
         """A number that rises whenever rows of `table` are replaced, but not when rows are appended."""
         rewrite = next(self._completed(table, lambda write: write.mode != "append"), None)
         return int(rewrite.number) if rewrite else 0
 
+    def version(self, table: Table) -> int:
+        """A number that rises with every write to `table`."""
+        return next((int(write.number) for write in self._completed(table)), 0)
+
+    def annotate(self, table: Table, **facts: int) -> None:
+        """Keep what a job found out about the version of `table` that it has just written."""
+        write_small_file(self.spark, self._facts_path(table), json.dumps(facts))
+
+    def facts(self, table: Table) -> dict[str, int]:
+        """What `annotate` kept about the current version of `table`; nothing if another job has written since."""
+        return json.loads(read_small_file(self.spark, self._facts_path(table)) or "{}")
+
+    def _facts_path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}/facts-{self.version(table):09d}"
+
     def _started(self, table: Table) -> list[_Write]:
         """All writes to `table`, newest first."""
         folder = f"{self.root}/{table.name}"
-        names = reversed(list_names(self.spark, folder))
-        return [_Write(f"{folder}/{name}", *name.split("-", 2)) for name in names if name[0].isdigit()]
+        names = list_names(self.spark, folder)
+        done = (name.removeprefix("done-").split("_") for name in names if name.startswith("done-"))
+        receipts = {number: days for number, *days in done}
+        started = ((name, name.split("-", 2)) for name in reversed(names) if name[0].isdigit())
+        return [_Write(f"{folder}/{name}", receipts.get(parts[0]), *parts) for name, parts in started]
 
     def _completed(self, table: Table, wanted: Callable[[_Write], bool] | None = None) -> Iterator[_Write]:
-        return (write for write in filter(wanted, self._started(table)) if exists(self.spark, f"{write.path}/_SUCCESS"))
+        writes = filter(wanted, self._started(table))
+        return (write for write in writes if write.receipt is not None or exists(self.spark, f"{write.path}/_SUCCESS"))
 
     def _days_in(self, write: _Write) -> set[date]:
+        if write.receipt is not None and len(set(write.receipt)) < 2:
+            return set(map(date.fromisoformat, write.receipt))
         names = list_names(self.spark, write.path)
         return {date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")}
 
-    def _read(self, table: Table, wanted: Callable[[date], bool]) -> DataFrame:
+    def _read(self, table: Table, days: set[date] | None = None) -> DataFrame:
+        """The current rows, with their `day` if the table is dated. Of written rows only those on `days` are read."""
         folders: list[str] = []
+        patches: list[str] = []
         replaced_days: set[date] = set()
         seeded = self.seed is not None and table in WAREHOUSE_TABLES and has_table(self.spark, self.seed, table)
         for write in self._completed(table):
-            if table.dated_by:
-                days = self._days_in(write)
-                folders += [f"{write.path}/day={day}" for day in sorted(days - replaced_days) if wanted(day)]
+            if not table.dated_by:
+                (patches if write.mode == "patch" else folders).append(write.path)
+            elif days is None or any(map(write.may_hold, days - replaced_days)):
+                found = self._days_in(write)
+                folders += [f"{write.path}/day={day}" for day in sorted((found & (days or found)) - replaced_days)]
                 if write.mode == "days":
-                    replaced_days |= days
-            else:
-                folders.append(write.path)
+                    replaced_days |= found
             if write.mode == "replace":
                 seeded = False
                 break
 
-        rows = self.spark.read.schema(table.ddl).parquet(*folders) if folders else table.empty(self.spark)
-        if not seeded:
-            return rows
-        seed = read_table(self.spark, self.seed, table)
-        if replaced_days:
-            seed = seed.where(~_day_of(table).isin(sorted(replaced_days)))
-        return seed.unionByName(rows) if folders else seed
+        rows = self._scan(table, folders)
+        if seeded:
+            seed = self._read_seed(table, days)
+            if replaced_days:
+                seed = seed.where(~F.col("day").isin(sorted(replaced_days)))
+            rows = seed.unionByName(rows) if folders else seed
+        return self._patched(table, rows, patches) if patches else rows
+
+    def _read_seed(self, table: Table, days: set[date] | None) -> DataFrame:
+        if exists(self.spark, f"{self.seed}/{table.name}"):
+            return Warehouse(self.spark, self.seed)._read(table, days)
+        return _with_day(self.spark.read.schema(table.ddl).parquet(table_path(self.seed, table)), table)
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return _with_day(table.empty(self.spark), table)
+        rows = self.spark.read.schema(table.ddl).parquet(*folders, recursiveFileLookup=True)
+        # Spark applies conditions on a file's path before it opens the file.
+        filed_under = F.substring_index(F.substring_index("_metadata.file_path", "/day=", -1), "/", 1)
+        return rows.withColumn("day", filed_under.cast("date")) if table.dated_by else rows
+
+    def _patched(self, table: Table, rows: DataFrame, patches: list[str]) -> DataFrame:
+        versions = self._scan(table, patches).withColumn("path", F.col("_metadata.file_path"))
+        untouched = rows.join(versions, list(table.key), "left_anti")
+        return keep_last(versions, table.key, ["path"]).drop("path").unionByName(untouched)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, label: str) -> int:
         if label and any(self._completed(table, lambda write: write.label == label)):
             return 0
-        number = 1 + max((int(write.number) for write in self._started(table)), default=0)
-        folder = f"{self.root}/{table.name}/{number:09d}-{mode}-{label}".removesuffix("-")
-        rows = table.conform(rows)
+        number = f"{1 + max((int(write.number) for write in self._started(table)), default=0):09d}"
+        write = _Write(f"{self.root}/{table.name}/{number}-{mode}-{label}".removesuffix("-"), None, number, mode, label)
+        rows = _with_day(table.conform(rows), table)
         if table.dated_by:
             # Rebalancing gathers small days into few files and splits large ones over many tasks.
-            rows = rows.withColumn("day", _day_of(table)).hint("rebalance", "day")
+            rows = rows.hint("rebalance", "day")
         elif table.sparse:
             rows = rows.hint("rebalance")
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy="day" if table.dated_by else None)
+        writer.parquet(write.path, partitionBy="day" if table.dated_by else None)
+        days = self._days_in(write) if table.dated_by else None
+        span = f"_{min(days)}_{max(days)}" if days else ""
+        write_small_file(self.spark, f"{self.root}/{table.name}/done-{number}{span}")
         return written.get["rows"]
 
 
@@ -175,6 +253,37 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [read_table(spark, folder, table) for table in tables]
 
 
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """Read `table` of a data folder or of a warehouse as a stream that picks up what is added to it.
+
+    The added column `delivery` sorts later for rows that were written later. The table must exist.
+    """
+    if exists(spark, f"{folder}/{table.name}"):
+        return Warehouse(spark, folder).stream(table, files_per_batch)
+    if not exists(spark, table_path(folder, table)):
+        raise FileNotFoundError(f"There is no table {table.name} in {folder}")
+    # The file source refuses the path of a single file, but accepts a pattern that matches one.
+    return _stream_files(spark, f"{folder}/{{{table.name}}}.parquet", table, files_per_batch)
+
+
+def checkpointed_with_days(rows: DataFrame, table: Table) -> tuple[DataFrame, list[date]]:
+    """Compute rows for a dated `table` once, and say on which days they lie."""
+    rows, days = checkpointed_with(rows, F.collect_set(_day_of(table).cast("string")))
+    return rows, [date.fromisoformat(day) for day in days]
+
+
+def _stream_files(spark: SparkSession, pattern: str, table: Table, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(table.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    delivery = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    return reader.parquet(pattern, recursiveFileLookup=True).withColumn("delivery", delivery)
+
+
+def _with_day(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumn("day", _day_of(table)) if table.dated_by else rows
+
+
 def _day_of(table: Table) -> Column:
     """The date under which a row of a dated table is filed."""
     column = F.col(table.dated_by)

@@ -1,20 +1,23 @@
 """Keep rollups of the observations current.
 
 Without a watermark, a streaming aggregate would hold every past day in its state. These jobs keep
-their totals in tables instead, and add each batch's to them exactly once.
+their totals in tables instead, and add each batch's to them exactly once. A batch reads and
+rewrites only the days that it touches.
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.times import run_start
+from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.categories import category_totals, with_price_figures
 from pricetrail.operators.history import daily_totals, history_rows
 from pricetrail.operators.totals import TOTAL_COLUMNS, combine
 from pricetrail.plans.upsert import upsert
-from pricetrail.sources.warehouse import Warehouse
+from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
 from pricetrail.streaming.runner import start_stream
 from pricetrail.tables import MONEY, OBSERVATION, PRICE_HISTORY, PRODUCTS, Table
 
@@ -30,21 +33,20 @@ RUN_CATEGORY_PRICES = Table(
         "max_price_rub": MONEY,
         "avg_price_rub": MONEY,
     },
+    dated_by="run_start",
 )
 
-_CATEGORY_TOTALS = Table("run_category_totals", {**_CATEGORY_KEY, **TOTAL_COLUMNS})
+_CATEGORY_TOTALS = Table("run_category_totals", {**_CATEGORY_KEY, **TOTAL_COLUMNS}, tuple(_CATEGORY_KEY), "run_start")
 _DAILY_TOTALS = replace(
     PRICE_HISTORY, name="daily_totals", columns={"product_id": "bigint", "history_date": "date", **TOTAL_COLUMNS}
 )
 
 
 def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert the daily history from a stream of observations. A batch rewrites only the days that it touches."""
+    """Upsert the daily history from a stream of observations."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        warehouse.append(_DAILY_TOTALS, daily_totals(batch), label)
-        days = warehouse.days_written(_DAILY_TOTALS, label)
-        totals = combine(warehouse.read_days(_DAILY_TOTALS, days), *PRICE_HISTORY.key)
+        totals, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
         upsert(warehouse, PRICE_HISTORY, history_rows(totals), days)
 
     needed = prices.select(*OBSERVATION, "price_rub", "availability")
@@ -55,9 +57,16 @@ def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str |
     """Keep `RUN_CATEGORY_PRICES` at the price and stock figures per run, cleaned category and shop."""
 
     def write_batch(batch: DataFrame, label: str) -> None:
-        added = category_totals(warehouse.read(PRODUCTS), batch, run_start("collected_at"), "run_start")
-        totals = combine(added.unionByName(warehouse.read(_CATEGORY_TOTALS)), *_CATEGORY_KEY)
-        warehouse.replace(_CATEGORY_TOTALS, totals, label)
-        warehouse.replace(RUN_CATEGORY_PRICES, with_price_figures(warehouse.read(_CATEGORY_TOTALS)))
+        products = of_products_in(warehouse.read(PRODUCTS), batch)
+        added = category_totals(products, batch, run_start("collected_at"), "run_start")
+        totals, _ = _add_totals(warehouse, _CATEGORY_TOTALS, added, label)
+        warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(totals))
 
-    return start_stream(warehouse, "category_prices", prices.drop("raw_payload"), write_batch, every)
+    return start_stream(warehouse, "category_prices", prices.drop("raw_payload", "delivery"), write_batch, every)
+
+
+def _add_totals(warehouse: Warehouse, table: Table, added: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
+    """Add a batch's totals to the stored ones. Returns all totals of the days it touches, and those days."""
+    added, days = checkpointed_with_days(table.conform(added), table)
+    warehouse.replace_days(table, combine(added.unionByName(warehouse.read_days(table, days)), *table.key), label)
+    return warehouse.read_days(table, days), days

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.plans.upsert import upsert
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import Table
 
@@ -31,9 +30,10 @@ def start_stream(
 
 
 def start_upserts(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
-    """Upsert into `table` the rows of a streaming `aggregate` that each batch changes."""
+    """Upsert into `table` the rows of a streaming `aggregate` that each batch changes, and write no other."""
 
     def write_batch(changed: DataFrame, _: str) -> None:
-        upsert(warehouse, table, changed)
+        # A replayed batch must be computed again, or Spark would not commit its state.
+        warehouse.patch(table, changed)
 
     return start_stream(warehouse, table.name, aggregate, write_batch, every, "update")

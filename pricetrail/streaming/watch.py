@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.models.trend import fit_lines, price_on
+from pricetrail.models.trend import LINE_SUMS, line_terms, lines_from_sums, price_on
+from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.ingestion_log import delivered_runs, missed_runs
 from pricetrail.operators.movers import ALERT_THRESHOLD, last_moves, price_alerts, rank_by_recency
 from pricetrail.plans.analytics import PRICE_ALERTS
-from pricetrail.sources.warehouse import Warehouse
-from pricetrail.streaming.runner import start_stream, start_upserts
-from pricetrail.tables import OBSERVATION, PRICES, PRODUCTS, Table
+from pricetrail.plans.upsert import upsert
+from pricetrail.session import checkpointed
+from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
+from pricetrail.streaming.runner import start_stream
+from pricetrail.tables import MONEY, OBSERVATION, PRICE_HISTORY, PRICES, PRODUCTS, Table
 
 RAISED_ALERTS = Table(
     "raised_alerts",
     {"product_id": "bigint", "observed_at": "timestamp", **PRICE_ALERTS.columns},
     key=("product_id", "observed_at", "price_prev", "price_latest"),
+    dated_by="observed_at",
 )
 
 TREND_FORECASTS = Table(
@@ -35,7 +39,15 @@ MISSED_RUNS = Table(
     "missed_runs", {"source": "string", "missed_from": "timestamp", "resumed_at": "timestamp", "missed_runs": "int"}
 )
 
-_LAST_TWO = Table("last_two_prices", {name: PRICES.columns[name] for name in (*OBSERVATION, "price_id", "price_rub")})
+_OBSERVED = {name: PRICES.columns[name] for name in (*OBSERVATION, "price_id", "price_rub")}
+_LAST_TWO = Table("last_two_prices", {**_OBSERVED, "place": "int"}, key=("product_id", "place"))
+_TREND_SUMS = Table("trend_sums", {"product_id": "bigint", "last_date": "date", **LINE_SUMS}, key=("product_id",))
+_TREND_POINTS = Table(
+    "trend_points",
+    {"product_id": "bigint", "history_date": "date", "avg_price": MONEY},
+    key=PRICE_HISTORY.key,
+    dated_by="history_date",
+)
 
 
 def start_price_alerts(
@@ -44,17 +56,20 @@ def start_price_alerts(
     """Append to `RAISED_ALERTS`, once, whenever a product's two newest prices differ by `threshold` percent.
 
     Those two prices are kept in a table. A per-key state function would receive all rows of a busy
-    product in one task; here they are thinned out before they are brought together.
+    product in one task; here they are thinned out before they are brought together. A batch ranks and
+    writes only its own products, and compares their alerts only with those of the same days.
     """
 
     def write_batch(batch: DataFrame, _: str) -> None:
-        known = keep_last(batch.unionByName(warehouse.read(_LAST_TWO)), OBSERVATION, ["price_id"])
-        warehouse.replace(_LAST_TWO, rank_by_recency(known, 2))
-        alerts = price_alerts(warehouse.read(PRODUCTS), warehouse.read(_LAST_TWO), threshold, limit=None)
-        raised = warehouse.read(RAISED_ALERTS)
+        stored = of_products_in(warehouse.read(_LAST_TWO), batch).drop("place")
+        newest = checkpointed(rank_by_recency(keep_last(batch.unionByName(stored), OBSERVATION, ["price_id"]), 2))
+        warehouse.patch(_LAST_TWO, newest)
+        alerts = price_alerts(warehouse.read(PRODUCTS), newest, threshold, limit=None)
+        alerts, days = checkpointed_with_days(alerts, RAISED_ALERTS)
+        raised = warehouse.read_days(RAISED_ALERTS, days)
         warehouse.append(RAISED_ALERTS, alerts.join(raised, list(RAISED_ALERTS.key), "left_anti"))
 
-    return start_stream(warehouse, "price_alerts", prices.select(*_LAST_TWO.columns), write_batch, every)
+    return start_stream(warehouse, "price_alerts", prices.select(*_OBSERVED), write_batch, every)
 
 
 def standing_alerts(warehouse: Warehouse) -> DataFrame:
@@ -64,10 +79,34 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def start_forecast_refresh(warehouse: Warehouse, history: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `TREND_FORECASTS` current from a stream of new history rows. The state is a few sums per product."""
-    in_a_day, in_a_week = (price_on(F.date_add("last_date", days)) for days in (1, 7))
-    forecasts = fit_lines(history).withColumns({"price_in_1_day": in_a_day, "price_in_7_days": in_a_week})
-    return start_upserts(warehouse, TREND_FORECASTS, forecasts, every)
+    """Keep `TREND_FORECASTS` current from a stream of new and revised history rows.
+
+    The state is a few sums per product, and the price with which each day went into them. A revised
+    day takes that price out again, so it counts once. Within a batch the last `delivery` wins.
+    """
+
+    def write_batch(batch: DataFrame, label: str) -> None:
+        latest = keep_last(batch, PRICE_HISTORY.key, ["delivery"]).drop("delivery")
+        points, days = checkpointed_with_days(latest, _TREND_POINTS)
+        revised = warehouse.read_days(_TREND_POINTS, days).join(points, list(PRICE_HISTORY.key), "left_semi")
+        stored = of_products_in(warehouse.read(_TREND_SUMS), points)
+        parts = stored.unionByName(_as_sums(points, 1)).unionByName(_as_sums(revised, -1)).groupBy("product_id")
+        sums = parts.agg(F.max("last_date").alias("last_date"), *(F.sum(name).alias(name) for name in LINE_SUMS))
+        warehouse.patch(_TREND_SUMS, sums, label)
+        upsert(warehouse, _TREND_POINTS, points, days)
+
+        lines = lines_from_sums(of_products_in(warehouse.read(_TREND_SUMS), points))
+        in_a_day, in_a_week = (price_on(F.date_add("last_date", ahead)) for ahead in (1, 7))
+        warehouse.patch(TREND_FORECASTS, lines.withColumns({"price_in_1_day": in_a_day, "price_in_7_days": in_a_week}))
+
+    delivery = F.col("delivery") if "delivery" in history.columns else F.lit(0)
+    priced = history.where(F.col("avg_price").isNotNull()).select(*_TREND_POINTS.columns, delivery.alias("delivery"))
+    return start_stream(warehouse, "forecast_refresh", priced, write_batch, every)
+
+
+def _as_sums(points: DataFrame, sign: int) -> DataFrame:
+    terms = ((term if sign > 0 else -term).alias(name) for name, term in line_terms().items())
+    return _TREND_SUMS.conform(points.select("product_id", F.col("history_date").alias("last_date"), *terms))
 
 
 def start_missed_runs(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:

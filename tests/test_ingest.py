@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.operators import joins
-from pricetrail.operators.ingestion_log import reconcile_files
+from pricetrail.operators.ingestion_log import entries_for_batches, reconcile_files
 from pricetrail.operators.offers import check_offers, complete_runs, union_offers
 from pricetrail.operators.quality import quarantine_summary
 from pricetrail.plans.ingest import ingest_all_sources, ingest_sources, land_offers, log_new_files
@@ -38,7 +38,7 @@ from pricetrail.tables import (
 )
 from tests import by_hand
 from tests.builders import frame, march, offer, page, record
-from tests.compare import assert_same_rows, records_of, rows_of, run_sql
+from tests.compare import assert_same_rows, plan_of, records_of, rows_of, run_sql
 
 # Files that are made up for this test, most of them damaged on purpose.
 ODD_FILES = {
@@ -121,11 +121,51 @@ def test_landed_offers_come_back_unchanged_and_earlier_batches_stay(spark, wareh
     assert_same_rows(unpack_batches(second.documents).select(*columns), offers.select(*columns))
     assert unpack_batches(warehouse.raw.documents()).count() == 8
     for entry in warehouse.read(INGESTION_LOG).collect():
-        document = json.loads((Path(warehouse.raw.root) / entry.file_path).read_text())
+        pattern, time = entry.file_path.split("#")
+        (document,) = (json.loads(file.read_text()) for file in Path(warehouse.raw.root).glob(pattern))
+        assert document["collected_at"] == (time or None)
         assert (document["source"], document["status"]) == (entry.source, "success")
         assert document["records_count"] == len(document["records"]) == entry.records_count
 
 
+def test_an_escaped_word_is_no_price(spark):
+    fields = [r'"price": "N\u0061N"', r'"pr\u0069ce": "Infinity"', '"price": NaN', '"price": 1e2', '"price": true']
+    body = '{"records": [{' + "}, {".join(fields) + "}]}"
+    files = frame(spark, RAW_BATCHES, [{"file_path": "a.json", "landed_at": march(1), "body": body}])
+    prices = scan_batch_files(files).select("record_index", "price")
+    assert_same_rows(prices, enumerate([None, None, math.nan, 100.0, None]))
+
+
+def test_empty_and_hidden_files_are_accounted_for(spark, tmp_path):
+    good = ["shop/a.json", "shop/_b.json", "_late/c.json", ".d.json", "_e=1/f.json"]
+    for path in (*good, "shop/empty.json", "shop/_temporary/unfinished.json"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("" if "empty" in path else json.dumps({"records": [record()]}))
+    assert_same_rows(ingest.scan_raw_batches(spark, str(tmp_path)).select("raw_file"), zip(good))
+    assert_same_rows(ingest.unreadable_raw_files(spark, str(tmp_path)).select("raw_file"), [("shop/empty.json",)])
+
+
+def test_scanning_the_raw_layer_returns_every_landed_offer(spark, warehouse):
+    times = [march(1), march(2), march(2), None]
+    offers = frame(spark, OFFERS, [offer(no, times[no % 4], f"A-{no}", collector=f"shop/{no % 3}") for no in range(48)])
+    warehouse.raw.land(pack_batches(offers, records_per_document=5), march(3))
+
+    scanned = ingest.scan_raw_batches(spark, warehouse.raw.root)
+    assert_same_rows(scanned.drop("raw_file", "record_index"), offers.drop("offer_id", "collector"))
+    assert scanned.select("raw_file", "record_index").distinct().count() == 48
+    assert ingest.unreadable_raw_files(spark, warehouse.raw.root).isEmpty()
+    logged = log_new_files(warehouse, read_batch_folder(spark, warehouse.raw.root), march(3))
+    columns = ("file_path", "source", "records_count")
+    assert_same_rows(logged.select(*columns), entries_for_batches(warehouse.raw.documents(), march(3)).select(*columns))
+
+
+def test_a_small_batch_stays_one_document_beside_a_thousand_large_ones(spark):
+    rows = [offer(number, march(1, number % 1100)) for number in range(6600)] + [offer(-1, None)] * 4
+    documents = pack_batches(frame(spark, OFFERS, rows).repartition(4), records_per_document=5)
+    sizes = documents.groupBy(F.col("collected_at").isNull(), "first_record_index", "records_count").count()
+    assert_same_rows(sizes, [(True, 0, 4, 1), (False, 0, 5, 1100), (False, 5, 1, 1100)])
+
+
 def test_only_large_batches_are_cut_even_if_their_rows_are_copies(spark):
     rows = [offer(1, march(1))] * 100 + [offer(number, march(2)) for number in range(2, 12)]
     documents = records_of(pack_batches(frame(spark, OFFERS, rows).repartition(3), records_per_document=10))
@@ -183,6 +223,8 @@ def test_only_runs_that_took_place_are_completed(spark):
     stand_ins = completed.where("is_fallback").select("run_start", "collector")
     assert_same_rows(stand_ins, [(march(1), "shop_b"), (march(2, 6), "shop_a")])
     assert complete_runs(frame(spark, OFFERS, rows[:1]), substitutes).count() == 1
+    far_off = complete_runs(frame(spark, OFFERS, [*rows, offer(4, march(1).replace(year=9999))]), substitutes)
+    assert far_off.where("is_fallback").count() == 3 and "sequence" not in plan_of(far_off)
 
 
 def test_a_union_fills_defaults_and_a_summary_counts_repeats(spark):

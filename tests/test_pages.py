@@ -1,5 +1,6 @@
 """Extraction of offers from stored search pages."""
 
+import json
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -30,6 +31,7 @@ ODD_PAGES = [
     ("cards", '<p data-nm-id=1><b class=goods-name>a < b <!-- c --> d<script>e</script></p>f', [("1", "a < bd", 0)]),
     ("cards", '<p data-nm-id=1></i><b class=goods-name>cut <span class="of', [("1", "cut", 0)]),
     ("cards", f"<p data-nm-id=1><b class=goods-name>&#{'9' * 5000};", [("1", "\N{REPLACEMENT CHARACTER}", 0)]),
+    ("cards", f"<p data-nm-id=1><b class=goods-name>&#{'0' * 5000}1071;!", [("1", "Я!", 0)]),
     ("cards", "<script>'<p data-nm-id=1>'</script><![x]><!-- <p data-nm-id=2>", []),
     (
         "cards",
@@ -171,3 +173,20 @@ def test_only_the_first_complete_catalogue_counts(spark):
         "page_id", "external_id", "name", "currency", "availability"
     )
     assert_same_rows(found, [(1, "1", "<b>&amp;", "RUB", False), (1, None, None, "RUB", True)])
+
+
+def test_an_element_of_a_catalogue_that_is_no_object_costs_only_its_own_fields(spark):
+    priced = {"sku": "b", "cost": {"amount": 2.5}, "stock": "0"}
+    goods = json.dumps([{"sku": 7, "stock": 0}, 5, None, priced, {"cost": 3, "sku": "c"}])
+    html = f'<script id="catalog">{{"goods": {goods}}}</script>'
+    offers = catalog_offers(frame(spark, SEARCH_PAGES, [page(1, "embedded", html)]))
+    assert_same_rows(
+        offers.select("card_index", "external_id", "price", "availability"),
+        [
+            (0, "7", None, False),
+            (1, None, None, True),
+            (2, None, None, True),
+            (3, "b", 2.5, True),
+            (4, "c", None, True),
+        ],
+    )

@@ -1,18 +1,21 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from pricetrail.operators.history import daily_history
+from pricetrail.operators.movers import price_alerts
+from pricetrail.plans.analytics import refresh_newest_prices
 from pricetrail.plans.ingest import land_offers
 from pricetrail.plans.staging import REJECTED_RECORDS
 from pricetrail.queries.defaults import NOW
 from pricetrail.queries.statements import sql_statement
-from pricetrail.sources.files import stream_table
-from pricetrail.sources.warehouse import Warehouse
+from pricetrail.sources.warehouse import Warehouse, stream_table
 from pricetrail.streaming import offers, rollups, watch
 from pricetrail.tables import INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
 from tests.builders import arrow_table, frame, march, observation, offer, product
@@ -32,6 +35,19 @@ class StopsOnce(Warehouse):
         return written
 
 
+class CountsWrites(Warehouse):
+    """Adds up the rows that are written to each table."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.written = Counter()
+
+    def _write(self, table, *details):
+        rows = super()._write(table, *details)
+        self.written[table.name] += rows
+        return rows
+
+
 def deliver(folder, table, rows):
     """Add a file of `rows` to the table that a stream reads."""
     target = folder / f"{table.name}.parquet"
@@ -107,3 +123,36 @@ def test_an_alert_is_raised_once_and_stands_until_it_is_overtaken(spark, warehou
         watch.start_price_alerts(warehouse, stream_table(spark, str(tmp_path), PRICES)).awaitTermination()
         assert_same_rows(warehouse.read(watch.RAISED_ALERTS).drop("message"), [(1, march(3), 100, 150, 50)])
         assert watch.standing_alerts(warehouse).count() == standing
+
+
+def test_streams_follow_the_load_on_one_warehouse_and_write_only_what_a_batch_touches(spark, tmp_path):
+    warehouse = CountsWrites(spark, str(tmp_path))
+
+    def run_chain(rows):
+        land_offers(warehouse, frame(spark, OFFERS, rows), NOW)
+        start_offer_load(warehouse, warehouse.raw.stream()).awaitTermination()
+        starts = (rollups.start_daily_history, rollups.start_category_prices, watch.start_price_alerts)
+        for query in [start(warehouse, stream_table(spark, warehouse.root, PRICES)) for start in starts]:
+            query.awaitTermination()
+        watch.start_forecast_refresh(warehouse, warehouse.stream(PRICE_HISTORY)).awaitTermination()
+
+    others = [offer(number, march(1), f"B-{number}", category=str(number)) for number in range(10, 40)]
+    run_chain([*others, *(offer(day, march(day), price=100.0 * day) for day in (1, 2, 3))])
+    refresh_newest_prices(warehouse)
+    warehouse.written.clear()
+    run_chain([offer(50, march(3, 7), price=900.0)])
+    assert max(warehouse.written.values()) <= 2
+
+    products, prices = warehouse.read(PRODUCTS), warehouse.read(PRICES)
+    assert_same_rows(warehouse.read(PRICE_HISTORY), daily_history(prices))
+    standing = watch.standing_alerts(warehouse)
+    assert_same_rows(standing, price_alerts(products, prices, limit=None).select(standing.columns))
+    # The third day was revised from 300 to 600, so the line through 100, 200 and 600 rises by 250 a day.
+    assert_same_rows(warehouse.read(watch.TREND_FORECASTS).drop("product_id"), [(3, march(3).date(), 800.0, 2300.0)])
+
+
+def test_a_missing_source_is_an_error(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path), PRICES)
+    with pytest.raises(FileNotFoundError):
+        warehouse.stream(PRICES)

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetrail.queries import reports
 from pricetrail.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from pricetrail.sources import warehouse as storage
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS
 from tests.builders import frame, history_row, march, observation, product
@@ -37,7 +40,44 @@ def test_a_labelled_append_happens_once_and_reads_skip_other_days(spark, warehou
     assert warehouse.append(PRICES, rows.limit(0)) == 0
     one_day = warehouse.read_days(PRICES, [march(2).date()])
     assert ids_of(one_day) == [2] and len(one_day.inputFiles()) == 1
-    assert ids_of(warehouse.read_since(PRICES, march(2, 2))) == [3]
+    assert [ids_of(warehouse.read_appended(PRICES, version)) for version in (0, 1)] == [[1, 2, 3], []]
+
+
+def test_planning_a_day_takes_one_listing_however_many_appends_there_were(spark, warehouse, monkeypatch):
+    for day in range(1, 9):
+        warehouse.append(PRICES, frame(spark, PRICES, [observation(day, 1, 5, march(day))]))
+    calls = {name: Mock(wraps=getattr(storage, name)) for name in ("list_names", "exists")}
+    for name, counted in calls.items():
+        monkeypatch.setattr(storage, name, counted)
+    assert ids_of(warehouse.read_days(PRICES, [march(3).date()])) == [3]
+    assert [counted.call_count for counted in calls.values()] == [1, 0]
+
+
+def test_a_lookup_in_sql_opens_only_the_files_of_its_day(spark, warehouse):
+    warehouse.replace(PRODUCTS, frame(spark, PRODUCTS, [product(1)]))
+    warehouse.append(PRICES, frame(spark, PRICES, [observation(day, 1, 5, march(day, 23)) for day in (1, 2)]))
+    # The other day is corrupted on purpose, so that opening it would fail.
+    next(Path(warehouse.root).glob("prices/*/day=2024-03-01/*.parquet")).write_text("unreadable")
+    assert ids_of(reports.warehouse_sql_lookup(spark, warehouse.root, march(2).date(), None, None, None)) == [2]
+
+
+def test_patches_overwrite_their_keys_until_they_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_PATCHES", 3)
+    warehouse.replace(PRODUCTS, frame(spark, PRODUCTS, [product(1, "a"), product(2, "a")]))
+    names = {1: "a", 2: "a"}
+    for changes in ({2: "z", 3: "z"}, {3: "b"}, {1: "c"}):
+        warehouse.patch(PRODUCTS, frame(spark, PRODUCTS, [product(*change) for change in changes.items()]))
+        names |= changes
+        assert_same_rows(warehouse.read(PRODUCTS).select("product_id", "name"), names.items())
+    assert not any("-patch/" in file for file in warehouse.read(PRODUCTS).inputFiles())
+
+
+def test_facts_hold_only_for_the_version_they_were_noted_for(spark, warehouse):
+    warehouse.replace(PRODUCTS, PRODUCTS.empty(spark))
+    warehouse.annotate(PRODUCTS, highest=3)
+    assert warehouse.facts(PRODUCTS) == {"highest": 3}
+    warehouse.replace(PRODUCTS, PRODUCTS.empty(spark))
+    assert warehouse.facts(PRODUCTS) == {}
 
 
 def test_writes_lie_over_the_seed_without_touching_it(spark, warehouse, tmp_path):
