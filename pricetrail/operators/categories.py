@@ -14,7 +14,6 @@ from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.operators.current import RECENCY
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.joins import Lookup
-from pricetrail.operators.quantiles import price_quantiles
 from pricetrail.operators.totals import combined_totals, mean_price, summarize
 
 # A price that moves by this factor from one day to the next is taken for a scraping slip.
@@ -83,16 +82,19 @@ def category_price_index(products: DataFrame, prices: DataFrame) -> DataFrame:
     return ratios.withColumns({"day_ratio": F.exp("log_ratio"), "price_index": 100 * F.exp(chained)}).drop("log_ratio")
 
 
-def weekly_price_bands(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """The 10th, 50th and 90th percentile of the positive prices per cleaned category and week."""
-    week = F.trunc(utc_date("collected_at"), "week").alias("week_start")
-    per_product = prices.where(F.col("price_rub") > 0).groupBy("product_id", week, "price_rub").count()
-    per_category = (
-        per_product.join(clean_products(products), "product_id")
-        .groupBy("category", "week_start", "price_rub")
-        .agg(F.sum("count").alias("count"))
+def weekly_price_bands(products: DataFrame, prices: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """The 10th, 50th and 90th percentile of the positive prices per cleaned category and week.
+
+    Each is a price that occurs, and its rank is off by at most the share `rank_error` of the group.
+    """
+    labels = Lookup.of(clean_products(products).select("product_id", "category"))
+    labelled = labels.join_to(prices.where(F.col("price_rub") > 0), ["product_id"], spread_by="price_id")
+    weeks = labelled.groupBy("category", F.trunc(utc_date("collected_at"), "week").alias("week_start")).agg(
+        F.count("*").alias("observations"),
+        F.percentile_approx("price_rub", [0.1, 0.5, 0.9], round(1 / rank_error)).alias("bands"),
     )
-    return price_quantiles(per_category, ["category", "week_start"], {"p10": 10, "p50": 50, "p90": 90})
+    bands = {name: F.col("bands")[index] for index, name in enumerate(("p10", "p50", "p90"))}
+    return weeks.withColumns(bands).drop("bands")
 
 
 def rolling_product_counts(

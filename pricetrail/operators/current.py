@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.text import clean_label
 from pricetrail.functions.times import DAY_SECONDS, utc_date
 from pricetrail.operators.grouping import keep_last
+from pricetrail.session import checkpointed_with
 
 # Observations are ordered by time, and those of equal time by the order of loading.
 RECENCY = ("collected_at", "price_id")
@@ -53,16 +54,32 @@ def stale_listings(products: DataFrame, prices: DataFrame, now: datetime, max_ag
 
 
 def assortment_changes(products: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per cleaned shop and week: the products seen, and those seen for the first time, again or for the last time."""
-    weeks = prices.select("product_id", F.trunc(utc_date("collected_at"), "week").alias("week_start")).distinct()
+    """Per cleaned shop and week: the products `seen`, and how they differ from those of the week before.
+
+    New ones are `first_seen` or have `returned`; those seen the week before but not in this one have
+    `vanished`. A shop has a row for every week from its first to the newest of any shop, even a silent one.
+    """
+    week = F.trunc(utc_date("collected_at"), "week")
     by_week = Window.partitionBy("product_id").orderBy("week_start")
-    linked = weeks.withColumns(
-        {"before": F.lag("week_start").over(by_week), "after": F.lead("week_start").over(by_week)}
-    )
+    sightings = prices.select("product_id", week.alias("week_start")).distinct()
+    linked = sightings.withColumn("gap", F.datediff("week_start", F.lag("week_start").over(by_week)))
     shop_weeks = linked.join(products, "product_id").groupBy(clean_label("source").alias("source"), "week_start")
-    return shop_weeks.agg(
-        F.count("*").alias("seen"),
-        F.count_if(F.col("before").isNull()).alias("first_seen"),
-        F.count_if(F.datediff("week_start", "before") > 7).alias("returned"),
-        F.count_if(F.col("after").isNull()).alias("last_seen"),
+    counted, newest = checkpointed_with(
+        shop_weeks.agg(
+            F.count("*").alias("seen"),
+            F.count_if(F.col("gap").isNull()).alias("first_seen"),
+            F.count_if(F.col("gap") > 7).alias("returned"),
+        ),
+        F.max(F.unix_date("week_start")),
+    )
+    in_shop = Window.partitionBy("source").orderBy("week_start")
+    newest_week = F.date_from_unix_date(F.lit(newest).cast("int"))
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(in_shop), 7), newest_week)
+    spans = counted.withColumn("days", F.datediff(until, "week_start"))
+    filled = spans.withColumn("later", F.explode(F.sequence(F.lit(0), "days", F.lit(7)))).select(
+        "source",
+        F.date_add("week_start", "later").alias("week_start"),
+        *(F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name) for name in counted.columns[2:]),
     )
+    stayed = F.col("seen") - F.col("first_seen") - F.col("returned")
+    return filled.withColumn("vanished", F.lag("seen", default=0).over(in_shop) - stayed)

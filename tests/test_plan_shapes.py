@@ -15,7 +15,10 @@ def test_movers_are_cut_to_two_rows_per_product_before_the_shuffle(spark, small_
     assert "TakeOrderedAndProject" in plan and "raw_payload" not in plan
 
 
-@pytest.mark.parametrize("query", [reports.latest_prices, loading.deduplicate_latest, forecasts.forecast_prices])
+@pytest.mark.parametrize(
+    "query",
+    [reports.latest_prices, reports.approx_price_quantiles, loading.deduplicate_latest, forecasts.forecast_prices],
+)
 def test_one_partial_aggregation_does_the_work(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1

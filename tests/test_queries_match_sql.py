@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.queries import all_queries, loading
+from pricetrail.queries import all_queries, loading, reports
 from pricetrail.queries.statements import has_statement, sql_statement
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
 
@@ -43,3 +43,14 @@ def test_query_matches_its_statement_up_to_fresh_ids(spark, data_dir, query, sta
     assert None not in ids and len(set(ids)) == len(ids)
     masked = result.withColumn("product_id", F.when(~F.expr(is_new), F.col("product_id")))
     assert_same_rows(masked, run_sql(data_dir, sql_statement(statement)))
+
+
+def test_price_bands_are_prices_at_nearly_the_exact_ranks(spark, data_dir):
+    weeks = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, sql_statement("ascending_weekly_prices")))}
+    for category, week, count, *bands in rows_of(reports.approx_price_quantiles(spark, data_dir)):
+        ascending = weeks.pop((category, week))
+        assert count == len(ascending)
+        for share, price in zip((0.1, 0.5, 0.9), bands, strict=True):
+            near = (one for rank, one in enumerate(ascending, 1) if abs(rank - share * count) <= 0.002 * count + 1)
+            assert price in near
+    assert not weeks

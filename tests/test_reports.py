@@ -5,6 +5,7 @@ import math
 import pytest
 
 from pricetrail.operators import categories, current, facets, history, movers, quality, timelines
+from pricetrail.plans.dashboard import publish_dashboard
 from pricetrail.tables import CURRENCY_RATES, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS
 from tests.builders import frame, history_row, march, money, observation, offer, product, rate
 from tests.compare import assert_same_rows, rows_of
@@ -160,3 +161,51 @@ def test_the_audit_counts_every_offending_row(spark):
         "history_orphan": (3, 1),
         "rate_unique": (3, 3),
     }
+
+
+def test_a_silent_week_has_a_row_and_nothing_vanishes_in_advance(spark, products):
+    mondays = {1: (4, 18), 2: (4,), 3: (11, 18, 25), 4: (18, 25)}
+    rows = [observation(100 * key + day, key, 5, march(day, 30)) for key, days in mondays.items() for day in days]
+    expected = [
+        ("shop_a", 4, 2, 2, 0, 0),
+        ("shop_a", 11, 0, 0, 0, 2),
+        ("shop_a", 18, 1, 0, 1, 0),
+        ("shop_a", 25, 0, 0, 0, 1),
+        ("shop_b", 11, 1, 1, 0, 0),
+        ("shop_b", 18, 2, 1, 0, 0),
+        ("shop_b", 25, 2, 0, 0, 0),
+    ]
+    changes = current.assortment_changes(products, frame(spark, PRICES, rows))
+    assert changes.columns[2:] == ["seen", "first_seen", "returned", "vanished"]
+    assert_same_rows(changes, [(shop, march(day).date(), *counts) for shop, day, *counts in expected])
+    assert current.assortment_changes(products, PRICES.empty(spark)).isEmpty()
+
+
+def test_the_cadence_averages_the_prices_that_have_ended(spark, products):
+    # Product 1 holds 10 for 12 hours and 12 for 6; product 2 holds 7 for 30. Product 3 never changes.
+    hours = {1: {0: 10, 6: 10, 9: None, 12: 12, 18: 9, 90: 9}, 2: {0: 7, 30: 6}, 3: {0: 4, 50: 4}}
+    seen = [(key, price, march(1, hour)) for key in hours for hour, price in hours[key].items()]
+    rows = [observation(number, *details) for number, details in enumerate(seen)]
+    cadence = timelines.repricing_cadence(products, frame(spark, PRICES, rows))
+    assert_same_rows(cadence, [("shop_a", 2, 2, 1, 2, 16.0), ("shop_b", 1, 0, 0, 0, None)])
+
+
+def test_a_choice_narrows_three_dashboard_panels_and_leaves_the_others(spark, warehouse):
+    shelf = [product(1, brand="Acme", category="Home"), product(2, "Lamp", brand="Lux", category="Home")]
+    shelf += [product(3, brand="Acme", category="Home", source="shop_b"), product(4, brand="Acme", category="Tech")]
+    moves = {1: (100, 110), 2: (100, 150), 3: (100, 80), 4: (10, 12)}
+    prices = [observation(10 * key + day, key, moves[key][day - 1], march(day)) for key in moves for day in (1, 2)]
+    days = [history_row(key, day, 10 * key * day) for key in moves for day in (1, 2, 3)]
+    tables = ((PRODUCTS, shelf), (PRICES, prices), (PRICE_HISTORY, days))
+    warehouse.replace_all(*((table, frame(spark, table, rows)) for table, rows in tables))
+
+    published = publish_dashboard(warehouse, march(5), source="shop_a", brand="Acme", category="Home")
+    panels = {table.name.removeprefix("dashboard_"): warehouse.read(table) for table in published}
+    assert_same_rows(panels["current_prices"].select("product_id", "price_rub", "collected_at"), [(1, 110, march(2))])
+    assert_same_rows(panels["series"].select("product_id", "avg_price"), [(1, 10), (1, 20), (1, 30)])
+    assert_same_rows(panels["forecasts"].select("product_id", "predicted_price"), [(1, 10.0 * t) for t in range(4, 11)])
+    assert_same_rows(panels["filters"].select("facet_value"), zip(["shop_a", "shop_b", "Acme", "Lux", "Home", "Tech"]))
+    movers_shown = panels["movers"].select("place", "product_id", "change_pct")
+    assert_same_rows(movers_shown, [(1, 2, 50), (2, 4, 20), (3, 1, 10), (4, 3, -20)])
+    means = [("Home", "shop_a", 115, 2), ("Home", "shop_b", 90, 1), ("Tech", "shop_a", 11, 1)]
+    assert_same_rows(panels["category_means"], means)
