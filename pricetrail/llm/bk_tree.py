@@ -23,7 +23,7 @@ class BKTree(NamedTuple):
 
     @classmethod
     def build(cls, fingerprints: np.ndarray) -> "BKTree":
-        """Insert one or more distinct fingerprints, a level at a time, in an order that only depends on their values."""
+        """Insert one or more distinct fingerprints, a level at a time. Their order does not matter."""
         waiting = fingerprints[scrambled(fingerprints).argsort()]
         nodes, waiting, edges = waiting[:1], waiting[1:], np.zeros(0, np.int32)
         parents = np.zeros(len(waiting), np.int64)

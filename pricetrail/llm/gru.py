@@ -50,7 +50,9 @@ class ByteGRU(NamedTuple):
         errors, real = self._classify(symbols, passes), symbols != PADDING
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= real[:, None] / real.sum()
-        parts = (self._run_back(way, symbols[order], passes[way], errors[order]) for way, order in enumerate(_DIRECTIONS))
+        parts = (
+            self._run_back(way, symbols[order], passes[way], errors[order]) for way, order in enumerate(_DIRECTIONS)
+        )
         return ByteGRU(*map(np.stack, zip(*parts)), errors.sum(axis=(0, 2))[:, None])
 
     def _run(self, way: int, symbols: np.ndarray) -> Iterator[_Step]:
@@ -80,7 +82,9 @@ class ByteGRU(NamedTuple):
         scores /= scores.sum(axis=1, keepdims=True)
         return scores
 
-    def _run_back(self, way: int, symbols: np.ndarray, steps: list[_Step], errors: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _run_back(
+        self, way: int, symbols: np.ndarray, steps: list[_Step], errors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One direction's gradients of `inputs`, `recurrent` and `outputs`."""
         transposed = np.ascontiguousarray(self.recurrent[way].transpose(0, 2, 1))
         recurrent, outputs = np.zeros_like(transposed), np.zeros_like(self.outputs[way])

@@ -16,7 +16,7 @@ _EXPANDED_AT_ONCE = 8
 
 
 class Graph(NamedTuple):
-    """`neighbours` is one flat array: layer by layer and node by node, `degree` slots each, and twice that in layer 0."""
+    """`neighbours` is one flat array: by layer and node, `degree` slots each, and twice as many in layer 0."""
 
     vectors: np.ndarray
     layer_sizes: np.ndarray
@@ -24,7 +24,7 @@ class Graph(NamedTuple):
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int, seed: int) -> "Graph":
-        """Insert one or more `vectors`, which must be in random order. A node reaches each next layer by 1 in `degree`."""
+        """Insert one or more `vectors`, given in random order. One node in `degree` reaches each next layer."""
         levels = np.random.default_rng(seed).geometric(1 - 1 / degree, len(vectors)) - 1
         layer_sizes = np.cumsum(np.bincount(levels)[::-1])[::-1]
         graph = cls(vectors, layer_sizes, np.full(degree * (layer_sizes.sum() + len(vectors)), NO_NODE, np.int32))
@@ -63,7 +63,8 @@ class Graph(NamedTuple):
             entries[: len(joining)] = nodes[:, 0]
             # The graph does not lead to the other new nodes yet, so they are candidates outright.
             mates = np.where(joining[:, None] == joining, NO_NODE, joining)
-            chosen = self._diverse(*_nearest(np.hstack([nodes, mates]), np.hstack([cosines, own @ own.T]), beam), degree)
+            candidates = _nearest(np.hstack([nodes, mates]), np.hstack([cosines, own @ own.T]), beam)
+            chosen = self._diverse(*candidates, degree)
             layer[joining, :degree] = chosen
             self._link_back(layer, np.repeat(joining, degree), chosen.ravel())
 
@@ -91,7 +92,8 @@ class Graph(NamedTuple):
             reached = _packed(reached, fresh, fresh.sum(axis=1).max())
             seen[rows, reached] = True
             nearness = (self.vectors.take(reached, axis=0) @ queries[active, :, None])[..., 0]
-            nodes[active], cosines[active] = _nearest(np.hstack([held, reached]), np.hstack([cosines[active], nearness]), beam)
+            nearness = np.hstack([cosines[active], nearness])
+            nodes[active], cosines[active] = _nearest(np.hstack([held, reached]), nearness, beam)
             active = active[~expanded[rows, nodes[active]].all(axis=1)]
         return nodes, cosines
 

@@ -99,11 +99,7 @@ def fit_language_identifier(docs: DataFrame, training: Training = Training()) ->
     Rows with a null language or without text teach nothing. With no other rows, every text is 'und'.
     """
     examples = docs.select("doc_id", text_or_empty().alias("text"), F.col("lang").cast("string").alias("label"))
-    return fit_on_excerpts(sample_excerpts(examples, training.max_examples, training.excerpt_chars, training.seed), training)
-
-
-def fit_on_excerpts(excerpts: dict[str, list[bytes]], training: Training = Training()) -> LanguageIdentifier:
-    """Learn from non-empty UTF-8 `excerpts` of each language."""
+    excerpts = sample_excerpts(examples, training.max_examples, training.excerpt_chars, training.seed)
     rng = np.random.default_rng(training.seed)
     languages = tuple(sorted(excerpts)) or (UNDETERMINED,)
     network = ByteGRU.random(training.hidden, len(languages), rng)

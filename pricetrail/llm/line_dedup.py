@@ -44,7 +44,7 @@ def _lines_of(text: str) -> Column:
 def _recurring_lines(docs: DataFrame) -> DataFrame:
     """The position, id and `chars` of the lines that occur more than once. No repeat can include any other."""
     split = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, F.posexplode(_lines_of("text")))
-    trimmed = split.select(*DOCUMENT_KEY, F.col("pos").alias("line_no"), F.btrim("col", F.lit(_WHITE_SPACE)).alias("text"))
+    trimmed = split.toDF(*POSITION, "text").withColumn("text", F.btrim("text", F.lit(_WHITE_SPACE)))
     lines = trimmed.select(*POSITION, F.xxhash64("text").alias("line"), F.length("text").alias("chars"))
     lines, n_lines = saved_with(lines, "lines", F.count("*"))
     lines = lines.where(F.col("chars") > 0)
@@ -131,7 +131,8 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
 def _without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """Cut the runs out of the documents. This is the only step that shuffles text."""
     joined = docs.select(F.struct("*").alias("row"), *document_key()).join(runs, DOCUMENT_KEY, "left")
-    rows = joined.select("row", _lines_of("row.text").alias("lines"), F.coalesce("deleted_runs", F.array()).alias("runs"))
+    deleted = F.coalesce("deleted_runs", F.array())
+    rows = joined.select("row", _lines_of("row.text").alias("lines"), deleted.alias("runs"))
     n_lines = F.when(F.col("row.text") != "", F.size("lines")).otherwise(0)
     starts, ends = F.array_prepend("runs.end", 0), F.array_append("runs.start", n_lines)
     kept = F.zip_with(starts, ends, lambda start, end: F.slice("lines", start + 1, end - start))

@@ -6,19 +6,16 @@ of lines in its `stretch`, and how many of them are left from it on (`rest`).
 """
 
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.corpus import DOCUMENT_KEY, join_counted
+from pricetrail.operators.grouping import numbered_in_order
 from pricetrail.session import saved, saved_with
 
 POSITION = [*DOCUMENT_KEY, "line_no"]
 
-# An id from monotonically_increasing_id holds the row's number in its low bits and the partition's above.
-_ROW_BITS = 33
-
 
 def suffix_array(lines: DataFrame, seed_lines: int = 8) -> tuple[DataFrame, int]:
     """Add each suffix's `place` in sorted order, from 0, and the lines it has in `common` with the one before.
@@ -31,7 +28,7 @@ def suffix_array(lines: DataFrame, seed_lines: int = 8) -> tuple[DataFrame, int]
     seeded = lines.withColumn("sort_key", F.slice(following, 1, F.least("rest", F.lit(seed_lines))))
     seeded, extent = saved_with(seeded, "line-suffixes", F.array(F.count("*"), F.zeroifnull(F.max("stretch"))))
     n_suffixes, longest = extent
-    placed = _in_order(_doubled(seeded, seed_lines, longest, n_suffixes))
+    placed = numbered_in_order(_doubled(seeded, seed_lines, longest, n_suffixes), "line", "sort_key", *POSITION)
     return _with_common_prefixes(placed, seeded, seed_lines).select(*lines.columns, "place", "common"), n_suffixes
 
 
@@ -56,23 +53,12 @@ def _doubled(seeded: DataFrame, span: int, longest: int, n_rows: int) -> DataFra
 
 
 def _with_rank(suffixes: DataFrame, n_rows: int) -> DataFrame:
-    """Add a `rank` that is ordered like `prefix`. Only distinct prefixes are sorted, so a frequent one costs no more."""
+    """Add a `rank` that is ordered like `prefix`. Only distinct prefixes are sorted, however often one occurs."""
     distinct = suffixes.groupBy("prefix").agg(F.count("*").alias("occurrences"))
     ranks = saved(distinct.orderBy("prefix").withColumn("rank", F.monotonically_increasing_id()), "line-ranks")
     return join_counted(suffixes, ranks, "prefix", n_rows)
 
 
-def _in_order(suffixes: DataFrame) -> DataFrame:
-    """Sort the suffixes over all partitions and number them without gaps."""
-    numbered = suffixes.orderBy("line", "sort_key", *POSITION).withColumn("id", F.monotonically_increasing_id())
-    numbered = saved(numbered, "line-suffix-array")
-    partition = F.shiftright("id", _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
-    before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    offsets = F.array(*(F.lit(rows).cast("long") for rows in before))
-    return numbered.withColumn("place", offsets[partition] + F.col("id") % (1 << _ROW_BITS)).drop("id")
-
-
 def _with_common_prefixes(placed: DataFrame, seeded: DataFrame, seed_lines: int) -> DataFrame:
     """Add `common`. The sort keys give it exactly, or within a factor of two if they first differ in a rank."""
     before = placed.select((F.col("place") + 1).alias("place"), F.struct(*POSITION, "rest", "sort_key").alias("other"))

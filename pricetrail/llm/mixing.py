@@ -100,24 +100,15 @@ def fit_mix(
     targets within `tolerance`. Targets or budgets that cannot be met show in its `error`. Null or
     negative token counts are 0, and a corpus without any tokens is kept whole.
     """
-    values = F.array(*(F.col(column).cast("string") for column in targets)).alias("values")
-    cells = docs.groupBy(values).agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens"))
-    cells, total = saved_with(cells.where(F.col("tokens") > 0), "mix-cells", F.sum("tokens"))
+    values = (F.col(column).cast("string").alias(column) for column in targets)
+    cells = docs.groupBy(*values).agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("n_tokens"))
+    cells, total = saved_with(cells.where(F.col("n_tokens") > 0), "mix-cells", F.sum("n_tokens"))
     if not total or not targets:
         return Mix((), (), (), total or 0.0, 0.0)
 
-    by_value = cells.select(F.posexplode("values"), "tokens").groupBy("pos", "col").agg(F.sum("tokens").alias("tokens"))
-    large = by_value.where(F.col("tokens") >= min_share * total).collect()
-    large.sort(key=lambda row: (row.col is None, row.col))
-    margins = tuple(
-        Margin(column, tuple(row.col for row in large if row.pos == number) if isinstance(target, Tempered) else tuple(target))
-        for number, (column, target) in enumerate(targets.items())
-    )
-    named = cells.select(*(F.col("values")[number].alias(f"margin_{number}") for number in range(len(margins))), "tokens")
-    indexes = [Margin(name, margin.values).index().alias(name) for name, margin in zip(named.columns, margins)]
-    pooled = named.groupBy(*indexes).agg(F.sum("tokens")).toArrow()
-    *codes, tokens = (column.to_numpy() for column in pooled.sort_by([(name, "ascending") for name in named.columns[:-1]]))
-
+    margins = tuple(_margin(cells, column, target, min_share * total) for column, target in targets.items())
+    pooled = cells.groupBy(*(margin.index().alias(margin.column) for margin in margins)).sum("n_tokens").toArrow()
+    *codes, tokens = (column.to_numpy() for column in pooled.sort_by([(column, "ascending") for column in targets]))
     natural = (np.bincount(code, tokens, len(margin.values) + 1) / total for margin, code in zip(margins, codes))
     table = _Table(codes, tokens, [_target_shares(*pair) for pair in zip(targets.values(), natural)])
     factors, kept, error = table.rake(table.largest_budget(tolerance) if token_budget is None else token_budget)
@@ -143,12 +134,21 @@ def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
             topics.append(np.full(len(counts.total), -1))
             topics[-1][counts.row[keywords]] = counts.term[keywords] % n_topics
         topic = np.concatenate(topics)
-        return pa.StructArray.from_arrays([np.concatenate(totals), pa.array(topic, mask=topic < 0)], ["n_tokens", "topic"])
+        columns = [np.concatenate(totals), pa.array(topic, mask=topic < 0)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "topic"])
 
     found = profile(text_or_empty().cast("binary"))
     return for_python(docs).withColumns({"n_tokens": found["n_tokens"], "topic": found["topic"]})
 
 
+def _margin(cells: DataFrame, column: str, target: Target, min_tokens: float) -> Margin:
+    """The values of `column` that get a target of their own."""
+    if not isinstance(target, Tempered):
+        return Margin(column, tuple(target))
+    large = cells.groupBy(column).agg(F.sum("n_tokens").alias("n_tokens")).where(F.col("n_tokens") >= min_tokens)
+    return Margin(column, tuple(sorted((value for value, _ in large.collect()), key=repr)))
+
+
 def _target_shares(target: Target, natural: np.ndarray) -> np.ndarray:
     if isinstance(target, Tempered):
         return target.of(natural)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.arrays import offsets_of, ranges, run_starts
@@ -21,6 +21,7 @@ _INDEX = (
     "dimensions int, shard long, vectors array<double>, layer_sizes array<long>, neighbours array<int>, "
     "member_offsets array<long>, members array<long>"
 )
+_ARRAYS = ["vectors", "layer_sizes", "neighbours", "member_offsets", "members"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
 _SINGLE_PRECISION_ERROR = 1e-5
@@ -93,7 +94,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("dimensions", F.size("embedding"))
 
 
-def _grouped(rows: DataFrame, n_groups: int, *key: str):
+def _grouped(rows: DataFrame, n_groups: int, *key: str) -> GroupedData:
     """Group with a fixed number of partitions, since groups that are small in bytes are still heavy work."""
     most = 4 * shuffle_partitions(rows.sparkSession)
     return rows.repartition(min(4 * n_groups, most), *key).groupBy(*key)
@@ -112,7 +113,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
     """The `k` best of one shard for each query, scored in double precision."""
     vectors, layer_sizes, neighbours, member_offsets, members = (
-        shard[name][0].values.to_numpy() for name in ("vectors", "layer_sizes", "neighbours", "member_offsets", "members")
+        column[0].values.to_numpy() for column in shard.select(_ARRAYS)
     )
     vectors = vectors.reshape(layer_sizes[0], -1)
     graph = Graph(_units(vectors), layer_sizes, neighbours)
@@ -127,7 +128,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, beam: int, skip_own:
 
         # Members are sorted by id and share a score, so only a node's first can be among the best.
         takers = np.minimum(np.diff(member_offsets)[nodes], k + 1)
-        rows, scores, ids = np.repeat(rows, takers), np.repeat(scores, takers), members[ranges(member_offsets[nodes], takers)]
+        rows, scores = np.repeat(rows, takers), np.repeat(scores, takers)
+        ids = members[ranges(member_offsets[nodes], takers)]
         order = np.lexsort((ids, -scores, rows))
         if skip_own:
             order = order[ids[order] != query_ids[rows[order]]]

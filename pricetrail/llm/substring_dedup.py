@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,13 +33,13 @@ from pricetrail.llm.corpus import DOCUMENT_KEY, document_key, for_python, text_o
 from pricetrail.llm.induced_sorting import permuted_common_prefixes, suffix_array
 
 _LONG = pa.int64()
-_KEY = [(name, _LONG) for name in DOCUMENT_KEY]
-_SPAN = [("start", _LONG), ("end", _LONG)]
-_SPANS = pa.schema([*_KEY, *_SPAN])
+_KEY = dict.fromkeys(DOCUMENT_KEY, _LONG)
+_SPAN = {"start": _LONG, "end": _LONG}
+_SPANS = pa.schema(_KEY | _SPAN)
 _PIECES = pa.schema(
-    [("shard", _LONG), *_KEY, ("starts", pa.list_(_LONG)), ("size", _LONG), ("body", pa.binary()), ("common", pa.bool_())]
+    {"shard": _LONG, **_KEY, "starts": pa.list_(_LONG), "size": _LONG, "body": pa.binary(), "common": pa.bool_()}
 )
-_RESULT = pa.schema([("doc_id", _LONG), ("n_bytes", _LONG), ("spans", pa.list_(pa.struct(_SPAN))), ("kept", pa.binary())])
+_RESULT = pa.schema({"doc_id": _LONG, "n_bytes": _LONG, "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
 _ANCHORS = "block long, anchor array<long>, home array<long>, runs array<long>"
 _BYTES_PER_ROW = 64
 _BLOCKS_PER_BUCKET = 3
@@ -89,11 +89,11 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, sharding: S
     total_bytes = texts.agg(F.sum(F.length("body") + _BYTES_PER_ROW)).first()[0] or 1
     n_blocks = math.ceil(total_bytes / sharding.block_bytes)
     n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
-    block = F.pmod("doc_digest", F.lit(n_blocks)).alias("block")
+    block = F.pmod("doc_digest", F.lit(n_blocks))
     texts = for_python(texts)
 
-    def by_block(rows: DataFrame):
-        return rows.select("*", block).toDF(*rows.columns, "block").groupBy("block")
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("block", block).groupBy("block")
 
     reported = by_block(texts).applyInArrow(
         lambda rows: _report_anchors(rows, min_bytes, n_buckets), f"bucket long, {_ANCHORS}, shared array<boolean>"
@@ -231,7 +231,8 @@ def _first_copies(pieces: Iterable[_Piece], repeats: list[_Piece]) -> list[_Piec
 def _continues(one: _Piece, other: _Piece) -> bool:
     """Whether both pieces occur once, in one document, and `other` starts within `one`."""
     same_document = (one.doc_order, one.doc_digest) == (other.doc_order, other.doc_digest)
-    return same_document and len(one.starts) == len(other.starts) == 1 and 0 <= other.starts[0] - one.starts[0] <= one.size
+    occur_once = len(one.starts) == len(other.starts) == 1
+    return same_document and occur_once and 0 <= other.starts[0] - one.starts[0] <= one.size
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -277,7 +278,7 @@ def _search_suffix_array(pieces: list[_Piece], window: int) -> Iterator[tuple]:
 
     starts, ends = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
     owners = np.searchsorted(offsets, starts, "right") - 1
-    for owner, start, end in zip(owners.tolist(), (starts - offsets[owners]).tolist(), (ends - offsets[owners]).tolist()):
+    for owner, start, end in np.column_stack([owners, starts - offsets[owners], ends - offsets[owners]]).tolist():
         yield from _spans(pieces[owner], start, end + window - 1)
 
 

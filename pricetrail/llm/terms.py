@@ -13,6 +13,7 @@ _TERM_BITS = 48
 _TERM_MASK = (1 << _TERM_BITS) - 1
 _PORTION_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
 class TermCounts(NamedTuple):
@@ -35,14 +36,17 @@ def count_terms(texts: pa.Array, min_length: int = 1) -> Iterator[TermCounts]:
         letters = _folded(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"))
         starts, ends = np.flatnonzero(np.diff(letters != 0, prepend=False)).reshape(-1, 2).T
         if len(powers) < len(letters):
-            powers, inverses = (np.full(len(letters), pow(_BASE, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
-        polynomials = np.diff((letters * powers[: len(letters)]).cumsum()[ends], prepend=np.uint64(0)) * inverses[starts]
+            powers, inverses = (np.full(len(letters), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
+        # A term's polynomial hash is the difference of two running sums, moved back to position 0.
+        sums = (letters * powers[: len(letters)]).cumsum()
+        polynomials = np.diff(sums[ends], prepend=np.uint64(0)) * inverses[starts]
 
         totals = np.diff(np.searchsorted(starts, offsets_of(np.array([len(string) for string in strings]))))
         keys = np.repeat(np.arange(len(totals)) << _TERM_BITS, totals) | scrambled(polynomials) & _TERM_MASK
         keys = np.sort(keys[ends - starts >= min_length])
         firsts = run_starts(keys)
-        yield TermCounts(keys[firsts] >> _TERM_BITS, keys[firsts] & _TERM_MASK, np.diff(firsts, append=len(keys)), totals)
+        occurrences = np.diff(firsts, append=len(keys))
+        yield TermCounts(keys[firsts] >> _TERM_BITS, keys[firsts] & _TERM_MASK, occurrences, totals)
 
 
 def _folded(points: np.ndarray) -> np.ndarray:

@@ -34,8 +34,9 @@ def write_captures(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     rows = rows.withColumn("capture", F.md5(F.concat_ws(" ", "digest", "date", "page_id", F.lit("at"), "url")))
 
     large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    originals = large.agg(F.max(F.struct("page_id", "capture", "url", "date")).alias("original"), F.count("*").alias("n"))
-    rows = Lookup.of(originals.where("n > 1").drop("n")).join_to(rows, ["digest"], "capture", "left")
+    newest = F.max(F.struct("page_id", "capture", "url", "date"))
+    originals = large.agg(F.when(F.count("*") > 1, newest).alias("original")).dropna()
+    rows = Lookup.of(originals).join_to(rows, ["digest"], "capture", "left")
     return write_records(rows.select(F.explode(F.array(*_records_of_capture())).alias("record")), folder)
 
 
@@ -96,7 +97,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def metadata_field(metadata: Column, name: str) -> Column:
     """The first value of the field `name` in a capture's metadata records, or null."""
-    return F.get(F.filter(F.flatten(metadata["fields"]), lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
+    named = F.filter(F.flatten(metadata["fields"]), lambda field: F.lower(field["name"]) == name.lower())
+    return F.get(named, 0)["value"]
 
 
 def _record_id(capture: Column, kind: str) -> Column:
@@ -169,9 +171,10 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     reached = kinds.where("is_answer").select("record_id", F.col("record_id").alias("capture_id")).distinct()
     found = reached.limit(0)
     while True:
-        step = waiting.join(reached.toDF("other", "capture_id"), "other", "left").groupBy("record_id")
+        step = waiting.join(reached.toDF("other", "capture_id"), "other", "left")
+        step = step.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
         progress = F.array(F.count("capture_id"), F.count("*"))
-        step, (n_reached, n_tried) = saved_with(step.agg(F.min("capture_id").alias("capture_id")), "warc-links", progress)
+        step, (n_reached, n_tried) = saved_with(step, "warc-links", progress)
         reached = step.where(F.col("capture_id").isNotNull())
         found = found.union(reached)
         if n_reached in (0, n_tried):

@@ -15,14 +15,13 @@ from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricetrail.llm.corpus import for_python
-from pricetrail.sources.files import list_names, qualified
+from pricetrail.sources.files import arrow_location, list_names, qualified
 
 _RAW_RECORDS = pa.schema(
     {
@@ -73,14 +72,14 @@ def write_records(records: DataFrame, folder: str, level: int = 3) -> int:
     if list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     location = qualified(spark, folder)
-    file_system, path = _locate(location)
+    file_system, path = arrow_location(location)
     file_system.create_dir(path)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches, written = filter(len, batches), 0
         if (first := next(batches, None)) is None:
             return
-        file_system, path = _locate(location)
+        file_system, path = arrow_location(location)
         unfinished = f"{path}/.{uuid.uuid4().hex}.open"
         with file_system.open_output_stream(unfinished, compression=None) as file:
             for batch in chain([first], batches):
@@ -104,7 +103,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for row in (row for batch in batches for file in batch["file"].to_pylist() for row in _read_file(file, payloads)):
+        uris = (uri for batch in batches for uri in batch["file"].to_pylist())
+        for row in chain.from_iterable(_read_file(uri, payloads) for uri in uris):
             rows.append(row)
             size += len(row.get("head", "")) + len(row.get("payload") or "")
             if size >= _BATCH_BYTES:
@@ -143,13 +143,8 @@ def _header(name: str) -> Column:
     return F.get(_headers(name), 0)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path for a Hadoop URI, which may call S3 s3a."""
-    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-
-
 def _read_file(uri: str, payloads: bool) -> Iterator[dict]:
-    file_system, path = _locate(uri)
+    file_system, path = arrow_location(uri)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None), _CHUNK_BYTES) as file:
         stream = gzip.GzipFile(fileobj=file, mode="rb") if file.peek(2).startswith(_GZIP_MAGIC) else file
         record_no = 0
