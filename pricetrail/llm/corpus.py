@@ -9,7 +9,8 @@ LAST_ID = 2**63 - 1
 DOCUMENT_KEY = ["doc_order", "doc_digest"]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES = 8 << 20
+_SMALLEST_SPLIT = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,14 +40,15 @@ def uniform(*columns: Column | str, seed: int) -> Column:
 def for_python(rows: DataFrame) -> DataFrame:
     """Prepare `rows` for heavy work in Python workers.
 
-    A table with fewer partitions than there are cores is dealt over all of them. Unless the session
+    A table so small that Spark would leave cores idle is dealt over all of them. Unless the session
     sets its own limit, Arrow batches are limited to 8 MB, since ten thousand texts can be any size.
     """
     spark = rows.sparkSession
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if estimate < cores * _SMALLEST_SPLIT else rows
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, n_rows: int) -> DataFrame:
