@@ -104,10 +104,16 @@ def fit_language_identifier(docs: DataFrame, training: Training = Training()) ->
     languages = tuple(sorted(excerpts)) or (UNDETERMINED,)
     network = ByteGRU.random(training.hidden, len(languages), rng)
     if len(languages) > 1:
-        train(network, _batches([excerpts[name] for name in languages], training, rng), training.steps, training.rate)
+        batches = _batches([_with_capitals(excerpts[name]) for name in languages], training, rng)
+        train(network, batches, training.steps, training.rate)
     return LanguageIdentifier(languages, network)
 
 
+def _with_capitals(texts: list[bytes]) -> list[bytes]:
+    """The texts, and every tenth again in upper case: other bytes, which a sample rarely shows."""
+    return texts + [text.decode(errors="replace").upper().encode() for text in texts[::10]]
+
+
 def _batches(
     excerpts: list[list[bytes]], training: Training, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
