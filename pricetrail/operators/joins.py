@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.session import checkpointed, checkpointed_with, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+_NEVER_BUSY_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,12 @@ def _salts_of_busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Whatever the data, there are fewer than four such keys per partition.
     """
-    portion = rows.count() // (4 * shuffle_partitions(rows.sparkSession)) + 1
-    salts = F.ceil(F.count("*") / portion).cast("int").alias("salts")
-    return checkpointed(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(salts).where(F.col("salts") > 1))
+    seen = Observation()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().observe(seen, F.sum("count").alias("rows"))
+    frequent, n_frequent = checkpointed_with(counts.where(F.col("count") > _NEVER_BUSY_ROWS), F.count("*"))
+    portion = (seen.get["rows"] if n_frequent else 0) // (4 * shuffle_partitions(rows.sparkSession)) + 1
+    salts = F.ceil(F.col("count") / portion).cast("int")
+    return frequent.where(salts > 1).select("key_hash", salts.alias("salts"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
