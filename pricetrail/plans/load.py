@@ -42,17 +42,22 @@ class Load:
     """A load's `offers` with product_id, new_product, unseen and outdated, as they were before it.
 
     `appended` counts its new observations, whose ids all lie above `last_price_id`, as those of
-    its new products lie above `last_product_id`.
+    its new products lie above `last_product_id`. `late_offers`, on the `late_days`, await settling.
     """
 
     offers: DataFrame
     last_price_id: int
     last_product_id: int
+    late_days: tuple[date, ...]
+    late_offers: int
     appended: int = 0
 
 
 def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_per_listing: bool = True) -> Load:
-    """Work out what loading `offers` would change, and load nothing. Undated offers count as of `run_at`."""
+    """Work out what loading `offers` would change, and load nothing. Undated offers count as of `run_at`.
+
+    The `unseen` of an offer before its product's two newest observations is left to `settle_late_offers`.
+    """
     offers = offers.withColumn("collected_at", F.coalesce("collected_at", F.lit(run_at)))
     newest, catalogued = side_by_side(
         warehouse.spark,
@@ -67,7 +72,21 @@ def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_
     resolved = with_newest_times(resolve_product_ids(listings, warehouse.read(PRODUCTS), last_product_id), newest)
     if not one_per_listing:
         resolved = Lookup.of(resolved).join_to(offers, LISTING, "collected_at")
-    return Load(_settle_late_offers(warehouse, compare_with_newest(resolved)), highest["price_id"], last_product_id)
+    is_late = F.col("unseen").isNull()
+    late = F.struct(F.collect_set(F.when(is_late, utc_date("collected_at").cast("string"))), F.count_if(is_late))
+    compared, (days, count) = checkpointed_with(compare_with_newest(resolved), late)
+    return Load(compared, highest["price_id"], last_product_id, tuple(map(date.fromisoformat, days)), count)
+
+
+def settle_late_offers(warehouse: Warehouse, load: Load) -> Load:
+    """Look the offers whose `unseen` is still open up among the observations of their own days."""
+    if not load.late_offers:
+        return load
+    late = load.offers.where(F.col("unseen").isNull())
+    sought = Lookup(late.select(*OBSERVATION), size_in_bytes=16 * len(OBSERVATION) * load.late_offers)
+    stored = sought.thin_out(warehouse.read_days(PRICES, load.late_days), OBSERVATION)
+    settled = load.offers.dropna(subset="unseen").unionByName(checkpointed(compare_with_stored(late, stored)))
+    return replace(load, offers=settled, late_days=(), late_offers=0)
 
 
 def upsert_products(warehouse: Warehouse, load: Load, run_at: datetime) -> DataFrame:
@@ -81,14 +100,16 @@ def upsert_products(warehouse: Warehouse, load: Load, run_at: datetime) -> DataF
 def load_staging(warehouse: Warehouse, run_at: datetime) -> Load:
     """Load the staging table: every staged listing refreshes its product, and unseen prices are appended."""
     load = match_offers(warehouse, warehouse.read(STAGING), run_at)
-    upsert_products(warehouse, load, run_at)
-    return _append_observations(warehouse, load)
+    settled, _ = side_by_side(
+        warehouse.spark, lambda: settle_late_offers(warehouse, load), lambda: upsert_products(warehouse, load, run_at)
+    )
+    return _append_observations(warehouse, settled)
 
 
 def load_observations(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> Load:
     """Load accepted offers, one per listing and time, however old. Only the products of unseen ones are written."""
     prepared = checkpointed(prepare_for_load(warehouse, offers, run_at))
-    load = match_offers(warehouse, prepared, run_at, one_per_listing=False)
+    load = settle_late_offers(warehouse, match_offers(warehouse, prepared, run_at, one_per_listing=False))
     unseen = load.offers.where("unseen")
     warehouse.patch(PRODUCTS, merge_products(of_products_in(warehouse.read(PRODUCTS), unseen), unseen, run_at))
     warehouse.annotate(PRODUCTS, last_product_id=load.last_product_id)
@@ -109,18 +130,6 @@ def _append_observations(warehouse: Warehouse, load: Load) -> Load:
     return replace(load, appended=appended)
 
 
-def _settle_late_offers(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
-    """Compute the compared offers once, and look up those whose `unseen` is open on their own days."""
-    is_open = F.col("unseen").isNull()
-    days = F.collect_set(F.when(is_open, utc_date("collected_at").cast("string")))
-    compared, (days, count) = checkpointed_with(compared, F.struct(days, F.count_if(is_open)))
-    if not count:
-        return compared
-    late = Lookup(compared.where(is_open).select(*OBSERVATION), size_in_bytes=32 * count)
-    stored = late.thin_out(warehouse.read_days(PRICES, list(map(date.fromisoformat, days))), OBSERVATION)
-    return compared.where(~is_open).unionByName(checkpointed(compare_with_stored(compared.where(is_open), stored)))
-
-
 def _highest_product_id(warehouse: Warehouse) -> int:
     """The highest id of any product or history row. The history only needs searching after an import."""
     known = warehouse.facts(PRODUCTS).get("last_product_id")

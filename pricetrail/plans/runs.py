@@ -1,14 +1,15 @@
 """Whole runs, from incoming data to history and alerts. Start them from any scheduler."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.money import percent_change
 from pricetrail.functions.times import date_of
-from pricetrail.operators.movers import last_two_prices
 from pricetrail.plans.analytics import (
     PRICE_ALERTS,
     newest_prices_table,
@@ -16,7 +17,7 @@ from pricetrail.plans.analytics import (
     refresh_price_history,
     write_price_alerts,
 )
-from pricetrail.plans.ingest import ingest_all_sources, land_offers
+from pricetrail.plans.ingest import ingest_all_sources, log_batches, write_batches
 from pricetrail.plans.load import load_staging
 from pricetrail.plans.rates import ingest_rates
 from pricetrail.plans.staging import FILE_ORDER, STAGING, NoRecordsError, stage_records
@@ -37,14 +38,18 @@ def run_end_to_end(warehouse: Warehouse, offers: DataFrame, responses: DataFrame
 
     Returns the row count of each stage. Repeating a run adds no product or observation.
     """
-    landing, rates, _ = side_by_side(
+    documents, rates, _ = side_by_side(
         warehouse.spark,
-        lambda: land_offers(warehouse, offers, run_at),
+        lambda: write_batches(warehouse, offers, run_at),
         lambda: ingest_rates(warehouse, responses),
         lambda: refresh_newest_prices(warehouse),
     )
-    logger.info("Landed %d batches", landing.batches)
-    return {"batches": landing.batches, "rates": rates.rows} | process_landing(warehouse, landing.documents, run_at)
+    batches, counts = side_by_side(
+        warehouse.spark,
+        lambda: log_batches(warehouse, documents, run_at),
+        lambda: process_landing(warehouse, documents, run_at),
+    )
+    return {"batches": batches, "rates": rates.rows} | counts
 
 
 def run_from_sources(
@@ -91,30 +96,36 @@ def process_batch_files(warehouse: Warehouse, files: DataFrame, run_at: datetime
 
 def staged_listing_report(warehouse: Warehouse, day: date) -> DataFrame:
     """After a run, for each staged listing: its observations, mean on `day`, last move and alert."""
-    moves = last_two_prices(warehouse.read(newest_prices_table(warehouse)))
+    newest, place, price = warehouse.read(newest_prices_table(warehouse)), F.col("place"), F.col("price_rub")
+    last_two = {"price_latest": F.when(place == 1, price), "price_prev": F.when(place == 2, price)}
+    staged = warehouse.read(PRODUCTS).join(warehouse.read(STAGING), list(LISTING), "left_semi")
     figures = (
+        staged.select("product_id", *LISTING, "name"),
         warehouse.read(PRICES).groupBy("product_id").agg(F.count("*").alias("observations")),
         warehouse.read_days(PRICE_HISTORY, [day]).select("product_id", F.col("avg_price").alias("day_avg_price")),
-        moves.select("product_id", "price_latest", "price_prev", "change_pct"),
+        newest.withColumns(last_two).select("product_id", *last_two),
         warehouse.read(PRICE_ALERTS).select("product_id", F.lit(True).alias("alerted")),
     )
-    report = warehouse.read(PRODUCTS).select(*LISTING, "name", "product_id")
-    report = report.join(warehouse.read(STAGING), list(LISTING), "left_semi")
-    for figure in figures:
-        report = report.join(figure, "product_id", "left")
-    return report.drop("product_id").fillna({"alerted": False})
+    # Each figure fills its own columns, so one aggregate does the work of four joins.
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    report = rows.groupBy("product_id").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
+    change = percent_change(F.col("price_prev"), F.col("price_latest")).alias("change_pct")
+    return report.dropna(subset="external_id").select(*rows.columns[1:-1], change, "alerted").fillna({"alerted": False})
 
 
 def _process(
     warehouse: Warehouse, records: DataFrame, arrival: tuple[str, ...], run_at: datetime, retries: int
 ) -> dict[str, int]:
-    stages: Mapping[str, Callable[[], int]] = {
-        "staged": lambda: stage_records(warehouse, records, run_at, arrival),
-        "appended": lambda: load_staging(warehouse, run_at).appended,
-        "history_rows": lambda: refresh_price_history(warehouse, date_of(run_at)).rows,
-        "alerts": lambda: write_price_alerts(warehouse, refresh_newest_prices(warehouse), limit=None),
-    }
-    counts = {name: _with_retries(stage, retries) for name, stage in stages.items()}
+    def together(**stages: Callable[[], int]) -> dict[str, int]:
+        attempts = (partial(_with_retries, stage, retries) for stage in stages.values())
+        return dict(zip(stages, side_by_side(warehouse.spark, *attempts)))
+
+    counts = together(staged=lambda: stage_records(warehouse, records, run_at, arrival))
+    counts |= together(appended=lambda: load_staging(warehouse, run_at).appended)
+    counts |= together(
+        history_rows=lambda: refresh_price_history(warehouse, date_of(run_at)).rows,
+        alerts=lambda: write_price_alerts(warehouse, refresh_newest_prices(warehouse), limit=None),
+    )
     logger.info("Run of %s finished: %s", run_at.isoformat(), counts)
     return counts
 

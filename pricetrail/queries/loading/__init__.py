@@ -11,9 +11,10 @@ from pricetrail.functions.money import to_money
 from pricetrail.functions.text import normalize_name
 from pricetrail.operators.offers import accepted, check_offers, newest_offers
 from pricetrail.plans import load, maintenance, runs
+from pricetrail.plans.analytics import refresh_newest_prices
 from pricetrail.plans.staging import STAGING, stage_offers, stage_records
 from pricetrail.queries.defaults import NOW, TODAY, working_copy
-from pricetrail.session import checkpointed
+from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.raw_files import scan_batch_files
 from pricetrail.sources.warehouse import Warehouse, read_table, read_tables
 from pricetrail.tables import (
@@ -89,7 +90,8 @@ def raw_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and load the collected offers; per staged offer, its product afterwards and whether it was appended."""
     warehouse = working_copy(spark, data_dir)
-    stage_offers(warehouse, read_table(spark, data_dir, OFFERS), NOW)
+    collected = read_table(spark, data_dir, OFFERS)
+    side_by_side(spark, lambda: stage_offers(warehouse, collected, NOW), lambda: refresh_newest_prices(warehouse))
     offers = load.load_staging(warehouse, NOW).offers
     attributes = ("name", "category", "brand")
     loaded = offers.drop(*attributes).join(warehouse.read(PRODUCTS).select("product_id", *attributes), "product_id")
