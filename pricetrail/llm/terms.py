@@ -11,7 +11,7 @@ from pricetrail.llm.arrays import offsets_of, portions, run_starts, scrambled
 
 _TERM_BITS = 48
 _TERM_MASK = (1 << _TERM_BITS) - 1
-_PORTION_BYTES = 1 << 19
+_CHUNK_SIZE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
@@ -30,25 +30,38 @@ def count_terms(texts: pa.Array, min_length: int = 1) -> Iterator[TermCounts]:
 
     Terms shorter than `min_length` count only towards the totals.
     """
-    powers = inverses = np.zeros(0, np.uint64)
-    for portion in portions(texts, _PORTION_BYTES, max_rows=1 << (63 - _TERM_BITS)):
+    longest = min(_CHUNK_SIZE, texts.nbytes + len(texts))
+    powers, inverses = (np.full(longest + 1, base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
+    for portion in portions(texts, _CHUNK_SIZE, max_rows=1 << (63 - _TERM_BITS)):
         strings = [text.decode(errors="replace") + " " for text in portion.to_pylist()]
-        letters = _folded(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"))
-        starts, ends = np.flatnonzero(np.diff(letters != 0, prepend=False)).reshape(-1, 2).T
-        if len(powers) < len(letters):
-            powers, inverses = (np.full(len(letters), base, np.uint64).cumprod() for base in (_BASE, _INVERSE_BASE))
-        # A term's polynomial hash is the difference of two running sums, moved back to position 0.
-        sums = (letters * powers[: len(letters)]).cumsum()
-        polynomials = np.diff(sums[ends], prepend=np.uint64(0)) * inverses[starts]
-
-        totals = np.diff(np.searchsorted(starts, offsets_of(np.array([len(string) for string in strings]))))
-        keys = np.repeat(np.arange(len(totals)) << _TERM_BITS, totals) | scrambled(polynomials) & _TERM_MASK
-        keys = np.sort(keys[ends - starts >= min_length])
+        offsets = offsets_of(np.array([len(string) for string in strings]))
+        totals, found = np.zeros(len(strings), np.int64), []
+        for starts, lengths, hashes in _find_terms("".join(strings), powers, inverses):
+            per_row = np.diff(np.searchsorted(starts, offsets))
+            keys = np.repeat(np.arange(len(strings)) << _TERM_BITS, per_row) | hashes & _TERM_MASK
+            totals += per_row
+            found.append(keys[lengths >= min_length])
+        keys = np.sort(np.concatenate(found))
         firsts = run_starts(keys)
         occurrences = np.diff(firsts, append=len(keys))
         yield TermCounts(keys[firsts] >> _TERM_BITS, keys[firsts] & _TERM_MASK, occurrences, totals)
 
 
+def _find_terms(text: str, powers: np.ndarray, inverses: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The starts, lengths and hashes of the terms, a chunk at a time. A term longer than a chunk counts as several."""
+    at = 0
+    while chunk := text[at : at + _CHUNK_SIZE]:
+        letters = _folded(np.frombuffer(f"{chunk} ".encode("utf-32-le"), "<u4"))
+        starts, ends = np.flatnonzero(np.diff(letters != 0, prepend=False)).reshape(-1, 2).T
+        done = len(chunk)
+        if letters[done - 1] and starts[-1]:
+            done, starts, ends = starts[-1], starts[:-1], ends[:-1]
+        # A term's polynomial hash is the difference of two running sums, moved back to position 0.
+        sums = (letters * powers[: len(letters)]).cumsum()
+        yield at + starts, ends - starts, scrambled(np.diff(sums[ends], prepend=np.uint64(0)) * inverses[starts])
+        at += done
+
+
 def _folded(points: np.ndarray) -> np.ndarray:
     """The code points in lower case, with 0 for each that separates terms."""
     table = np.zeros(max(points.max() + 1, 128), np.uint32)

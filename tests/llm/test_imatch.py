@@ -39,6 +39,12 @@ def test_terms_are_counted_like_a_regular_expression_would():
     assert all(counted == ([1, 1], 2) for counted in found[5:])
 
 
+def test_a_text_has_the_same_terms_wherever_a_chunk_ends():
+    text = f"{prose(0, 90_000)} {'z' * 600_000} end"
+    alone, shifted = (next(count_terms(pa.array([before, text]).cast(pa.binary()))) for before in ("", "12345 67"))
+    assert alone.term.tolist() == shifted.term[shifted.row == 1].tolist() and alone.total[1] == shifted.total[1]
+
+
 def test_fingerprints_are_equal_exactly_when_the_terms_in_the_band_are(spark, lexicon, band):
     assert lexicon.table.table.count() == len(band)
     text = CORPUS[0][1]
