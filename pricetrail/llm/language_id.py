@@ -13,7 +13,7 @@ from pricetrail.llm.corpus import for_python, sample_excerpts, text_or_empty
 from pricetrail.llm.gru import PADDING, ByteGRU, train
 
 UNDETERMINED = "und"
-_WINDOWS_AT_ONCE = 1024
+_VALUES_PER_STEP = 16_384
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Training:
 
     max_examples: int = 8000
     excerpt_chars: int = 1000
-    hidden: int = 8
+    hidden: int = 16
     steps: int = 300
     batch_windows: int = 96
     window_bytes: int = 48
@@ -87,8 +87,9 @@ class LanguageIdentifier:
         counts = -(-np.diff(offsets) // self.window_bytes)
         rows = np.repeat(np.arange(len(counts)), counts)
         starts = offsets[rows] + self.window_bytes * ranges(np.zeros_like(counts), counts)
-        for first in range(0, len(rows), _WINDOWS_AT_ONCE):
-            some = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = _VALUES_PER_STEP // sum(self.network.outputs.shape[1:]) + 1
+        for first in range(0, len(rows), at_once):
+            some = slice(first, first + at_once)
             symbols = _windows(data, starts[some], offsets[rows[some] + 1], self.window_bytes)
             yield rows[some], symbols != PADDING, self.network.probabilities(symbols)
 
