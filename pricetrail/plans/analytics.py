@@ -14,7 +14,6 @@ from pricetrail.operators.current import RECENCY, latest_prices
 from pricetrail.operators.history import daily_history, price_trends
 from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts, rank_by_recency
 from pricetrail.plans.upsert import Upsert, upsert
-from pricetrail.session import saved
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_HISTORY, PRICES, PRODUCTS, Table
 
@@ -57,7 +56,7 @@ def backfill_price_history(warehouse: Warehouse) -> Upsert:
     """Rebuild the history of every observed day. Rows whose observations are gone stay as they are."""
     prices = warehouse.read(PRICES)
     days = [day for (day,) in prices.select(utc_date("collected_at")).distinct().collect()]
-    rebuilt = upsert(warehouse, PRICE_HISTORY, saved(daily_history(prices), "history"), days)
+    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(prices), days, keep=True)
     logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(days))
     return rebuilt
 

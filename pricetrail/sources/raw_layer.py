@@ -92,9 +92,10 @@ def _fallback_mark(rows: DataFrame) -> Column:
 
 
 def unpack_batches(documents: DataFrame) -> DataFrame:
-    """One row per record of `RawLayer.documents`, tagged with file, position and time."""
-    records = documents.select("raw_file", "collected_at", F.posexplode("records").alias("record_index", "record"))
-    return records.select("raw_file", "record_index", "collected_at", "record.*")
+    """One row per record of `RawLayer.documents`, tagged with its batch's location, its position and the time."""
+    records = documents.select("*", F.posexplode("records").alias("position", "record"))
+    index = (F.zeroifnull("first_record_index") + F.col("position")).alias("record_index")
+    return records.select("raw_file", index, "collected_at", "record.*")
 
 
 def is_landed_file() -> Column:
