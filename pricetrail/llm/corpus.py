@@ -80,12 +80,14 @@ def sample_excerpts(examples: DataFrame, max_rows: int, max_chars: int, seed: in
     """Draw UTF-8 excerpts of the `examples` (doc_id, text, label) to fit a model on, by label.
 
     Each of at most `max_rows` documents with a text gives `max_chars` characters from a random place.
+    Equal excerpts count once.
     """
     slack = F.greatest(F.length("text") - max_chars + 1, F.lit(1))
     start = (uniform("doc_id", seed=seed + 1) * slack).cast("int") + 1
     excerpt = F.substring("text", start, max_chars).cast("binary").alias("excerpt")
     excerpts = examples.where(F.col("text") != "").select("label", "doc_id", excerpt)
     sample: dict[object, list[bytes]] = {}
-    for row in draw_per_label(excerpts, max_rows, seed).collect():
-        sample.setdefault(row.label, []).append(bytes(row.excerpt))
+    drawn = draw_per_label(excerpts, max_rows, seed).collect()
+    for label, text in dict.fromkeys((row.label, bytes(row.excerpt)) for row in drawn):
+        sample.setdefault(label, []).append(text)
     return sample
