@@ -42,11 +42,6 @@ def money_per_item(total: Column, items: Column) -> Column:
     return F.try_divide(total, items).cast(MONEY)
 
 
-def mean_money(amount: Column | str) -> Column:
-    """Aggregate: the mean of the non-null amounts. Spark's `avg` would round twice."""
-    return money_per_item(F.sum(amount), F.count(amount))
-
-
 def percent_change(old: Column, new: Column) -> Column:
     """The change from `old` to `new` in percent, to two places; null if `old` is zero."""
     return F.try_divide((new - old) * 100, old).cast(PERCENT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.json_text import json_object
 from pricetrail.functions.money import to_money
 from pricetrail.operators.grouping import fresh_id, keep_last
-from pricetrail.operators.joins import merge_rows
+from pricetrail.operators.joins import Lookup, merge_rows
 from pricetrail.tables import LISTING, OBSERVATION
 
 
@@ -26,8 +26,9 @@ def resolve_product_ids(listings: DataFrame, products: DataFrame, last_product_i
 
 
 def of_products_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The `rows` whose product also occurs in `others`."""
-    return rows.join(others.select("product_id").distinct(), "product_id", "left_semi")
+    """The `rows` whose product also occurs in `others`. If those products are few, `rows` are not shuffled."""
+    wanted = Lookup.of(others.select("product_id").distinct())
+    return rows.join(F.broadcast(wanted.table) if wanted.is_small else wanted.table, "product_id", "left_semi")
 
 
 def with_newest_times(listings: DataFrame, newest: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pricetrail.session import checkpointed, checkpointed_with, shuffle_partitions
+from pricetrail.session import checkpointed_with, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _NEVER_BUSY_ROWS = 100

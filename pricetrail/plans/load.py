@@ -68,10 +68,14 @@ def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_
     # A new product must not inherit the rows of one that no longer exists.
     last_product_id = max(catalogued, highest["product_id"])
 
-    listings = offers if one_per_listing else offers.select(*LISTING).distinct()
-    resolved = with_newest_times(resolve_product_ids(listings, warehouse.read(PRODUCTS), last_product_id), newest)
-    if not one_per_listing:
-        resolved = Lookup.of(resolved).join_to(offers, LISTING, "collected_at")
+    products = warehouse.read(PRODUCTS)
+    if one_per_listing:
+        resolved = with_newest_times(resolve_product_ids(offers, products, last_product_id), newest)
+    else:
+        listings = Lookup.of(offers.select(*LISTING).distinct())
+        ids = checkpointed(resolve_product_ids(listings.table, listings.thin_out(products, LISTING), last_product_id))
+        per_listing = Lookup.of(with_newest_times(ids, of_products_in(newest, ids)))
+        resolved = per_listing.join_to(offers, LISTING, "collected_at")
     is_late = F.col("unseen").isNull()
     late = F.struct(F.collect_set(F.when(is_late, utc_date("collected_at").cast("string"))), F.count_if(is_late))
     compared, (days, count) = checkpointed_with(compare_with_newest(resolved), late)
