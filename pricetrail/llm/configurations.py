@@ -14,7 +14,6 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-_NEARLY_WHOLE = 0.05
 _NEGLIGIBLE = 1e-3
 
 
@@ -28,17 +27,18 @@ class Relaxation(NamedTuple):
 def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
     """How many sequences of each configuration offer exactly one slot to each piece.
 
-    The amounts of the linear program are rounded down, fullest configurations first, as far as
-    there are pieces. Those left over go in by best fit.
+    The amounts of the linear program are rounded down, and then up in order of their fractions, as
+    far as there are pieces for that. The few pieces left over go in by best fit.
     """
     left, plan = counts.tolist(), Counter()
     amounts = solve_relaxation(counts).amounts
-    for lengths in sorted(amounts, key=lambda lengths: (sum(lengths), lengths), reverse=True):
-        available = min(left[length] // need for length, need in Counter(lengths).items())
-        if whole := min(int(amounts[lengths] + _NEARLY_WHOLE), available):
-            plan[lengths] = whole
+    rounded_down = [(lengths, int(amounts[lengths])) for lengths in sorted(amounts, key=sum, reverse=True)]
+    rounded_up = [(lengths, 1) for lengths in sorted(amounts, key=lambda lengths: -(amounts[lengths] % 1))]
+    for lengths, wanted in rounded_down + rounded_up:
+        if copies := min(wanted, *(left[length] // need for length, need in Counter(lengths).items())):
+            plan[lengths] += copies
             for length in lengths:
-                left[length] -= whole
+                left[length] -= copies
     return best_fit(left, plan)
 
 
