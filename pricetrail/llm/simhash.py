@@ -73,9 +73,9 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges (a, b) that connect the `count` distinct values of `fingerprint` as all their links would.
 
-    A crowded shard is split into parts of about `tree_size`, each of which probes its own tree and
-    those before it. The trees are broadcast if they fit in `broadcast_bytes`, and otherwise each is
-    shuffled to the parts that probe it.
+    A shard is one tree, which its members probe where it lies. A crowded shard is split into parts
+    of about `tree_size`, and each part also probes the trees before its own. Those trees are broadcast
+    if together they fit in `broadcast_bytes`, and are otherwise shuffled to the parts that probe them.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be between 0 and 63")
@@ -86,17 +86,22 @@ def link_fingerprints(
     members = fingerprints.select("fingerprint", F.explode(shards).alias("shard"))
 
     crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-    dealt = Lookup.of(crowded).join_to(members, ["shard"], "fingerprint", "left").select("shard", part, "fingerprint")
-    parts = dealt.groupBy("shard", "part").agg(F.collect_list("fingerprint").alias("members"))
+    dealt = Lookup.of(crowded).join_to(members, ["shard"], "fingerprint", "left").fillna({"parts": 1})
+    part = F.pmod(F.xxhash64("fingerprint"), "parts").alias("part")
+    parts = dealt.groupBy("shard", "parts", part).agg(F.collect_list("fingerprint").alias("members"))
     build = F.arrow_udf(_build_trees, "nodes array<long>, edges array<int>")
-    trees = saved(parts.select("shard", "part", build("members").alias("tree")), "bk-trees")
-
-    earlier_parts = F.explode(F.sequence(F.lit(0).cast("long"), "part"))
-    probes = trees.select("shard", earlier_parts.alias("part"), F.col("tree.nodes").alias("probes"))
-    fits = count * len(masks) * BYTES_PER_NODE <= broadcast_bytes
-    visits = probes.repartition("shard", "part").join(F.broadcast(trees) if fits else trees, ["shard", "part"])
-    return visits.select("probes", "tree.*").mapInArrow(lambda batches: _probe(batches, max_distance), "a long, b long")
+    trees = parts.withColumn("tree", build("members")).select("shard", "parts", "part", "tree.*")
+    is_visited = F.col("part") < F.col("parts") - 1
+    trees, visited_nodes = saved_with(trees, "bk-trees", F.sum(F.when(is_visited, F.size("nodes"))))
+
+    visited = trees.where(is_visited)
+    if (visited_nodes or 0) * BYTES_PER_NODE <= broadcast_bytes:
+        visited = F.broadcast(visited)
+    probes, earlier_part = F.col("nodes").alias("probes"), F.explode(F.sequence(F.lit(0), F.col("part") - 1))
+    visitors = trees.where("part > 0").select("shard", earlier_part.alias("part"), probes)
+    visits = visitors.join(visited, ["shard", "part"])
+    searches = trees.select(probes, "nodes", "edges").union(visits.select("probes", "nodes", "edges"))
+    return for_python(searches).mapInArrow(lambda batches: _probe(batches, max_distance), "a long, b long")
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int, tree_size: int) -> DataFrame:
