@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.configurations import Configuration, plan_sequences
+from pricetrail.llm.corpus import uniform
 from pricetrail.session import saved, shuffle_partitions
 
 _GROUPS_PER_PARTITION = 8
@@ -29,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length")
     rows = pieces.drop("sequence_id", "offset")
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    rows = saved(rows.select(F.struct("*").alias("row"), length, F.xxhash64(*hashable).alias("lot")), "pieces")
+    rows = saved(rows.select(F.struct("*").alias("row"), length, uniform(*hashable, seed=0).alias("lot")), "pieces")
 
     counts = np.zeros(capacity + 1, np.int64)
     for size, count in rows.groupBy("length").count().collect():
@@ -63,14 +64,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _with_slot_numbers(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Number the rows of each length from 0.
+    """Number the rows of each length from 0, in order of their `lot`.
 
-    A frequent length is dealt into groups that count on from one another. The broadcast has a row
+    A frequent length is cut into groups that count on from one another. The broadcast has a row
     per group, of which there are at most one per length and a few per partition.
     """
     group_rows = counts.sum() // (_GROUPS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
     groups_by_length = F.from_json(F.lit(str((counts // group_rows + 1).tolist())), "array<long>")
-    dealt = rows.withColumn("group", F.pmod("lot", groups_by_length[F.col("length").cast("int")]))
+    dealt = rows.withColumn("group", F.floor(F.col("lot") * groups_by_length[F.col("length").cast("int")]))
     size = F.count("*")
     before = F.sum(size).over(Window.partitionBy("length").orderBy("group")) - size
     groups = dealt.groupBy("length", "group").agg(before.alias("before"))
