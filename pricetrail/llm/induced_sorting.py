@@ -8,6 +8,8 @@ import numpy as np
 from pricetrail.llm.arrays import words_at_every_byte
 
 _EMPTY = -1
+_SMALL_BLOCK = 96
+_WORDS_AT_ONCE = 1 << 15
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -24,21 +26,23 @@ def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     Only the other positions are compared, eight bytes at a time.
     """
     size = len(data)
-    neighbour = np.full(size, size, np.int32)
-    neighbour[suffixes[1:]] = suffixes[:-1]
+    neighbour = np.full(size, size)
+    neighbour.put(suffixes[1:], suffixes[:-1])
     follows = np.zeros(size, bool)
-    follows[1:] = (neighbour[1:] == neighbour[:-1] + 1) & (data[:-1] == data[neighbour[1:] - 1])
+    follows[1:] = (neighbour[1:] == neighbour[:-1] + 1) & (data[:-1] == data.take(neighbour[1:] - 1))
 
-    words, match_end = words_at_every_byte(data), np.zeros(size, np.int32)
-    here = np.flatnonzero(~follows).astype(np.int32)
+    words, match_end = words_at_every_byte(data).copy(), np.zeros(size, np.int32)
+    here = np.flatnonzero(~follows)
     there, matched = neighbour[here], 0
     while len(here):
-        differing = words[here + matched] ^ words[there + matched]
-        equal_bytes = (np.bitwise_count(~differing & (differing - 1)) >> 3).astype(np.int32)
-        room = size - np.maximum(here, there)
-        match_end[here] = here + np.minimum(matched + equal_bytes, room)
-        matched += 8
-        going_on = np.flatnonzero((differing == 0) & (room > matched))
+        # The fewer pairs still match, the further each is compared at a time.
+        offsets = matched + 8 * np.arange(min(_WORDS_AT_ONCE // len(here), matched) + 1)[:, None]
+        differing = words.take(here + offsets, mode="clip") ^ words.take(there + offsets, mode="clip")
+        first_difference = offsets + (np.bitwise_count(~differing & (differing - 1)) >> 3)
+        matched += 8 * len(offsets)
+        common = np.minimum(np.where(differing, first_difference, matched).min(axis=0), size - np.maximum(here, there))
+        match_end[here] = here + common
+        going_on = np.flatnonzero(common == matched)
         here, there = here[going_on], there[going_on]
     return np.maximum.accumulate(match_end) - np.arange(size, dtype=np.int32)
 
@@ -118,15 +122,21 @@ class _Buckets:
 def _scan(order: np.ndarray, free_slot: np.ndarray, bucket_before: np.ndarray) -> None:
     """Walk along `order`, putting each suffix's predecessor into the next free slot of its bucket.
 
-    All slots up to the next empty one are final, so they are handled as one block.
+    All slots up to the next empty one are final, so they are handled as one block. Where those
+    are few, as within a run of one symbol, going slot by slot is faster.
     """
     at, reach = 0, 256
     counting = np.arange(1 << 15)
+    views = [memoryview(array) for array in (order, free_slot, bucket_before)]
     while at < len(order):
         block = order[at : at + reach].astype(np.intp)
         lowest = block.argmin()
         if block[lowest] == _EMPTY:
             block = block[:lowest]
+        if len(block) < _SMALL_BLOCK:
+            _scan_slots(*views, slice(at, at + _SMALL_BLOCK))
+            at, reach = at + _SMALL_BLOCK, 256
+            continue
         at, reach = at + len(block), min(2 * len(block) + 256, len(counting))
         buckets = bucket_before.take(block)
         inducing = (buckets != _EMPTY).nonzero()[0]
@@ -140,6 +150,13 @@ def _scan(order: np.ndarray, free_slot: np.ndarray, bucket_before: np.ndarray) -
         np.add.at(free_slot, buckets, 1)
 
 
+def _scan_slots(order: memoryview, free_slot: memoryview, bucket_before: memoryview, slots: slice) -> None:
+    for suffix in order[slots]:
+        if (bucket := bucket_before[suffix]) != _EMPTY:
+            order[free_slot[bucket]] = suffix - 1
+            free_slot[bucket] += 1
+
+
 def _radix_order(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     """The stable order of `symbols` in linear time; numpy sorts 16-bit keys by radix."""
     order = symbols.astype(np.uint8 if alphabet <= 1 << 8 else np.uint16).argsort(kind="stable")
