@@ -40,9 +40,9 @@ _PIECES = pa.schema(
     {"shard": _LONG, **_KEY, "starts": pa.list_(_LONG), "size": _LONG, "body": pa.binary(), "common": pa.bool_()}
 )
 _RESULT = pa.schema({"doc_id": _LONG, "n_bytes": _LONG, "spans": pa.list_(pa.struct(_SPAN)), "kept": pa.binary()})
-_ANCHORS = "block long, anchor array<long>, home array<long>, runs array<long>"
+_ANCHORS = "block long, bucket long, anchor array<int>, home array<long>, runs array<long>"
 _BYTES_PER_ROW = 64
-_BLOCKS_PER_BUCKET = 3
+_BLOCKS_PER_BUCKET = 4
 _SPANS_PER_BATCH = 50_000
 
 
@@ -56,7 +56,7 @@ class Sharding:
     """
 
     block_bytes: int = 4 << 20
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 19
     common_runs: int = 100
     split_runs: int = 50_000
 
@@ -96,13 +96,11 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, sharding: S
         return rows.withColumn("block", block).groupBy("block")
 
     reported = by_block(texts).applyInArrow(
-        lambda rows: _report_anchors(rows, min_bytes, n_buckets), f"bucket long, {_ANCHORS}, shared array<boolean>"
+        lambda rows: _report_anchors(rows, min_bytes, n_buckets), f"{_ANCHORS}, shared array<boolean>"
     )
     shared = reported.groupBy("bucket").applyInArrow(_shared_anchors, _ANCHORS)
-    pieces = (
-        by_block(texts)
-        .cogroup(shared.groupBy("block"))
-        .applyInArrow(lambda rows, anchors: _cut_pieces(rows, anchors, min_bytes, sharding), from_arrow_schema(_PIECES))
+    pieces = by_block(texts).cogroup(shared.groupBy("block")).applyInArrow(
+        lambda rows, anchors: _cut_pieces(rows, anchors, min_bytes, n_buckets, sharding), from_arrow_schema(_PIECES)
     )
     spans = (
         pieces.repartition("shard")
@@ -113,29 +111,36 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, sharding: S
     return result.withColumn("text", F.udf(_whole_characters, "string", useArrow=True)("kept", "spans"))
 
 
+def _runs_of(block: pa.Table, window: int, n_buckets: int) -> Runs:
+    """A block's runs, with each anchor cut down to its bucket and 32 bits below, which is all that is shuffled."""
+    runs = anchor_runs(*flat_bytes(block["body"]), window)
+    return runs._replace(anchor=runs.anchor % (n_buckets << 32))
+
+
 def _report_anchors(block: pa.Table, window: int, n_buckets: int) -> pa.Table:
     """The distinct anchors of a block, as one row of arrays per bucket.
 
     An anchor's `home` is the lowest hash of the stretches of documents in which it occurs.
     """
-    runs = anchor_runs(*flat_bytes(block["body"]), window)
+    runs = _runs_of(block, window, n_buckets)
     homes = scrambled(block["doc_digest"].to_numpy()[runs.row] + runs.start // STRETCH_BYTES)
     order = runs.anchor.argsort()
     firsts, rows = run_starts(runs.anchor[order]), runs.row[order]
+    anchors = runs.anchor[order[firsts]]
     columns = {
-        "anchor": runs.anchor[order[firsts]],
+        "anchor": anchors.astype(np.int32),
         "home": np.minimum.reduceat(homes[order], firsts),
         "runs": np.diff(firsts, append=len(order)),
         "shared": np.minimum.reduceat(rows, firsts) != np.maximum.reduceat(rows, firsts),
     }
-    report = _gather("bucket", columns["anchor"] % n_buckets, order[firsts], columns)
+    report = _gather("bucket", anchors >> 32, order[firsts], columns)
     return report.append_column("block", pa.repeat(block["block"][0], len(report)))
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
     """Tell each block which of its anchors occur in several documents, with their homes and counts in the corpus."""
     anchors, homes, runs, shared = (_elements(bucket, name) for name in ("anchor", "home", "runs", "shared"))
-    blocks = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["anchor"]).to_numpy())
+    blocks = _per_anchor(bucket, "block")
     order = anchors.argsort()
     firsts = run_starts(anchors[order])
     reports = np.diff(firsts, append=len(order))
@@ -147,7 +152,8 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
         "home": np.repeat(np.minimum.reduceat(homes[order], firsts), reports),
         "runs": np.repeat(np.add.reduceat(runs[order], firsts), reports),
     }
-    return _gather("block", blocks[order], order, columns)
+    reply = _gather("block", blocks[order], order, columns)
+    return reply.append_column("bucket", pa.repeat(bucket["bucket"][0], len(reply)))
 
 
 def _gather(name: str, keys: np.ndarray, places: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
@@ -163,6 +169,10 @@ def _elements(table: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(table[column]).to_numpy()
 
 
+def _per_anchor(table: pa.Table, column: str) -> np.ndarray:
+    return np.repeat(table[column].to_numpy(), pc.list_value_length(table["anchor"]).to_numpy())
+
+
 def _tuples(table: pa.Table | pa.RecordBatch, columns: Iterable[str]) -> Iterator[tuple]:
     return zip(*(table[name].to_pylist() for name in columns))
 
@@ -172,14 +182,15 @@ def _table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table(columns, schema=schema) if columns else schema.empty_table()
 
 
-def _cut_pieces(block: pa.Table, shared: pa.Table, window: int, sharding: Sharding) -> pa.Table:
+def _cut_pieces(block: pa.Table, shared: pa.Table, window: int, n_buckets: int, sharding: Sharding) -> pa.Table:
     """Cut the windows with a `shared` anchor out of a block's documents and address them to their shards."""
     if not len(shared):
         return _PIECES.empty_table()
     block = block.sort_by("doc_order")
     keys, bodies = list(_tuples(block, DOCUMENT_KEY)), block["body"].to_pylist()
-    runs = anchor_runs(*flat_bytes(block["body"]), window)
-    known = pc.index_in(runs.anchor, pa.array(_elements(shared, "anchor"))).fill_null(-1).to_numpy()
+    runs = _runs_of(block, window, n_buckets)
+    anchors = _per_anchor(shared, "bucket") << 32 | _elements(shared, "anchor").view(np.uint32)
+    known = pc.index_in(runs.anchor, pa.array(anchors)).fill_null(-1).to_numpy()
     runs, known = runs.pick(known >= 0), known[known >= 0]
     homes, counts = _elements(shared, "home")[known], _elements(shared, "runs")[known]
 
