@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.llm.warc_records import fields_text, parse_fields, warc_record, write_records
+from pricetrail.llm.warc_records import fields_text, warc_record, write_records
 from pricetrail.operators.joins import Lookup
 from pricetrail.session import saved, saved_with
 
 _ANSWERS = ["response", "revisit", "resource"]
 _COMPANIONS = ["request", "metadata"]
 _PAYLOAD = ["payload", "payload_bytes", "payload_digest"]
+# A nested record starts with these fields, so that records sort in file order.
+_ORIGIN = ["file", "record_no", "record_id", "url", "fetched_at"]
 # The profile that the WARC standard defines for a revisit with an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -52,19 +54,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     those without an id, and error rows take no part.
     """
     relevant = records.where(F.col("type").isin(*_ANSWERS, *_COMPANIONS) & F.col("record_id").isNotNull())
-    records = saved(relevant.select("record_id", "concurrent_to", _nested_record().alias("record")), "warc-records")
+    nested = F.struct(*_ORIGIN, "type", "refers_to", "http_line", "fields", *_PAYLOAD)
+    records = saved(relevant.select("record_id", "concurrent_to", nested.alias("record")), "warc-records")
     unique = records.groupBy("record_id").agg(F.min("record").alias("record"))
-    members = unique.join(_capture_ids(records), "record_id", "left")
+    members = unique.join(_capture_ids(records), "record_id", "left").select("capture_id", "record.*")
 
-    def all_of(kind: str, *fields: str) -> Column:
-        record = F.struct(*(F.col("record")[name].alias(name) for name in ("file", "record_no", "record_id", *fields)))
-        return F.sort_array(F.collect_list(F.when(F.col("record.type") == kind, record)))
-
-    answer = F.when(F.col("record.type").isin(_ANSWERS), F.col("record").dropFields("method", "fields"))
+    kind, headers = F.col("type"), F.col("fields").alias("headers")
+    status = F.regexp_extract("http_line", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status")
+    answer = F.struct(*_ORIGIN, "type", "refers_to", status, headers, *_PAYLOAD)
+    request = F.struct(*_ORIGIN, F.substring_index("http_line", " ", 1).alias("method"), headers, "payload")
+    metadata = F.struct(*_ORIGIN, "fields", "payload")
     captures = members.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
-        F.min(answer).alias("response"),
-        all_of("request", "url", "fetched_at", "method", "headers", "payload").alias("requests"),
-        all_of("metadata", "url", "fetched_at", "fields", "payload").alias("metadata"),
+        F.min(F.when(kind.isin(_ANSWERS), answer)).alias("response"),
+        F.sort_array(F.collect_list(F.when(kind == "request", request))).alias("requests"),
+        F.sort_array(F.collect_list(F.when(kind == "metadata", metadata))).alias("metadata"),
     )
     sources = [F.col("response"), F.get("requests", 0), F.get("metadata", 0)]
     url, fetched_at = (F.coalesce(*(source[name] for source in sources)).alias(name) for name in ("url", "fetched_at"))
@@ -140,25 +143,6 @@ def _records_of_capture() -> list[Column]:
     ]
 
 
-def _nested_record() -> Column:
-    """A record as one value, which sorts in file order."""
-    http_head, kind = F.col("http_head"), F.col("type")
-    return F.struct(
-        "file",
-        "record_no",
-        "record_id",
-        "type",
-        "url",
-        "fetched_at",
-        "refers_to",
-        F.when(kind == "request", F.substring_index(http_head, " ", 1)).alias("method"),
-        F.regexp_extract(http_head, r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        parse_fields(http_head).alias("headers"),
-        F.when(kind == "metadata", parse_fields(F.make_valid_utf8(F.col("payload").cast("string")))).alias("fields"),
-        *_PAYLOAD,
-    )
-
-
 def _capture_ids(records: DataFrame) -> DataFrame:
     """The `capture_id` of each request and metadata record that leads to an answer, found one link at a time.
 

@@ -23,24 +23,31 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pricetrail.llm.corpus import for_python
 from pricetrail.sources.files import arrow_location, list_names, qualified
 
-_RAW_RECORDS = pa.schema(
+_RECORDS = pa.schema(
     {
         "file": pa.string(),
         "record_no": pa.int64(),
-        "head": pa.string(),
-        "http_head": pa.string(),
+        "type": pa.string(),
+        "record_id": pa.string(),
+        "concurrent_to": pa.list_(pa.string()),
+        "refers_to": pa.string(),
+        "url": pa.string(),
+        "fetched_at": pa.string(),
+        "http_line": pa.string(),
+        "fields": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "error": pa.string(),
     }
 )
-_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
-_IS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
+_FIELD = re.compile(r"^([^\s:]+):[ \t]*((?:.*\S)?)", re.MULTILINE | re.ASCII)
+_FOLD = re.compile(r"\r?\n[ \t]+")
 _BLANK_LINES = (b"\r\n", b"\n")
 _GZIP_MAGIC = b"\x1f\x8b"
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_BATCH_ROWS = 4096
 
 
 def warc_record(headers: dict[str, Column], block: Column) -> Column:
@@ -56,12 +63,6 @@ def fields_text(fields: Column) -> Column:
     return F.array_join(F.transform(F.map_entries(fields), lambda entry: _field(entry["key"], entry["value"])), "")
 
 
-def parse_fields(text: Column) -> Column:
-    """The (name, value) of each `name: value` line of a text, in order. Names may repeat."""
-    names, values = (F.regexp_extract_all(text, F.lit(r"(?md)^([^\s:]+):[ \t]*([^\r\n]*)"), group) for group in (1, 2))
-    return F.arrays_zip(names, values).cast("array<struct<name: string, value: string>>")
-
-
 def write_records(records: DataFrame, folder: str, level: int = 3) -> int:
     """Write the binary column `record` to one .warc.gz file per partition, each record as its own gzip member.
 
@@ -95,9 +96,10 @@ def write_records(records: DataFrame, folder: str, level: int = 3) -> int:
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """One row per record of the .warc and .warc.gz files below `folder`, each of which is streamed by one task.
 
-    The payload is what follows the HTTP headers, as it was sent, or else the whole block. Its size and
-    SHA-1 are measured, not taken on trust. Without `payloads`, only those two are kept of HTTP
-    payloads. A damaged file gives its records up to the damage, and then one row with an `error`.
+    `http_line` is the request or status line, and `fields` are the HTTP headers or the entries of a
+    warc-fields block. The payload is what follows the HTTP headers, as it was sent, or else the whole
+    block. Its size and SHA-1 are measured, not taken on trust; without `payloads` only they are kept.
+    A damaged file gives its records up to the damage, and then one row with an `error`.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
 
@@ -106,28 +108,14 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
         uris = (uri for batch in batches for uri in batch["file"].to_pylist())
         for row in chain.from_iterable(_read_file(uri, payloads) for uri in uris):
             rows.append(row)
-            size += len(row.get("head", "")) + len(row.get("payload") or "")
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _RAW_RECORDS)
+            size += len(row.get("payload") or b"")
+            if size >= _BATCH_BYTES or len(rows) == _BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                 rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RAW_RECORDS)
-
-    raw = files.select(F.col("_metadata.file_path").alias("file")).mapInArrow(read, from_arrow_schema(_RAW_RECORDS))
-    return raw.withColumn("head", F.regexp_replace("head", r"\r?\n[ \t]+", " ")).select(
-        "file",
-        "record_no",
-        F.lower(_header("WARC-Type")).alias("type"),
-        _header("WARC-Record-ID").alias("record_id"),
-        _headers("WARC-Concurrent-To").alias("concurrent_to"),
-        _header("WARC-Refers-To").alias("refers_to"),
-        F.regexp_replace(_header("WARC-Target-URI"), r"\A<(.*)>\z", "$1").alias("url"),
-        _header("WARC-Date").try_cast("timestamp").alias("fetched_at"),
-        "http_head",
-        "payload",
-        "payload_bytes",
-        "payload_digest",
-        "error",
-    )
+        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+
+    records = files.select(F.col("_metadata.file_path").alias("file")).mapInArrow(read, from_arrow_schema(_RECORDS))
+    return records.withColumn("fetched_at", F.col("fetched_at").try_cast("timestamp"))
 
 
 def _field(name: Column, value: Column) -> Column:
@@ -135,14 +123,6 @@ def _field(name: Column, value: Column) -> Column:
     return F.concat(F.replace(F.replace(line, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")), F.lit("\r\n"))
 
 
-def _headers(name: str) -> Column:
-    return F.regexp_extract_all("head", F.lit(rf"\n(?i:{name}):[ \t]*([^\r\n]*[^\s])"), 1)
-
-
-def _header(name: str) -> Column:
-    return F.get(_headers(name), 0)
-
-
 def _read_file(uri: str, payloads: bool) -> Iterator[dict]:
     file_system, path = arrow_location(uri)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None), _CHUNK_BYTES) as file:
@@ -161,29 +141,47 @@ def _read_record(stream: BinaryIO, payloads: bool) -> dict | None:
         pass
     if not version:
         return None
-    head = version + _read_headers(stream, _CHUNK_BYTES)
-    length = _LENGTH.search(head)
-    if not (version.startswith(b"WARC/") and length):
+    listed = [(name.lower(), value) for name, value in _parse_fields(_read_headers(stream, _CHUNK_BYTES))]
+    header = dict(reversed(listed))
+    if not (version.startswith(b"WARC/") and header.get("content-length", "").isdecimal()):
         raise ValueError("Expected a WARC header with a Content-Length")
-    is_http = _IS_HTTP.search(head)
-    http_head = _read_headers(stream, min(int(length[1]), _CHUNK_BYTES)) if is_http else b""
+    length, content = int(header["content-length"]), header.get("content-type", "").lower()
+    has_fields = content.startswith("application/warc-fields")
+    http_head = _read_headers(stream, min(length, _CHUNK_BYTES)) if content.startswith("application/http") else b""
+    payload, digest = _read_payload(stream, length - len(http_head), keep=payloads or has_fields)
+    http_line, _, http_headers = http_head.partition(b"\n")
+    return {
+        "type": header.get("warc-type", "").lower(),
+        "record_id": header.get("warc-record-id"),
+        "concurrent_to": [value for name, value in listed if name == "warc-concurrent-to"],
+        "refers_to": header.get("warc-refers-to"),
+        "url": url[1:-1] if (url := header.get("warc-target-uri")) and url[0] + url[-1] == "<>" else url,
+        "fetched_at": header.get("warc-date"),
+        "http_line": http_line.strip().decode(errors="replace") or None,
+        "fields": _parse_fields(payload if has_fields else http_headers),
+        "payload": payload if payloads else None,
+        "payload_bytes": length - len(http_head),
+        "payload_digest": digest,
+    }
+
+
+def _parse_fields(block: bytes) -> list[tuple[str, str]]:
+    """The name and value of each `name: value` line, in order. Names may repeat, and an indented line continues one."""
+    text = block.decode(errors="replace")
+    return _FIELD.findall(_FOLD.sub(" ", text) if "\n " in text or "\n\t" in text else text)
 
-    size = missing = int(length[1]) - len(http_head)
-    digest, chunks, keep = hashlib.sha1(), [], payloads or not is_http
-    while missing:
-        if not (chunk := stream.read(min(missing, _CHUNK_BYTES))):
+
+def _read_payload(stream: BinaryIO, size: int, keep: bool) -> tuple[bytes, str]:
+    """The next `size` bytes, if they are to be kept, and their SHA-1."""
+    digest, chunks = hashlib.sha1(), []
+    while size:
+        if not (chunk := stream.read(min(size, _CHUNK_BYTES))):
             raise EOFError("The file ends within a record")
         digest.update(chunk)
-        missing -= len(chunk)
+        size -= len(chunk)
         if keep:
             chunks.append(chunk)
-    return {
-        "head": head.decode(errors="replace"),
-        "http_head": http_head.decode(errors="replace") if is_http else None,
-        "payload": b"".join(chunks) if keep else None,
-        "payload_bytes": size,
-        "payload_digest": digest.hexdigest(),
-    }
+    return b"".join(chunks), digest.hexdigest()
 
 
 def _read_headers(stream: BinaryIO, limit: int) -> bytes:
