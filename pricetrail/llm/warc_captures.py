@@ -23,8 +23,7 @@ def write_captures(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     the response and the others revisit it. The metadata holds the field `page-id`.
 
     A null html is empty, a null url is about:blank, a null time is the epoch, and a null id is the
-    smallest. Record ids are derived from the row, so repeated rows are copies of one capture.
-    Returns the number of records.
+    smallest. A repeated row is a capture of its own. Returns the number of records.
     """
     fetched = F.to_utc_timestamp(F.coalesce(F.col("fetched_at"), F.timestamp_seconds(F.lit(0))), F.current_timezone())
     rows = pages.select(
@@ -35,9 +34,14 @@ def write_captures(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     ).withColumn("digest", F.sha1("payload"))
     rows = rows.withColumn("capture", F.md5(F.concat_ws(" ", "digest", "date", "page_id", F.lit("at"), "url")))
 
-    large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
-    newest = F.max(F.struct("page_id", "capture", "url", "date"))
-    originals = large.agg(F.when(F.count("*") > 1, newest).alias("original")).dropna()
+    identity = F.struct("page_id", "capture", "url", "date").alias("identity")
+    counted = rows.groupBy("digest", F.length("payload").alias("size"), identity).count()
+    counted, most_copies = saved_with(counted, "page-digests", F.max("count"))
+    if (most_copies or 0) > 1:
+        rows = _with_copies_apart(rows, Lookup.of(counted.where(F.col("count") > 1).select("identity.capture")))
+
+    large = counted.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
+    originals = large.agg(F.when(F.sum("count") > 1, F.max("identity")).alias("original")).dropna()
     rows = Lookup.of(originals).join_to(rows, ["digest"], "capture", "left")
     return write_records(rows.select(F.explode(F.array(*_records_of_capture())).alias("record")), folder)
 
@@ -104,6 +108,16 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.get(named, 0)["value"]
 
 
+def _with_copies_apart(rows: DataFrame, repeated: Lookup) -> DataFrame:
+    """Equal rows have an equal `capture`. Of those that are `repeated`, let one keep it and rename the rest."""
+    copies = repeated.join_to(rows, ["capture"], "capture").withColumn("copy", F.monotonically_increasing_id())
+    copies = saved(copies, "repeated-pages")
+    firsts = Lookup.of(copies.groupBy("capture").agg(F.min("copy").alias("first")))
+    suffix = F.nullif("copy", "first")
+    renamed = firsts.join_to(copies, ["capture"], "copy").withColumn("capture", F.concat_ws("-", "capture", suffix))
+    return repeated.join_to(rows, ["capture"], "capture", "left_anti").unionByName(renamed.select(rows.columns))
+
+
 def _record_id(capture: Column, kind: str) -> Column:
     """A name-based UUID for one of a capture's records."""
     digits = F.md5(F.concat(capture, F.lit(kind)))
