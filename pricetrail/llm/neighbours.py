@@ -28,7 +28,7 @@ _SINGLE_PRECISION_ERROR = 1e-5
 
 
 def build_index(
-    vectors: DataFrame, degree: int = 16, beam: int = 100, shard_rows: int | None = None, seed: int = 0
+    vectors: DataFrame, degree: int = 20, beam: int = 48, shard_rows: int | None = None, seed: int = 0
 ) -> DataFrame:
     """Index every vector. Gives one row of flat arrays per shard of about `shard_rows`, which can be stored as a table.
 
