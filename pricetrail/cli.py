@@ -72,9 +72,13 @@ def close_shop(warehouse: Warehouse, options: argparse.Namespace) -> object:
 
 
 def stream(warehouse: Warehouse, options: argparse.Namespace) -> object:
-    """Feed a streaming job from what arrives in a data folder or a warehouse."""
+    """Feed a streaming job from what arrives in a data folder, a warehouse or a folder of batch files."""
     start, table = STREAMS[options.job]
-    query = start(warehouse, stream_table(warehouse.spark, options.data, table), options.every)
+    if table is tables.RAW_BATCHES and not has_table(warehouse.spark, options.data, table):
+        rows = read_batch_folder(warehouse.spark, options.data, streaming=True)
+    else:
+        rows = stream_table(warehouse.spark, options.data, table)
+    query = start(warehouse, rows, options.every)
     query.awaitTermination()
     return {"rows_read": sum(progress.numInputRows for progress in query.recentProgress)}
 

@@ -1,10 +1,14 @@
 """The command line, used the way an operator would."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from pricetrail.cli import main
 from pricetrail.queries.statements import sql_statement
+from pricetrail.tables import PRICES
+from tests.builders import record
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 
@@ -29,3 +33,10 @@ def test_an_unknown_query_lists_the_known_ones(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nonsense", "--data", "."])
     assert "price_change_leaders" in capsys.readouterr().err
+
+
+def test_the_load_stream_reads_a_folder_of_batch_files(spark, tmp_path, warehouse):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.json").write_text(json.dumps({"collected_at": "2024-03-01T00:00:00Z", "records": [record()]}))
+    main(["stream", "load", "--warehouse", warehouse.root, "--data", str(tmp_path / "raw")], spark)
+    assert [row.price_rub for row in warehouse.read(PRICES).collect()] == [100]
