@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.corpus import DOCUMENT_KEY, document_key, join_counted
 from pricetrail.llm.line_suffixes import POSITION, suffix_array
-from pricetrail.session import saved, saved_with, shuffle_partitions
+from pricetrail.session import saved, saved_with
 
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _BEFORE_A_LINE_WITH_TEXT = r"\n(?=[^\S\n]*+\S)"
-_BLOCKS_PER_PARTITION = 8
+_BLOCK_PLACES = 256
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20, seed_lines: int = 8) -> DataFrame:
@@ -80,27 +80,28 @@ def _intervals(suffixes: DataFrame, n_suffixes: int) -> DataFrame:
     """One row per run (position, length) with its `interval`: the first place whose suffix starts with that run.
 
     An interval begins wherever a suffix has fewer than `length` lines in common with the one before.
-    Beginnings are carried forward within blocks of places and then from block to block, so that a
-    huge interval never meets in one task. The broadcast has a row per length and block; blocks are
-    counted by partitions, and lengths are limited by what makes a run count.
     """
-    block_size = n_suffixes // (_BLOCKS_PER_PARTITION * shuffle_partitions(suffixes.sparkSession)) + 1
-    runs = (
-        suffixes.where(F.col("shortest").isNotNull())
-        .withColumn("length", F.explode(F.sequence("shortest", "longest")))
-        .select(
-            *POSITION,
-            "length",
-            "place",
-            F.floor(F.col("place") / block_size).alias("block"),
-            F.when(F.col("common") < F.col("length"), F.col("place")).alias("begins"),
-        )
-    )
-    earlier_blocks = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = runs.groupBy("length", "block").agg(F.max(F.max("begins")).over(earlier_blocks).alias("carried"))
-    own = runs.withColumn("own", F.max("begins").over(Window.partitionBy("length", "block").orderBy("place")))
-    interval = F.coalesce("own", "carried").alias("interval")
-    return own.join(F.broadcast(carried), ["length", "block"]).select(*POSITION, "length", interval)
+    lengths = F.explode(F.sequence("shortest", "longest")).alias("length")
+    runs = suffixes.where(F.col("shortest").isNotNull()).select(*POSITION, "place", "common", lengths)
+    begun = runs.withColumn("interval", F.when(F.col("common") < F.col("length"), F.col("place")))
+    return _carried_forward(begun, n_suffixes).select(*POSITION, "length", "interval")
+
+
+def _carried_forward(rows: DataFrame, n_places: int) -> DataFrame:
+    """Fill each null `interval` from the `place` before, among rows of one `length`.
+
+    This is done within small blocks of places, and then in the same way from block to block, so
+    that even a huge interval never meets in one task.
+    """
+    blocked = rows.withColumn("block", F.expr(f"place div {_BLOCK_PLACES}"))
+    in_block = Window.partitionBy("length", "block").orderBy("place")
+    filled = blocked.withColumn("interval", F.max("interval").over(in_block))
+    if n_places <= _BLOCK_PLACES:
+        return filled
+    handed_on = blocked.groupBy("length", (F.col("block") + 1).alias("place")).agg(F.max("interval").alias("interval"))
+    carried = _carried_forward(handed_on, n_places // _BLOCK_PLACES + 2).select("length", "place", "interval")
+    joined = filled.join(carried.toDF("length", "block", "carried"), ["length", "block"], "left")
+    return joined.withColumn("interval", F.coalesce("interval", "carried"))
 
 
 def _later_copies(runs: DataFrame) -> DataFrame:

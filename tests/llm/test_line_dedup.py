@@ -5,6 +5,7 @@ import re
 import pyarrow as pa
 import pytest
 
+from pricetrail.llm import line_dedup
 from pricetrail.llm.line_dedup import remove_repeated_lines
 from pricetrail.llm.line_suffixes import suffix_array
 from tests.compare import assert_same_rows, plan_of
@@ -46,8 +47,9 @@ def test_the_suffix_array_and_its_common_prefixes_match_plain_sorting(spark):
     assert_same_rows(suffixes.select("place", "doc_order", "line_no", "common"), expected)
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 20), (10, 60)])
-def test_deletions_match_brute_force(spark, min_lines, min_chars):
+@pytest.mark.parametrize(("min_lines", "min_chars", "block_places"), [(1, 20, 16), (10, 60, 256)])
+def test_deletions_match_brute_force(spark, monkeypatch, min_lines, min_chars, block_places):
+    monkeypatch.setattr(line_dedup, "_BLOCK_PLACES", block_places)
     rng = random.Random(min_lines)
     stock = ["}", "ok", "Yes.", "see below", "All rights reserved.", prose(0, 9)]
     blocks = [rng.choices(stock, k=rng.randint(1, 14)) for _ in range(10)]
