@@ -12,12 +12,13 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.bk_tree import BYTES_PER_NODE, BKTree
-from pricetrail.llm.corpus import LAST_ID, document_key, for_python, text_or_empty
+from pricetrail.llm.corpus import DOCUMENT_KEY, LAST_ID, document_key, for_python, text_or_empty
 from pricetrail.operators.graph import connected_components
+from pricetrail.operators.grouping import top_per_group
 from pricetrail.operators.joins import BROADCAST_BYTES, Lookup
 from pricetrail.session import saved, saved_with
 
@@ -60,12 +61,21 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, tree_size: int = 1024
 ) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns: one with the smallest id."""
+    """Keep exactly one row of each of the `near_duplicate_groups`, with all its columns: one with the smallest id.
+
+    Only the keys of the rows that go are joined to the documents. While they are few, no text is shuffled.
+    """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, tree_size)
-    keepers = grouped.where(F.col("key") == F.col("first")).select("key")
-    rows = docs.select(F.struct(*document_key()).alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.join(keepers, "key", "left_semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    documents = grouped.groupBy("key", (F.col("key") == F.col("first")).alias("is_first")).count()
+    surplus = Lookup.of(documents.where(~F.col("is_first") | (F.col("count") > 1)).select("key.*", "is_first"))
+    rows = docs.select(*document_key(), F.struct("*").alias("row"))
+    kept = surplus.join_to(rows, DOCUMENT_KEY, "doc_digest", "left_anti")
+
+    repeated_firsts = surplus.table.where("is_first")
+    if not repeated_firsts.isEmpty():
+        one_each = top_per_group(rows.join(repeated_firsts, DOCUMENT_KEY, "left_semi"), DOCUMENT_KEY, ["doc_order"], 1)
+        kept = kept.unionByName(one_each.drop("place"))
+    return kept.select("row.*")
 
 
 def link_fingerprints(
