@@ -79,15 +79,15 @@ def draw_per_label(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
 def sample_excerpts(examples: DataFrame, max_rows: int, max_chars: int, seed: int) -> dict[object, list[bytes]]:
     """Draw UTF-8 excerpts of the `examples` (doc_id, text, label) to fit a model on, by label.
 
-    Each of at most `max_rows` documents with a text gives `max_chars` characters from a random place.
-    Equal excerpts count once.
+    Each of at most `max_rows` documents gives `max_chars` characters from a random place.
+    Equal excerpts count once, and empty ones not at all.
     """
     slack = F.greatest(F.length("text") - max_chars + 1, F.lit(1))
     start = (uniform("doc_id", seed=seed + 1) * slack).cast("int") + 1
     excerpt = F.substring("text", start, max_chars).cast("binary").alias("excerpt")
-    excerpts = examples.where(F.col("text") != "").select("label", "doc_id", excerpt)
+    # Empty texts are left out only after the draw, so that counting the labels need not read any text.
+    drawn = draw_per_label(examples.select("label", "doc_id", excerpt), max_rows, seed).collect()
     sample: dict[object, list[bytes]] = {}
-    drawn = draw_per_label(excerpts, max_rows, seed).collect()
-    for label, text in dict.fromkeys((row.label, bytes(row.excerpt)) for row in drawn):
+    for label, text in dict.fromkeys((row.label, bytes(row.excerpt)) for row in drawn if row.excerpt):
         sample.setdefault(label, []).append(text)
     return sample
