@@ -55,13 +55,17 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     those the one with the lowest id. One that leads to none is a capture with a null `response`.
 
     Records with one id are copies, of which the first in file order counts. Records of other types,
-    those without an id, and error rows take no part.
+    those without an id, and error rows take no part. Records are never grouped by address or host,
+    so a row grows only with the records of its own fetch.
     """
     relevant = records.where(F.col("type").isin(*_ANSWERS, *_COMPANIONS) & F.col("record_id").isNotNull())
     nested = F.struct(*_ORIGIN, "type", "refers_to", "http_line", "fields", *_PAYLOAD)
     records = saved(relevant.select("record_id", "concurrent_to", nested.alias("record")), "warc-records")
-    unique = records.groupBy("record_id").agg(F.min("record").alias("record"))
-    members = unique.join(_capture_ids(records), "record_id", "left").select("capture_id", "record.*")
+    is_answer = F.col("record.type").isin(_ANSWERS)
+    companions = records.where(~is_answer).groupBy("record_id").agg(F.min("record").alias("record"))
+    companions = companions.join(_capture_ids(records), "record_id", "left").select("capture_id", "record.*")
+    # Answers name their own capture, so their payloads are shuffled only once.
+    members = companions.union(records.where(is_answer).select(F.col("record_id").alias("capture_id"), "record.*"))
 
     kind, headers = F.col("type"), F.col("fields").alias("headers")
     status = F.regexp_extract("http_line", r"\AHTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status")
