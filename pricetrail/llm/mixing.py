@@ -109,6 +109,11 @@ def fit_mix(
     margins = tuple(_margin(cells, column, target, min_share * total) for column, target in targets.items())
     pooled = cells.groupBy(*(margin.index().alias(margin.column) for margin in margins)).sum("n_tokens").toArrow()
     *codes, tokens = (column.to_numpy() for column in pooled.sort_by([(column, "ascending") for column in targets]))
+    # What one margin drops must not raise targets in another that the rest cannot meet.
+    for target, code in zip(targets.values(), codes):
+        if not isinstance(target, Tempered):
+            tokens = tokens * (np.array([*target.values(), 0.0]) > 0)[code]
+    total = tokens.sum() or 1.0
     natural = (np.bincount(code, tokens, len(margin.values) + 1) / total for margin, code in zip(margins, codes))
     table = _Table(codes, tokens, [_target_shares(*pair) for pair in zip(targets.values(), natural)])
     factors, kept, error = table.rake(table.largest_budget(tolerance) if token_budget is None else token_budget)
@@ -151,7 +156,7 @@ def _margin(cells: DataFrame, column: str, target: Target, min_tokens: float) ->
 
 def _target_shares(target: Target, natural: np.ndarray) -> np.ndarray:
     if isinstance(target, Tempered):
-        return target.of(natural)
+        return target.of(natural) if natural.any() else natural
     weights = np.array([*target.values(), 0.0])
     if not np.isfinite(weights).all() or (weights < 0).any():
         raise ValueError("Target weights must be finite and not negative")

@@ -45,6 +45,13 @@ def test_a_budget_is_met_and_values_without_a_weight_are_dropped(corpus):
     assert shares(corpus, "source", mix.probability()) == pytest.approx({"web": 0.25, "news": 0.75, "books": 0})
 
 
+def test_a_language_that_only_dropped_sources_have_gets_no_target(corpus):
+    rows = corpus.withColumn("lang", F.expr("if(source = 'books', 'la', lang)"))
+    mix = fit_mix(rows, {"source": {"web": 1, "news": 1}, "lang": Tempered()})
+    assert mix.error <= 0.006 and shares(rows, "lang", mix.probability())["la"] == 0
+    assert fit_mix(rows, {"source": {"absent": 1}, "lang": Tempered()}).tokens == 0
+
+
 def test_contradicting_targets_show_in_the_error(corpus):
     rows = corpus.withColumn("twin", F.col("source"))
     mix = fit_mix(rows, {"source": {"web": 9, "news": 1}, "twin": {"web": 1, "news": 9}})
