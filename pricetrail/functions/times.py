@@ -42,11 +42,14 @@ def date_of(moment: datetime) -> date:
     return moment.astimezone(UTC).date()
 
 
+def start_of(day: date) -> datetime:
+    """The first instant of a UTC date."""
+    return datetime.combine(day, time.min, UTC)
+
+
 def within_days(moment: Column, first: date, last: date) -> Column:
     """Whether `moment` lies on the UTC dates `first` to `last`, as a range that scans can push down."""
-    start = datetime.combine(first, time.min, UTC)
-    end = datetime.combine(last + timedelta(days=1), time.min, UTC)
-    return (moment >= F.lit(start)) & (moment < F.lit(end))
+    return (moment >= F.lit(start_of(first))) & (moment < F.lit(start_of(last + timedelta(days=1))))
 
 
 def parse_instant(text: Column) -> Column:

@@ -49,16 +49,41 @@ def line_terms() -> dict[str, Column]:
     return dict(zip(LINE_SUMS, (F.lit(1), day, cents, day * day, _wide(day * cents), _wide(cents) * cents)))
 
 
+def line_sums(history: DataFrame) -> DataFrame:
+    """Per product with a priced day: the `LINE_SUMS`, its `last_date` and that day's `last_avg_price`."""
+    return _added_up(_as_terms(history, 1))
+
+
+def revise_line_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Put the history rows `added` into rows of `line_sums`, and take out the `removed` rows that they replace.
+
+    Every removed day must come back with a price, or the last priced day could not be told.
+    """
+    earlier = sums.withColumn("rank", F.lit(0))
+    return _added_up(earlier.unionByName(_as_terms(added, 1)).unionByName(_as_terms(removed, -1)))
+
+
 def lines_from_sums(sums: DataFrame) -> DataFrame:
-    """Add `slope` and `r_squared` to the rows of `LINE_SUMS` that have at least `MIN_POINTS`."""
+    """The rows of `LINE_SUMS` that have at least `MIN_POINTS`, with their `slope` and `r_squared`."""
+    return with_fit(sums.where(F.col("points") >= MIN_POINTS)).drop("sum_tt", "sum_ty", "sum_yy")
+
+
+def with_fit(sums: DataFrame) -> DataFrame:
+    """Add `slope` and `r_squared` to rows of `LINE_SUMS`. Both are null below `MIN_POINTS`."""
 
     def scatter(a: str, b: str) -> Column:
         sum_a, sum_b, sum_ab = (F.col(f"sum_{name}") for name in (a, b, a + b))
         return (_wide(F.col("points")) * sum_ab - _wide(sum_a) * sum_b).cast("double")
 
     tt, ty, yy = scatter("t", "t"), scatter("t", "y"), scatter("y", "y")
-    fitted = {"slope": ty / tt / 100, "r_squared": F.try_divide(ty * ty, tt * yy)}
-    return sums.where(F.col("points") >= MIN_POINTS).withColumns(fitted).drop("sum_tt", "sum_ty", "sum_yy")
+    fitted = {"slope": F.try_divide(ty, tt) / 100, "r_squared": F.try_divide(ty * ty, tt * yy)}
+    return sums.withColumns({name: F.when(F.col("points") >= MIN_POINTS, value) for name, value in fitted.items()})
+
+
+def with_outlook(lines: DataFrame) -> DataFrame:
+    """Add `price_in_1_day` and `price_in_7_days`, counted from each line's `last_date`."""
+    in_a_day, in_a_week = (price_on(F.date_add("last_date", ahead)) for ahead in (1, 7))
+    return lines.withColumns({"price_in_1_day": in_a_day, "price_in_7_days": in_a_week})
 
 
 def price_on(day: Column | str) -> Column:
@@ -111,5 +136,18 @@ def forecast_backtest(history: DataFrame, cutoffs: Sequence[date], horizon_days:
     )
 
 
+def _as_terms(history: DataFrame, sign: int) -> DataFrame:
+    terms = ((term if sign > 0 else -term).cast(LINE_SUMS[name]).alias(name) for name, term in line_terms().items())
+    last = (F.col("history_date").alias("last_date"), F.col("avg_price").alias("last_avg_price"))
+    return history.dropna(subset="avg_price").select("product_id", *last, F.lit(sign).alias("rank"), *terms)
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    """Sum the terms of each product. Of several prices for its last day, that of the highest `rank` counts."""
+    last = F.max(F.struct("last_date", "rank", "last_avg_price")).alias("last")
+    sums = terms.groupBy("product_id").agg(last, *(F.sum(name).alias(name) for name in LINE_SUMS))
+    return sums.select("product_id", "last.last_date", "last.last_avg_price", *LINE_SUMS)
+
+
 def _wide(whole_number: Column) -> Column:
     return whole_number.cast("decimal(20,0)")

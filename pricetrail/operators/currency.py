@@ -74,25 +74,41 @@ def convert_at_run_rates(offers: DataFrame, quotes: DataFrame, bases: Sequence[s
 
 
 def reprice_at_daily_rate(prices: DataFrame, currency_rates: DataFrame) -> DataFrame:
-    """Convert every foreign observation again, at the newest rouble-based rate of its own day or before.
+    """Convert every foreign observation again, at the newest rouble-based rate of its own day or before."""
+    repriced = _at_daily_rate(prices.where(currency_code() != ROUBLE), currency_rates)
+    difference = (F.col("repriced_rub") - F.col("price_rub")).cast(MONEY_DIFFERENCE).alias("difference")
+    return repriced.select("price_id", currency_code().alias("currency"), "rate_date", "repriced_rub", difference)
+
+
+def redo_failed_conversions(prices: DataFrame, currency_rates: DataFrame) -> DataFrame:
+    """Convert the observations whose `price_rub` is missing or only repeats the price, and mark them `repriced`.
+
+    One that has no rate on its day or before stays as it is.
+    """
+    price, stored = F.col("price"), F.col("price_rub")
+    redone = F.when(currency_code() == ROUBLE, price).otherwise(F.col("repriced_rub"))
+    price_rub = F.coalesce(F.when(stored.isNull() | (stored == price), redone), stored)
+    changes = {"price_rub": price_rub, "repriced": ~price_rub.eqNullSafe(stored)}
+    return _at_daily_rate(prices, currency_rates).withColumns(changes).select(*prices.columns, "repriced")
+
+
+def _at_daily_rate(prices: DataFrame, currency_rates: DataFrame) -> DataFrame:
+    """Add `rate_date` and `repriced_rub`.
 
     The as-of lookup is done once per currency and day, so that observations need only an equi-join.
     """
-    foreign = prices.withColumns({"currency": currency_code(), "day": utc_date("collected_at")})
-    foreign = foreign.where(F.col("currency") != ROUBLE)
+    keyed = prices.withColumns({"code": currency_code(), "day": utc_date("collected_at")})
     quotes = currency_rates.where((F.col("base_currency") == ROUBLE) & (F.col("rate") > 0)).select(
-        F.col("target_currency").alias("currency"),
+        F.col("target_currency").alias("code"),
         F.col("rate_date").alias("day"),
         F.struct("rate_date", "rate").alias("quote"),
     )
-    timeline = quotes.unionByName(foreign.select("currency", "day").distinct(), allowMissingColumns=True)
-    valid = timeline.withColumn("valid", F.max("quote").over(Window.partitionBy("currency").orderBy("day")))
-    day_rates = valid.where(F.col("quote").isNull()).select("currency", "day", "valid.*")
+    timeline = quotes.unionByName(keyed.select("code", "day").distinct(), allowMissingColumns=True)
+    valid = timeline.withColumn("valid", F.max("quote").over(Window.partitionBy("code").orderBy("day")))
+    day_rates = valid.where(F.col("quote").isNull()).select("code", "day", "valid.*")
+    rated = Lookup.of(day_rates).join_to(keyed, ["code", "day"], "price_id", "left")
     repriced = exchange(F.col("price"), F.col("rate"), F.lit(1))
-    rated = Lookup.of(day_rates).join_to(foreign, ["currency", "day"], "price_id", "left")
-    joined = rated.withColumn("repriced_rub", repriced)
-    difference = (F.col("repriced_rub") - F.col("price_rub")).cast(MONEY_DIFFERENCE)
-    return joined.select("price_id", "currency", "rate_date", "repriced_rub", difference.alias("difference"))
+    return rated.select(*prices.columns, "rate_date", repriced.alias("repriced_rub"))
 
 
 def _conversion_table(quotes: DataFrame, snapshot: str) -> DataFrame:

@@ -20,9 +20,14 @@ IN_STOCK = "in_stock"
 OUT_OF_STOCK = "out_of_stock"
 
 
+def with_history_date(prices: DataFrame) -> DataFrame:
+    """Add the `history_date` under which an observation is rolled up: the UTC date of its time."""
+    return prices.withColumn("history_date", utc_date("collected_at"))
+
+
 def daily_totals(prices: DataFrame) -> DataFrame:
-    """The totals of each product's observations per UTC `history_date`."""
-    return summarize(prices, "product_id", utc_date("collected_at").alias("history_date"))
+    """The totals of each product's observations per `history_date`."""
+    return summarize(with_history_date(prices), "product_id", "history_date")
 
 
 def history_rows(totals: DataFrame) -> DataFrame:
@@ -43,6 +48,13 @@ def daily_history(prices: DataFrame) -> DataFrame:
     return history_rows(daily_totals(prices))
 
 
+def revised_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per product that has any: on how many days of the history `before` its mean price is another one `after`."""
+    earlier = before.select("product_id", "history_date", F.col("avg_price").alias("earlier"))
+    revised = earlier.join(after, ["product_id", "history_date"]).where(~F.equal_null("earlier", "avg_price"))
+    return revised.groupBy("product_id").agg(F.count("*").alias("revised_days"))
+
+
 def price_trends(history: DataFrame) -> DataFrame:
     """Add the change in average price since the product's previous row, however old that is."""
     previous = F.lag("avg_price").over(Window.partitionBy("product_id").orderBy("history_date"))

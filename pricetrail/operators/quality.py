@@ -51,6 +51,12 @@ def without_repeats(prices: DataFrame) -> DataFrame:
 
 def price_outliers(prices: DataFrame, factor: int = SLIP_FACTOR) -> DataFrame:
     """The observations that are not positive, or off their product's median by `factor` or more."""
+    slips = with_slip_reason(prices, factor).dropna(subset="reason")
+    return slips.select("price_id", "product_id", "price_rub", "median_price", "reason")
+
+
+def with_slip_reason(prices: DataFrame, factor: int = SLIP_FACTOR) -> DataFrame:
+    """Add the product's `median_price`, and the `reason` why an observation is an outlier, if it is one."""
     price, median = F.col("price_rub"), F.col("median_price")
     counts = prices.where(price > 0).groupBy("product_id", "price_rub").count()
     medians = Lookup.of(price_quantiles(counts, ["product_id"], {"median_price": 50}).drop("observations"))
@@ -59,8 +65,7 @@ def price_outliers(prices: DataFrame, factor: int = SLIP_FACTOR) -> DataFrame:
         .when(price >= median * factor, "too_high")
         .when(price * factor <= median, "too_low")
     )
-    compared = medians.join_to(prices, ["product_id"], "price_id", "left")
-    return compared.select("price_id", "product_id", price, median, reason.alias("reason")).dropna(subset="reason")
+    return medians.join_to(prices, ["product_id"], "price_id", "left").withColumn("reason", reason)
 
 
 def quarantine_summary(checked: Mapping[str, DataFrame]) -> DataFrame:

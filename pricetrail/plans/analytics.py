@@ -1,6 +1,7 @@
 """The jobs that follow a load: the daily history, the alerts, and the marts and views."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
@@ -11,11 +12,11 @@ from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.categories import daily_category_prices
 from pricetrail.operators.cleaning import clean_prices, clean_products
 from pricetrail.operators.current import RECENCY, latest_prices
-from pricetrail.operators.history import daily_history, price_trends
+from pricetrail.operators.history import daily_history, price_trends, with_history_date
 from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts, rank_by_recency
 from pricetrail.plans.upsert import Upsert, upsert
-from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_HISTORY, PRICES, PRODUCTS, Table
+from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
+from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -45,22 +46,37 @@ CLEAN_PRICES_VIEW = "stg_prices"
 LATEST_PRICES_VIEW = "latest_prices"
 
 
+def observations_on(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The live and archived observations of `days`, each once even while it is being moved."""
+    live = warehouse.read_days(PRICES, days)
+    if not warehouse.has(PRICE_ARCHIVE):
+        return live
+    return live.unionByName(warehouse.read_days(PRICE_ARCHIVE, days).join(live, "price_id", "left_anti"))
+
+
 def refresh_price_history(warehouse: Warehouse, day: date) -> Upsert:
     """Roll one day's observations up into the history. Only that day is read and rewritten."""
-    refreshed = upsert(warehouse, PRICE_HISTORY, daily_history(warehouse.read_days(PRICES, [day])), [day])
+    refreshed = upsert(warehouse, PRICE_HISTORY, daily_history(observations_on(warehouse, [day])), [day])
     logger.info("Refreshed %d history rows for %s", refreshed.rows, day)
     return refreshed
 
 
 def backfill_price_history(warehouse: Warehouse) -> Upsert:
     """Rebuild the history of every observed day. Rows whose observations are gone stay as they are."""
-    prices = warehouse.read(PRICES)
-    days = [day for (day,) in prices.select(utc_date("collected_at")).distinct().collect()]
-    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(prices), days, keep=True)
+    days = [day for (day,) in warehouse.read(PRICES).select(utc_date("collected_at")).distinct().collect()]
+    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(observations_on(warehouse, days)), days, keep=True)
     logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(days))
     return rebuilt
 
 
+def revise_price_history(warehouse: Warehouse, added: DataFrame) -> Upsert:
+    """Roll up again the products' days on which the stored observations `added` lie. Repeating it changes nothing."""
+    key = list(PRICE_HISTORY.key)
+    touched, days = checkpointed_with_days(with_history_date(added).select(*key).distinct(), PRICE_HISTORY)
+    rollups = daily_history(observations_on(warehouse, days)).join(touched, key, "left_semi")
+    return upsert(warehouse, PRICE_HISTORY, rollups, days)
+
+
 def newest_prices_table(warehouse: Warehouse) -> Table:
     """The table that `refresh_newest_prices` keeps. A rewrite of the prices table starts a new one."""
     columns = {name: PRICES.columns[name] for name in ("product_id", *RECENCY, "price_rub", "availability")}
@@ -88,7 +104,8 @@ def refresh_newest_prices(warehouse: Warehouse, few_changes: bool = False) -> Da
         known, write = of_products_in(known, unread), warehouse.patch
     rows = rows.unionByName(known).observe(seen, *(F.max(name).alias(name) for name in ids))
     highest = seen.get if write(table, rank_by_recency(rows, 2)) else {}
-    highest = {name: max(highest.get(name, 0), facts.get(name, 0)) for name in ids}
+    earlier = facts or {"price_id": _highest_archived_id(warehouse)}
+    highest = {name: max(highest.get(name, 0), earlier.get(name, 0)) for name in ids}
     warehouse.annotate(table, prices_version=version, **highest)
     return warehouse.read(table)
 
@@ -115,3 +132,11 @@ def build_marts(warehouse: Warehouse) -> dict[str, int]:
         (PRICE_TRENDS, price_trends(warehouse.read(PRICE_HISTORY))),
     )
     return {DAILY_CATEGORY_PRICES.name: category_rows, PRICE_TRENDS.name: trend_rows}
+
+
+def _highest_archived_id(warehouse: Warehouse) -> int:
+    """No archived `price_id` lies above this. The archive only needs searching after an import or a stop."""
+    if not warehouse.has(PRICE_ARCHIVE):
+        return 0
+    noted = warehouse.facts(PRICE_ARCHIVE).get("price_id")
+    return noted or warehouse.read(PRICE_ARCHIVE).agg(F.max("price_id")).first()[0] or 0

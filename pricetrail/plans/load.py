@@ -4,7 +4,7 @@ Products are always written first, so a stop never leaves an observation without
 an observation is identified by product and time, so a repeated load adds nothing.
 
 Offers are compared with the stored two newest observations of their product. The prices table
-itself is only read on the days of offers that are older than both.
+and its archive are only read on the days of offers that are older than both.
 """
 
 import logging
@@ -27,7 +27,7 @@ from pricetrail.operators.catalog import (
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.joins import Lookup
 from pricetrail.operators.offers import accepted, check_offers, rejected
-from pricetrail.plans.analytics import newest_prices_table, refresh_newest_prices
+from pricetrail.plans.analytics import newest_prices_table, observations_on, refresh_newest_prices
 from pricetrail.plans.screening import REJECTED_OFFERS, quarantine
 from pricetrail.plans.staging import STAGING, prepare_for_load
 from pricetrail.session import checkpointed, checkpointed_with, side_by_side
@@ -88,7 +88,7 @@ def settle_late_offers(warehouse: Warehouse, load: Load) -> Load:
         return load
     late = load.offers.where(F.col("unseen").isNull())
     sought = Lookup(late.select(*OBSERVATION), size_in_bytes=16 * len(OBSERVATION) * load.late_offers)
-    stored = sought.thin_out(warehouse.read_days(PRICES, load.late_days), OBSERVATION)
+    stored = sought.thin_out(observations_on(warehouse, load.late_days), OBSERVATION)
     settled = load.offers.dropna(subset="unseen").unionByName(checkpointed(compare_with_stored(late, stored)))
     return replace(load, offers=settled, late_days=(), late_offers=0)
 

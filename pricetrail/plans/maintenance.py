@@ -1,12 +1,14 @@
 """Occasional repairs that rewrite whole warehouse tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 
 from pricetrail.operators.joins import Lookup
 from pricetrail.operators.quality import without_repeats
 from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import PRICE_HISTORY, PRICES, PRODUCTS, Table
+from pricetrail.tables import PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, Table
 
 
 def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
@@ -21,8 +23,9 @@ def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
         kept = doomed.join_to(rows, ["product_id"], spread_by=table.key[-1], how="left_anti")
         return table.name, rows.count() - warehouse.replace(table, kept)
 
-    dependants = side_by_side(warehouse.spark, lambda: delete_from(PRICES), lambda: delete_from(PRICE_HISTORY))
-    return dict([*dependants, delete_from(PRODUCTS)])
+    dependants = [PRICES, PRICE_HISTORY, *filter(warehouse.has, [PRICE_ARCHIVE])]
+    losses = side_by_side(warehouse.spark, *(partial(delete_from, table) for table in dependants))
+    return dict([*losses, delete_from(PRODUCTS)])
 
 
 def remove_repeated_observations(warehouse: Warehouse) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.money import percent_change
 from pricetrail.functions.times import date_of
+from pricetrail.operators.ingestion_log import trace_batches
 from pricetrail.plans.analytics import (
     PRICE_ALERTS,
     newest_prices_table,
@@ -17,7 +18,7 @@ from pricetrail.plans.analytics import (
     refresh_price_history,
     write_price_alerts,
 )
-from pricetrail.plans.ingest import ingest_all_sources, log_batches, write_batches
+from pricetrail.plans.ingest import ingest_all_sources, land_offers, log_batches, write_batches
 from pricetrail.plans.load import load_staging
 from pricetrail.plans.rates import ingest_rates
 from pricetrail.plans.staging import FILE_ORDER, STAGING, NoRecordsError, stage_records
@@ -26,7 +27,7 @@ from pricetrail.sources.offer_sources import OfferSource
 from pricetrail.sources.raw_files import scan_batch_files
 from pricetrail.sources.raw_layer import unpack_batches
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import LISTING, OFFER_FIELDS, PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import INGESTION_LOG, LISTING, OFFER_FIELDS, PRICE_HISTORY, PRICES, PRODUCTS
 
 logger = logging.getLogger(__name__)
 
@@ -79,6 +80,22 @@ def run_from_sources(
     return ingested | process_landing(warehouse, report.landing.documents, run_at)
 
 
+def load_with_trace(warehouse: Warehouse, offers: DataFrame, run_at: datetime) -> DataFrame:
+    """Land, log, stage and load collected offers, and account for each batch as `trace_batches` does.
+
+    No earlier observation can name a new batch, so only what was written since the landing is read.
+    """
+    log_version, prices_version = warehouse.version(INGESTION_LOG), warehouse.version(PRICES)
+    landing, _ = side_by_side(
+        warehouse.spark, lambda: land_offers(warehouse, offers, run_at), lambda: refresh_newest_prices(warehouse)
+    )
+    if landing.batches:
+        stage_records(warehouse, unpack_batches(landing.documents), run_at, _BY_ARRIVAL_THEN_CONTENT)
+        load_staging(warehouse, run_at)
+    entries = warehouse.read_appended(INGESTION_LOG, log_version)
+    return trace_batches(entries, landing.documents, warehouse.read_appended(PRICES, prices_version))
+
+
 def process_landing(warehouse: Warehouse, documents: DataFrame, run_at: datetime, retries: int = 1) -> dict[str, int]:
     """Stage and load documents of the raw layer, refresh the day's history and check for alerts.
 

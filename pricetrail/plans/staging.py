@@ -11,8 +11,8 @@ from pricetrail.functions.times import date_of
 from pricetrail.operators.currency import rates_as_of
 from pricetrail.operators.offers import accepted, check_offers, enrich_offers, newest_offers, rejected
 from pricetrail.plans.screening import quarantine
-from pricetrail.session import checkpointed_with, side_by_side
-from pricetrail.sources.raw_files import check_records
+from pricetrail.session import checkpointed_with, saved, side_by_side
+from pricetrail.sources.raw_files import batch_records, check_records, read_batch_folder, scan_batch_files
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.tables import CURRENCY_RATES, LISTING, MONEY, OFFER_FIELDS, Table
 
@@ -83,3 +83,16 @@ def stage_records(
     )
     logger.info("Staged %d listings and set %d records or files aside", staged, set_aside)
     return staged
+
+
+def recover_offers(warehouse: Warehouse, folder: str, run_at: datetime) -> DataFrame:
+    """Every record below a raw `folder`, unchecked, with its file, its collector and its time.
+
+    Single batch files and landings are read alike, and once. Unreadable files are added to `REJECTED_RECORDS`.
+    """
+    files = read_batch_folder(warehouse.spark, folder, by_batch=False)
+    scanned = saved(scan_batch_files(files, "collector"), "recovered")
+    unreadable = check_records(scanned.where(F.col("record_index").isNull()))
+    set_aside = quarantine(warehouse, REJECTED_RECORDS, unreadable, run_at)
+    logger.info("Set %d unreadable files of %s aside", set_aside, folder)
+    return batch_records(scanned).drop("record_index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.money import to_money
 from pricetrail.functions.text import normalize_name
 from pricetrail.operators.offers import accepted, check_offers, newest_offers
-from pricetrail.plans import load, maintenance, runs
+from pricetrail.plans import archive, load, maintenance, repair, runs
 from pricetrail.plans.analytics import refresh_newest_prices
 from pricetrail.plans.staging import STAGING, stage_offers, stage_records
 from pricetrail.queries.defaults import NOW, TODAY, working_copy
@@ -109,6 +109,11 @@ def load_staged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, log and load the collected offers; per batch, the records logged and found and the observations loaded."""
+    return runs.load_with_trace(working_copy(spark, data_dir), read_table(spark, data_dir, OFFERS), NOW)
+
+
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the collected listings into the products; every identified product with its `outcome`."""
     warehouse = working_copy(spark, data_dir)
@@ -159,3 +164,17 @@ def cascade_delete_products(spark: SparkSession, data_dir: str, source: str = "s
 def remove_repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the prices table of repeats; every observation kept, with what was removed in its favour."""
     return maintenance.remove_repeated_observations(working_copy(spark, data_dir)).drop("raw_payload")
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop repeats, redo failed conversions and quarantine slips; per product and day, the repairs and new history."""
+    warehouse = working_copy(spark, data_dir)
+    repairs = repair.repair_warehouse(warehouse)
+    return repairs.join(warehouse.read(PRICE_HISTORY), list(PRICE_HISTORY.key), "left")
+
+
+def archive_old_observations(spark: SparkSession, data_dir: str, days_kept: int = archive.DAYS_KEPT) -> DataFrame:
+    """Move old days from the prices table to an archive; per product and day, where its rows are and its history."""
+    warehouse = working_copy(spark, data_dir)
+    archive.archive_old_observations(warehouse, NOW, days_kept)
+    return archive.archive_report(warehouse)

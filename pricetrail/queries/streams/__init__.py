@@ -1,12 +1,16 @@
 """The streaming jobs, each run until it has caught up with a table of the data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.operators.history import revised_days
 from pricetrail.operators.joins import Lookup
 from pricetrail.queries.defaults import NOW, working_copy
-from pricetrail.sources.warehouse import stream_table
-from pricetrail.streaming import offers, rollups, watch
+from pricetrail.sources.warehouse import read_table, stream_table
+from pricetrail.streaming import chains, offers, rollups, watch
+from pricetrail.streaming.runner import replay
 from pricetrail.tables import INGESTION_LOG, LISTING, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
 
 
@@ -60,3 +64,29 @@ def stream_missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
     watch.start_missed_runs(warehouse, stream_table(spark, data_dir, INGESTION_LOG)).awaitTermination()
     return warehouse.read(watch.MISSED_RUNS)
+
+
+def stream_end_to_end(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Load raw files in several batches, with history and alerts following; the history with each standing alert."""
+    warehouse, files = working_copy(spark, data_dir), read_table(spark, data_dir, RAW_BATCHES)
+    stored = warehouse.read(PRODUCTS).select("product_id", F.lit(False).alias("created"))
+    start = partial(chains.start_load_chain, warehouse, now=NOW)
+    replay(files, RAW_BATCHES, F.unix_micros("landed_at"), start, batches)
+
+    alerts = watch.standing_alerts(warehouse).select("product_id", F.col("change_pct").alias("alert_pct"))
+    listings = warehouse.read(PRODUCTS).select("product_id", *LISTING)
+    products = listings.join(stored, "product_id", "left").fillna({"created": True}).join(alerts, "product_id", "left")
+    history = warehouse.read(PRICE_HISTORY)
+    stored_id = F.when(F.col("created"), None).otherwise(F.col("product_id")).alias("stored_product_id")
+    return history.join(products, "product_id", "left").select(stored_id, *LISTING, *history.columns[1:], "alert_pct")
+
+
+def stream_prices_to_forecasts(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Carry observations in several batches through the history into forecasts, in which a revised day counts once."""
+    warehouse = working_copy(spark, data_dir)
+    original, prices = warehouse.read(PRICE_HISTORY), read_table(spark, data_dir, PRICES).drop("raw_payload")
+    replay(prices, PRICES, F.col("price_id"), partial(chains.start_forecast_chain, warehouse), batches)
+
+    forecasts = chains.standing_forecasts(warehouse)
+    revised = forecasts.join(revised_days(original, warehouse.read(PRICE_HISTORY)), "product_id", "left")
+    return revised.fillna({"revised_days": 0}).select("product_id", "points", "revised_days", *forecasts.columns[2:])

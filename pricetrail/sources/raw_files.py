@@ -16,17 +16,18 @@ from pricetrail.tables import OFFER_FIELDS, to_ddl
 
 # As a double, the price would also accept the quoted words "NaN" and "Infinity".
 _RECORD = to_ddl(OFFER_FIELDS | {"price": "variant"})
-_DOCUMENT = f"collected_at string, first_record_index int, records_count bigint, records array<struct<{_RECORD}>>"
+_HEADER = "source string, collected_at string, first_record_index int, records_count bigint"
+_DOCUMENT = f"{_HEADER}, records array<struct<{_RECORD}>>"
 
 
-def read_batch_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_batch_folder(spark: SparkSession, folder: str, streaming: bool = False, by_batch: bool = True) -> DataFrame:
     """Every `.json` file at any depth below `folder`, shaped like the `RAW_BATCHES` table.
 
-    The files of a raw layer give one row per document. A stream does not see empty files, nor
-    names that start with '_' or '.'.
+    The files of a raw layer give one row per document, as from `read_landed_documents`. A stream
+    does not see empty files, nor names that start with '_' or '.'.
     """
     single = read_text_files(spark, folder, "*.json", streaming, which=~is_landed_file())
-    files = single.unionByName(read_landed_documents(spark, folder, streaming))
+    files = single.unionByName(read_landed_documents(spark, folder, streaming, by_batch))
     if streaming:
         return files
     visible = files.where(~F.col("file_path").rlike(r"(\A|/)[_.]"))
@@ -34,8 +35,9 @@ def read_batch_folder(spark: SparkSession, folder: str, streaming: bool = False)
 
 
 def parse_batch_files(files: DataFrame) -> DataFrame:
-    """One row per `.json` file: raw_file, landed_at, readable, collected_at, first_index, declared_count, records.
+    """One row per `.json` file, with what its document says.
 
+    Columns: raw_file, landed_at, readable, collector, collected_at, first_index, declared_count, records.
     A field of the wrong type becomes null and costs neither its record nor its file.
     `records` is null for an unreadable file and empty for a readable one without any.
     """
@@ -50,6 +52,7 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
         F.col("file_path").alias("raw_file"),
         "landed_at",
         readable.alias("readable"),
+        F.col("document.source").alias("collector"),
         parse_instant(F.col("document.collected_at")).alias("collected_at"),
         F.when(names_landed_batch(F.col("file_path")), F.col("document.first_record_index")).alias("first_index"),
         F.col("document.records_count").alias("declared_count"),
@@ -57,16 +60,20 @@ def parse_batch_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_batch_files(files: DataFrame) -> DataFrame:
+def scan_batch_files(files: DataFrame, *carried: str) -> DataFrame:
     """One row per record, plus one with a null `record_index` for every unreadable file.
 
     Jobs that must both load the records and list the bad files parse each file once this way.
+    `carried` names further columns of `parse_batch_files` to keep.
     """
     records = parse_batch_files(files).select("*", F.posexplode_outer("records").alias("record_index", "record"))
     index = F.col("record_index") + F.zeroifnull("first_index")
     listed = records.where(F.col("record_index").isNotNull() | ~F.col("readable"))
-    flat = listed.select("raw_file", "landed_at", index.alias("record_index"), "collected_at", "record.*")
-    return flat.withColumn("price", json_number(F.col("price")))
+    flat = listed.select("raw_file", "landed_at", index.alias("record_index"), *carried, "collected_at", "record.*")
+    # The raw layer is strict JSON, in which NaN and the infinities have to be quoted.
+    is_landed = is_landed_file("raw_file") | names_landed_batch(F.col("raw_file"))
+    price = F.col("price")
+    return flat.withColumn("price", F.when(is_landed, price.try_cast("double")).otherwise(json_number(price)))
 
 
 def batch_records(scanned: DataFrame) -> DataFrame:

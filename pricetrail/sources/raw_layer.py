@@ -98,9 +98,9 @@ def unpack_batches(documents: DataFrame) -> DataFrame:
     return records.select("raw_file", index, "collected_at", "record.*")
 
 
-def is_landed_file() -> Column:
-    """Whether the file that a row is read from lies in a landing of a raw layer."""
-    return F.col("_metadata.file_path").rlike(r"/landing=[^/]+/[^/]+\z")
+def is_landed_file(path: str = "_metadata.file_path") -> Column:
+    """Whether the file that a row is read from, or that its column `path` names, lies in a landing of a raw layer."""
+    return F.col(path).rlike(r"(\A|/)landing=\d{8}_\d{6}_\p{XDigit}{8}/[^/]+\z")
 
 
 def names_landed_batch(path: Column) -> Column:
@@ -108,10 +108,15 @@ def names_landed_batch(path: Column) -> Column:
     return path.rlike(r"(\A|/)\*\.json#[^/]*\z")
 
 
-def read_landed_documents(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The documents of all landings below `folder`, shaped like `RAW_BATCHES`, under their batch's location."""
+def read_landed_documents(
+    spark: SparkSession, folder: str, streaming: bool = False, by_batch: bool = True
+) -> DataFrame:
+    """The documents of all landings below `folder`, shaped like `RAW_BATCHES`.
+
+    Their `file_path` is their batch's location or, without `by_batch`, that of the file they lie in.
+    """
     lines = read_text_files(spark, folder, "*.json", streaming, by_line=True, which=is_landed_file())
-    return lines.withColumn("file_path", _batch_location(F.col("file_path"), F.col("body")))
+    return lines.withColumn("file_path", _batch_location(F.col("file_path"), F.col("body"))) if by_batch else lines
 
 
 def _batch_location(path: Column, document: Column) -> Column:

@@ -68,6 +68,10 @@ class Warehouse:
         """The same warehouse, showing only the rows that were written to it."""
         return Warehouse(self.spark, self.root)
 
+    def has(self, table: Table) -> bool:
+        """Whether `table` was ever written, or comes with the seed."""
+        return self.version(table) > 0 or self._is_seeded(table)
+
     def read(self, table: Table) -> DataFrame:
         """The current rows of `table`; none if it was never written."""
         return self._read(table).drop("day")
@@ -149,6 +153,9 @@ class Warehouse:
         """What `annotate` kept about the current version of `table`; nothing if another job has written since."""
         return json.loads(read_small_file(self.spark, self._facts_path(table)) or "{}")
 
+    def _is_seeded(self, table: Table) -> bool:
+        return self.seed is not None and table in WAREHOUSE_TABLES and has_table(self.spark, self.seed, table)
+
     def _facts_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}/facts-{self.version(table):09d}"
 
@@ -176,7 +183,7 @@ class Warehouse:
         folders: list[str] = []
         patches: list[str] = []
         replaced_days: set[date] = set()
-        seeded = self.seed is not None and table in WAREHOUSE_TABLES and has_table(self.spark, self.seed, table)
+        seeded = self._is_seeded(table)
         for write in self._completed(table):
             if not table.dated_by:
                 (patches if write.mode == "patch" else folders).append(write.path)

@@ -1,6 +1,7 @@
 """Take in offers as they arrive."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.runner import start_stream, start_upserts
 from pricetrail.tables import LISTING, OFFERS, Table
 
+# The name under which a warehouse remembers which files it has loaded.
+OFFER_LOAD = "offer_load"
+
 LATEST_OFFERS = Table(
     "latest_offers",
     {
@@ -36,18 +40,19 @@ def start_offer_load(
     Unreadable files and unusable or undated records are appended to `REJECTED_RECORDS`.
     `now` fixes the clock by which rates are chosen and products are stamped.
     """
-
-    def load_batch(batch: DataFrame, label: str) -> None:
-        checked = checkpointed(check_records(scan_batch_files(batch), require_time=True))
-        arrival = [F.col("landed_at"), F.col("raw_file"), F.desc("record_index")]
-        first_seen = top_per_group(accepted(checked).drop("url"), [*LISTING, "collected_at"], arrival, 1)
-        side_by_side(
-            warehouse.spark,
-            lambda: load_observations(warehouse, first_seen, now or datetime.now(UTC)),
-            lambda: warehouse.append(REJECTED_RECORDS, rejected(checked), label),
-        )
-
-    return start_stream(warehouse, "offer_load", files, load_batch, every)
+    return start_stream(warehouse, OFFER_LOAD, files, partial(load_files, warehouse, now=now), every)
+
+
+def load_files(warehouse: Warehouse, files: DataFrame, label: str, now: datetime | None = None) -> None:
+    """Load one batch of `start_offer_load`. Repeating it under the same `label` adds nothing."""
+    checked = checkpointed(check_records(scan_batch_files(files), require_time=True))
+    arrival = [F.col("landed_at"), F.col("raw_file"), F.desc("record_index")]
+    first_seen = top_per_group(accepted(checked).drop("url"), [*LISTING, "collected_at"], arrival, 1)
+    side_by_side(
+        warehouse.spark,
+        lambda: load_observations(warehouse, first_seen, now or datetime.now(UTC)),
+        lambda: warehouse.append(REJECTED_RECORDS, rejected(checked), label),
+    )
 
 
 def start_latest_offers(warehouse: Warehouse, offers: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -7,6 +7,7 @@ rewrites only the days that it touches.
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,11 +17,15 @@ from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.categories import category_totals, with_price_figures
 from pricetrail.operators.history import daily_totals, history_rows
 from pricetrail.operators.totals import TOTAL_COLUMNS, combine
-from pricetrail.plans.upsert import upsert
+from pricetrail.plans.upsert import Upsert, upsert
 from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
 from pricetrail.streaming.runner import start_stream
 from pricetrail.tables import MONEY, OBSERVATION, PRICE_HISTORY, PRODUCTS, Table
 
+# The name under which a warehouse remembers which observations are in its history, and what it needs of them.
+DAILY_HISTORY = "daily_history"
+ROLLED_UP = (*OBSERVATION, "price_rub", "availability")
+
 _CATEGORY_KEY = {"run_start": "timestamp", "category": "string", "source": "string"}
 
 RUN_CATEGORY_PRICES = Table(
@@ -44,13 +49,13 @@ _DAILY_TOTALS = replace(
 
 def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the daily history from a stream of observations."""
+    return start_stream(warehouse, DAILY_HISTORY, prices.select(*ROLLED_UP), partial(roll_up, warehouse), every)
 
-    def write_batch(batch: DataFrame, label: str) -> None:
-        totals, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(batch), label)
-        upsert(warehouse, PRICE_HISTORY, history_rows(totals), days)
 
-    needed = prices.select(*OBSERVATION, "price_rub", "availability")
-    return start_stream(warehouse, "daily_history", needed, write_batch, every)
+def roll_up(warehouse: Warehouse, prices: DataFrame, label: str, keep: bool = False) -> Upsert:
+    """Do one batch of `start_daily_history`. Under the same `label` it counts once. See `upsert` for `keep`."""
+    totals, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(prices), label)
+    return upsert(warehouse, PRICE_HISTORY, history_rows(totals), days, keep)
 
 
 def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:

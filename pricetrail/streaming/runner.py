@@ -1,11 +1,15 @@
-"""Start a stream whose batches are written to the warehouse."""
+"""Start a stream whose batches are written to the warehouse, follow a table, or replay one."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.sources.warehouse import Warehouse
+from pricetrail.session import scratch_folder
+from pricetrail.sources.files import list_names, table_path, write_small_file
+from pricetrail.sources.warehouse import Warehouse, stream_table
 from pricetrail.tables import Table
 
 
@@ -37,3 +41,36 @@ def start_upserts(warehouse: Warehouse, table: Table, aggregate: DataFrame, ever
         warehouse.patch(table, changed)
 
     return start_stream(warehouse, table.name, aggregate, write_batch, every, "update")
+
+
+def catch_up(warehouse: Warehouse, table: Table, name: str, take: Callable[[DataFrame, bool], object]) -> None:
+    """Call `take` with the rows of `table` that the follower `name` has not had, and whether they are all its rows.
+
+    They are all on the first call and after a rewrite of the table. Progress is saved afterwards,
+    so a stop makes `take` get the same rows again.
+    """
+    progress, version = f"{warehouse.root}/stream_progress/{name}", warehouse.version(table)
+    taken = max((int(done) for done in list_names(warehouse.spark, progress) if done.isdigit()), default=-1)
+    if taken < version:
+        whole = taken < warehouse.generation(table)
+        take(warehouse.read(table) if whole else warehouse.read_appended(table, taken), whole)
+        write_small_file(warehouse.spark, f"{progress}/{version:09d}")
+
+
+def replay(
+    rows: DataFrame, table: Table, order: Column, start: Callable[[DataFrame], StreamingQuery], batches: int
+) -> None:
+    """Feed stored `rows` of `table` to a streaming job in at most `batches` steps of about equal size.
+
+    They arrive by `order`, a number that is never null. The job resumes from its saved progress for each step.
+    """
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
+    spark, shares = rows.sparkSession, [step / batches for step in range(1, batches)]
+    cuts = sorted(set(rows.agg(F.percentile_approx(order, shares)).first()[0] or ())) if shares else []
+    inbox = scratch_folder(spark, "arrivals")
+    for low, high in pairwise([None, *cuts, None]):
+        step = rows if low is None else rows.where(order > low)
+        step = step if high is None else step.where(order <= high)
+        step.write.mode("append").parquet(table_path(inbox, table))
+        start(stream_table(spark, inbox, table)).awaitTermination()

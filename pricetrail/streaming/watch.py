@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.models.trend import LINE_SUMS, line_terms, lines_from_sums, price_on
+from pricetrail.models.trend import LINE_SUMS, line_terms, lines_from_sums, with_outlook
 from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.ingestion_log import delivered_runs, missed_runs
@@ -61,17 +61,26 @@ def start_price_alerts(
     """
 
     def write_batch(batch: DataFrame, _: str) -> None:
-        stored = of_products_in(warehouse.read(_LAST_TWO), batch).drop("place")
-        newest = checkpointed(rank_by_recency(keep_last(batch.unionByName(stored), OBSERVATION, ["price_id"]), 2))
-        warehouse.patch(_LAST_TWO, newest)
-        alerts = price_alerts(warehouse.read(PRODUCTS), newest, threshold, limit=None)
-        alerts, days = checkpointed_with_days(alerts, RAISED_ALERTS)
-        raised = warehouse.read_days(RAISED_ALERTS, days)
-        warehouse.append(RAISED_ALERTS, alerts.join(raised, list(RAISED_ALERTS.key), "left_anti"))
+        raise_alerts(warehouse, batch, threshold=threshold)
 
     return start_stream(warehouse, "price_alerts", prices.select(*_OBSERVED), write_batch, every)
 
 
+def raise_alerts(
+    warehouse: Warehouse, prices: DataFrame, whole: bool = False, threshold: float = ALERT_THRESHOLD
+) -> int:
+    """Do one batch of `start_price_alerts` and count its new alerts. `whole` says that these are all observations."""
+    known = prices.select(*_OBSERVED)
+    if not whole:
+        known = known.unionByName(of_products_in(warehouse.read(_LAST_TWO), prices).drop("place"))
+    newest = checkpointed(rank_by_recency(keep_last(known, OBSERVATION, ["price_id"]), 2))
+    (warehouse.replace if whole else warehouse.patch)(_LAST_TWO, newest)
+    alerts = price_alerts(warehouse.read(PRODUCTS), newest, threshold, limit=None)
+    alerts, days = checkpointed_with_days(alerts, RAISED_ALERTS)
+    raised = warehouse.read_days(RAISED_ALERTS, days)
+    return warehouse.append(RAISED_ALERTS, alerts.join(raised, list(RAISED_ALERTS.key), "left_anti"))
+
+
 def standing_alerts(warehouse: Warehouse) -> DataFrame:
     """The raised alerts that no later observation has overtaken."""
     moves = last_moves(warehouse.read(_LAST_TWO))
@@ -96,8 +105,7 @@ def start_forecast_refresh(warehouse: Warehouse, history: DataFrame, every: str
         upsert(warehouse, _TREND_POINTS, points, days)
 
         lines = lines_from_sums(of_products_in(warehouse.read(_TREND_SUMS), points))
-        in_a_day, in_a_week = (price_on(F.date_add("last_date", ahead)) for ahead in (1, 7))
-        warehouse.patch(TREND_FORECASTS, lines.withColumns({"price_in_1_day": in_a_day, "price_in_7_days": in_a_week}))
+        warehouse.patch(TREND_FORECASTS, with_outlook(lines))
 
     delivery = F.col("delivery") if "delivery" in history.columns else F.lit(0)
     priced = history.where(F.col("avg_price").isNotNull()).select(*_TREND_POINTS.columns, delivery.alias("delivery"))

@@ -4,7 +4,7 @@ Tables that belong to a single job, such as a mart or a quarantine, are declared
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,6 +153,9 @@ PRICES = Table(
     dated_by="collected_at",
 )
 
+# Observations of old days, which reports no longer read.
+PRICE_ARCHIVE = replace(PRICES, name="price_archive")
+
 PRICE_HISTORY = Table(
     "price_history",
     {
@@ -187,4 +190,4 @@ INGESTION_LOG = Table(
     },
 )
 
-WAREHOUSE_TABLES = (PRODUCTS, PRICES, PRICE_HISTORY, CURRENCY_RATES, INGESTION_LOG)
+WAREHOUSE_TABLES = (PRODUCTS, PRICES, PRICE_ARCHIVE, PRICE_HISTORY, CURRENCY_RATES, INGESTION_LOG)
