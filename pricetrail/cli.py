@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from pricetrail import tables
 from pricetrail.plans import analytics, dashboard, ingest, load, maintenance, relational_sync, runs
+from pricetrail.plans.archive import DAYS_KEPT, archive_old_observations
+from pricetrail.plans.repair import repair_warehouse
 from pricetrail.queries import all_queries
 from pricetrail.session import build_session
 from pricetrail.sources.raw_files import read_batch_folder
 from pricetrail.sources.relational import Database
 from pricetrail.sources.warehouse import Warehouse, has_table, read_table, read_tables, stream_table
-from pricetrail.streaming import offers, rollups, watch
+from pricetrail.streaming import chains, offers, rollups, watch
 
 STREAMS = {
     "load": (offers.start_offer_load, tables.RAW_BATCHES),
+    "load-to-alerts": (chains.start_load_chain, tables.RAW_BATCHES),
+    "prices-to-forecasts": (chains.start_forecast_chain, tables.PRICES),
     "latest-offers": (offers.start_latest_offers, tables.OFFERS),
     "history": (rollups.start_daily_history, tables.PRICES),
     "category-prices": (rollups.start_category_prices, tables.PRICES),
@@ -66,6 +70,17 @@ def publish(warehouse: Warehouse, options: argparse.Namespace) -> object:
     return analytics.build_marts(warehouse) | {"dashboard_panels": len(panels)}
 
 
+def repair(warehouse: Warehouse, options: argparse.Namespace) -> object:
+    """Drop repeated observations, redo failed conversions, quarantine slips, and rebuild history and marts."""
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("repeats", "repriced", "quarantined"))
+    return repair_warehouse(warehouse).agg(*totals).first().asDict()
+
+
+def archive(warehouse: Warehouse, options: argparse.Namespace) -> object:
+    """Roll old days into the history, move their observations to the archive, and compact the prices table."""
+    return archive_old_observations(warehouse, options.at, options.days_kept)
+
+
 def close_shop(warehouse: Warehouse, options: argparse.Namespace) -> object:
     """Remove a shop's products with their observations and history."""
     return maintenance.delete_products(warehouse, F.col("source") == options.source)
@@ -112,11 +127,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     timed = [add_job(job) for job in (run_offers, run_sources, run_files, backfill)]
-    streaming, syncing, asking = add_job(stream), add_job(sync), add_job(sql)
+    streaming, syncing, asking, archiving = add_job(stream), add_job(sync), add_job(sql), add_job(archive)
     for command in (*timed, streaming, add_job(import_tables)):
         command.add_argument("--data", required=True, help="the folder to read from")
-    for command in (*timed, add_job(publish)):
+    for command in (*timed, archiving, add_job(publish)):
         command.add_argument("--at", type=_instant, default=datetime.now(UTC), help="the run's time (default: now)")
+    add_job(repair)
+    archiving.add_argument("--days-kept", type=int, default=DAYS_KEPT, help="default: %(default)s")
     add_job(close_shop).add_argument("source")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -57,7 +57,7 @@ def line_sums(history: DataFrame) -> DataFrame:
 def revise_line_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """Put the history rows `added` into rows of `line_sums`, and take out the `removed` rows that they replace.
 
-    Every removed day must come back with a price, or the last priced day could not be told.
+    The last priced day is right unless that very day lost its price while others kept theirs.
     """
     earlier = sums.withColumn("rank", F.lit(0))
     return _added_up(earlier.unionByName(_as_terms(added, 1)).unionByName(_as_terms(removed, -1)))
@@ -144,7 +144,7 @@ def _as_terms(history: DataFrame, sign: int) -> DataFrame:
 
 def _added_up(terms: DataFrame) -> DataFrame:
     """Sum the terms of each product. Of several prices for its last day, that of the highest `rank` counts."""
-    last = F.max(F.struct("last_date", "rank", "last_avg_price")).alias("last")
+    last = F.when(F.sum("points") > 0, F.max(F.struct("last_date", "rank", "last_avg_price"))).alias("last")
     sums = terms.groupBy("product_id").agg(last, *(F.sum(name).alias(name) for name in LINE_SUMS))
     return sums.select("product_id", "last.last_date", "last.last_avg_price", *LINE_SUMS)
 

@@ -55,6 +55,14 @@ def compare_with_stored(offers: DataFrame, prices: DataFrame) -> DataFrame:
     return compared.withColumn("unseen", F.coalesce("unseen", F.col("seen").isNull())).drop("seen")
 
 
+def compare_with_quarantined(offers: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Count an offer as seen if it repeats a quarantined observation. One that corrects its price may be loaded."""
+    key = [*OBSERVATION, "amount", "currency"]
+    slips = quarantined.withColumnRenamed("price", "amount").groupBy(*key).agg(F.lit(True).alias("seen"))
+    compared = offers.withColumn("amount", to_money(F.col("price"))).join(slips, key, "left")
+    return compared.withColumn("unseen", F.col("unseen") & F.col("seen").isNull()).select(*offers.columns)
+
+
 def merge_products(products: DataFrame, offers: DataFrame, run_at: datetime) -> DataFrame:
     """The products after taking name, category and brand from their newest compared offer, with the `outcome`.
 

@@ -16,7 +16,17 @@ from pricetrail.operators.history import daily_history, price_trends, with_histo
 from pricetrail.operators.movers import ALERT_CANDIDATES, ALERT_THRESHOLD, price_alerts, rank_by_recency
 from pricetrail.plans.upsert import Upsert, upsert
 from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
-from pricetrail.tables import MONEY, MONEY_DIFFERENCE, PERCENT, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, Table
+from pricetrail.tables import (
+    MONEY,
+    MONEY_DIFFERENCE,
+    PERCENT,
+    PRICE_ARCHIVE,
+    PRICE_HISTORY,
+    PRICES,
+    PRODUCTS,
+    QUARANTINED_PRICES,
+    Table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +114,8 @@ def refresh_newest_prices(warehouse: Warehouse, few_changes: bool = False) -> Da
         known, write = of_products_in(known, unread), warehouse.patch
     rows = rows.unionByName(known).observe(seen, *(F.max(name).alias(name) for name in ids))
     highest = seen.get if write(table, rank_by_recency(rows, 2)) else {}
-    earlier = facts or {"price_id": _highest_archived_id(warehouse)}
+    moved_out = (_highest_price_id(warehouse, other) for other in (PRICE_ARCHIVE, QUARANTINED_PRICES))
+    earlier = facts or {"price_id": max(moved_out)}
     highest = {name: max(highest.get(name, 0), earlier.get(name, 0)) for name in ids}
     warehouse.annotate(table, prices_version=version, **highest)
     return warehouse.read(table)
@@ -134,9 +145,8 @@ def build_marts(warehouse: Warehouse) -> dict[str, int]:
     return {DAILY_CATEGORY_PRICES.name: category_rows, PRICE_TRENDS.name: trend_rows}
 
 
-def _highest_archived_id(warehouse: Warehouse) -> int:
-    """No archived `price_id` lies above this. The archive only needs searching after an import or a stop."""
-    if not warehouse.has(PRICE_ARCHIVE):
+def _highest_price_id(warehouse: Warehouse, table: Table) -> int:
+    """No `price_id` of `table` lies above this. It is searched only if its last writer noted no such bound."""
+    if not warehouse.has(table):
         return 0
-    noted = warehouse.facts(PRICE_ARCHIVE).get("price_id")
-    return noted or warehouse.read(PRICE_ARCHIVE).agg(F.max("price_id")).first()[0] or 0
+    return warehouse.facts(table).get("price_id") or warehouse.read(table).agg(F.max("price_id")).first()[0] or 0

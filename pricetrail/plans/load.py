@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.times import utc_date
 from pricetrail.operators.catalog import (
     compare_with_newest,
+    compare_with_quarantined,
     compare_with_stored,
     merge_products,
     new_observations,
@@ -32,7 +33,7 @@ from pricetrail.plans.screening import REJECTED_OFFERS, quarantine
 from pricetrail.plans.staging import STAGING, prepare_for_load
 from pricetrail.session import checkpointed, checkpointed_with, side_by_side
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import LISTING, OBSERVATION, PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import LISTING, OBSERVATION, PRICE_HISTORY, PRICES, PRODUCTS, QUARANTINED_PRICES
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +79,10 @@ def match_offers(warehouse: Warehouse, offers: DataFrame, run_at: datetime, one_
         resolved = per_listing.join_to(offers, LISTING, "collected_at")
     is_late = F.col("unseen").isNull()
     late = F.struct(F.collect_set(F.when(is_late, utc_date("collected_at").cast("string"))), F.count_if(is_late))
-    compared, (days, count) = checkpointed_with(compare_with_newest(resolved), late)
+    compared = compare_with_newest(resolved)
+    if warehouse.has(QUARANTINED_PRICES):
+        compared = compare_with_quarantined(compared, warehouse.read(QUARANTINED_PRICES))
+    compared, (days, count) = checkpointed_with(compared, late)
     return Load(compared, highest["price_id"], last_product_id, tuple(map(date.fromisoformat, days)), count)
 
 

@@ -15,17 +15,10 @@ from pricetrail.operators.quality import with_slip_reason, without_repeats
 from pricetrail.plans.analytics import build_marts
 from pricetrail.session import saved, side_by_side
 from pricetrail.sources.warehouse import Warehouse, checkpointed_with_days
-from pricetrail.tables import CURRENCY_RATES, MONEY, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, Table
+from pricetrail.tables import CURRENCY_RATES, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, QUARANTINED_PRICES
 
 logger = logging.getLogger(__name__)
 
-QUARANTINED_PRICES = Table(
-    "quarantined_prices",
-    {**PRICES.columns, "median_price": MONEY, "reason": "string"},
-    key=("price_id", "product_id", "collected_at"),
-    sparse=True,
-)
-
 _DAY = list(PRICE_HISTORY.key)
 
 
@@ -39,8 +32,7 @@ def repair_warehouse(warehouse: Warehouse) -> DataFrame:
     unrepeated = saved(without_repeats(warehouse.read(PRICES)).drop("conflicting"), "unrepeated")
     judged = saved(with_slip_reason(redo_failed_conversions(unrepeated, warehouse.read(CURRENCY_RATES))), "judged")
     sound = PRICES.conform(judged.where(F.col("reason").isNull()))
-    slips = judged.dropna(subset="reason")
-    new_slips = slips.join(warehouse.read(QUARANTINED_PRICES), list(QUARANTINED_PRICES.key), "left_anti")
+    new_slips = judged.dropna(subset="reason").join(warehouse.read(QUARANTINED_PRICES), "price_id", "left_anti")
 
     def correct_history() -> DataFrame:
         repairs, days = checkpointed_with_days(_repairs_per_day(judged), PRICE_HISTORY)

@@ -156,6 +156,11 @@ PRICES = Table(
 # Observations of old days, which reports no longer read.
 PRICE_ARCHIVE = replace(PRICES, name="price_archive")
 
+# Observations that a repair took out as scraping slips.
+QUARANTINED_PRICES = Table(
+    "quarantined_prices", {**PRICES.columns, "median_price": MONEY, "reason": "string"}, PRICES.key, sparse=True
+)
+
 PRICE_HISTORY = Table(
     "price_history",
     {
@@ -190,4 +195,4 @@ INGESTION_LOG = Table(
     },
 )
 
-WAREHOUSE_TABLES = (PRODUCTS, PRICES, PRICE_ARCHIVE, PRICE_HISTORY, CURRENCY_RATES, INGESTION_LOG)
+WAREHOUSE_TABLES = (PRODUCTS, PRICES, PRICE_ARCHIVE, QUARANTINED_PRICES, PRICE_HISTORY, CURRENCY_RATES, INGESTION_LOG)

@@ -1,7 +1,6 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 import random
-from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,44 +14,12 @@ from pricetrail.plans.ingest import land_offers
 from pricetrail.plans.staging import REJECTED_RECORDS
 from pricetrail.queries.defaults import NOW
 from pricetrail.queries.statements import sql_statement
-from pricetrail.sources.warehouse import Warehouse, stream_table
+from pricetrail.sources.warehouse import stream_table
 from pricetrail.streaming import offers, rollups, watch
 from pricetrail.tables import INGESTION_LOG, OFFERS, PRICE_HISTORY, PRICES, PRODUCTS, RAW_BATCHES
 from tests.builders import arrow_table, frame, march, observation, offer, product
 from tests.compare import assert_same_rows, run_sql
-
-
-class StopsOnce(Warehouse):
-    """Stops the stream just after its first write to one table, before that batch is recorded as done."""
-
-    stop_after = None
-
-    def _write(self, table, *details):
-        written = super()._write(table, *details)
-        if table is self.stop_after:
-            self.stop_after = None
-            raise ConnectionError("lost the cluster")
-        return written
-
-
-class CountsWrites(Warehouse):
-    """Adds up the rows that are written to each table."""
-
-    def __init__(self, spark, root):
-        super().__init__(spark, root)
-        self.written = Counter()
-
-    def _write(self, table, *details):
-        rows = super()._write(table, *details)
-        self.written[table.name] += rows
-        return rows
-
-
-def deliver(folder, table, rows):
-    """Add a file of `rows` to the table that a stream reads."""
-    target = folder / f"{table.name}.parquet"
-    target.mkdir(exist_ok=True)
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+from tests.drills import CountsWrites, StopsOnce, deliver
 
 
 def start_offer_load(warehouse, files):
