@@ -71,10 +71,10 @@ def refresh_price_history(warehouse: Warehouse, day: date) -> Upsert:
     return refreshed
 
 
-def backfill_price_history(warehouse: Warehouse) -> Upsert:
-    """Rebuild the history of every observed day. Rows whose observations are gone stay as they are."""
+def backfill_price_history(warehouse: Warehouse, keep: bool = False) -> Upsert:
+    """Rebuild the history of every observed day. Rows whose observations are gone stay. See `upsert` for `keep`."""
     days = [day for (day,) in warehouse.read(PRICES).select(utc_date("collected_at")).distinct().collect()]
-    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(observations_on(warehouse, days)), days, keep=True)
+    rebuilt = upsert(warehouse, PRICE_HISTORY, daily_history(observations_on(warehouse, days)), days, keep)
     logger.info("Rebuilt %d history rows on %d days", rebuilt.rows, len(days))
     return rebuilt
 

@@ -8,7 +8,7 @@ from pricetrail.operators.joins import Lookup
 from pricetrail.operators.quality import without_repeats
 from pricetrail.session import checkpointed, side_by_side
 from pricetrail.sources.warehouse import Warehouse
-from pricetrail.tables import PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, Table
+from pricetrail.tables import PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, QUARANTINED_PRICES, Table
 
 
 def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
@@ -23,7 +23,7 @@ def delete_products(warehouse: Warehouse, which: Column) -> dict[str, int]:
         kept = doomed.join_to(rows, ["product_id"], spread_by=table.key[-1], how="left_anti")
         return table.name, rows.count() - warehouse.replace(table, kept)
 
-    dependants = [PRICES, PRICE_HISTORY, *filter(warehouse.has, [PRICE_ARCHIVE])]
+    dependants = [PRICES, PRICE_HISTORY, *filter(warehouse.has, [PRICE_ARCHIVE, QUARANTINED_PRICES])]
     losses = side_by_side(warehouse.spark, *(partial(delete_from, table) for table in dependants))
     return dict([*losses, delete_from(PRODUCTS)])
 

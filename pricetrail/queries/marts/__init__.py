@@ -29,7 +29,7 @@ def refresh_price_history(spark: SparkSession, data_dir: str, day: date = date(2
 
 def backfill_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history of every observed day; the rebuilt rows with the average that each replaced."""
-    merged = analytics.backfill_price_history(working_copy(spark, data_dir)).merged
+    merged = analytics.backfill_price_history(working_copy(spark, data_dir), keep=True).merged
     return merged.where(F.col("outcome") != "kept").withColumn("old_avg_price", F.col("old.avg_price")).drop("old")
 
 

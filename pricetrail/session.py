@@ -75,13 +75,13 @@ def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return checkpointed(rows.observe(seen, aggregate.alias("value"))), seen.get["value"]
 
 
-def saved(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` as a table in the shared folder and read them back.
+def saved(rows: DataFrame, purpose: str, **options: object) -> DataFrame:
+    """Write `rows` as a table in the shared folder, with any writer `options`, and read them back.
 
     Unlike a checkpoint, a table is compressed, is read by column, and has a true size estimate.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetrail.models.trend import LINE_SUMS, MIN_POINTS, line_sums, revise_line_sums, with_fit, with_outlook
 from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.movers import ALERT_THRESHOLD
-from pricetrail.plans.analytics import revise_price_history
+from pricetrail.plans.analytics import backfill_price_history, refresh_newest_prices, revise_price_history
+from pricetrail.plans.upsert import Upsert
 from pricetrail.session import side_by_side
 from pricetrail.sources.warehouse import Warehouse
 from pricetrail.streaming.offers import OFFER_LOAD, load_files
@@ -42,12 +43,18 @@ def start_load_chain(
     what each load appended, and rewrite only its days and products.
     """
 
+    def update_history(added: DataFrame, whole: bool) -> Upsert:
+        return backfill_price_history(warehouse) if whole else revise_price_history(warehouse, added)
+
     def follow_prices() -> None:
-        followers = {
-            "chained_history": lambda added, _: revise_price_history(warehouse, added),
-            "chained_alerts": partial(raise_alerts, warehouse, threshold=threshold),
-        }
-        side_by_side(warehouse.spark, *(partial(catch_up, warehouse, PRICES, *each) for each in followers.items()))
+        check_alerts = partial(raise_alerts, warehouse, threshold=threshold)
+        side_by_side(
+            warehouse.spark,
+            lambda: catch_up(warehouse, PRICES, "chained_history", update_history),
+            lambda: catch_up(warehouse, PRICES, "chained_alerts", check_alerts),
+            # The next load needs these, and finds them ready.
+            lambda: refresh_newest_prices(warehouse, few_changes=True),
+        )
 
     def write_batch(batch: DataFrame, label: str) -> None:
         load_files(warehouse, batch, label, now)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from pricetrail.plans.analytics import refresh_newest_prices
 from pricetrail.plans.repair import repair_warehouse
 from pricetrail.plans.staging import REJECTED_RECORDS
 from pricetrail.queries import streams
@@ -63,7 +62,6 @@ def test_a_load_writes_only_what_it_touches_and_a_repair_withdraws_its_alert(spa
     warehouse = CountsWrites(spark, str(tmp_path / "warehouse"))
     catalogue = [record(f"A-{number}") for number in range(30)]
     feed(warehouse, tmp_path, RAW_BATCHES, [batch_file(day, march(day), *catalogue) for day in (1, 2)])
-    refresh_newest_prices(warehouse)
     warehouse.written.clear()
     feed(warehouse, tmp_path, RAW_BATCHES, [batch_file("slip", march(3), record(price=10000.0))])
     assert max(warehouse.written.values()) <= 2

@@ -4,18 +4,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.cli import main
+from pricetrail.operators import joins
 from pricetrail.operators.movers import last_two_prices
 from pricetrail.plans.analytics import DAILY_CATEGORY_PRICES, PRICE_TRENDS, refresh_price_history
 from pricetrail.plans.archive import archive_old_observations, archive_report
 from pricetrail.plans.load import backfill_prices
 from pricetrail.plans.maintenance import delete_products
-from pricetrail.plans.repair import QUARANTINED_PRICES, repair_warehouse
-from pricetrail.queries import reports
+from pricetrail.plans.repair import repair_warehouse
+from pricetrail.queries import loading, reports
 from pricetrail.queries.defaults import NOW
+from pricetrail.queries.statements import sql_statement
 from pricetrail.sources.warehouse import read_table
-from pricetrail.tables import CURRENCY_RATES, OFFERS, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS
+from pricetrail.tables import CURRENCY_RATES, OFFERS, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, QUARANTINED_PRICES
 from tests.builders import frame, history_row, march, money, observation, offer, product, rate
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.drills import StopsOnce
 
 # Thirty days before the end of March, the cut-off is its first day. Day 0 is 29 February.
@@ -142,6 +144,13 @@ def test_a_quarantined_observation_keeps_its_id_and_is_not_loaded_again(spark, t
     delivered = [offer(1, march(2), price=0.0), offer(2, march(3))]
     assert backfill_prices(warehouse, frame(spark, OFFERS, delivered), NOW).appended == 1
     assert warehouse.read_days(PRICES, [march(3).date()]).first().price_id > 9000
+    assert delete_products(warehouse, F.col("product_id") == 1)[QUARANTINED_PRICES.name] == 1
+
+
+@pytest.mark.parametrize("query", [loading.archive_old_observations, loading.repair_warehouse])
+def test_upkeep_gives_the_same_rows_when_nothing_can_be_broadcast(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(query(spark, small_dir), run_sql(small_dir, sql_statement(query.__name__)))
 
 
 def test_an_empty_warehouse_needs_no_upkeep(warehouse):
