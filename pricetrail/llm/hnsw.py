@@ -11,10 +11,16 @@ import numpy as np
 from pricetrail.llm.arrays import ranges
 
 NO_NODE = -1
-_BATCH = 256
+_BATCH_ROWS = 256
+_BATCH_COMPONENTS = 65_536
 _EXPANDED_AT_ONCE = 8
 
 
+def batch_rows(dimensions: int) -> int:
+    """How many vectors advance in step. Each gathers hundreds of others at a time, so long ones go in small batches."""
+    return min(max(_BATCH_COMPONENTS // dimensions, 1), _BATCH_ROWS)
+
+
 class Graph(NamedTuple):
     """`neighbours` is one flat array: by layer and node, `degree` slots each, and twice as many in layer 0."""
 
@@ -28,9 +34,9 @@ class Graph(NamedTuple):
         levels = np.random.default_rng(seed).geometric(1 - 1 / degree, len(vectors)) - 1
         layer_sizes = np.cumsum(np.bincount(levels)[::-1])[::-1]
         graph = cls(vectors, layer_sizes, np.full(degree * (layer_sizes.sum() + len(vectors)), NO_NODE, np.int32))
-        inserted = 1
+        inserted, at_once = 1, batch_rows(vectors.shape[1])
         while inserted < len(vectors):
-            end = min(inserted + min(inserted, _BATCH), len(vectors))
+            end = min(inserted + min(inserted, at_once), len(vectors))
             graph._insert(np.arange(inserted, end), degree, beam)
             inserted = end
         return graph
@@ -120,9 +126,9 @@ class Graph(NamedTuple):
         links, slots = np.hstack([layer[nodes], added]), layer.shape[1]
         needed = (links != NO_NODE).sum(axis=1)
         layer[nodes] = _packed(links, links != NO_NODE, slots)
-        crowded = np.flatnonzero(needed > slots)
-        for first in range(0, len(crowded), _BATCH):
-            some = crowded[first : first + _BATCH]
+        crowded, at_once = np.flatnonzero(needed > slots), batch_rows(self.vectors.shape[1])
+        for first in range(0, len(crowded), at_once):
+            some = crowded[first : first + at_once]
             cosines = (self.vectors.take(links[some], axis=0) @ self.vectors[nodes[some], :, None])[..., 0]
             layer[nodes[some]] = self._diverse(*_nearest(links[some], cosines, needed[some].max()), slots)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.arrays import offsets_of, ranges, run_starts
-from pricetrail.llm.hnsw import NO_NODE, Graph
+from pricetrail.llm.hnsw import NO_NODE, Graph, batch_rows
 from pricetrail.session import saved, shuffle_partitions
 
 _INDEX = (
@@ -23,12 +23,17 @@ _INDEX = (
 )
 _ARRAYS = ["vectors", "layer_sizes", "neighbours", "member_offsets", "members"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_AT_ONCE = 256
+_BYTES_PER_COMPONENT = 8
 _SINGLE_PRECISION_ERROR = 1e-5
 
 
 def build_index(
-    vectors: DataFrame, degree: int = 20, beam: int = 48, shard_rows: int | None = None, seed: int = 0
+    vectors: DataFrame,
+    degree: int = 20,
+    beam: int = 48,
+    shard_rows: int | None = None,
+    seed: int = 0,
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Index every vector. Gives one row of flat arrays per shard of about `shard_rows`, which can be stored as a table.
 
@@ -36,7 +41,8 @@ def build_index(
     vectors are one node with several `members`. Nodes link to `degree` of their `beam` nearest.
 
     Every query visits every shard. So by default shards grow with the square root of the table, from
-    2,048 vectors up to the 65,536 that a task can comfortably hold.
+    2,048 vectors up to the 65,536 that a task can comfortably hold. However long the vectors are,
+    those of a shard take no more than about `shard_bytes`.
     """
     if degree < 2:
         raise ValueError("degree must be at least 2")
@@ -57,10 +63,13 @@ def build_index(
         return pa.table(key | {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
 
     rows = _usable(vectors)
-    count = rows.count()
-    n_shards = max(math.ceil(count / (shard_rows or min(max(24 * math.isqrt(count), 2048), 65_536))), 1)
+    count, size = _measure(rows)
+    shard_rows = shard_rows or min(max(24 * math.isqrt(count), 2048), 65_536)
+    n_shards = math.ceil(max(count / shard_rows, size / shard_bytes, 1))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards)))
-    return saved(_grouped(dealt, n_shards, "dimensions", "shard").applyInArrow(build, _INDEX), "vector-index")
+    shards = _grouped(dealt, n_shards, "dimensions", "shard").applyInArrow(build, _INDEX)
+    # Parquet buffers many rows of a file at once, both to write and to read, and each of these is large.
+    return saved(shards, "vector-index", maxRecordsPerFile=1)
 
 
 def search_index(
@@ -70,17 +79,20 @@ def search_index(
     beam: int | None = None,
     skip_own: bool = True,
     block_rows: int = 32_768,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: query_id, rank from 1, vec_id, and the exact cosine as `score`.
 
-    Blocks of `block_rows` queries visit every shard. A wider `beam` finds more and takes longer; the
-    default grows with the shard, and keeps recall above 0.95 even on 64 dimensions without structure.
+    Blocks of queries, within about `block_rows` and `block_bytes`, visit every shard. A wider `beam`
+    finds more and takes longer; the default grows with the shard, and keeps recall above 0.95 even
+    on 64 dimensions without structure.
 
     Ties go to the smaller vec_id. With `skip_own`, a query never finds its own id. An id that has
     several rows, as a query or as a candidate, appears once, with its best score.
     """
     rows = _usable(queries)
-    n_blocks = max(math.ceil(rows.count() / block_rows), 1)
+    count, size = _measure(rows)
+    n_blocks = math.ceil(max(count / block_rows, size / block_bytes, 1))
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     key, n_visits = ["dimensions", "shard", "block"], n_shards * n_blocks
     asking = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_blocks)))
@@ -105,6 +117,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.withColumn("dimensions", F.size("embedding"))
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of usable vectors, and their size in bytes."""
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum("dimensions")) * _BYTES_PER_COMPONENT).first())
+
+
 def _grouped(rows: DataFrame, n_groups: int, *key: str) -> GroupedData:
     """Group with a fixed number of partitions, since groups that are small in bytes are still heavy work."""
     most = 4 * shuffle_partitions(rows.sparkSession)
@@ -131,8 +148,9 @@ def _search_shard(
     vectors = vectors.reshape(layer_sizes[0], -1)
     graph = Graph(_units(vectors), layer_sizes, neighbours)
     beam = k + (beam or max(3 * math.isqrt(len(vectors)) // 2, 96))
-    for first in range(0, len(block), _QUERIES_AT_ONCE):
-        some = block.slice(first, _QUERIES_AT_ONCE)
+    at_once = batch_rows(vectors.shape[1])
+    for first in range(0, len(block), at_once):
+        some = block.slice(first, at_once)
         queries, query_ids = _matrix(some), some["vec_id"].to_numpy()
         nodes, rough = graph.search(_units(queries), beam)
         rows, columns = np.nonzero((nodes != NO_NODE) & (rough >= rough[:, k, None] - _SINGLE_PRECISION_ERROR))

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,26 @@ def test_merged_shards_have_high_recall_despite_clusters_and_a_very_common_vecto
     assert [row.vec_id for row in sorted(rows) if row.query_id == 0] == [3, 6, 9, 12, 15]
 
 
+def test_long_vectors_get_small_shards_and_blocks_and_are_still_found(spark):
+    vectors = np.random.default_rng(0).normal(size=(512, 1024))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(512), "embedding": vectors.tolist()}))
+    index = build_index(table, shard_bytes=vectors.nbytes // 8)
+    sizes = [size for (size,) in index.selectExpr("size(vectors)").collect()]
+    assert len(sizes) == 8 <= len(index.inputFiles()) and sum(sizes) == vectors.size and max(sizes) < vectors.size / 5
+    rows = search_index(index, table.where("vec_id % 16 = 0"), block_bytes=vectors.nbytes // 48).collect()
+    assert len(rows) == 160 and recall(rows, vectors, range(0, 512, 16)) >= 0.97
+
+
+def test_building_on_long_vectors_needs_little_working_memory():
+    vectors = np.random.default_rng(0).normal(size=(600, 2048)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    tracemalloc.start()
+    Graph.build(vectors, degree=20, beam=48, seed=0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_the_query_reaches_its_recall(spark, data_dir):
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
     vectors = np.array(table["embedding"].to_pylist())
