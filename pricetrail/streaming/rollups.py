@@ -54,8 +54,9 @@ def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | No
 
 def roll_up(warehouse: Warehouse, prices: DataFrame, label: str, keep: bool = False) -> Upsert:
     """Do one batch of `start_daily_history`. Under the same `label` it counts once. See `upsert` for `keep`."""
-    totals, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(prices), label)
-    return upsert(warehouse, PRICE_HISTORY, history_rows(totals), days, keep)
+    added, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(prices), label)
+    touched = warehouse.read_days(_DAILY_TOTALS, days).join(added, list(_DAILY_TOTALS.key), "left_semi")
+    return upsert(warehouse, PRICE_HISTORY, history_rows(touched), days, keep)
 
 
 def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -64,14 +65,14 @@ def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str |
     def write_batch(batch: DataFrame, label: str) -> None:
         products = of_products_in(warehouse.read(PRODUCTS), batch)
         added = category_totals(products, batch, run_start("collected_at"), "run_start")
-        totals, _ = _add_totals(warehouse, _CATEGORY_TOTALS, added, label)
-        warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(totals))
+        _, days = _add_totals(warehouse, _CATEGORY_TOTALS, added, label)
+        warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(warehouse.read_days(_CATEGORY_TOTALS, days)))
 
     return start_stream(warehouse, "category_prices", prices.drop("raw_payload", "delivery"), write_batch, every)
 
 
 def _add_totals(warehouse: Warehouse, table: Table, added: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
-    """Add a batch's totals to the stored ones. Returns all totals of the days it touches, and those days."""
+    """Add a batch's totals to the stored ones. Returns the batch's own, computed once, and their days."""
     added, days = checkpointed_with_days(table.conform(added), table)
     warehouse.replace_days(table, combine(added.unionByName(warehouse.read_days(table, days)), *table.key), label)
-    return warehouse.read_days(table, days), days
+    return added, days

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.models.trend import LINE_SUMS, line_terms, lines_from_sums, with_outlook
+from pricetrail.models.trend import LINE_SUMS, lines_from_sums, revise_line_sums, with_outlook
 from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.grouping import keep_last
 from pricetrail.operators.ingestion_log import delivered_runs, missed_runs
@@ -41,7 +41,9 @@ MISSED_RUNS = Table(
 
 _OBSERVED = {name: PRICES.columns[name] for name in (*OBSERVATION, "price_id", "price_rub")}
 _LAST_TWO = Table("last_two_prices", {**_OBSERVED, "place": "int"}, key=("product_id", "place"))
-_TREND_SUMS = Table("trend_sums", {"product_id": "bigint", "last_date": "date", **LINE_SUMS}, key=("product_id",))
+_TREND_SUMS = Table(
+    "trend_sums", {"product_id": "bigint", "last_date": "date", "last_avg_price": MONEY, **LINE_SUMS}, ("product_id",)
+)
 _TREND_POINTS = Table(
     "trend_points",
     {"product_id": "bigint", "history_date": "date", "avg_price": MONEY},
@@ -99,9 +101,7 @@ def start_forecast_refresh(warehouse: Warehouse, history: DataFrame, every: str
         points, days = checkpointed_with_days(latest, _TREND_POINTS)
         revised = warehouse.read_days(_TREND_POINTS, days).join(points, list(PRICE_HISTORY.key), "left_semi")
         stored = of_products_in(warehouse.read(_TREND_SUMS), points)
-        parts = stored.unionByName(_as_sums(points, 1)).unionByName(_as_sums(revised, -1)).groupBy("product_id")
-        sums = parts.agg(F.max("last_date").alias("last_date"), *(F.sum(name).alias(name) for name in LINE_SUMS))
-        warehouse.patch(_TREND_SUMS, sums, label)
+        warehouse.patch(_TREND_SUMS, revise_line_sums(stored, points, revised), label)
         upsert(warehouse, _TREND_POINTS, points, days)
 
         lines = lines_from_sums(of_products_in(warehouse.read(_TREND_SUMS), points))
@@ -112,11 +112,6 @@ def start_forecast_refresh(warehouse: Warehouse, history: DataFrame, every: str
     return start_stream(warehouse, "forecast_refresh", priced, write_batch, every)
 
 
-def _as_sums(points: DataFrame, sign: int) -> DataFrame:
-    terms = ((term if sign > 0 else -term).alias(name) for name, term in line_terms().items())
-    return _TREND_SUMS.conform(points.select("product_id", F.col("history_date").alias("last_date"), *terms))
-
-
 def start_missed_runs(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `MISSED_RUNS` at each source's gaps in delivery. The state is four counts per source and day."""
 

@@ -92,6 +92,15 @@ def test_a_revised_day_counts_once_and_a_day_without_a_price_not_at_all(spark, t
     assert warehouse.written[chains.LIVE_FORECASTS.name] == 3
 
 
+def test_a_correction_by_another_job_survives_later_batches_and_reaches_the_forecast(spark, warehouse, tmp_path):
+    prices = {1: 100, 2: 200, 3: 30000}
+    feed(warehouse, tmp_path, PRICES, [observation(day, 1, price, march(day)) for day, price in prices.items()])
+    warehouse.replace_days(PRICE_HISTORY, frame(spark, PRICE_HISTORY, [history_row(1, 3, 300)]))
+    feed(warehouse, tmp_path, PRICES, [observation(4, 2, 50, march(3))])
+    assert_same_rows(means(warehouse), [(1, 100, 1), (2, 200, 1), (3, 300, 1), (3, 50, 1)])
+    assert_same_rows(chains.standing_forecasts(warehouse), [(1, 3, march(3).date(), 300, 400.0, 1000.0)])
+
+
 @pytest.mark.parametrize("stop_after", [PRICE_HISTORY, chains.LIVE_FORECASTS], ids=lambda table: table.name)
 def test_forecasts_depend_neither_on_arrival_order_nor_on_a_stop(spark, small_dir, tmp_path, stop_after):
     rows = pq.read_table(f"{small_dir}/prices.parquet").to_pylist()
