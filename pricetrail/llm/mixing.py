@@ -1,7 +1,8 @@
 """Sample documents so that their tokens meet target shares by source, language and topic at once.
 
 Iterative proportional fitting finds one factor per value of each margin. The product of a
-document's factors, capped at 1, is its probability of being kept.
+document's factors, capped at 1, is its probability of being kept. The tokens of each combination of
+values are raked in NumPy if that table is small, and else by the same steps in Spark.
 """
 
 import math
@@ -16,11 +17,16 @@ from pyspark.sql import functions as F
 from pricetrail.llm.arrays import run_starts
 from pricetrail.llm.corpus import for_python, text_or_empty, uniform
 from pricetrail.llm.terms import count_terms
-from pricetrail.session import saved_with
+from pricetrail.session import saved, saved_with, shuffle_partitions
 
 _MAX_SWEEPS = 400
 _BISECTIONS = 12
 _KEYWORD_LETTERS = 5
+_SMALL_TABLE_BYTES = 32 << 20
+_CONVERGED = 1e-6
+
+# Targets that cannot be met would drive factors without limit.
+_MIN_FACTOR, _MAX_FACTOR = 1e-40, 1e40
 
 
 @dataclass(frozen=True)
@@ -40,6 +46,18 @@ class Tempered:
             targets = np.minimum(targets / targets.sum(), ceiling)
         return targets / targets.sum()
 
+    def weight(self, values: DataFrame) -> Column:
+        """What `of` gives, up to a common factor, for a table of `values` with their `natural` shares."""
+        root, ceiling = F.col("natural") ** (1 / self.temperature), self.max_boost * F.col("natural")
+        scale = 0.0
+        while True:
+            capped = scale * root >= ceiling
+            taken, free = values.agg(F.sum(F.when(capped, ceiling)), F.sum(F.when(~capped, root))).first()
+            raised = (1 - (taken or 0.0)) / free if free else scale
+            if raised <= scale * (1 + 1e-12):
+                return F.least(scale * root, ceiling)
+            scale = raised
+
 
 Target = Mapping[str | None, float] | Tempered
 EVENED_OUT = {"source": Tempered(), "lang": Tempered(), "topic": Tempered()}
@@ -47,36 +65,43 @@ EVENED_OUT = {"source": Tempered(), "lang": Tempered(), "topic": Tempered()}
 
 @dataclass(frozen=True)
 class Margin:
-    """A column whose `values` are told apart, as text or None. All other values are pooled behind them."""
+    """A column, and a table of its `values`: each one's `key`, target `share` and fitted `factor`.
 
-    column: str
-    values: tuple[str | None, ...]
+    The documents of the `busy` keys are dealt over all tasks when they look up their factor.
+    """
 
-    def index(self) -> Column:
-        """The position of each row's value."""
-        value, pooled = F.col(self.column).cast("string"), len(self.values)
-        position = F.array_position(F.array(*map(F.lit, self.values)).cast("array<string>"), value) - 1
-        of_null = self.values.index(None) if None in self.values else pooled
-        return F.when(value.isNull(), of_null).when(position >= 0, position).otherwise(pooled).cast("int")
+    column: str
+    values: DataFrame
+    busy: tuple[str, ...] = ()
+
+    def factor(self) -> Column:
+        """The factor of each row's value, or 0 if it has none."""
+        key = _key(F.col(self.column).outer())
+        own = self.values.select(F.col("key").alias("margin_key"), F.col("factor").alias("margin_factor"))
+        matches = F.col("margin_key") == key
+        if self.busy:
+            salts = shuffle_partitions(own.sparkSession)
+            last = F.when(F.col("margin_key").isin(*self.busy), salts - 1).otherwise(0)
+            own = own.withColumn("margin_salt", F.explode(F.sequence(F.lit(0), last)))
+            salt = F.when(key.isin(*self.busy), F.pmod(F.hash(F.col("doc_id").outer()), F.lit(salts))).otherwise(0)
+            matches &= F.col("margin_salt") == salt
+        return F.coalesce(own.where(matches).select(F.max("margin_factor")).scalar(), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class Mix:
-    """The fitted `factors` and target `shares` of each margin's values.
+    """The fitted `margins`.
 
     The sample is expected to hold `tokens`, and no value to miss its target by more than the part `error` of it.
     """
 
     margins: tuple[Margin, ...]
-    factors: tuple[np.ndarray, ...]
-    shares: tuple[np.ndarray, ...]
     tokens: float
     error: float
 
     def probability(self) -> Column:
         """Each document's probability of being kept."""
-        factors = (F.lit(own.tolist())[margin.index()] for margin, own in zip(self.margins, self.factors))
-        return F.least(math.prod(factors, start=F.lit(1.0)), F.lit(1.0))
+        return F.least(math.prod((margin.factor() for margin in self.margins), start=F.lit(1.0)), F.lit(1.0))
 
     def selects(self, seed: int = 0) -> Column:
         """Whether a document is kept. The draw depends on `doc_id` and `text`, so repeated rows share their fate."""
@@ -88,36 +113,43 @@ def fit_mix(
     targets: Mapping[str, Target],
     token_budget: float | None = None,
     tolerance: float = 0.005,
-    min_share: float = 0.005,
 ) -> Mix:
     """Rake the `n_tokens` of all `docs` to the `targets`, which are given by column.
 
     A target is `Tempered`, or weights by value. Values without a weight are dropped, and weights of
-    values without tokens are ignored. Null is a value like any other. Under `Tempered`, values with
-    less than `min_share` of the tokens share one target, which bounds the table that is raked.
+    values without tokens are ignored. Null is a value like any other. Under `Tempered`, every value
+    with tokens has a target and a factor of its own, however small it is; the others are dropped.
 
     Documents are never repeated. Without a `token_budget`, the mix is the largest that meets the
     targets within `tolerance`. Targets or budgets that cannot be met show in its `error`. Null or
     negative token counts are 0, and a corpus without any tokens is kept whole.
     """
-    values = (F.col(column).cast("string").alias(column) for column in targets)
-    cells = docs.groupBy(*values).agg(F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("n_tokens"))
-    cells, total = saved_with(cells.where(F.col("n_tokens") > 0), "mix-cells", F.sum("n_tokens"))
+    keys = [f"key_{number}" for number in range(len(targets))]
+    cells = docs.groupBy(*(_key(F.col(column)).alias(key) for column, key in zip(targets, keys))).agg(
+        F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("tokens"), F.count("*").alias("n_docs")
+    )
+    cell_bytes = sum((F.octet_length(key) + 16 for key in keys), F.lit(8))
+    sums = F.array(*(F.zeroifnull(F.sum(one)).cast("double") for one in ("tokens", "n_docs", cell_bytes)))
+    cells, (total, n_docs, size) = saved_with(cells, "mix-cells", sums)
     if not total or not targets:
-        return Mix((), (), (), total or 0.0, 0.0)
+        return Mix((), total, 0.0)
 
-    margins = tuple(_margin(cells, column, target, min_share * total) for column, target in targets.items())
-    pooled = cells.groupBy(*(margin.index().alias(margin.column) for margin in margins)).sum("n_tokens").toArrow()
-    *codes, tokens = (column.to_numpy() for column in pooled.sort_by([(column, "ascending") for column in targets]))
+    by_key = {key: _keyed(target) for key, target in zip(keys, targets.values())}
     # What one margin drops must not raise targets in another that the rest cannot meet.
-    for target, code in zip(targets.values(), codes):
+    usable = cells.where(F.col("tokens") > 0).drop("n_docs")
+    for key, target in by_key.items():
         if not isinstance(target, Tempered):
-            tokens = tokens * (np.array([*target.values(), 0.0]) > 0)[code]
-    total = tokens.sum() or 1.0
-    natural = (np.bincount(code, tokens, len(margin.values) + 1) / total for margin, code in zip(margins, codes))
-    table = _Table(codes, tokens, [_target_shares(*pair) for pair in zip(targets.values(), natural)])
-    factors, kept, error = table.rake(table.largest_budget(tolerance) if token_budget is None else token_budget)
-    return Mix(margins, tuple(factors), tuple(table.shares), kept, error)
+            usable = usable.where(F.col(key).isin([value for value, weight in target.items() if weight > 0]))
+    is_small = size <= _SMALL_TABLE_BYTES
+    table = (_LocalTable if is_small else _SparkTable).of(usable, by_key)
+    factors, kept, error = table.rake(_largest_budget(table, tolerance) if token_budget is None else token_budget)
+    margins = (
+        Margin(column, F.broadcast(docs.sparkSession.createDataFrame(values)))
+        if is_small
+        else Margin(column, values, _busy_keys(cells, key, n_docs))
+        for column, key, values in zip(targets, keys, factors)
+    )
+    return Mix(tuple(margins), kept, error)
 
 
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
@@ -146,33 +178,74 @@ def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8) -> DataFrame:
     return for_python(docs).withColumns({"n_tokens": found["n_tokens"], "topic": found["topic"]})
 
 
-def _margin(cells: DataFrame, column: str, target: Target, min_tokens: float) -> Margin:
-    """The values of `column` that get a target of their own."""
-    if not isinstance(target, Tempered):
-        return Margin(column, tuple(target))
-    large = cells.groupBy(column).agg(F.sum("n_tokens").alias("n_tokens")).where(F.col("n_tokens") >= min_tokens)
-    return Margin(column, tuple(sorted((value for value, _ in large.collect()), key=repr)))
+def _key(value: Column) -> Column:
+    """A value as a text that is never null, so that null joins like any other value."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def _target_shares(target: Target, natural: np.ndarray) -> np.ndarray:
+def _keyed(target: Target) -> Target:
+    """The `target` with its weights checked, and filed under the `_key` of their values."""
     if isinstance(target, Tempered):
-        return target.of(natural) if natural.any() else natural
-    weights = np.array([*target.values(), 0.0])
-    if not np.isfinite(weights).all() or (weights < 0).any():
+        return target
+    if not all(math.isfinite(weight) and weight >= 0 for weight in target.values()):
         raise ValueError("Target weights must be finite and not negative")
-    weights *= natural > 0
-    return weights / (weights.sum() or 1.0)
+    return {"" if value is None else f"={value}": float(weight) for value, weight in target.items()}
+
+
+def _busy_keys(cells: DataFrame, key: str, n_docs: float) -> tuple[str, ...]:
+    """The keys whose documents would fill a quarter of a partition. There are fewer than four per partition."""
+    counted = cells.groupBy(key).agg(F.sum("n_docs").alias("n_docs"))
+    busy = counted.where(F.col("n_docs") > n_docs / (4 * shuffle_partitions(cells.sparkSession)))
+    return tuple(value for value, _ in busy.collect())
+
+
+def _largest_budget(table: "_LocalTable | _SparkTable", tolerance: float) -> float:
+    """The most tokens at which the targets are met about as well as in a mix so small that no cap bites."""
+    high = table.most_tokens()
+    low = high / 2**_BISECTIONS
+    allowed = table.rake(low)[2] + tolerance
+    if table.rake(high)[2] <= allowed:
+        return high
+    for _ in range(_BISECTIONS):
+        middle = (low + high) / 2
+        low, high = (middle, high) if table.rake(middle)[2] <= allowed else (low, middle)
+    return low
 
 
 @dataclass(frozen=True)
-class _Table:
-    """The `tokens` of each combination of values that occurs, its `codes` by margin, and the target `shares`."""
+class _LocalTable:
+    """The `tokens` of each combination of values that occurs, its `codes` by margin, and their `keys` and `shares`."""
 
     codes: Sequence[np.ndarray]
     tokens: np.ndarray
+    keys: Sequence[pa.Array]
     shares: Sequence[np.ndarray]
 
-    def rake(self, budget: float) -> tuple[list[np.ndarray], float, float]:
+    @classmethod
+    def of(cls, cells: DataFrame, targets: Mapping[str, Target]) -> "_LocalTable":
+        """Fetch the `cells`, and give each value its target share."""
+        fetched = cells.toArrow().sort_by([(key, "ascending") for key in targets])
+        tokens, codes, keys, shares = fetched["tokens"].to_numpy(), [], [], []
+        for key, target in targets.items():
+            encoded = fetched[key].combine_chunks().dictionary_encode()
+            codes.append(encoded.indices.to_numpy().astype(np.intp))
+            keys.append(encoded.dictionary)
+            if isinstance(target, Tempered):
+                shares.append(target.of(np.bincount(codes[-1], tokens) / tokens.sum()))
+            else:
+                weights = np.array([target[value] for value in keys[-1].to_pylist()])
+                shares.append(weights / weights.sum())
+        return cls(codes, tokens, keys, shares)
+
+    def most_tokens(self) -> float:
+        """The budget at which the first value runs out of tokens."""
+        supplies = (np.bincount(code, self.tokens, len(share)) for code, share in zip(self.codes, self.shares))
+        return min(
+            (supply[share > 0] / share[share > 0]).min(initial=self.tokens.sum())
+            for supply, share in zip(supplies, self.shares)
+        )
+
+    def rake(self, budget: float) -> tuple[list[pa.Table], float, float]:
         """Scale each margin to its targets in turn until nothing moves. Gives the factors, kept tokens and error."""
         factors = [(share > 0).astype(float) for share in self.shares]
         for _ in range(_MAX_SWEEPS):
@@ -180,28 +253,68 @@ class _Table:
             for own, code, share in zip(factors, self.codes, self.shares):
                 reached, wanted = np.bincount(code, self._kept(factors), len(share)), budget * share
                 met = np.divide(reached, wanted, out=np.ones(len(share)), where=wanted > 0)
-                # Targets that cannot be met would drive factors without limit.
-                own[:] = np.clip(own / np.where(met > 0, met, 1), 1e-40, 1e40) * (wanted > 0)
-                error = max(error, np.abs(met - 1).max())
-            if error < 1e-6:
+                own[:] = np.clip(own / np.where(met > 0, met, 1), _MIN_FACTOR, _MAX_FACTOR) * (wanted > 0)
+                error = np.abs(met - 1).max(initial=error)
+            if error < _CONVERGED:
                 break
-        return factors, float(self._kept(factors).sum()), float(error)
-
-    def largest_budget(self, tolerance: float) -> float:
-        """The most tokens at which the targets are met about as well as in a mix so small that no cap bites."""
-        supplies = (np.bincount(code, self.tokens, len(share)) for code, share in zip(self.codes, self.shares))
-        high = min(
-            (supply[share > 0] / share[share > 0]).min(initial=self.tokens.sum())
-            for supply, share in zip(supplies, self.shares)
-        )
-        low = high / 2**_BISECTIONS
-        allowed = self.rake(low)[2] + tolerance
-        if self.rake(high)[2] <= allowed:
-            return high
-        for _ in range(_BISECTIONS):
-            middle = (low + high) / 2
-            low, high = (middle, high) if self.rake(middle)[2] <= allowed else (low, middle)
-        return low
+        values = [pa.table(list(own), ["key", "share", "factor"]) for own in zip(self.keys, self.shares, factors)]
+        return values, float(self._kept(factors).sum()), float(error)
 
     def _kept(self, factors: list[np.ndarray]) -> np.ndarray:
         return self.tokens * np.minimum(math.prod(own[code] for own, code in zip(factors, self.codes)), 1)
+
+
+@dataclass(frozen=True)
+class _SparkTable:
+    """A `_LocalTable` of any size: the `cells`, their `total` tokens, and by key column the `values` of its margin."""
+
+    cells: DataFrame
+    total: float
+    values: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, cells: DataFrame, targets: Mapping[str, Target]) -> "_SparkTable":
+        """Give each value in the `cells` its `supply` of tokens and its target `share`."""
+        total, values = cells.agg(F.sum("tokens")).first()[0] or 0.0, {}
+        for key, target in targets.items():
+            own = cells.groupBy(F.col(key).alias("key")).agg(F.sum("tokens").alias("supply"))
+            if isinstance(target, Tempered):
+                own = saved(own.withColumn("natural", F.col("supply") / total), "mix-values")
+                own = own.withColumn("weight", target.weight(own))
+            else:
+                given = cells.sparkSession.createDataFrame([*target.items()], "key string, weight double")
+                own = own.join(given, "key")
+            own, weights = saved_with(own, "mix-targets", F.sum("weight"))
+            values[key] = own.select("key", "supply", (F.col("weight") / (weights or 1.0)).alias("share"))
+        return cls(cells, total, values)
+
+    def most_tokens(self) -> float:
+        """The budget at which the first value runs out of tokens."""
+        limit = F.least(F.min(F.try_divide("supply", "share")), F.lit(self.total))
+        return min(own.agg(limit).first()[0] for own in self.values.values())
+
+    def rake(self, budget: float) -> tuple[list[DataFrame], float, float]:
+        """Scale each margin to its targets in turn until nothing moves. Gives the factors, kept tokens and error."""
+        start = (F.col("share") > 0).cast("double").alias("factor")
+        factors = {key: own.select("key", "share", start) for key, own in self.values.items()}
+        wanted = F.col("share") * float(budget)
+        met = F.when(wanted > 0, F.col("reached") / wanted).otherwise(1.0)
+        scaled = F.col("factor") / F.when(met > 0, met).otherwise(1.0)
+        factor = F.when(wanted > 0, F.least(F.greatest(scaled, F.lit(_MIN_FACTOR)), F.lit(_MAX_FACTOR))).otherwise(0.0)
+        for _ in range(_MAX_SWEEPS):
+            error = 0.0
+            for key in self.values:
+                reached = self._kept(factors).groupBy(F.col(key).alias("key")).agg(F.sum("kept").alias("reached"))
+                own = factors[key].join(reached, "key").select("key", "share", factor.alias("factor"), met.alias("met"))
+                own, missed = saved_with(own, "mix-factors", F.max(F.abs(F.col("met") - 1)))
+                factors[key], error = own.drop("met"), max(error, missed or 0.0)
+            if error < _CONVERGED:
+                break
+        return list(factors.values()), self._kept(factors).agg(F.sum("kept")).first()[0] or 0.0, error
+
+    def _kept(self, factors: Mapping[str, DataFrame]) -> DataFrame:
+        cells = self.cells
+        for key, own in factors.items():
+            cells = cells.join(own.select("key", "factor").toDF(key, f"factor_{key}"), key)
+        chance = F.least(math.prod(F.col(f"factor_{key}") for key in factors), F.lit(1.0))
+        return cells.withColumn("kept", F.col("tokens") * chance)

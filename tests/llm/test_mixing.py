@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.llm import queries
+from pricetrail.llm import mixing, queries
 from pricetrail.llm.mixing import EVENED_OUT, Tempered, fit_mix, with_tokens_and_topic
 from tests.llm.builders import documents, odd_texts
 
@@ -58,13 +58,36 @@ def test_contradicting_targets_show_in_the_error(corpus):
     assert mix.error > 0.5 and rows.where(~mix.probability().between(0, 1)).isEmpty()
 
 
-def test_countless_small_sources_share_one_target(corpus):
+def test_countless_small_sources_each_have_a_target(corpus):
     rows = corpus.withColumn("source", F.expr("if(doc_id % 4 > 0, 'large', string(doc_id))"))
     mix = fit_mix(rows, {"source": Tempered()})
-    assert mix.margins[0].values == ("large",)
+    assert mix.margins[0].values.where("share > 0").count() == 15_001
     assert rows.where((F.col("source") != "large") & (mix.probability() < 0.999)).isEmpty()
 
 
+@pytest.mark.parametrize("sizes", [[100] * 200, list(range(50, 350))])
+def test_a_hot_source_shrinks_beside_hundreds_of_small_ones(spark, sizes):
+    tokens = {"hot": sum(sizes) // 2} | {f"small{number}": size for number, size in enumerate(sizes)}
+    rows = spark.createDataFrame(list(tokens.items()), "source string, n_tokens long")
+    targets = Tempered().of(np.array([*tokens.values()]) / sum(tokens.values()))
+    mixed = shares(rows, "source", fit_mix(rows, {"source": Tempered()}).probability())
+    assert mixed["hot"] < 0.06
+    assert mixed == pytest.approx(dict(zip(tokens, targets)))
+
+
+@pytest.mark.parametrize(
+    ("targets", "budget"),
+    [({"source": Tempered()}, None), ({"source": Tempered(), "lang": {"en": 2, None: 1, "absent": 1}}, 20_000)],
+)
+def test_a_table_too_large_to_fetch_gives_the_same_mix(corpus, monkeypatch, targets, budget):
+    rows = corpus.withColumn("source", F.expr("if(doc_id % 3 = 0, 'hot', string(doc_id % 307))"))
+    small = fit_mix(rows, targets, budget)
+    monkeypatch.setattr(mixing, "_SMALL_TABLE_BYTES", 0)
+    large = fit_mix(rows, targets, budget)
+    assert large.margins[0].busy and large.tokens == pytest.approx(small.tokens)
+    assert rows.where(F.abs(large.probability() - small.probability()) > 1e-6).isEmpty()
+
+
 def test_tempering_limits_the_boost_of_tiny_shares():
     assert Tempered(2, 10).of(np.array([0.9, 0.1, 0])) == pytest.approx([0.75, 0.25, 0])
     assert Tempered(2, 1.5).of(np.array([0.9, 0.1])) == pytest.approx([0.85, 0.15])
