@@ -2,9 +2,13 @@
 
 Listings with similar words are compared on name, model code, brand and prices. A mixture of
 two classes (Fellegi and Sunter 1969) learns from the counts of those comparison outcomes what
-agreement and disagreement on each point are worth. Likely matches are then joined into articles.
+agreement and disagreement on each point are worth. It then judges every pair that can be a match:
+those with a common model code, and those in which one name has all words of the other. Likely
+matches are joined into articles.
 """
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +19,8 @@ from pricetrail.functions.times import utc_date
 from pricetrail.operators.graph import with_component
 from pricetrail.operators.grouping import numbered_in_order
 from pricetrail.operators.joins import Lookup
-from pricetrail.operators.similarity import rarest_first
-from pricetrail.session import checkpointed
+from pricetrail.operators.similarity import contained_sets, rarest_first
+from pricetrail.session import checkpointed, shuffle_partitions
 
 _NEIGHBOURS = 3
 _FITTING_STEPS = 100
@@ -31,11 +35,16 @@ def match_same_goods(products: DataFrame, prices: DataFrame, min_probability: fl
     Columns: product_id, cleaned source, article_id, article_listings and article_sources.
     """
     profiles = Lookup.of(_profiles(products, prices))
-    compared = checkpointed(_compare(_candidates(profiles.table), profiles))
+    named = profiles.table.withColumn("words", F.array_sort("profile.words"))
+    sets = Lookup.of(named.groupBy("words").agg(F.min("product_id").alias("id")))
+    contained = Lookup.of(contained_sets(sets.table))
+
     # The outcomes, absent ones included, allow only a few hundred patterns.
-    counts = dict(compared.groupBy("pattern").count().collect())
+    counts = {"".join(pattern): 0 for pattern in product(*(["-", *map(str, range(n))] for n in _LEVELS.values()))}
+    counts.update(_compare(_examples(profiles.table, contained.table), profiles).groupBy("pattern").count().collect())
     likely = [pattern for pattern, chance in match_probabilities(counts).items() if chance >= min_probability]
-    matches = compared.where(F.col("pattern").isin(likely))
+    in_sets = checkpointed(sets.renamed("words", "word_set").join_to(named, ["words"], "product_id").drop("words"))
+    matches = _candidates(in_sets, contained).where(_pattern().isin(likely)).select("a", "b")
 
     listings = profiles.table.select("product_id", "profile.source")
     members = checkpointed(with_component(listings, "product_id", matches))
@@ -92,11 +101,29 @@ def _profiles(products: DataFrame, prices: DataFrame) -> DataFrame:
     return described.join(behaviour, "product_id", "left").select("product_id", profile.alias("profile"))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pair listings that are neighbours in a sorted index, so that pairs grow only with listings.
+def _candidates(listings: DataFrame, contained: Lookup) -> DataFrame:
+    """Every pair (a, b) of `listings` that can be a match, with their profiles `one` and `other`. Some come twice.
 
-    A listing is entered under each of its words that another has too, followed by its commoner
-    words, its brand and its price. However crowded a word is, those further keys bring twins together.
+    A listing is filed under its model codes and its `word_set`. It looks under its codes and under
+    each set that its own contains. The lookers are dealt over all tasks, however crowded a key is.
+    """
+    by_code = listings.select(F.explode("profile.codes").alias("key"), "product_id", "profile")
+    # Codes start with a letter, so none is taken for the number of a set.
+    by_set = listings.select(F.col("word_set").cast("string"), "product_id", "profile")
+    filed = Lookup.of(by_code.union(by_set)).renamed("key", "b", "other")
+    subsets = contained.renamed("subset", "word_set").join_to(listings, ["word_set"], "product_id")
+    is_own = F.col("subset") == F.col("word_set")
+    by_subset = subsets.select(F.col("subset").cast("string"), "product_id", "profile", is_own)
+    looking = by_code.select("*", F.lit(True)).union(by_subset).toDF("key", "a", "one", "mutual")
+    pairs = filed.join_to(looking.repartition(shuffle_partitions(listings.sparkSession), "a"), ["key"], "a")
+    return pairs.where(~F.col("mutual") | (F.col("a") > F.col("b")))
+
+
+def _examples(profiles: DataFrame, contained: DataFrame) -> DataFrame:
+    """The pairs that the mixture learns from. Each listing has only a few, or generic names would outweigh the rest.
+
+    They are the neighbours in a sorted index, and one pair for each name that another contains. A listing
+    is entered under each of its words that another has too, followed by its commoner words, brand and price.
     """
     rare = rarest_first(profiles.select(F.col("product_id").alias("id"), "profile.words"), min_count=2)
     entries = rare.join(profiles.toDF("id", "profile"), "id").select("*", F.posexplode("words").alias("rarer", "word"))
@@ -104,13 +131,19 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     entries = entries.select("word", commoner, "words", "profile.brand", "profile.level", "id")
     index = numbered_in_order(entries, *entries.columns).select("word", "place", "id")
     ahead = index.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + _NEIGHBOURS)))
-    pairs = ahead.join(index.withColumnRenamed("id", "other"), ["word", "place"])
+    pairs = ahead.join(index.withColumnRenamed("id", "other"), ["word", "place"]).select("id", "other")
+    pairs = pairs.union(contained.where(F.col("small") != F.col("large")).groupBy("small").agg(F.min("large")))
     return pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
 
 
 def _compare(pairs: DataFrame, profiles: Lookup) -> DataFrame:
     pairs = profiles.renamed("b", "other").join_to(pairs, ["b"], spread_by="a")
     pairs = pairs.join(profiles.table.toDF("a", "one"), "a")
+    return pairs.select("a", "b", _pattern().alias("pattern"))
+
+
+def _pattern() -> Column:
+    """The outcomes of comparing the profiles `one` and `other`."""
 
     def closeness(field: str) -> Column:
         return -F.abs(F.col(f"one.{field}") - F.col(f"other.{field}"))
@@ -125,5 +158,4 @@ def _compare(pairs: DataFrame, profiles: Lookup) -> DataFrame:
         "level": band_of(closeness("level"), (-0.7, -0.25)),
         "drift": band_of(closeness("drift"), (-0.003,)),
     }
-    pattern = F.concat(*(F.coalesce(outcomes[name].cast("string"), F.lit("-")) for name in _LEVELS))
-    return pairs.select("a", "b", pattern.alias("pattern"))
+    return F.concat(*(F.coalesce(outcomes[name].cast("string"), F.lit("-")) for name in _LEVELS))

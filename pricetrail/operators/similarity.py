@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.text import words
 from pricetrail.operators.joins import Lookup
-from pricetrail.session import checkpointed, checkpointed_with
+from pricetrail.session import checkpointed, checkpointed_with, saved
 
 _CROWDED_SETS = 4
 _TILE_ROWS = 2_000
@@ -49,6 +49,36 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(_reaches(shared, sizes, ratio)).select("a", "b", (shared / (sizes - shared)).alias("similarity"))
 
 
+def contained_sets(sets: DataFrame) -> DataFrame:
+    """All pairs (small, large) of the distinct `sets` (id, words) in which the large has every word of the small.
+
+    Each set is paired with itself too, but an empty one with none. A small set's signature is its
+    rarest words, lengthened until few sets share it. Large sets follow every signature they can spell.
+    """
+
+    def lengthened(signatures: DataFrame, choices: Column | int) -> DataFrame:
+        following = F.posexplode(F.slice("words", F.col("used") + 1, choices)).alias("gap", "word")
+        longer = {"used": F.col("used") + F.col("gap") + 1, "signature": F.xxhash64("signature", "word")}
+        return signatures.select("*", following).withColumns(longer).select("id", "words", *longer)
+
+    empty = {"used": F.lit(0), "signature": F.lit(0).cast("bigint")}
+    smaller = larger = saved(rarest_first(sets).withColumns(empty), "word-sets")
+    unfinished, found = F.col("used") < F.size("words"), []
+    goes_on = unfinished & F.col("count").isNotNull()
+    while True:
+        smaller, larger = lengthened(smaller, 1), lengthened(larger, F.size("words"))
+        counted = smaller.where(unfinished).groupBy("signature").count()
+        crowded = Lookup.of(counted.where(F.col("count") > _CROWDED_SETS))
+        marked = crowded.join_to(smaller, ["signature"], "id", "left")
+        settled = Lookup.of(marked.where(~goes_on).select("signature", "id", "words"))
+        pairs = settled.renamed("signature", "small", "wanted").join_to(larger, ["signature"], "id")
+        found.append(pairs.where(F.size(F.array_except("wanted", "words")) == 0).select("small", "id"))
+        if not crowded.size_in_bytes:
+            return reduce(DataFrame.union, found).toDF("small", "large")
+        smaller = saved(marked.where(goes_on), "small-sets")
+        larger = saved(crowded.join_to(larger, ["signature"], "id"), "large-sets")
+
+
 def rarest_first(sets: DataFrame, min_count: int = 1) -> DataFrame:
     """Sort the words of `sets` (id, words) from rare to common, without those in fewer than `min_count` sets."""
     members = sets.select("id", F.explode("words").alias("word"))

@@ -149,6 +149,29 @@ def test_twins_without_model_codes_or_rare_words_are_matched(spark):
     assert_same_rows(matched.select("product_id", "article_id"), [(number, number % 3000) for number in range(6000)])
 
 
+def test_twins_are_matched_when_one_shop_adds_common_words(spark):
+    rng = random.Random(2)
+    products, prices = [], []
+    for article, words in enumerate(common_word_sets(3000, 4, 9)):
+        level = round(10 ** rng.uniform(1, 5))
+        # The added words are about as common as the others, so they sort in between them.
+        longer = [*words, rng.choice("rrggbbwwy") + "colour", rng.choice("ssmmllxxt") + "size"]
+        for product_id, shop, name in ((article, "shop_a", words), (article + 3000, "shop_b", longer)):
+            products.append(product(product_id, " ".join(name), brand=words[0], source=shop))
+            prices.append(observation(product_id, product_id, level, march(1)))
+    matched = match_same_goods(frame(spark, PRODUCTS, products), frame(spark, PRICES, prices)).collect()
+    assert sum(row.article_id == row.product_id - 3000 for row in matched) == 3000
+    assert {row.article_listings for row in matched} == {2}
+
+
+def test_contained_sets_match_brute_force(spark):
+    rng = random.Random(4)
+    sets = sorted({tuple(sorted(rng.sample("abcdefghij", rng.randint(0, 7)))) for _ in range(500)})
+    numbered = list(enumerate(map(set, sets)))
+    expected = [(small, large) for small, few in numbered for large, many in numbered if few and few <= many]
+    assert_same_rows(similarity.contained_sets(sets_frame(spark, sets)), expected)
+
+
 def test_unrelated_listings_stay_articles_of_their_own(spark):
     products = frame(spark, PRODUCTS, [product(1, "Mug"), product(2, "Lamp"), product(3, "???")])
     matched = match_same_goods(products, PRICES.empty(spark))
