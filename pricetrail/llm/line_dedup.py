@@ -17,10 +17,13 @@ _BEFORE_A_LINE_WITH_TEXT = r"\n(?=[^\S\n]*+\S)"
 _BLOCK_PLACES = 256
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 20, seed_lines: int = 8) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 20, seed_lines: int = 8, min_documents: int = 50
+) -> DataFrame:
     """Delete from `text` each line of a run that also starts at an earlier place in the corpus.
 
     A run counts if it has `min_lines` lines and `min_chars` characters, so a lone "Yes." may recur.
+    It needs no `min_chars` if all its lines are boilerplate: each in `min_documents` documents or more.
     Earlier means a smaller doc_id, or an earlier line of the same document. Runs never cross
     documents. Adds `n_lines`, `n_deleted` and the maximal `deleted_runs` (start, end), counted from 0.
 
@@ -29,9 +32,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     text stays null. Rows without an id come last, different texts with one id are ordered by their
     hash, and rows with the same id and text are one document. Every row is returned.
     """
-    if min(min_lines, min_chars, seed_lines) < 1:
-        raise ValueError("min_lines, min_chars and seed_lines must be at least 1")
-    suffixes, n_suffixes = suffix_array(_stretches(_recurring_lines(docs), min_lines, min_chars), seed_lines)
+    if min(min_lines, min_chars, seed_lines, min_documents) < 1:
+        raise ValueError("min_lines, min_chars, seed_lines and min_documents must be at least 1")
+    lines = _recurring_lines(docs, min_chars, min_documents)
+    suffixes, n_suffixes = suffix_array(_stretches(lines, min_lines, min_chars), seed_lines)
     runs = _maximal_runs(_later_copies(_intervals(suffixes, n_suffixes)))
     return _without_runs(docs, runs)
 
@@ -41,14 +45,20 @@ def _lines_of(text: str) -> Column:
     return F.split(text, _BEFORE_A_LINE_WITH_TEXT)
 
 
-def _recurring_lines(docs: DataFrame) -> DataFrame:
-    """The position, id and `chars` of the lines that occur more than once. No repeat can include any other."""
+def _recurring_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """The position, id and `chars` of the lines that occur more than once. No repeat can include any other.
+
+    Those under `min_chars` that `min_documents` documents share are marked as `boilerplate`.
+    """
     split = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, F.posexplode(_lines_of("text")))
     trimmed = split.toDF(*POSITION, "text").withColumn("text", F.btrim("text", F.lit(_WHITE_SPACE)))
     lines = trimmed.select(*POSITION, F.xxhash64("text").alias("line"), F.length("text").alias("chars"))
     lines, n_lines = saved_with(lines, "lines", F.count("*"))
     lines = lines.where(F.col("chars") > 0)
     recurring = lines.groupBy("line").agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)
+    boilerplate = (F.count_distinct(*DOCUMENT_KEY) >= min_documents).alias("boilerplate")
+    short = lines.where(F.col("chars") < min_chars).groupBy("line").agg(boilerplate)
+    recurring = recurring.join(short.where("boilerplate"), "line", "left")
     return join_counted(lines, saved(recurring, "recurring-lines"), "line", n_lines)
 
 
@@ -57,6 +67,7 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
     Those have `shortest` to `longest` lines: the runs that count, but would not without their first
     or without their last line. Every longer run that counts is covered by such runs within it.
+    Where `min_lines` lines of boilerplate begin, that number is given as the `boilerplate` length.
     """
     in_document = Window.partitionBy(*DOCUMENT_KEY).orderBy("line_no")
     whole = Window.partitionBy(*DOCUMENT_KEY, "stretch_no")
@@ -73,7 +84,9 @@ def _stretches(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     shortest = F.when(enough, F.greatest(lines_for_chars, F.lit(min_lines)))
     measured = numbered.withColumns({"stretch": F.count("*").over(whole), "rest": rest, "shortest": shortest})
     longest = F.greatest("shortest", F.coalesce(F.lead("shortest").over(in_stretch), "rest"))
-    return measured.select(*POSITION, "line", "stretch", "rest", "shortest", longest.alias("longest"))
+    is_boilerplate = F.count_if("boilerplate").over(in_stretch.rowsBetween(0, min_lines - 1)) == min_lines
+    lengths = ["shortest", longest.alias("longest"), F.when(is_boilerplate, min_lines).alias("boilerplate")]
+    return measured.select(*POSITION, "line", "stretch", "rest", *lengths)
 
 
 def _intervals(suffixes: DataFrame, n_suffixes: int) -> DataFrame:
@@ -81,8 +94,9 @@ def _intervals(suffixes: DataFrame, n_suffixes: int) -> DataFrame:
 
     An interval begins wherever a suffix has fewer than `length` lines in common with the one before.
     """
-    lengths = F.explode(F.sequence("shortest", "longest")).alias("length")
-    runs = suffixes.where(F.col("shortest").isNotNull()).select(*POSITION, "place", "common", lengths)
+    long_enough = F.coalesce(F.sequence("shortest", "longest"), F.array())
+    lengths = F.explode(F.array_union(long_enough, F.array("boilerplate"))).alias("length")
+    runs = suffixes.select(*POSITION, "place", "common", lengths).where(F.col("length").isNotNull())
     begun = runs.withColumn("interval", F.when(F.col("common") < F.col("length"), F.col("place")))
     return _carried_forward(begun, n_suffixes).select(*POSITION, "length", "interval")
 

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -12,15 +13,17 @@ from tests.compare import assert_same_rows, plan_of
 from tests.llm.builders import CLASHING, documents, prose
 
 
-def by_brute_force(rows: list[tuple[int, str]], min_lines: int, min_chars: int) -> list[tuple]:
+def by_brute_force(rows: list[tuple[int, str]], min_lines: int, min_chars: int, min_documents: int) -> list[tuple]:
     """doc_id, text and the number of deleted lines, from a set of every run seen so far."""
     seen, results = set(), []
+    shared_by = Counter(line for _, text in rows for line in set(text.split("\n")))
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + min_lines, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and sum(map(len, run)) >= min_chars:
+                is_boilerplate = all(shared_by[line] >= min_documents for line in run)
+                if run in seen and (sum(map(len, run)) >= min_chars or is_boilerplate):
                     deleted.update(range(start, end))
                 seen.add(run)
         results.append((doc_id, "\n".join(line for no, line in enumerate(lines) if no not in deleted), len(deleted)))
@@ -48,7 +51,8 @@ def test_the_suffix_array_and_its_common_prefixes_match_plain_sorting(spark):
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars", "block_places"), [(1, 20, 16), (10, 60, 256)])
-def test_deletions_match_brute_force(spark, monkeypatch, min_lines, min_chars, block_places):
+@pytest.mark.parametrize("min_documents", [50, 1000])
+def test_deletions_match_brute_force(spark, monkeypatch, min_lines, min_chars, block_places, min_documents):
     monkeypatch.setattr(line_dedup, "_BLOCK_PLACES", block_places)
     rng = random.Random(min_lines)
     stock = ["}", "ok", "Yes.", "see below", "All rights reserved.", prose(0, 9)]
@@ -57,11 +61,20 @@ def test_deletions_match_brute_force(spark, monkeypatch, min_lines, min_chars, b
         (doc_id, "\n".join([*rng.choice(blocks), *[prose(doc_id, 5)] * rng.randint(0, 1), *rng.choice(blocks)[1:]]))
         for doc_id in rng.sample(range(1, 1000), 120)
     ]
-    result = remove_repeated_lines(documents(spark, rows), min_lines, min_chars)
-    assert_same_rows(result.select("doc_id", "text", "n_deleted"), by_brute_force(rows, min_lines, min_chars))
+    result = remove_repeated_lines(documents(spark, rows), min_lines, min_chars, min_documents=min_documents)
+    expected = by_brute_force(rows, min_lines, min_chars, min_documents)
+    assert_same_rows(result.select("doc_id", "text", "n_deleted"), expected)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_a_short_line_goes_once_many_documents_share_it(spark):
+    # These pages are made up. "Share" is in 50 of them, "Yes." in 49, and "ok" 60 times in one.
+    rows = [(no, f"top {no}\nShare\nend {no}" + "\nYes." * (no > 0)) for no in range(50)]
+    rows.append((50, "\n".join(f"ok\nstep {no}" for no in range(60))))
+    expected = [(no, text.replace("Share\n", "") if no else text) for no, text in rows]
+    assert_same_rows(remove_repeated_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_odd_rows_and_blank_lines(spark):
     footer, own, long = "This footer is on every page.", prose(1, 9), prose(2, 50_000)
     rows = [
