@@ -1,5 +1,8 @@
 """Archiving and repairing a warehouse, on cases worked out by hand and with stops at every write."""
 
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from pricetrail.plans.repair import repair_warehouse
 from pricetrail.queries import loading, reports
 from pricetrail.queries.defaults import NOW
 from pricetrail.queries.statements import sql_statement
+from pricetrail.session import shared_folder
 from pricetrail.sources.warehouse import read_table
 from pricetrail.tables import CURRENCY_RATES, OFFERS, PRICE_ARCHIVE, PRICE_HISTORY, PRICES, PRODUCTS, QUARANTINED_PRICES
 from tests.builders import frame, history_row, march, money, observation, offer, product, rate
@@ -137,6 +141,23 @@ def test_repairs_apply_in_order_and_reach_history_and_marts(spark, tmp_path, sto
     assert_same_rows(warehouse.read(PRICE_TRENDS).select("avg_price_day_over_day"), zip([None, 93, 55, -30]))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few slips", "many slips"])
+def test_a_repair_keeps_payloads_without_making_working_copies_of_them(spark, tmp_path, monkeypatch, broadcast_bytes):
+    # The payloads are made up for the test: 100 KB of noise each, which cannot be compressed away.
+    payloads = {row["price_id"]: random.Random(row["price_id"]).randbytes(100_000).hex() for row in FAULTY}
+    rows = [row | {"raw_payload": payloads[row["price_id"]]} for row in FAULTY]
+    warehouse, shared = filled(spark, tmp_path, rows * 2), Path(shared_folder(spark))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    earlier = set(shared.glob("*/*.parquet"))
+    repair_warehouse(warehouse)
+
+    assert sum(file.stat().st_size for file in set(shared.glob("*/*.parquet")) - earlier) < 100_000
+    expected = [(PRICES, {2: 100, 3: 200, 4: 110, 7: 120, 8: 130}), (QUARANTINED_PRICES, {5: 0, 6: 9000})]
+    for table, prices in expected:
+        stored = warehouse.read(table).select("price_id", "price_rub", "raw_payload")
+        assert_same_rows(stored, [(price_id, price, payloads[price_id]) for price_id, price in prices.items()])
+
+
 def test_a_quarantined_observation_keeps_its_id_and_is_not_loaded_again(spark, tmp_path, capsys):
     warehouse = filled(spark, tmp_path, [observation(1, 1, 100, march(1)), observation(9000, 1, 0, march(2))])
     main(["repair", "--warehouse", warehouse.root], spark)
