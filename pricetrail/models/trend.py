@@ -51,7 +51,7 @@ def line_terms() -> dict[str, Column]:
 
 def line_sums(history: DataFrame) -> DataFrame:
     """Per product with a priced day: the `LINE_SUMS`, its `last_date` and that day's `last_avg_price`."""
-    return _added_up(_as_terms(history, 1))
+    return _added_up(_as_terms(_priced_days(history, 1)))
 
 
 def revise_line_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def revise_line_sums(sums: DataFrame, added: DataFrame, removed: DataFrame) -> D
     The last priced day is right unless that very day lost its price while others kept theirs.
     """
     earlier = sums.withColumn("rank", F.lit(0))
-    return _added_up(earlier.unionByName(_as_terms(added, 1)).unionByName(_as_terms(removed, -1)))
+    changes = _priced_days(added, 1).unionByName(_priced_days(removed, -1))
+    return _added_up(earlier.unionByName(_as_terms(changes)))
 
 
 def lines_from_sums(sums: DataFrame) -> DataFrame:
@@ -136,10 +137,21 @@ def forecast_backtest(history: DataFrame, cutoffs: Sequence[date], horizon_days:
     )
 
 
-def _as_terms(history: DataFrame, sign: int) -> DataFrame:
-    terms = ((term if sign > 0 else -term).cast(LINE_SUMS[name]).alias(name) for name, term in line_terms().items())
+def _priced_days(history: DataFrame, sign: int) -> DataFrame:
+    priced = history.dropna(subset="avg_price")
+    return priced.select("product_id", "history_date", "avg_price", F.lit(sign).alias("rank"))
+
+
+def _as_terms(days: DataFrame) -> DataFrame:
+    """What each priced day adds to its product's sums, or takes out of them if its `rank` is negative.
+
+    A large history is stored by day, so a task holds too few rows of a product to sum much up. The
+    days are therefore brought together first, while they are still much narrower than their terms.
+    """
+    signed = {name: F.when(F.col("rank") > 0, term).otherwise(-term) for name, term in line_terms().items()}
+    terms = (term.cast(LINE_SUMS[name]).alias(name) for name, term in signed.items())
     last = (F.col("history_date").alias("last_date"), F.col("avg_price").alias("last_avg_price"))
-    return history.dropna(subset="avg_price").select("product_id", *last, F.lit(sign).alias("rank"), *terms)
+    return days.repartition("product_id").select("product_id", *last, "rank", *terms)
 
 
 def _added_up(terms: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.functions.times import run_start
+from pricetrail.functions.times import run_start, utc_date
 from pricetrail.operators.catalog import of_products_in
 from pricetrail.operators.categories import category_totals, with_price_figures
 from pricetrail.operators.history import daily_totals, history_rows
@@ -41,9 +42,11 @@ RUN_CATEGORY_PRICES = Table(
     dated_by="run_start",
 )
 
-_CATEGORY_TOTALS = Table("run_category_totals", {**_CATEGORY_KEY, **TOTAL_COLUMNS}, tuple(_CATEGORY_KEY), "run_start")
+# `touched` marks the rows to which the last batch that wrote their day added anything.
+_TOTALS = {**TOTAL_COLUMNS, "touched": "boolean"}
+_CATEGORY_TOTALS = Table("run_category_totals", {**_CATEGORY_KEY, **_TOTALS}, tuple(_CATEGORY_KEY), "run_start")
 _DAILY_TOTALS = replace(
-    PRICE_HISTORY, name="daily_totals", columns={"product_id": "bigint", "history_date": "date", **TOTAL_COLUMNS}
+    PRICE_HISTORY, name="daily_totals", columns={"product_id": "bigint", "history_date": "date", **_TOTALS}
 )
 
 
@@ -54,8 +57,10 @@ def start_daily_history(warehouse: Warehouse, prices: DataFrame, every: str | No
 
 def roll_up(warehouse: Warehouse, prices: DataFrame, label: str, keep: bool = False) -> Upsert:
     """Do one batch of `start_daily_history`. Under the same `label` it counts once. See `upsert` for `keep`."""
-    added, days = _add_totals(warehouse, _DAILY_TOTALS, daily_totals(prices), label)
-    touched = warehouse.read_days(_DAILY_TOTALS, days).join(added, list(_DAILY_TOTALS.key), "left_semi")
+    days = [day for (day,) in prices.select(utc_date("collected_at").alias("day")).dropna().distinct().collect()]
+    _add_totals(warehouse, _DAILY_TOTALS, daily_totals(prices), days, label)
+    # Totals that were stored without the mark may all have been touched.
+    touched = warehouse.read_days(_DAILY_TOTALS, days).where("touched IS NOT FALSE").dropna(subset="product_id")
     return upsert(warehouse, PRICE_HISTORY, history_rows(touched), days, keep)
 
 
@@ -65,14 +70,16 @@ def start_category_prices(warehouse: Warehouse, prices: DataFrame, every: str |
     def write_batch(batch: DataFrame, label: str) -> None:
         products = of_products_in(warehouse.read(PRODUCTS), batch)
         added = category_totals(products, batch, run_start("collected_at"), "run_start")
-        _, days = _add_totals(warehouse, _CATEGORY_TOTALS, added, label)
+        added, days = checkpointed_with_days(added, _CATEGORY_TOTALS)
+        _add_totals(warehouse, _CATEGORY_TOTALS, added, days, label)
         warehouse.replace_days(RUN_CATEGORY_PRICES, with_price_figures(warehouse.read_days(_CATEGORY_TOTALS, days)))
 
     return start_stream(warehouse, "category_prices", prices.drop("raw_payload", "delivery"), write_batch, every)
 
 
-def _add_totals(warehouse: Warehouse, table: Table, added: DataFrame, label: str) -> tuple[DataFrame, list[date]]:
-    """Add a batch's totals to the stored ones. Returns the batch's own, computed once, and their days."""
-    added, days = checkpointed_with_days(table.conform(added), table)
-    warehouse.replace_days(table, combine(added.unionByName(warehouse.read_days(table, days)), *table.key), label)
-    return added, days
+def _add_totals(warehouse: Warehouse, table: Table, added: DataFrame, days: list[date], label: str) -> None:
+    """Add a batch's totals, which lie on `days`, to the stored ones, in one shuffle that also serves the write."""
+    stored = warehouse.read_days(table, days).withColumn("touched", F.lit(False))
+    rows = table.conform(added.withColumn("touched", F.lit(True))).unionByName(stored)
+    totals = combine(rows.repartitionByRange(*table.key_by_day), *table.key_by_day, touched=F.max("touched"))
+    warehouse.replace_days(table, totals, label, by_day=True)

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from pricetrail.models.trend import line_sums
+from pricetrail.operators.joins import merge_in_ranges, merge_rows
 from pricetrail.queries import forecasts, ingest, loading, pages, rates, reports
-from tests.compare import plan_of
+from pricetrail.streaming.rollups import roll_up
+from pricetrail.tables import PRICE_HISTORY, PRICES
+from tests.builders import frame, history_row, march, observation
+from tests.compare import assert_same_rows, plan_of
 
 
 def test_movers_are_cut_to_two_rows_per_product_before_the_shuffle(spark, small_dir):
@@ -40,3 +45,25 @@ def test_documents_are_read_once_and_never_shuffled(spark, small_dir, query):
 def test_observations_are_not_shuffled_to_meet_rates(spark, small_dir):
     plan = plan_of(rates.reprice_at_daily_rate(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_one_shuffle_takes_touched_totals_into_the_history(spark, warehouse):
+    roll_up(warehouse, frame(spark, PRICES, [observation(1, 1, 10, march(1)), observation(2, 2, 70, march(1))]), "a")
+    late = frame(spark, PRICES, [observation(3, 1, 30, march(1, 6)), observation(4, 3, 5, march(1))])
+    merged = roll_up(warehouse, late, "b").merged
+    assert re.findall(r"Exchange (\w+)", plan_of(merged)) == ["rangepartitioning"]
+    expected = [(1, 20, "updated", 10), (2, 70, "kept", 70), (3, 5, "inserted", None)]
+    assert_same_rows(merged.selectExpr("product_id", "avg_price", "outcome", "old.avg_price AS earlier"), expected)
+
+
+def test_a_merge_in_ranges_equals_the_join_also_for_null_keys_and_stored_copies(spark):
+    stored = [history_row(*row) for row in [(1, 1, 5), (1, 1, 5), (1, 2, 6), (2, 1, 7), (None, 1, 8)]]
+    incoming = [history_row(*row) for row in [(1, 1, 9), (2, 1, None), (3, 1, 4), (None, 1, 3)]]
+    sides = [frame(spark, PRICE_HISTORY, rows) for rows in (stored, incoming)]
+    assert_same_rows(merge_in_ranges(*sides, PRICE_HISTORY.key_by_day), merge_rows(*sides, PRICE_HISTORY.key))
+
+
+def test_days_are_shuffled_before_they_are_widened_to_the_terms_of_a_line(spark):
+    history = frame(spark, PRICE_HISTORY, [history_row(1, 1, 5)])
+    after_shuffle, before_shuffle = plan_of(line_sums(history)).split("Exchange")
+    assert "sum_yy" in after_shuffle and "sum_yy" not in before_shuffle
